@@ -11,17 +11,20 @@ from pyspark.sql import DataFrame
 JOB_PACKAGES = ("riskward.plans", "riskward.streaming")
 
 
+def _is_job(function: Callable, module: str) -> bool:
+    if not inspect.isfunction(function) or function.__module__ != module or function.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(function)
+    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+
+
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name: the public functions that make a DataFrame from ``spark`` and ``data_dir``."""
     found = {}
     for package in map(import_module, JOB_PACKAGES):
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                signature = inspect.signature(function)
-                takes_tables = list(signature.parameters)[:2] == ["spark", "data_dir"]
-                if takes_tables and signature.return_annotation is DataFrame and not name.startswith("_"):
-                    found[name] = function
-    return dict(sorted(found.items()))
+        for _, module, _ in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            found |= {name: member for name, member in vars(import_module(module)).items() if _is_job(member, module)}
+    return found
 
 
 def sql_statements() -> dict[str, str]:

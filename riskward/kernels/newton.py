@@ -4,7 +4,8 @@ Rows belong to parts, such as folds or regions, and each model learns from some
 holds the indicators, then the numbers, then the intercept.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 
@@ -98,3 +99,34 @@ def minimise(measure: Measure, layout: Layout, learns: np.ndarray, costs: np.nda
         if not moving.any():
             break
     return weights - steps * ~moving[:, None]
+
+
+def fit_one(points: Points, labels: np.ndarray, layout: Layout, cost: float) -> np.ndarray:
+    """The weights of a single model, from rows at hand."""
+    learns = np.ones((1, 1), bool)
+    measure = partial(derivatives, points, labels, np.zeros(len(points), int), layout, learns)
+    return minimise(measure, layout, learns, np.array([cost], float))[0]
+
+
+def probabilities(points: Points, layout: Layout, weights: np.ndarray) -> np.ndarray:
+    """Each point's probability under a single model."""
+    return (1 + np.tanh(margins(points, layout, weights[None])[:, 0] / 2)) / 2
+
+
+class GridOfFolds:
+    """One model for each cost in a grid and each fold left out."""
+
+    def __init__(self, grid: Sequence[float], folds: int):
+        self.folds = folds
+        self.learns = np.tile(~np.eye(folds, dtype=bool), (len(grid), 1))
+        self.costs = np.repeat(grid, folds).astype(float)
+
+    def count_right(self, points: Points, labels, parts, layout: Layout, weights) -> tuple[np.ndarray, np.ndarray]:
+        """Each model's right predictions in each fold, and the folds' sizes. Both add up over blocks."""
+        in_fold = np.eye(self.folds)[parts]
+        return ((margins(points, layout, weights) > 0) == labels[:, None]).T @ in_fold, in_fold.sum(axis=0)
+
+    def accuracies(self, right: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """For each cost: the mean accuracy on the fold left out, and on the folds learned from."""
+        by_model = [(right * used).sum(axis=1) / (used @ sizes) for used in (~self.learns, self.learns)]
+        return np.column_stack(by_model).reshape(-1, self.folds, 2).mean(axis=1)

@@ -6,16 +6,26 @@ blocks' histograms, and on one cell within a task.
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 
+from riskward.kernels.points import mix
+
 LEAF = -1
 
-TREES_SCHEMA = "roots int, feature array<int>, cut array<int>, left array<int>, counts array<double>"
+# Trees are handled together until they make about this many pairs of a tree and a row, which keeps NumPy's arrays
+# long enough to be fast and short enough for the processor's cache.
+ENTRIES_PER_BATCH = 65_536
+
+
+def tree_batches(trees: int, rows: int) -> list[slice]:
+    step = max(1, ENTRIES_PER_BATCH // rows)
+    return [slice(start, start + step) for start in range(0, trees, step)]
 
 
 @dataclass(frozen=True)
@@ -29,24 +39,27 @@ class Features:
     column: np.ndarray
     match: np.ndarray
     top: np.ndarray
+    has_indicators: bool = True
 
     @classmethod
     def ordered(cls, bins: np.ndarray) -> Features:
-        return cls(np.arange(len(bins)), np.zeros(len(bins), int), np.asarray(bins) - 1)
+        return cls(np.arange(len(bins)), np.zeros(len(bins), int), np.asarray(bins) - 1, has_indicators=False)
 
     def __len__(self) -> int:
         return len(self.column)
 
     def take(self, features: np.ndarray) -> Features:
-        return Features(self.column[features], self.match[features], self.top[features])
+        return Features(self.column[features], self.match[features], self.top[features], self.has_indicators)
 
     def bins(self, codes: np.ndarray, rows: np.ndarray, features: np.ndarray) -> np.ndarray:
         """For pairs of a row and a feature: the row's bin in that feature."""
-        places = (self.column * codes.shape[1]).take(features)
+        places = (self.column * codes.shape[1]).take(features, mode="wrap")
         places += rows
-        bins = codes.take(places)
-        bins ^= self.match.take(features)
-        return np.minimum(bins, self.top.take(features), out=bins)
+        bins = codes.take(places, mode="wrap")
+        if self.has_indicators:
+            bins ^= self.match.take(features, mode="wrap")
+            np.minimum(bins, self.top.take(features, mode="wrap"), out=bins)
+        return bins
 
 
 @dataclass(frozen=True)
@@ -63,13 +76,18 @@ class Trees:
     counts: np.ndarray
 
     @classmethod
-    def from_record(cls, record: Mapping) -> Trees:
-        feature, cut, left = (np.asarray(record[name], int) for name in ("feature", "cut", "left"))
-        return cls(int(record["roots"]), feature, cut, left, np.reshape(record["counts"], (len(left), -1)))
-
-    def to_record(self) -> dict:
-        links = {name: getattr(self, name).astype(np.int32) for name in ("feature", "cut", "left")}
-        return {"roots": self.roots, **links, "counts": self.counts.ravel()}
+    def from_bytes(cls, stored: bytes) -> Trees:
+        stream = io.BytesIO(stored)
+        roots, links, counts = (np.load(stream) for _ in range(3))
+        return cls(int(roots), *links.astype(int), counts)
+
+    def to_bytes(self) -> bytes:
+        """Three arrays in NumPy's file format, with the counts in the narrowest type that holds them."""
+        stream = io.BytesIO()
+        counts = self.counts.astype(np.min_scalar_type(int(self.counts.max())))
+        for array in (self.roots, np.array([self.feature, self.cut, self.left], np.int32), counts):
+            np.save(stream, array)
+        return stream.getvalue()
 
     @cached_property
     def sizes(self) -> np.ndarray:
@@ -138,28 +156,27 @@ class Growth:
     """Trees under construction: ``histogram`` counts rows in the ``open`` nodes, and ``split`` acts on the counts.
 
     A node tries the square root of the number of features, walking through them in a random order of its own. If
-    all that it tried are constant, it stays open and tries the next ones.
+    all that it tried are constant, it stays open and tries the next ones. The order follows from the tree's seed and
+    the path to the node, so a tree is the same whichever trees grow with it and wherever its rows are counted.
     """
 
-    def __init__(self, features: Features, classes: int, max_depths, min_rows: float, random: np.random.Generator):
-        self.features, self.classes, self.min_rows, self.random = features, int(classes), min_rows, random
-        self.roots = self._nodes = len(max_depths)
+    def __init__(self, features: Features, classes: int, seeds: Sequence, max_depths, min_rows: float):
+        self.features, self.classes, self.min_rows = features, int(classes), min_rows
+        self.roots = self._nodes = len(seeds)
         self._tries = math.isqrt(len(features))
-        self._orders = random.permuted(np.tile(np.arange(len(features)), (self.roots, 1)), axis=1)
+        randoms = [np.random.default_rng(seed) for seed in seeds]
+        self._orders = np.array([random.permutation(len(features)) for random in randoms])
         self._strides = np.flatnonzero(np.gcd(np.arange(len(features)), len(features)) == 1)
         self._splits, self._counts = [], []
-        self._set_open(self._fresh(np.arange(self.roots), np.arange(self.roots), np.asarray(max_depths)))
-
-    def _fresh(self, nodes: np.ndarray, trees: np.ndarray, depths_left: np.ndarray) -> np.ndarray:
-        starts = self.random.integers(len(self.features), size=len(nodes))
-        strides = self._strides[self.random.integers(len(self._strides), size=len(nodes))]
-        return np.stack([nodes, trees, depths_left, starts, strides, np.zeros_like(nodes)])
+        roots, draws = np.arange(self.roots), [random.integers(1 << 62) for random in randoms]
+        self._set_open(np.stack(np.broadcast_arrays(roots, roots, max_depths, draws, 0)))
 
     def _set_open(self, state: np.ndarray) -> None:
+        """``state`` gives each open node's number, tree, levels left, random draw and count of features tried."""
         self._state = state
-        self.open, trees, _, starts, strides, tried = state
-        steps = tried + np.arange(self._tries)[:, None]
-        self._trying = self._orders[trees, (starts + strides * steps) % len(self.features)]
+        self.open, trees, _, draws, tried = state
+        strides, steps = self._strides[(draws >> 32) % len(self._strides)], tried + np.arange(self._tries)[:, None]
+        self._trying = self._orders[trees, ((draws & 0xFFFFFFFF) + strides * steps) % len(self.features)]
         # The histogram has a run of bins for each try and open node.
         self._runs = np.concatenate([[0], np.cumsum(self.features.top[self._trying] + 1)])
 
@@ -173,7 +190,7 @@ class Growth:
         for attempt, features in enumerate(self._trying):
             runs = self._runs[attempt * count : (attempt + 1) * count + 1]
             cells = self.features.take(features).bins(codes, rows, places)
-            cells += (runs - runs[0]).take(places)
+            cells += (runs - runs[0]).take(places, mode="wrap")
             cells *= self.classes
             cells += labels
             part = histogram[runs[0] : runs[-1]]
@@ -186,7 +203,7 @@ class Growth:
         Returns, for each node that was open, a feature, a cut, and the new places of the rows on either side of
         it in the list of open nodes; -1 where they have reached a leaf.
         """
-        count, (_, trees, depths_left, _, _, tried) = len(self.open), self._state
+        count, (_, trees, depths_left, draws, tried) = len(self.open), self._state
         feature, cut, lower, totals = self._best_cuts(histogram)
         if not self._counts:
             self._counts.append(totals)
@@ -206,7 +223,9 @@ class Growth:
         onward[retrying] = len(growing) + np.arange(len(retrying))[:, None]
         again = self._state[:, retrying]
         again[-1] += self._tries
-        fresh = self._fresh(children[growing], trees[parents[growing]], depths_left[parents[growing]] - 1)
+        above = parents[growing]
+        new_draws = mix(draws[above] ^ growing % 2).view(np.int64)
+        fresh = [children[growing], trees[above], depths_left[above] - 1, new_draws, np.zeros_like(above)]
         self._set_open(np.hstack([fresh, again]))
         return feature, cut, onward
 

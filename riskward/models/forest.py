@@ -7,7 +7,7 @@ cases are scored by meeting them there. ``groves`` explains the cells.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskward.kernels.bagging import Binning
-from riskward.kernels.points import Layout, Points, to_lists, to_records, with_columns
-from riskward.kernels.trees import TREES_SCHEMA, Growth, Trees
+from riskward.kernels.points import Layout, Points, mix, to_lists, to_matrix, to_records, with_columns
+from riskward.kernels.trees import ENTRIES_PER_BATCH, Growth, Trees, tree_batches
 from riskward.models.classifier import with_scores
 from riskward.models.groves import GROVES, NO_FOLD, Canopy, Grove
 from riskward.operators.preparation import VECTOR
@@ -33,7 +33,6 @@ from riskward.sources.workspace import Workspace
 # Votes are summed as whole multiples of one part in this many, so that the order of summing cannot matter.
 VOTE_UNITS = 1 << 40
 
-_ENTRIES_PER_BATCH = 65_536
 _FALLS = "tree int, slot int, fall double"
 
 
@@ -47,14 +46,14 @@ class ForestSettings:
     max_depth: int = 50
 
 
-def _plan_groves(candidates: Sequence[ForestSettings], left_out: int = NO_FOLD) -> list[Grove]:
+def _plan_groves(candidates: Sequence[ForestSettings], left_out: int = NO_FOLD, count: int = GROVES) -> list[Grove]:
     """Groves that contain all candidates: a smaller or shallower forest is a part of a larger and deeper one."""
     groves = []
     for bootstrap in sorted({candidate.bootstrap for candidate in candidates}):
         alike = [candidate for candidate in candidates if candidate.bootstrap == bootstrap]
         size, min_rows = max(c.trees for c in alike), min(c.min_samples_split for c in alike)
-        for first in range(min(GROVES, size)):
-            trees = list(range(first, size, GROVES))
+        for first in range(min(count, size)):
+            trees = list(range(first, size, count))
             depths = [max(c.max_depth for c in alike if tree < c.trees) for tree in trees]
             groves.append(Grove(trees, depths, min_rows, bootstrap, left_out))
     return groves
@@ -81,15 +80,13 @@ class _Cell:
     def subtrees(self) -> Iterator[tuple[np.ndarray, Trees]]:
         """Batches of subtrees, with the numbers of the trees that they belong to."""
         codes, labels = self.binning.codes(self.points), self.training["label"].to_numpy().astype(int)
-        step = max(1, _ENTRIES_PER_BATCH // len(labels))
-        for start in range(0, len(self.grove.trees), step):
-            numbers = np.array(self.grove.trees[start : start + step])
-            depths = np.array(self.grove.max_depths[start : start + step]) - self.depth
+        for batch in tree_batches(len(self.grove.trees), len(labels)):
+            numbers, depths = np.array(self.grove.trees[batch]), np.array(self.grove.max_depths[batch]) - self.depth
             weights = np.array([self.grove.weights(self.training, tree) for tree in numbers])
             # A bootstrap sample of a very small cell can be empty; that tree then takes every row.
             weights[~weights.any(axis=1)] = self.training["copies"].to_numpy()
-            random = np.random.default_rng([self.seed, self.number, start])
-            growth = Growth(self.binning.features, 2, depths, self.grove.min_rows, random)
+            seeds = [(self.seed, self.number, 1 + tree) for tree in numbers]
+            growth = Growth(self.binning.features, 2, seeds, depths, self.grove.min_rows)
             yield numbers, growth.finish(codes, labels, weights)
 
 
@@ -100,7 +97,7 @@ def _votes(trees: Trees) -> np.ndarray:
 def _grow_cell(block: pa.Table, canopy: Canopy, seed: int) -> pa.Table:
     cell = _Cell(block, canopy, seed)
     shared = {"cell": cell.number, "edges": list(cell.binning.edges)}
-    return pa.Table.from_pylist([{**shared, "trees": numbers, **t.to_record()} for numbers, t in cell.subtrees()])
+    return pa.Table.from_pylist([{**shared, "trees": numbers, "nodes": t.to_bytes()} for numbers, t in cell.subtrees()])
 
 
 def _vote_in_cell(cases: pa.Table, subtrees: pa.Table, canopy: Canopy) -> pa.Table:
@@ -109,8 +106,8 @@ def _vote_in_cell(cases: pa.Table, subtrees: pa.Table, canopy: Canopy) -> pa.Tab
         grove, crown, leaf = canopy.owner(cases["cell"][0].as_py())
         return with_columns(cases, votes=votes + len(grove.trees) * _votes(crown)[leaf])
     points, binning = Points.of(cases), Binning(canopy.binning.layout, records[0]["edges"])
-    forest = [Trees.from_record(record) for record in records]
-    step = max(1, _ENTRIES_PER_BATCH // max(trees.roots for trees in forest))
+    forest = [Trees.from_bytes(record["nodes"]) for record in records]
+    step = max(1, ENTRIES_PER_BATCH // max(trees.roots for trees in forest))
     for rows in np.split(np.arange(len(points)), range(step, len(points), step)):
         some = points.take(rows)
         codes, extra = binning.codes(some), binning.extra_slot(some)
@@ -120,7 +117,7 @@ def _vote_in_cell(cases: pa.Table, subtrees: pa.Table, canopy: Canopy) -> pa.Tab
 
 def _subtree_falls(blocks: Iterator[pa.Table]) -> Iterator[pa.Table]:
     for record in (record for block in blocks for record in to_records(block)):
-        roots, slots, falls = Trees.from_record(record).impurity_falls()
+        roots, slots, falls = Trees.from_bytes(record["nodes"]).impurity_falls()
         splits = pa.table({"tree": record["trees"][roots], "slot": slots, "fall": falls})
         yield splits.group_by(["tree", "slot"]).aggregate([("fall", "sum")]).rename_columns({"fall_sum": "fall"})
 
@@ -140,8 +137,8 @@ class ForestModel:
         rows = _distinct_rows(vectors, F.lit(0), seed)
         canopy = Canopy.grow(rows, layout, _plan_groves([settings]), seed)
         grow = partial(_grow_cell, canopy=canopy, seed=seed)
-        schema = f"cell bigint, edges array<array<double>>, trees array<int>, {TREES_SCHEMA}"
-        return cls(canopy, checkpoint(map_groups(canopy.place(rows), "cell", canopy.cell_count, grow, schema)))
+        schema = "cell bigint, edges array<array<double>>, trees array<int>, nodes binary"
+        return cls(canopy, checkpoint(map_groups(canopy.place(rows), ["cell"], canopy.cell_count, grow, schema)))
 
     def score(self, vectors: DataFrame) -> DataFrame:
         canopy, carried = self.canopy, vectors.drop(*VECTOR)
@@ -226,7 +223,7 @@ def cross_validate(
     canopy = Canopy.grow(rows, layout, groves, seed)
     work = partial(_try_candidates, canopy=canopy, candidates=candidates, score_training=score_training, seed=seed)
     schema = "left_out int, fitted boolean, row bigint, label int, copies bigint, votes array<bigint>"
-    votes = map_groups(canopy.place(rows), "cell", canopy.cell_count, work, schema)
+    votes = map_groups(canopy.place(rows), ["cell"], canopy.cell_count, work, schema)
 
     calls = [
         F.expr(f"int(2 * sum(votes[{number}]) > {candidate.trees * VOTE_UNITS}) AS call_{number}")
@@ -236,3 +233,42 @@ def cross_validate(
     called = votes.groupBy("left_out", "fitted", "row", "label", "copies").agg(*calls)
     summary = sorted(called.groupBy("left_out", "fitted").agg(*accuracies).collect())
     return np.array([row[2:] for row in summary]).reshape(folds, -1, len(candidates)).mean(axis=0).T
+
+
+class SingleCell:
+    """Forests on cases that are few enough to be one cell, for use within a task."""
+
+    def __init__(self, points: Points, labels: np.ndarray, folds: np.ndarray, layout: Layout, seed: int = 0):
+        self.layout, self.seed, self.folds = layout, seed, np.unique(folds)
+        marks = {"copies": np.ones(len(points), int), "key": mix(np.arange(len(points)))}
+        self.rows = with_columns(self._as_block(points), label=labels, fold=folds, **marks)
+
+    @staticmethod
+    def _as_block(points: Points) -> pa.Table:
+        vectors = {"slots": to_lists(points.slots), "numbers": to_lists(points.numbers)}
+        return pa.table({"cell": np.zeros(len(points), int), **vectors})
+
+    def _canopy(self, candidates: Sequence[ForestSettings], left_out: int = NO_FOLD) -> Canopy:
+        return Canopy.flat(self.layout, _plan_groves(candidates, left_out, count=1))
+
+    def validation_accuracies(self, candidates: Sequence[ForestSettings]) -> np.ndarray:
+        """The candidates must agree on ``bootstrap``."""
+        halves, by_fold = np.array([candidate.trees * VOTE_UNITS // 2 for candidate in candidates]), []
+        for fold in self.folds:
+            scored = _try_candidates(self.rows, self._canopy(candidates, fold), candidates, False, self.seed)
+            by_fold.append(((to_matrix(scored["votes"]) > halves).T == scored["label"].to_numpy()).mean(axis=1))
+        return np.mean(by_fold, axis=0)
+
+    def fit(self, settings: ForestSettings) -> tuple[Callable[[Points], np.ndarray], np.ndarray]:
+        """A function that gives probabilities, and each slot's mean share in a tree's fall in impurity."""
+        canopy, falls = self._canopy([settings]), np.zeros((settings.trees, self.layout.width))
+        subtrees = _grow_cell(self.rows, canopy, self.seed)
+        for part in _subtree_falls([subtrees]):
+            falls[part["tree"].to_numpy(), part["slot"].to_numpy()] = part["fall"]
+        falls = falls[falls.any(axis=1)]
+
+        def predict(points: Points) -> np.ndarray:
+            votes = _vote_in_cell(self._as_block(points), subtrees, canopy)["votes"] if len(points) else []
+            return np.asarray(votes) / (settings.trees * VOTE_UNITS)
+
+        return predict, (falls / falls.sum(axis=1, keepdims=True)).sum(axis=0) / max(1, len(falls))

@@ -23,7 +23,8 @@ from riskward.kernels.bagging import Binning, bootstrap_weights
 from riskward.kernels.points import Layout, Points, mix, to_lists, to_matrix, with_columns
 from riskward.kernels.trees import LEAF, Growth, Trees
 from riskward.operators.tree_growing import grow_by_levels
-from riskward.runtime.tasks import extended, map_blocks, sum_arrays
+from riskward.runtime.blocks import Blocks
+from riskward.runtime.tasks import extended, map_blocks
 
 GROVES = 8
 
@@ -83,21 +84,22 @@ class Canopy:
         fewest_to_split = copies * max(CELL_ROWS / count, 1 / CROWN_BREADTH)
 
         def start(number: int, grove: Grove) -> Growth:
-            random, min_rows = np.random.default_rng([seed, number]), max(fewest_to_split, grove.min_rows)
-            return Growth(binning.features, 2, [max(grove.max_depths)], min_rows, random)
+            min_rows = max(fewest_to_split, grove.min_rows)
+            return Growth(binning.features, 2, [(seed, number)], max(grove.max_depths), min_rows)
 
         def read(block: pa.Table):
             labels = block["label"].to_numpy().astype(int)
             return binning.codes(Points.of(block)), labels, lambda number: groves[number].weights(block, ~number)
 
-        crowns = grow_by_levels(rows, [start(number, grove) for number, grove in enumerate(groves)], read)
+        blocks = Blocks.pack(rows, count)
+        crowns = grow_by_levels(blocks, [start(number, grove) for number, grove in enumerate(groves)], read)
 
         def count_rows(block: pa.Table):
             codes, folds = binning.codes(Points.of(block)), block["fold"].to_numpy()
             for grove, crown in zip(groves, crowns):
                 yield np.bincount(crown.leaves(binning.features, codes)[0], folds != grove.left_out, len(crown.left))
 
-        loads = sum_arrays(rows, count_rows, [crown.left.shape for crown in crowns])
+        loads = blocks.sum(count_rows, [crown.left.shape for crown in crowns])
         return cls(binning, groves, crowns, [np.ceil(load / CELL_ROWS).astype(int) for load in loads])
 
     @cached_property
@@ -140,7 +142,7 @@ class Canopy:
             "layout": asdict(self.binning.layout),
             "edges": [edges.tolist() for edges in self.binning.edges],
             "groves": [asdict(grove) for grove in self.groves],
-            "crowns": [{name: np.asarray(part).tolist() for name, part in c.to_record().items()} for c in self.crowns],
+            "crowns": [crown.to_bytes().hex() for crown in self.crowns],
             "cells": [cells.tolist() for cells in self.cells],
         }
 
@@ -149,6 +151,6 @@ class Canopy:
         return cls(
             Binning(Layout.from_dict(stored["layout"]), [np.array(edges) for edges in stored["edges"]]),
             [Grove(**grove) for grove in stored["groves"]],
-            [Trees.from_record(crown) for crown in stored["crowns"]],
+            [Trees.from_bytes(bytes.fromhex(crown)) for crown in stored["crowns"]],
             [np.array(cells) for cells in stored["cells"]],
         )

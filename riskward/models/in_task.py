@@ -1,0 +1,155 @@
+"""Filling, tuning and explaining one small cohort within a task, so that thousands can be studied at once.
+
+The steps use the same kernels, grids and folds as the cluster-wide study. The caller bounds the cohort's size.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+
+from riskward.kernels import newton
+from riskward.kernels.category_forest import CategoryForest, visit_until_settled
+from riskward.kernels.chaining import Chain
+from riskward.kernels.nearest import nearest
+from riskward.kernels.points import NO_SLOT, Layout, Points, mix, to_lists, to_matrix
+from riskward.models import forest, tuning
+from riskward.models.explanation import REPEATS, SHUFFLE_SEED
+from riskward.operators.categorical_imputation import MAX_CLASSES
+from riskward.operators.categories import Categories
+from riskward.operators.neighbors import NEIGHBORS
+from riskward.operators.numeric_imputation import UNTIL_STALLED
+from riskward.schema import CASE_ID, LABEL, SPLIT, TRAIN
+
+RESULTS = """model string, features array<string>, setting string, validation_accuracy double,
+    scores array<struct<split: string, case_id: bigint, label: int, prob: double>>,
+    importances array<struct<name: string, weight: double, importance: double, importance_std: double>>"""
+
+
+def fill_categories(cases: pd.DataFrame, columns: Sequence[str]) -> pd.DataFrame:
+    """The cases with the gaps of ``columns`` filled by chained forests."""
+    training = cases[cases[SPLIT] == TRAIN]
+    gaps = training[columns].isna().sum().to_numpy()
+    order = [place for place in np.argsort(gaps, kind="stable") if cases[columns[place]].hasnans]
+    known = [Categories.of(training.groupby(name).size().nlargest(MAX_CLASSES).to_dict()) for name in columns]
+    codes = [
+        np.where(cases[name].isna(), ~c.mode_code, pd.Index(c.values).get_indexer(cases[name]) % (c.size + 1))
+        for name, c in zip(columns, known)
+    ]
+    copies, keys = (cases[SPLIT] == TRAIN).astype(int), mix(cases[CASE_ID].to_numpy())
+    block = pa.table({"codes": to_lists(np.column_stack(codes)), "copies": copies, "key": keys})
+
+    def refill(target: int) -> bool:
+        nonlocal block
+        predictor = CategoryForest(target, np.array([c.size + 1 for c in known]))
+        block, changed = predictor.refill(block, predictor.grow(block, range(predictor.trees)))
+        return changed
+
+    visit_until_settled(order, refill)
+    fills = {columns[p]: np.take(known[p].values, ~to_matrix(block["codes"])[:, p], mode="clip") for p in order}
+    return cases.fillna(pd.DataFrame(fills, cases.index))
+
+
+def _standardised(values: np.ndarray, trains: np.ndarray) -> np.ndarray:
+    """The numbers with their gaps filled by chained neighbours, then scaled."""
+    values[:, np.isnan(values[trains]).all(axis=0)] = 0.0
+    gaps, largest = np.isnan(values), np.nanmax(np.abs(values[trains]))
+    varying = np.nanmin(values[trains], axis=0) < np.nanmax(values[trains], axis=0)
+    order = [p for p in np.argsort(gaps[trains].sum(axis=0), kind="stable") if varying[p] and gaps[:, p].any()]
+    chain, changes = Chain(np.where(gaps, np.nanmean(values[trains], axis=0), values), gaps, trains, NEIGHBORS), []
+    while UNTIL_STALLED.last_round(changes, largest) is None:
+        changes.append(chain.run_round(order))
+    return (chain.values - chain.values[trains].mean(axis=0)) / np.where(varying, chain.values[trains].std(axis=0), 1)
+
+
+def _vectors(cases: pd.DataFrame, categorical: Sequence[str], numeric: Sequence[str], trains: np.ndarray):
+    slots, sizes, names = [], [], []
+    for column in categorical:
+        values = sorted(cases[column][trains].unique())
+        codes = pd.Index(values).get_indexer(cases[column])
+        slots.append(np.where(codes < 0, NO_SLOT, codes + len(names)))
+        sizes.append(len(values))
+        names += [f"{column}_{value}" for value in values]
+    points = Points(np.column_stack(slots), _standardised(cases[numeric].to_numpy(float, copy=True), trains))
+    return points, Layout(tuple(sizes), len(numeric)), [*names, *numeric]
+
+
+class _Winner(NamedTuple):
+    setting: object
+    accuracies: np.ndarray
+    predict: Callable[[Points], np.ndarray]
+    weights: np.ndarray | None
+
+
+def _tune_logistic(points: Points, labels: np.ndarray, turns: np.ndarray, layout: Layout) -> _Winner:
+    search, folds = newton.GridOfFolds(tuning.LOGISTIC_GRID, tuning.LOGISTIC_FOLDS), turns % tuning.LOGISTIC_FOLDS
+    measure = partial(newton.derivatives, points, labels, folds, layout, search.learns)
+    fitted = newton.minimise(measure, layout, search.learns, search.costs)
+    accuracies = search.accuracies(*search.count_right(points, labels, folds, layout, fitted))[:, 0]
+    c = tuning.LOGISTIC_GRID[tuning.winner(accuracies)]
+    weights = newton.fit_one(points, labels, layout, c)
+    return _Winner(c, accuracies, partial(newton.probabilities, layout=layout, weights=weights), weights[:-1])
+
+
+def _tune_knn(points: Points, labels: np.ndarray, turns: np.ndarray, _: Layout) -> _Winner:
+    grid, accuracies = np.array(tuning.KNN_GRID), 0.0
+    for fold in range(tuning.KNN_FOLDS):
+        asking, voting = (np.flatnonzero((turns % tuning.KNN_FOLDS == fold) == side) for side in (True, False))
+        rows, _ = nearest(points.take(asking), points.take(voting), grid.max())
+        calls = 2 * labels[voting][rows].cumsum(axis=1)[:, grid - 1] > grid
+        accuracies += (calls == labels[asking, None]).mean(axis=0) / tuning.KNN_FOLDS
+    k = tuning.KNN_GRID[tuning.winner(accuracies)]
+    return _Winner(k, accuracies, lambda queries: labels[nearest(queries, points, k)[0]].mean(axis=1), None)
+
+
+def _tune_forest(points: Points, labels: np.ndarray, turns: np.ndarray, layout: Layout) -> _Winner:
+    cell = forest.SingleCell(points, labels, turns % tuning.FOREST_FOLDS, layout)
+    accuracies = cell.validation_accuracies(tuning.FOREST_GRID)
+    settings = tuning.FOREST_GRID[tuning.winner(accuracies)]
+    return _Winner(settings, accuracies, *cell.fit(settings))
+
+
+def _shuffle_falls(predict: Callable, points: Points, labels: np.ndarray, layout: Layout) -> np.ndarray:
+    """The fall in balanced accuracy for each repeat (rows) and shuffled slot (columns)."""
+    random, falls = np.random.default_rng(SHUFFLE_SEED), []
+    was_right, worth = (predict(points) > 0.5) == labels, 1 / (len(set(labels)) * np.bincount(labels)[labels])
+    for _ in range(REPEATS):
+        other = points.take(random.permutation(len(points)))
+        flips, moves = np.nonzero(points.slots != other.slots), np.nonzero(points.numbers != other.numbers)
+        rows = np.concatenate([flips[0], flips[0], moves[0]])
+        slot = np.concatenate([points.slots[flips], other.slots[flips], layout.indicators + moves[1]])[:, None]
+        own, is_number = points.take(rows), slot == np.arange(layout.indicators, layout.width)
+        is_own = own.slots == slot
+        extra = np.where(is_own.any(axis=1) | is_number.any(axis=1), NO_SLOT, slot[:, 0])
+        slots = np.column_stack([np.where(is_own, NO_SLOT, own.slots), extra])
+        calls = predict(Points(slots, np.where(is_number, other.numbers[rows], own.numbers))) > 0.5
+        lost = (was_right[rows].astype(int) - (calls == labels[rows])) * worth[rows]
+        falls.append(np.bincount(slot[:, 0] + 1, lost, layout.width + 1)[1:])
+    return np.array(falls)
+
+
+def fit_models(cases: pd.DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> pa.Table:
+    """One row of ``RESULTS`` for each classifier. The ``categorical`` features must have no gaps."""
+    cases = cases.sort_values(CASE_ID, ignore_index=True).rename(columns={LABEL: "label"})
+    trains, labels = (cases[SPLIT] == TRAIN).to_numpy(), cases["label"].to_numpy(int)
+    points, layout, names = _vectors(cases, categorical, numeric, trains)
+    turns = cases[trains].groupby("label").cumcount().to_numpy()
+    results = []
+    for kind, tune in {"logistic": _tune_logistic, "knn": _tune_knn, "forest": _tune_forest}.items():
+        best = tune(points.take(np.flatnonzero(trains)), labels[trains], turns, layout)
+        falls = _shuffle_falls(best.predict, points.take(np.flatnonzero(~trains)), labels[~trains], layout)
+        slots = {"name": names, "weight": best.weights, "importance": falls.mean(0), "importance_std": falls.std(0)}
+        results.append(
+            {
+                "model": kind,
+                "features": [*categorical, *numeric],
+                "setting": str(best.setting),
+                "validation_accuracy": round(best.accuracies.max(), tuning.ACCURACY_DECIMALS),
+                "scores": cases[[SPLIT, CASE_ID, "label"]].assign(prob=best.predict(points)).to_dict("records"),
+                "importances": pd.DataFrame(slots).to_dict("records"),
+            }
+        )
+    return pa.Table.from_pylist(results)

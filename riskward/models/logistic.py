@@ -7,8 +7,7 @@ vectors go to MLlib's L-BFGS, one model at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -25,10 +24,8 @@ from riskward.kernels.points import NO_SLOT, Layout, Points
 from riskward.models.classifier import with_scores
 from riskward.operators.preparation import VECTOR
 from riskward.operators.sampling import fold_of
-from riskward.runtime.parallel import spread, task_count
-from riskward.runtime.scratch import cached
+from riskward.runtime.blocks import Blocks
 from riskward.runtime.small import constant_array, local_table
-from riskward.runtime.tasks import sum_arrays
 from riskward.sources.workspace import Workspace
 
 DEFAULT_C = 4
@@ -36,9 +33,6 @@ DEFAULT_C = 4
 # The most numbers that the curvature matrices of one pass may hold together.
 CURVATURE_CELLS = 16_000_000
 
-# The fewest and the most rows of a partition that is read again and again.
-PASS_ROWS = (6_000, 2_000_000)
-
 
 def log_odds(weights: Column, layout: Layout) -> Column:
     """A vector's log odds under an array of weights that ends with the intercept."""
@@ -53,18 +47,11 @@ def parts_per_pass(layout: Layout) -> int:
     return CURVATURE_CELLS // (layout.width + 1) ** 2
 
 
-@contextmanager
-def _held_for_passes(vectors: DataFrame, part: Column) -> Iterator[DataFrame]:
-    rows = vectors.select(*VECTOR, "label", part.alias("part"))
-    with cached(spread(rows, task_count(rows.sparkSession, rows.count(), *PASS_ROWS))) as held:
-        yield held
-
-
 def _columns(block: pa.Table) -> tuple[Points, np.ndarray, np.ndarray]:
     return Points.of(block), block["label"].to_numpy(), block["part"].to_numpy()
 
 
-def _fit(rows: DataFrame, layout: Layout, learns: np.ndarray, costs: np.ndarray) -> np.ndarray:
+def _fit(rows: DataFrame, blocks: Blocks, layout: Layout, learns: np.ndarray, costs: np.ndarray) -> np.ndarray:
     (models, parts), size = learns.shape, layout.width + 1
     if parts > parts_per_pass(layout):
         subsets = (rows.where(F.col("part").isin(np.flatnonzero(own).tolist())) for own in learns)
@@ -72,7 +59,7 @@ def _fit(rows: DataFrame, layout: Layout, learns: np.ndarray, costs: np.ndarray)
 
     def measure(weights: np.ndarray):
         shapes = [(models,), (models, size), (parts, size, size)]
-        return sum_arrays(rows, lambda block: newton.derivatives(*_columns(block), layout, learns, weights), shapes)
+        return blocks.sum(lambda block: newton.derivatives(*_columns(block), layout, learns, weights), shapes)
 
     return newton.minimise(measure, layout, learns, costs)
 
@@ -93,24 +80,17 @@ def _fit_wide(rows: DataFrame, layout: Layout, cost: float) -> np.ndarray:
 
 def fit_each_part(vectors: DataFrame, layout: Layout, part: Column, parts: int, c: float = DEFAULT_C) -> np.ndarray:
     """One row of weights for each of the parts, numbered from 0, that ``part`` divides the vectors into."""
-    with _held_for_passes(vectors, part) as rows:
-        return _fit(rows, layout, np.eye(parts, dtype=bool), np.full(parts, float(c)))
+    rows = vectors.select(*VECTOR, "label", part.alias("part"))
+    return _fit(rows, Blocks.pack(rows), layout, np.eye(parts, dtype=bool), np.full(parts, float(c)))
 
 
 def cross_validate(vectors: DataFrame, layout: Layout, grid: Sequence[float], folds: int) -> np.ndarray:
     """The mean validation and training accuracy for each ``C``, over the folds of the vectors' ``turn``."""
-    learns = np.tile(~np.eye(folds, dtype=bool), (len(grid), 1))
-    with _held_for_passes(vectors, fold_of(folds)) as rows:
-        weights = _fit(rows, layout, learns, np.repeat(grid, folds).astype(float))
-
-        def count_right(block: pa.Table):
-            points, labels, parts = _columns(block)
-            in_fold = np.eye(folds)[parts]
-            return ((newton.margins(points, layout, weights) > 0) == labels[:, None]).T @ in_fold, in_fold.sum(axis=0)
-
-        right, sizes = sum_arrays(rows, count_right, [learns.shape, (folds,)])
-    accuracies = np.column_stack([(right * used).sum(axis=1) / (used @ sizes) for used in (~learns, learns)])
-    return accuracies.reshape(len(grid), folds, 2).mean(axis=1)
+    rows, search = vectors.select(*VECTOR, "label", fold_of(folds).alias("part")), newton.GridOfFolds(grid, folds)
+    blocks = Blocks.pack(rows)
+    weights = _fit(rows, blocks, layout, search.learns, search.costs)
+    shapes = [search.learns.shape, (folds,)]
+    return search.accuracies(*blocks.sum(lambda block: search.count_right(*_columns(block), layout, weights), shapes))
 
 
 @dataclass(frozen=True)

@@ -6,46 +6,34 @@ than the cases in a large table, and the cases themselves are touched only to co
 
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskward.kernels.bagging import bootstrap_weights
-from riskward.kernels.points import to_lists, to_matrix, to_records, with_columns
-from riskward.kernels.trees import TREES_SCHEMA, Features, Growth, Trees
+from riskward.kernels.category_forest import MAX_ROUNDS, CategoryForest, visit_until_settled
+from riskward.kernels.trees import Trees
 from riskward.operators.categories import Categories, CategoryDictionary, category_counts
 from riskward.operators.joins import lookup
 from riskward.operators.preparation import is_training
 from riskward.operators.ranking import top_rows
 from riskward.operators.tree_growing import grow_by_levels
-from riskward.runtime.parallel import spread, task_count
+from riskward.runtime.blocks import Blocks
+from riskward.runtime.parallel import cores
 from riskward.runtime.scratch import checkpoint
 from riskward.runtime.small import constant_array
-from riskward.runtime.tasks import map_blocks, map_groups
 from riskward.schema import CASE_ID
 
 # The commonest values of a column are classes of their own. Any beyond them, each below a thousandth of the cases,
 # form one class that trees learn from but never predict.
 MAX_CLASSES = 999
 
-# As an input, a column's codes are merged into at most this many ordered bins.
-MAX_BINS = 32
-
 # Up to this many combinations, tasks grow whole trees side by side. Beyond it, all trees grow level by level.
 TASK_ROWS = 131_072
 
-_TREE_TASKS = 8
-_PASS_ROWS = (5_000, 1_000_000)
-_ENTRIES_PER_BATCH = 65_536
-_SHARES_PER_STEP = 65_536
-
 
-def impute_chained(
-    cases: DataFrame, columns: Sequence[str], max_rounds: int = 10, trees: int = 100, max_depth: int = 5, seed: int = 0
-) -> DataFrame:
+def impute_chained(cases: DataFrame, columns: Sequence[str], max_rounds: int = MAX_ROUNDS, seed: int = 0) -> DataFrame:
     """The cases with the gaps of text ``columns`` filled, learning from training cases alone.
 
     Gaps start at the commonest value. Each round predicts them again, column by column and fewest gaps first,
@@ -58,27 +46,23 @@ def impute_chained(
     if len(known) < 2 or not order:
         return dictionary.fill_gaps(cases)
 
-    # A gap is stored as the bitwise complement of its current fill.
-    codes = (f"IF(`{n}` IS NULL, {~c.mode_code}, coalesce(int(`{n}_code`), {c.size}))" for n, c in known.items())
-    coded = dictionary.encode(flagged).withColumn("start", F.expr(f"array({', '.join(codes)})"))
-    distinct = coded.groupBy("start").agg(F.sum("_copies").alias("copies"))
-    state = checkpoint(distinct.selectExpr("start AS codes", "copies", f"xxhash64({seed}, start) AS key"))
-    count = state.count()
-    state = spread(state, task_count(cases.sparkSession, count, *_PASS_ROWS))
-
-    sizes, outdated = np.array([c.size + 1 for c in known.values()]), set(order)
-    for target in order * max_rounds:
-        # A forest follows from its inputs, so a column is due again only after another one has changed.
-        if target in outdated:
-            outdated.remove(target)
-            state, changed = _ColumnForest(target, sizes, trees, max_depth, seed).refill(state, count)
-            if changed:
-                outdated = set(order) - {target}
-
-    start = ", ".join(f"IF(codes[{p}] < 0, {~c.mode_code}, codes[{p}])" for p, c in enumerate(known.values()))
-    results = state.where("array_min(codes) < 0").selectExpr(f"array({start}) AS start", "codes")
+    codes = (f"IF(`{n}` IS NULL, {~c.mode_code}, coalesce(`{n}_code`, {c.size}))" for n, c in known.items())
+    coded = dictionary.encode(flagged).withColumn("start", F.array(*map(F.expr, codes)).cast("array<smallint>"))
+    distinct = checkpoint(coded.groupBy("start").agg(F.sum("_copies").alias("copies")))
+    count, sizes = distinct.count(), np.array([c.size + 1 for c in known.values()])
+    blocks = Blocks.pack(distinct.selectExpr("start AS codes", "copies", f"xxhash64({seed}, start) AS key"), count)
+
+    def refill(target: int) -> bool:
+        nonlocal blocks
+        blocks, changed = _refill(blocks, count, CategoryForest(target, sizes, seed=seed))
+        return changed
+
+    visit_until_settled(order, refill, max_rounds)
+    start = ", ".join(f"IF(codes[{p}] < 0, {~c.mode_code}S, codes[{p}])" for p, c in enumerate(known.values()))
+    results = blocks.rows("codes array<smallint>").where("array_min(codes) < 0")
+    results = checkpoint(results.selectExpr(f"array({start}) AS start", "codes"))
     fills = {
-        name: F.coalesce(name, F.get(constant_array(c.values, "string"), F.expr(f"~codes[{place}]")))
+        name: F.coalesce(name, F.get(constant_array(c.values, "string"), F.expr(f"~int(codes[{place}])")))
         for place, (name, c) in enumerate(known.items())
         if place in order
     }
@@ -96,73 +80,28 @@ def _common_values(flagged: DataFrame, columns: Sequence[str]) -> tuple[Category
     return CategoryDictionary({name: Categories.of(tallies[name]) for name in columns if tallies[name]}), gaps
 
 
-@dataclass(frozen=True)
-class _ColumnForest:
-    """The forest for the ``target`` among columns that have ``sizes`` codes each, the last for rare values."""
-
-    target: int
-    sizes: np.ndarray
-    trees: int
-    max_depth: int
-    seed: int
-
-    @property
-    def features(self) -> Features:
-        return Features.ordered(np.minimum(np.delete(self.sizes, self.target), MAX_BINS))
-
-    def refill(self, state: DataFrame, count: int) -> tuple[DataFrame, bool]:
-        """The combinations with the target's gaps predicted anew, and whether any of them changed."""
-        training = state.where(f"copies > 0 AND codes[{self.target}] >= 0")
-        forest = self._grow_in_tasks(training) if count <= TASK_ROWS else self._grow_by_levels(training)
-        changes = state.sparkSession.sparkContext.accumulator(0)
-
-        def predict_block(block: pa.Table) -> pa.Table:
-            codes = to_matrix(block["codes"]).copy()
-            gaps = np.flatnonzero(codes[:, self.target] < 0)
-            fills = ~self._predict(forest, self._inputs(codes[gaps]))
-            changes.add(int(np.count_nonzero(fills != codes[gaps, self.target])))
-            codes[gaps, self.target] = fills
-            return with_columns(block, codes=to_lists(codes))
-
-        # A retried task may count twice, which cannot turn a zero into more.
-        return checkpoint(map_blocks(state, predict_block, state.schema)), changes.value > 0
-
-    def _inputs(self, codes: np.ndarray) -> np.ndarray:
-        bins = np.maximum(codes, ~codes) * np.minimum(self.sizes, MAX_BINS) // self.sizes
-        return np.ascontiguousarray(np.delete(bins, self.target, axis=1).T)
-
-    def _read(self, block: pa.Table):
-        codes, keys, copies = to_matrix(block["codes"]), block["key"].to_numpy(), block["copies"].to_numpy()
-        return self._inputs(codes), codes[:, self.target].astype(int), lambda n: bootstrap_weights(keys, copies, n)
-
-    def _growth(self, numbers: Sequence[int]) -> Growth:
-        random = np.random.default_rng([self.seed, self.target, numbers[0]])
-        return Growth(self.features, self.sizes[self.target], [self.max_depth] * len(numbers), 2, random)
-
-    def _grow_by_levels(self, training: DataFrame) -> list[Trees]:
-        return grow_by_levels(training, [self._growth([number]) for number in range(self.trees)], self._read)
-
-    def _grow_in_tasks(self, training: DataFrame) -> list[Trees]:
-        tasks = min(_TREE_TASKS, self.trees)
-
-        def grow(block: pa.Table) -> pa.Table:
-            codes, labels, weights_for = self._read(block)
-            numbers = range(block["task"][0].as_py(), self.trees, tasks)
-            step = max(1, _ENTRIES_PER_BATCH // block.num_rows)
-            batches = (numbers[start : start + step] for start in range(0, len(numbers), step))
-            grown = (self._growth(b).finish(codes, labels, np.array([*map(weights_for, b)])) for b in batches)
-            return pa.Table.from_pylist([trees.to_record() for trees in grown])
-
-        repeated = training.selectExpr("*", f"explode(sequence(0, {tasks - 1})) AS task")
-        return [*map(Trees.from_record, to_records(map_groups(repeated, "task", tasks, grow, TREES_SCHEMA).toArrow()))]
-
-    def _predict(self, forest: Sequence[Trees], inputs: np.ndarray) -> np.ndarray:
-        """The class with the highest mean share over the trees, the class of rare values aside."""
-        shares = [trees.shares()[:, :-1].astype(np.float32) for trees in forest]
-        leaves = [trees.leaves(self.features, inputs) for trees in forest]
-        step = max(1, _SHARES_PER_STEP // self.sizes[self.target])
-        winners = np.empty(inputs.shape[1], int)
-        for start in range(0, len(winners), step):
-            votes = (table.take(at[start : start + step], axis=0) for table, ats in zip(shares, leaves) for at in ats)
-            winners[start : start + step] = sum(votes).argmax(axis=1)
-        return winners
+def _grow(blocks: Blocks, count: int, forest: CategoryForest) -> list[Trees]:
+    """The trees in order. Both ways of growing them give the same trees."""
+    if count > TASK_ROWS:
+        return grow_by_levels(blocks, [forest.growth([n]) for n in range(forest.trees)], forest.training_rows)
+    shares = np.array_split(np.arange(forest.trees), min(forest.trees, cores(blocks.packed.sparkSession)))
+
+    def grow_share(block: pa.Table, task: int) -> pa.Table:
+        grown = [trees.to_bytes() for trees in forest.grow(block, shares[task])]
+        return pa.table({"task": [task] * len(grown), "trees": grown})
+
+    grown = blocks.share_out(len(shares), grow_share, "task int, trees binary").toArrow().sort_by("task")
+    return [*map(Trees.from_bytes, grown["trees"].to_pylist())]
+
+
+def _refill(blocks: Blocks, count: int, forest: CategoryForest) -> tuple[Blocks, bool]:
+    trees = _grow(blocks, count, forest)
+    changed_blocks = blocks.packed.sparkSession.sparkContext.accumulator(0)
+
+    def refill_block(block: pa.Table) -> pa.Table:
+        refilled, changed = forest.refill(block, trees)
+        changed_blocks.add(int(changed))
+        return refilled
+
+    # A retried task may count twice, which cannot turn a zero into more.
+    return blocks.map(refill_block), changed_blocks.value > 0

@@ -124,6 +124,10 @@ class StopRule:
         return None
 
 
+# The rule of the studies, which need settled fills and not those of one particular round.
+UNTIL_STALLED = StopRule(min_progress=0.1)
+
+
 @dataclass(frozen=True)
 class ChainedImputer:
     """Predicts each feature's gaps from the current values of the others, round after round.
@@ -231,7 +235,7 @@ class _Rounds:
         placed = self.islands.place(state)
         schema = extended(placed.schema, "report struct<widest: double, peaks: array<double>, totals: array<double>>")
         run = partial(_run_island, order=self.order, rounds=rounds)
-        advanced = checkpoint(map_groups(placed, "island", len(self.islands), run, schema))
+        advanced = checkpoint(map_groups(placed, ["island"], len(self.islands), run, schema))
         reports = sorted(advanced.where("report IS NOT NULL").select("island", "report.*").collect())
         _, widest, peaks, totals = map(np.array, zip(*reports))
 

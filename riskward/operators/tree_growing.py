@@ -5,23 +5,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from riskward.kernels.trees import Growth, Trees
-from riskward.runtime.tasks import sum_arrays
+from riskward.runtime.blocks import Blocks
 
 # Given a block: its codes, its labels, and a function that gives its rows' weights for the n-th growth.
 BlockReader = Callable[[pa.Table], tuple[np.ndarray, np.ndarray, Callable[[int], np.ndarray]]]
 
 
-def grow_by_levels(rows: DataFrame, growths: Sequence[Growth], read: BlockReader) -> list[Trees]:
+def grow_by_levels(blocks: Blocks, growths: Sequence[Growth], read: BlockReader) -> list[Trees]:
     """Complete growths of one tree each, with one pass over the rows for each level of all of them.
 
     The rows stay where they are; only histograms travel.
     """
     while unfinished := {number: growth for number, growth in enumerate(growths) if len(growth.open)}:
         shapes = [growth.histogram_shape for growth in unfinished.values()]
-        histograms = sum_arrays(rows, partial(_histograms, growths=unfinished, read=read), shapes)
+        histograms = blocks.sum(partial(_histograms, growths=unfinished, read=read), shapes)
         for growth, histogram in zip(unfinished.values(), histograms):
             growth.split(histogram)
     return [growth.trees() for growth in growths]

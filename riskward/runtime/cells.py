@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from riskward.runtime.parallel import shuffle_width, task_count
 from riskward.runtime.small import collect_if_small, local_table
-from riskward.runtime.tasks import map_lanes
+from riskward.runtime.tasks import TASK_WAVES, map_lanes
 
 # The fewest and the most probes in a lane.
 LANE_ROWS = (500, 200_000)
@@ -38,7 +38,7 @@ def meet(probes: DataFrame, residents: DataFrame, work: Work, schema: StructType
     known = collect_if_small(loads)
     if known is None:
         plan = loads.selectExpr("cell", "cell AS _first_lane", f"ceil(count / {LANE_ROWS[1]}) AS _lanes")
-        lanes = 8 * shuffle_width(spark)
+        lanes = TASK_WAVES * shuffle_width(spark)
     else:
         counts = dict(zip(known["cell"].to_pylist(), known["count"].to_pylist()))
         lane_rows = sum(counts.values()) / task_count(spark, sum(counts.values()), *LANE_ROWS)

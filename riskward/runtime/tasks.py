@@ -1,16 +1,13 @@
 """Handing bounded blocks of rows to NumPy code in tasks, through Arrow."""
 
 import io
-import math
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib import resources
 
-import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,11 +18,9 @@ from riskward.runtime.scratch import fresh_folder
 
 BLOCK_ROWS = 65_536
 
-# Partial sums are added up on the cluster, FAN_IN at a time, until at most COLLECT_CELLS numbers are left.
-FAN_IN = 32
-COLLECT_CELLS = 24_000_000
+# Groups of uneven cost are dealt to up to this many tasks for each shuffle partition, so that all cores end together.
+TASK_WAVES = 6
 
-_PARTIAL_SUMS = "key int, origin int, cells array<int>, amounts array<double>"
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
@@ -99,23 +94,24 @@ def map_blocks(
     return map_partitions(rows, lambda blocks: map(work, blocks), schema, block_rows)
 
 
-def _dealt(rows: DataFrame, number: Column, keys: Sequence[str], partitions: int):
+def _dealt(rows: DataFrame, number: Column, keys: Sequence[str], groups: int) -> GroupedData:
     """Groups dealt to partitions in turn by their number.
 
     The groups here are few in bytes but costly to compute. Hashing would pile some of them on one task,
     and adaptive execution would merge their partitions.
     """
+    partitions = max(1, min(groups, TASK_WAVES * shuffle_width(rows.sparkSession)))
     placed = rows.withColumn("_partition", F.pmod(number, F.lit(partitions)).cast("int"))
     return placed.repartitionById(partitions, "_partition").groupBy("_partition", *keys)
 
 
 def map_groups(
-    rows: DataFrame, key: str, groups: int, work: Callable[[pa.Table], pa.Table], schema: StructType | str
+    rows: DataFrame, keys: Sequence[str], groups: int, work: Callable[[pa.Table], pa.Table], schema: StructType | str
 ) -> DataFrame:
-    """Run ``work`` on each of about ``groups`` groups, numbered by ``key``. The caller bounds their size."""
+    """Run ``work`` on each of about ``groups`` groups of equal integer ``keys``. The caller bounds their size."""
     struct, conform = _declare(rows.sparkSession, schema)
-    partitions = max(1, min(groups, 8 * shuffle_width(rows.sparkSession)))
-    return _dealt(rows, F.col(key), [key], partitions).applyInArrow(lambda group: conform(work(group)), struct)
+    number = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
+    return _dealt(rows, number, keys, groups).applyInArrow(lambda group: conform(work(group)), struct)
 
 
 def map_lanes(
@@ -128,63 +124,8 @@ def map_lanes(
     """Run ``work(probes, residents)`` on each of about ``lanes`` groups of equal ``cell`` and ``lane``."""
     struct, conform = _declare(probes.sparkSession, schema)
     nothing = to_arrow_schema(struct).empty_table()
-    partitions = max(1, min(lanes, 8 * shuffle_width(probes.sparkSession)))
-    left, right = (
-        _dealt(side.toDF(*side.columns), F.col("lane"), ["cell", "lane"], partitions)
-        for side in (probes, residents)
-    )
+    # Both sides may stem from one table; renaming gives their columns identities of their own.
+    left, right = (_dealt(s.toDF(*s.columns), F.col("lane"), ["cell", "lane"], lanes) for s in (probes, residents))
     return left.cogroup(right).applyInArrow(
         lambda asking, held: conform(work(asking, held)) if asking.num_rows else nothing, struct
     )
-
-
-def sum_arrays(
-    rows: DataFrame, measure: Callable[[pa.Table], Iterable[np.ndarray]], shapes: Sequence[tuple[int, ...]]
-) -> list[np.ndarray]:
-    """Add up, over all blocks of rows, the arrays of the given shapes that ``measure`` yields.
-
-    Only the non-zero cells of each partition's sums travel, and they are merged in a tree, so that what
-    reaches the application is bounded by the shapes and not by the number of partitions.
-    """
-    sizes = [math.prod(shape) for shape in shapes]
-
-    def sum_partition(blocks):
-        origin, totals = TaskContext.get().partitionId(), {}
-        for block in blocks:
-            for key, array in enumerate(measure(block)):
-                totals[key, origin] = totals.get((key, origin), 0) + array.ravel()
-        return _pack_sums(totals)
-
-    partials = map_partitions(rows, sum_partition, _PARTIAL_SUMS)
-    copies = rows.rdd.getNumPartitions()
-    while copies > 1 and (copies > FAN_IN**2 or copies * sum(sizes) > COLLECT_CELLS):
-        copies = math.ceil(copies / FAN_IN)
-        merged = partials.withColumn("origin", F.expr(f"int(origin div {FAN_IN})"))
-        merged = merged.withColumn("group", F.col("origin").cast("long") * len(sizes) + F.col("key"))
-        partials = map_groups(
-            merged, "group", copies * len(sizes), lambda group: _merge_sums(group, sizes), _PARTIAL_SUMS
-        )
-    totals = _unpack_sums(partials.toArrow(), sizes)
-    return [totals[key].reshape(shape) if key in totals else np.zeros(shape) for key, shape in enumerate(shapes)]
-
-
-def _pack_sums(totals: dict[tuple[int, int], np.ndarray]) -> list[pa.Table]:
-    if not totals:
-        return []
-    keys, origins = zip(*totals)
-    cells = [np.flatnonzero(total).astype(np.int32) for total in totals.values()]
-    amounts = [total[filled].astype(float) for total, filled in zip(totals.values(), cells)]
-    return [pa.table({"key": keys, "origin": origins, "cells": cells, "amounts": amounts})]
-
-
-def _unpack_sums(partials: pa.Table, sizes: Sequence[int]) -> dict[int, np.ndarray]:
-    keys = partials["key"].to_pylist()
-    totals = {key: np.zeros(sizes[key]) for key in set(keys)}
-    for key, cells, amounts in zip(keys, partials["cells"], partials["amounts"]):
-        totals[key][cells.values.to_numpy()] += amounts.values.to_numpy()
-    return totals
-
-
-def _merge_sums(group: pa.Table, sizes: Sequence[int]) -> pa.Table:
-    origin = group["origin"][0].as_py()
-    return _pack_sums({(key, origin): total for key, total in _unpack_sums(group, sizes).items()})[0]

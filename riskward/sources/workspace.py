@@ -75,6 +75,10 @@ class Workspace:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def read_from_all(self, name: str) -> DataFrame:
+        """The tables of this name in all finished stages, as one."""
+        return self.spark.read.parquet(*(self.path(f"{entry}/{name}") for entry in self.entries()))
+
     def write_json(self, name: str, document: Any) -> None:
         content = json.dumps(document, ensure_ascii=False).encode()
         self._publish(f"{name}.json", lambda path: files.write_bytes(self.spark, path, content))

@@ -7,7 +7,7 @@ import pytest
 
 from riskward.models import grouped_logistic, groves
 from riskward.operators import categorical_imputation, categories, joins, neighbors
-from riskward.runtime import cells, small, tasks
+from riskward.runtime import blocks, cells, small
 from riskward.runtime.session import build_session
 from riskward.sources import line_lists
 
@@ -44,8 +44,9 @@ def as_if_large(spark, monkeypatch):
         (joins, "HOT_KEY_ROWS", 20),
         (categories, "INLINE_CATEGORIES", 12),
         (cells, "LANE_ROWS", (50, 400)),
-        (tasks, "FAN_IN", 2),
-        (tasks, "COLLECT_CELLS", 10),
+        (blocks, "PARTITION_ROWS", (100, 1_000)),
+        (blocks, "FAN_IN", 4),
+        (blocks, "COLLECT_CELLS", 10),
         (neighbors, "CELL_ROWS", 100),
         (groves, "CELL_ROWS", 400),
         (grouped_logistic, "TASK_ROWS", 100),

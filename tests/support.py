@@ -1,16 +1,23 @@
 """Comparing results, and writing small input tables."""
 
+import io
 import math
+import tarfile
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from riskward.catalog import sql_statements
+from riskward.runtime import files
 
 
 def read_input(data_dir, name: str) -> pa.Table:
@@ -32,6 +39,50 @@ def deliver(folder: Path, name: str, rows: pa.Table) -> str:
     return str(folder)
 
 
+def tar_of(members: dict[str, bytes]) -> bytes:
+    content = io.BytesIO()
+    with tarfile.open(fileobj=content, mode="w") as archive:
+        for name, text in members.items():
+            member = tarfile.TarInfo(name)
+            member.size = len(text)
+            archive.addfile(member, io.BytesIO(text))
+    return content.getvalue()
+
+
+def archive_table(*contents: bytes | None) -> pa.Table:
+    same = {"archive_name": "delivery.tar.gz", "fetched_at": datetime(2020, 1, 1)}
+    return pa.Table.from_pylist([{"archive_id": n, **same, "content": c} for n, c in enumerate(contents)])
+
+
+def file_times(folder: Path) -> dict[Path, int]:
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+@contextmanager
+def _stopping(entry: str, publish: bool):
+    rename = files.rename
+
+    def rename_and_stop(spark, source, target):
+        stops = entry in target and "_pending" not in target
+        if publish or not stops:
+            rename(spark, source, target)
+        if stops:
+            raise InterruptedError("stopped by the test")
+
+    with mock.patch.object(files, "rename", rename_and_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def stop_before(entry: str):
+    """A block whose job is stopped just before an output with ``entry`` in its path appears."""
+    return _stopping(entry, publish=False)
+
+
+def stop_after(entry: str):
+    """A block whose job is stopped just after an output with ``entry`` in its path has appeared."""
+    return _stopping(entry, publish=True)
+
+
 def changed(table: pa.Table, **columns) -> pa.Table:
     """A table with some columns replaced by a constant, or by a function of the row's number and old value."""
     for name, value in columns.items():
