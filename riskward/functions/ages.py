@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskward.functions.literals import sql_list
 from riskward.functions.outcomes import standard_spelling
-from riskward.runtime.small import constant_array
 
 OLDEST_BAND_FROM = 90
 AGE_BANDS = (*(f"{start}-{start + 9}" for start in range(0, OLDEST_BAND_FROM, 10)), f"{OLDEST_BAND_FROM}+")
@@ -23,21 +23,16 @@ BAND_EXCEPTIONS = {
 }
 
 
-def age_band(age: Column) -> Column:
+def age_band(column: str) -> Column:
     """The decade band of an age. Text in no known form passes through, so that it can be audited."""
-
-    def number(separator: str, part: int = 1) -> Column:
-        return F.substring_index(age, separator, part).try_cast("double")
-
-    years_by_form = {
-        r"[0-9]+(\.[0-9]+)?": number("."),
-        r"[0-9]+ *- *[0-9]+": (number("-") + number("-", -1)) / 2,
-        r"[0-9]+ months?": number(" ") / 12,
-        r"[0-9]+ weeks?": number(" ") / 52,
-    }
-    oldest = F.lit(OLDEST_BAND_FROM)
-    years = F.coalesce(
-        *(F.when(age.rlike(rf"\A{form}\z"), F.least(value, oldest)) for form, value in years_by_form.items())
-    )
-    by_rule = F.get(constant_array(AGE_BANDS, "string"), (years / 10).cast("int"))
-    return F.coalesce(standard_spelling(age, BAND_EXCEPTIONS), by_rule, age)
+    age = f"`{column}`"
+    years = rf"""CASE
+        WHEN {age} RLIKE r'\A[0-9]+(\.[0-9]+)?\z' THEN double(substring_index({age}, '.', 1))
+        WHEN {age} RLIKE r'\A[0-9]+ *- *[0-9]+\z'
+            THEN (double(substring_index({age}, '-', 1)) + double(substring_index({age}, '-', -1))) / 2
+        WHEN {age} RLIKE r'\A[0-9]+ (month|week)s?\z'
+            THEN double(substring_index({age}, ' ', 1)) / IF(contains({age}, 'month'), 12, 52)
+    END"""
+    decade = f"int(width_bucket({years}, 0, {OLDEST_BAND_FROM}, {len(AGE_BANDS) - 1}))"
+    by_rule = F.expr(f"try_element_at(array{sql_list(AGE_BANDS)}, {decade})")
+    return F.coalesce(standard_spelling(column, BAND_EXCEPTIONS), by_rule, column)

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 FIRST_YEAR = 1678
 LAST_YEAR = 2261
 
-_DAY_MONTH_YEAR = r"\A([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})\z"
 
-
-def parse_date(text: Column) -> Column:
+def parse_date(column: str) -> Column:
     """The date if the whole text is a real day.month.year, else null."""
-    plausible = text.rlike(_DAY_MONTH_YEAR) & F.substring(text, -4, 4).between(str(FIRST_YEAR), str(LAST_YEAR))
-    return F.when(plausible, F.regexp_replace(text, _DAY_MONTH_YEAR, "$3-$2-$1").try_cast("date"))
+    text = f"`{column}`"
+    day, year = f"substring_index({text}, '.', 1)", f"substring_index({text}, '.', -1)"
+    month = f"substring_index(substring_index({text}, '.', 2), '.', -1)"
+    well_formed = text + r" RLIKE r'\A[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}\z'"
+    date = f"try_cast(concat_ws('-', {year}, {month}, {day}) AS date)"
+    return F.expr(f"IF({well_formed} AND {year} >= '{FIRST_YEAR}' AND {year} <= '{LAST_YEAR}', {date}, NULL)")
 
 
 def date_parts(column: str) -> dict[str, Column]:

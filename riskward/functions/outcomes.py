@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskward.functions.literals import sql_list, sql_map
+
 DECEASED = "Deceased"
 
 # The standard states, each with the other spellings that mean it.
@@ -32,16 +34,17 @@ OUTCOME_SPELLINGS = {
 STRAY_OUTCOMES = ("https://example.org/junk",)
 
 
-def standard_spelling(text: Column, spellings: Mapping[str, Sequence[str]]) -> Column:
+def standard_spelling(column: str, spellings: Mapping[str, Sequence[str]]) -> Column:
     """The key under which ``spellings`` lists exactly this text; null if it is not listed."""
-    return F.coalesce(*(F.when(text.isin(*listed), standard) for standard, listed in spellings.items()))
+    standard_of = {spelling: standard for standard, listed in spellings.items() for spelling in listed}
+    return F.expr(f"try_element_at({sql_map(standard_of)}, `{column}`)")
 
 
-def recode(text: Column, spellings: Mapping[str, Sequence[str]] = OUTCOME_SPELLINGS) -> Column:
+def recode(column: str, spellings: Mapping[str, Sequence[str]] = OUTCOME_SPELLINGS) -> Column:
     """Replace listed spellings by their standard form and pass all other text through."""
-    return F.coalesce(standard_spelling(text, spellings), text)
+    return F.coalesce(standard_spelling(column, spellings), column)
 
 
-def death_label(outcome: Column) -> Column:
+def death_label(column: str) -> Column:
     """1 for any spelling of death, else 0, also for cases that are still in treatment."""
-    return F.when(outcome.isin(DECEASED, *OUTCOME_SPELLINGS[DECEASED]), 1).otherwise(0)
+    return F.expr(f"IF(`{column}` IN {sql_list([DECEASED, *OUTCOME_SPELLINGS[DECEASED]])}, 1, 0)")

@@ -72,7 +72,8 @@ class Binning:
     def codes(self, points: Points) -> np.ndarray:
         slots = points.slots.T[: len(self.layout.category_sizes)]
         bins = [np.searchsorted(edges, column) for edges, column in zip(self.edges, points.numbers.T)]
-        return np.array([*np.where(slots == NO_SLOT, self.layout.indicators, slots), *bins], int)
+        narrowest = np.min_scalar_type(max(self.layout.indicators, MAX_BINS))
+        return np.array([*np.where(slots == NO_SLOT, self.layout.indicators, slots), *bins], narrowest)
 
     def extra_slot(self, points: Points) -> np.ndarray | None:
         """The slot beyond the one for each column that a vector has once an indicator has been switched on."""

@@ -11,8 +11,9 @@ import numpy as np
 import pyarrow as pa
 
 from riskward.kernels.bagging import bootstrap_weights
+from riskward.kernels.growth import Growth, tree_batches
 from riskward.kernels.points import to_lists, to_matrix, with_columns
-from riskward.kernels.trees import Features, Growth, Trees, tree_batches
+from riskward.kernels.trees import Features, Trees
 
 MAX_ROUNDS = 10
 
@@ -77,8 +78,8 @@ class CategoryForest:
         return with_columns(block, codes=to_lists(codes)), changed
 
     def _inputs(self, codes: np.ndarray) -> np.ndarray:
-        inputs = np.ascontiguousarray(np.delete(np.maximum(codes, ~codes).T, self.target, axis=0), int)
+        inputs = np.ascontiguousarray(np.delete(np.maximum(codes, ~codes).T, self.target, axis=0), np.uint32)
         for column, size in zip(inputs, np.delete(self.sizes, self.target)):
             if size > MAX_BINS:
                 column[:] = column * MAX_BINS // size
-        return inputs
+        return inputs.astype(np.uint8)

@@ -9,11 +9,11 @@ from riskward.kernels.points import NO_SLOT, Points
 TIE_DECIMALS = 6
 TIE_MARGIN = 2 * 10.0**-TIE_DECIMALS
 
-LEAF_ROWS = 512
+LEAF_ROWS = 768
 PAIRS_WITHOUT_TREE = 2_000_000
 
-_PAIRS_PER_PRODUCT = 131_072
-_PRODUCT_ERROR = 1e-13
+_PAIRS_PER_PRODUCT = 262_144
+_SINGLE_PRECISION_NORM = 1_000.0
 
 
 def rounded(squared: np.ndarray) -> np.ndarray:
@@ -21,7 +21,7 @@ def rounded(squared: np.ndarray) -> np.ndarray:
 
 
 def nearest(
-    queries: Points, donors: Points, k: int, radii: np.ndarray | None = None, reach: float = 1.0
+    queries: Points, donors: Points, k: int, radii: np.ndarray | None = None, reach: np.ndarray | float = 1.0
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each query's ``k`` nearest donors, as row numbers and squared distances; -1 and infinity if too few.
 
@@ -67,54 +67,81 @@ class _Leaf:
         self.rows = rows
         self.centre = points.numbers.mean(axis=0)
         self.slots = np.unique(points.slots[points.slots != NO_SLOT])
-        vectors, norms = self.expand(points)
-        self.factors = -2.0 * vectors.T
-        self.factors[-1] = norms
+        self.largest_norm = 0.0
+        vectors, norms = self.expand(points, points.active(), self.columns(), np.float64)
+        self.factors = np.vstack([-2.0 * vectors.T[:-1], norms])
         self.largest_norm = norms.max()
 
-    def expand(self, points: Points) -> tuple[np.ndarray, np.ndarray]:
-        """Points as rows of this leaf's own indicators, centred numbers and a 1; and their squared norms."""
+    def columns(self) -> np.ndarray:
+        """For each slot up to one past this leaf's last, counted from ``NO_SLOT``: its column, or -1 if it has none."""
+        columns = np.full(self.slots.max(initial=NO_SLOT) - NO_SLOT + 2, -1, np.int32)
+        columns[self.slots - NO_SLOT] = np.arange(len(self.slots))
+        return columns
+
+    def expand(self, points: Points, active: np.ndarray, columns: np.ndarray, dtype=None) -> tuple[np.ndarray, ...]:
+        """Points as rows of this leaf's own indicators, centred numbers and a 1; and their squared norms.
+
+        Single precision is enough, and twice as fast, unless the norms are large.
+        """
         centred = points.numbers - self.centre
-        vectors = np.zeros((len(points), len(self.slots) + centred.shape[1] + 1))
-        if len(self.slots):
-            places = np.searchsorted(self.slots, points.slots)
-            known = self.slots.take(places, mode="clip") == points.slots
-            np.put_along_axis(vectors, np.where(known, places, -1), 1.0, axis=1)
+        norms = active + np.einsum("ij,ij->i", centred, centred)
+        dtype = dtype or (np.float32 if norms.max() + self.largest_norm < _SINGLE_PRECISION_NORM else np.float64)
+        vectors = np.zeros((len(points), len(self.slots) + centred.shape[1] + 1), dtype)
+        row_starts = np.arange(0, vectors.size, vectors.shape[1])[:, None]
+        vectors.put(row_starts + columns.take(points.slots - NO_SLOT, mode="clip"), 1.0)
         vectors[:, len(self.slots) : -1] = centred
         vectors[:, -1] = 1.0
-        return vectors, points.active() + np.einsum("ij,ij->i", centred, centred)
+        return vectors, norms
 
 
 class _Best:
     """The nearest donors so far. Matrix products propose candidates; their distances are then taken exactly."""
 
-    def __init__(self, queries: Points, donors: Points, k: int, radii: np.ndarray, reach: float):
-        self.queries, self.donors, self.k, self.reach = queries, donors, k, reach
+    def __init__(self, queries: Points, donors: Points, k: int, radii: np.ndarray, reach: np.ndarray | float):
+        self.queries, self.donors, self.k, self.reach = queries, donors, k, np.broadcast_to(reach, len(queries))
         self.rows = np.full((len(queries), k), -1)
         self.squared = np.full((len(queries), k), np.inf)
         self.radii = radii + TIE_MARGIN
         self.limits = self.radii * reach
-        self._candidates, self._waiting = [], 0
+        self._terms = queries.slots.shape[1] + queries.numbers.shape[1] + 8
+        self._active, self._candidates, self._waiting = queries.active(), [], 0
 
     def compare(self, asking: np.ndarray, leaf: _Leaf) -> None:
-        step = max(1, _PAIRS_PER_PRODUCT // len(leaf.rows))
+        step, columns = max(1, _PAIRS_PER_PRODUCT // len(leaf.rows)), leaf.columns()
         for start in range(0, len(asking), step):
             some = asking[start : start + step]
-            vectors, norms = leaf.expand(self.queries.take(some))
-            beyond_norm = vectors @ leaf.factors
-            cutoffs = self.radii[some] - norms
-            if len(leaf.rows) > self.k and np.isinf(cutoffs).any():
-                kth = np.partition(beyond_norm, self.k - 1, axis=1)[:, self.k - 1]
-                cutoffs = np.minimum(cutoffs, kth + TIE_MARGIN)
-            cutoffs += _PRODUCT_ERROR * (norms + leaf.largest_norm)
-            query, donor = np.divmod(np.flatnonzero(beyond_norm <= cutoffs[:, None]), len(leaf.rows))
+            vectors, norms = leaf.expand(self.queries.take(some), self._active[some], columns)
+            # The product gives squared distances less the queries' own norms, to within this error.
+            error = self._terms * np.finfo(vectors.dtype).eps * (norms + leaf.largest_norm)
+            query, donor = self._propose(some, vectors @ leaf.factors.astype(vectors.dtype), norms, error)
             self._candidates.append((some[query], leaf.rows[donor]))
             self._waiting += len(query)
-            if self._waiting > 2 * self.rows.size:
+            if self._waiting > 3 * self.rows.size:
                 self.settle()
 
+    def _propose(self, some: np.ndarray, product: np.ndarray, norms: np.ndarray, error: np.ndarray):
+        """The rows and columns of the product that may be within their query's radius."""
+
+        def tighten(rows: np.ndarray) -> None:
+            if product.shape[1] >= self.k:
+                kth = np.partition(product[rows], self.k - 1, axis=1)[:, self.k - 1]
+                self._lower_radii(some[rows], kth + norms[rows] + error[rows])
+
+        def cutoffs() -> np.ndarray:
+            return (self.radii[some] - norms + error).astype(product.dtype)
+
+        tighten(np.flatnonzero(np.isinf(self.radii[some])))
+        close = np.flatnonzero(product <= cutoffs()[:, None])
+        rows = close // product.shape[1]
+        tighten(np.flatnonzero(np.bincount(rows) > 2 * self.k))
+        return np.divmod(close[product.take(close) <= cutoffs()[rows]], product.shape[1])
+
+    def _lower_radii(self, queries: np.ndarray, kth_squared: np.ndarray) -> None:
+        self.radii[queries] = np.minimum(self.radii[queries], kth_squared + TIE_MARGIN)
+        self.limits[queries] = self.radii[queries] * self.reach[queries]
+
     def settle(self) -> None:
-        """Merge the waiting candidates into the best, and tighten the limits."""
+        """Merge the waiting candidates into the best."""
         if not self._waiting:
             return
         query, donor = map(np.concatenate, zip(*self._candidates))
@@ -124,8 +151,9 @@ class _Best:
         query = np.concatenate([touched.repeat(self.k), query])
         donor = np.concatenate([self.rows[touched].ravel(), donor])
         squared = np.concatenate([self.squared[touched].ravel(), squared])
-        order = np.lexsort((donor, rounded(squared), query))
+        # One integer key sorts several times faster than three keys.
+        distances, rank = np.unique(rounded(squared), return_inverse=True)
+        order = np.argsort((query * len(distances) + rank) * (len(self.donors) + 1) + donor)
         kept = order[np.searchsorted(query[order], touched)[:, None] + np.arange(self.k)]
         self.rows[touched], self.squared[touched] = donor[kept], squared[kept]
-        self.radii[touched] = np.minimum(self.radii[touched], self.squared[touched, -1] + TIE_MARGIN)
-        self.limits[touched] = self.radii[touched] * self.reach
+        self._lower_radii(touched, self.squared[touched, -1])

@@ -14,7 +14,7 @@ from riskward.kernels.points import Layout, Points
 MAX_ITERATIONS = 500
 
 # A model is fitted when a full step promises to lower its objective by less than this share.
-TOLERANCE = 1e-9
+TOLERANCE = 1e-8
 
 Measure = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 

@@ -85,6 +85,12 @@ class Points:
     def coordinates(self) -> np.ndarray:
         return np.hstack([self.slots, self.numbers])
 
+    def dense(self, layout: Layout) -> np.ndarray:
+        """The vectors with all their zeros."""
+        indicators = np.zeros((len(self), layout.indicators + 1))
+        np.put_along_axis(indicators, self.slots, 1.0, axis=1)
+        return np.hstack([indicators[:, :NO_SLOT], self.numbers])
+
     def active(self) -> np.ndarray:
         """How many indicators of each point are 1."""
         return np.count_nonzero(self.slots != NO_SLOT, axis=1)
@@ -99,8 +105,8 @@ class Points:
     def squared_distances(self, others: Points) -> np.ndarray:
         """The squared Euclidean distance of each point to the point in the same row of ``others``."""
         gaps = self.numbers - others.numbers
-        differing = self.active() + others.active()
-        theirs = np.ascontiguousarray(others.slots.T)
-        for slot in np.ascontiguousarray(self.slots.T):
+        ours, theirs = np.ascontiguousarray(self.slots.T), np.ascontiguousarray(others.slots.T)
+        differing = (ours != NO_SLOT).sum(axis=0) + (theirs != NO_SLOT).sum(axis=0)
+        for slot in ours:
             differing -= 2 * ((theirs == slot).any(axis=0) & (slot != NO_SLOT))
         return differing + np.einsum("ij,ij->i", gaps, gaps)

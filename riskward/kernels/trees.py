@@ -1,36 +1,26 @@
-"""Classification trees that grow level by level from class histograms.
-
-Histograms add up over blocks of rows. The same growth therefore runs on a whole table, with Spark summing the
-blocks' histograms, and on one cell within a task.
-"""
+"""Classification trees as flat arrays."""
 
 from __future__ import annotations
 
 import io
-import math
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 
-from riskward.kernels.points import mix
-
 LEAF = -1
 
 # Trees are handled together until they make about this many pairs of a tree and a row, which keeps NumPy's arrays
 # long enough to be fast and short enough for the processor's cache.
-ENTRIES_PER_BATCH = 65_536
-
+ENTRIES_PER_BATCH = 131_072
 
-def tree_batches(trees: int, rows: int) -> list[slice]:
-    step = max(1, ENTRIES_PER_BATCH // rows)
-    return [slice(start, start + step) for start in range(0, trees, step)]
+_STEPS_AT_ONCE = 5
 
 
 @dataclass(frozen=True)
 class Features:
-    """How each feature's bin is read from ``codes``, a matrix with one row for each column of the data.
+    """How each feature's bin is read from ``codes``, an unsigned matrix with one row for each column of the data.
 
     The bin is ``min(code XOR match, top)``. An ordered feature has ``match`` 0 and its code as bin. An indicator has
     ``top`` 1, so its bin is 0 exactly when the code equals ``match``; one-hot columns are never written out.
@@ -51,14 +41,14 @@ class Features:
     def take(self, features: np.ndarray) -> Features:
         return Features(self.column[features], self.match[features], self.top[features], self.has_indicators)
 
-    def bins(self, codes: np.ndarray, rows: np.ndarray, features: np.ndarray) -> np.ndarray:
-        """For pairs of a row and a feature: the row's bin in that feature."""
-        places = (self.column * codes.shape[1]).take(features, mode="wrap")
+    def bins(self, codes: np.ndarray, rows: np.ndarray, per_row: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """Each row's bin in one feature. ``per_row`` picks, from an array over the features, each row's own."""
+        places = per_row(self.column * codes.shape[1])
         places += rows
         bins = codes.take(places, mode="wrap")
         if self.has_indicators:
-            bins ^= self.match.take(features, mode="wrap")
-            np.minimum(bins, self.top.take(features, mode="wrap"), out=bins)
+            bins ^= per_row(self.match.astype(codes.dtype))
+            np.minimum(bins, per_row(self.top.astype(codes.dtype)), out=bins)
         return bins
 
 
@@ -91,7 +81,7 @@ class Trees:
 
     @cached_property
     def sizes(self) -> np.ndarray:
-        return _row_sums(self.counts)
+        return row_sums(self.counts)
 
     @cached_property
     def parents(self) -> np.ndarray:
@@ -122,158 +112,36 @@ class Trees:
 
     def impurity_falls(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each split: its root, its feature, and the row-weighted fall in Gini impurity."""
-        inner, purity = np.flatnonzero(self.left != LEAF), _purity(self.counts, self.sizes)
-        falls = purity[self.left[inner]] + purity[self.left[inner] + 1] - purity[inner]
+        inner, pure = np.flatnonzero(self.left != LEAF), purity(self.counts, self.sizes)
+        falls = pure[self.left[inner]] + pure[self.left[inner] + 1] - pure[inner]
         return self.ancestry[0][inner], self.feature[inner], np.maximum(falls, 0.0)
 
     def leaves(self, features: Features, codes: np.ndarray, also_set: np.ndarray | None = None) -> np.ndarray:
         """The leaf of each row in each tree. ``also_set`` names, for each row, one more indicator that is 1."""
-        count, tested = codes.shape[1], features.take(self.feature)
-        leaves = np.arange(self.roots).repeat(count)
-        entries = np.flatnonzero(self.left.take(leaves) != LEAF)
-        nodes, rows = leaves[entries], entries % max(count, 1)
+        count, tested, is_leaf = codes.shape[1], features.take(self.feature), self.left == LEAF
+        # A leaf leads to itself, so finished rows need to be set aside only every few steps.
+        left = np.where(is_leaf, np.arange(len(is_leaf)), self.left)
+        cuts = np.where(is_leaf, np.iinfo(codes.dtype).max, self.cut).astype(codes.dtype)
+        offsets, matches = tested.column * count, tested.match.astype(codes.dtype)
+        leaves, rows = np.arange(self.roots).repeat(count), np.tile(np.arange(count), self.roots)
+        nodes, entries = leaves, np.arange(len(leaves))
         while len(entries):
-            beyond = tested.bins(codes, rows, nodes) > self.cut.take(nodes)
-            if also_set is not None:
-                beyond &= also_set.take(rows) != self.feature.take(nodes)
-            nodes = self.left.take(nodes) + beyond
+            extra = None if also_set is None else also_set.take(rows)
+            for _ in range(_STEPS_AT_ONCE):
+                beyond = codes.take(offsets.take(nodes) + rows) ^ matches.take(nodes) > cuts.take(nodes)
+                if extra is not None:
+                    beyond &= extra != self.feature.take(nodes)
+                nodes = left.take(nodes) + beyond
             leaves[entries] = nodes
-            inner = np.flatnonzero(self.left.take(nodes) != LEAF)
+            inner = np.flatnonzero(~is_leaf.take(nodes))
             entries, nodes, rows = entries.take(inner), nodes.take(inner), rows.take(inner)
         return leaves.reshape(self.roots, count)
 
 
-def _row_sums(counts: np.ndarray) -> np.ndarray:
+def row_sums(counts: np.ndarray) -> np.ndarray:
     return counts @ np.ones(counts.shape[1])
 
 
-def _purity(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def purity(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Rows times one minus Gini impurity, which a split tries to raise."""
-    return _row_sums(counts * counts) / np.maximum(sizes, 1)
-
-
-class Growth:
-    """Trees under construction: ``histogram`` counts rows in the ``open`` nodes, and ``split`` acts on the counts.
-
-    A node tries the square root of the number of features, walking through them in a random order of its own. If
-    all that it tried are constant, it stays open and tries the next ones. The order follows from the tree's seed and
-    the path to the node, so a tree is the same whichever trees grow with it and wherever its rows are counted.
-    """
-
-    def __init__(self, features: Features, classes: int, seeds: Sequence, max_depths, min_rows: float):
-        self.features, self.classes, self.min_rows = features, int(classes), min_rows
-        self.roots = self._nodes = len(seeds)
-        self._tries = math.isqrt(len(features))
-        randoms = [np.random.default_rng(seed) for seed in seeds]
-        self._orders = np.array([random.permutation(len(features)) for random in randoms])
-        self._strides = np.flatnonzero(np.gcd(np.arange(len(features)), len(features)) == 1)
-        self._splits, self._counts = [], []
-        roots, draws = np.arange(self.roots), [random.integers(1 << 62) for random in randoms]
-        self._set_open(np.stack(np.broadcast_arrays(roots, roots, max_depths, draws, 0)))
-
-    def _set_open(self, state: np.ndarray) -> None:
-        """``state`` gives each open node's number, tree, levels left, random draw and count of features tried."""
-        self._state = state
-        self.open, trees, _, draws, tried = state
-        strides, steps = self._strides[(draws >> 32) % len(self._strides)], tried + np.arange(self._tries)[:, None]
-        self._trying = self._orders[trees, ((draws & 0xFFFFFFFF) + strides * steps) % len(self.features)]
-        # The histogram has a run of bins for each try and open node.
-        self._runs = np.concatenate([[0], np.cumsum(self.features.top[self._trying] + 1)])
-
-    @property
-    def histogram_shape(self) -> tuple[int, int]:
-        return int(self._runs[-1]), self.classes
-
-    def histogram(self, codes, rows, places, labels, weights) -> np.ndarray:
-        """Weights by bin and class, for ``rows`` that lie at the given ``places`` of the list of open nodes."""
-        histogram, count = np.empty(self.histogram_shape), len(self.open)
-        for attempt, features in enumerate(self._trying):
-            runs = self._runs[attempt * count : (attempt + 1) * count + 1]
-            cells = self.features.take(features).bins(codes, rows, places)
-            cells += (runs - runs[0]).take(places, mode="wrap")
-            cells *= self.classes
-            cells += labels
-            part = histogram[runs[0] : runs[-1]]
-            part[:] = np.bincount(cells, weights, part.size).reshape(part.shape)
-        return histogram
-
-    def split(self, histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Give each open node its best split.
-
-        Returns, for each node that was open, a feature, a cut, and the new places of the rows on either side of
-        it in the list of open nodes; -1 where they have reached a leaf.
-        """
-        count, (_, trees, depths_left, draws, tried) = len(self.open), self._state
-        feature, cut, lower, totals = self._best_cuts(histogram)
-        if not self._counts:
-            self._counts.append(totals)
-        allowed = self._may_split(totals, depths_left)
-        splitting = np.flatnonzero(allowed & (feature != LEAF))
-        retrying = np.flatnonzero(allowed & (feature == LEAF) & (tried + self._tries < len(self.features)))
-
-        counts = np.stack([lower[splitting], totals[splitting] - lower[splitting]], axis=1).reshape(-1, self.classes)
-        children, parents = self._nodes + np.arange(len(counts)), splitting.repeat(2)
-        self._splits.append((self.open[splitting], feature[splitting], cut[splitting], children[::2]))
-        self._counts.append(counts)
-        self._nodes += len(counts)
-
-        growing = np.flatnonzero(self._may_split(counts, depths_left[parents] - 1))
-        onward = np.full((count, 2), -1)
-        onward[parents[growing], growing % 2] = np.arange(len(growing))
-        onward[retrying] = len(growing) + np.arange(len(retrying))[:, None]
-        again = self._state[:, retrying]
-        again[-1] += self._tries
-        above = parents[growing]
-        new_draws = mix(draws[above] ^ growing % 2).view(np.int64)
-        fresh = [children[growing], trees[above], depths_left[above] - 1, new_draws, np.zeros_like(above)]
-        self._set_open(np.hstack([fresh, again]))
-        return feature, cut, onward
-
-    def _may_split(self, counts: np.ndarray, depths_left: np.ndarray) -> np.ndarray:
-        return (depths_left > 0) & (_row_sums(counts) >= self.min_rows) & (_row_sums(counts > 0) > 1)
-
-    def _best_cuts(self, histogram: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For each open node: the best feature (``LEAF`` if none), its cut, the counts up to it, and all counts."""
-        count = len(self.open)
-        starts_run = np.zeros(len(histogram), bool)
-        starts_run[self._runs[:-1]] = True
-        bins = np.flatnonzero(starts_run | (_row_sums(histogram) > 0))
-        firsts, run = np.flatnonzero(starts_run[bins]), np.cumsum(starts_run[bins]) - 1
-        node = run % count
-
-        counts = histogram.take(bins, axis=0)
-        running = counts.cumsum(axis=0)
-        before = np.vstack([running[firsts] - counts[firsts], running[-1]])
-        totals = before[1 : count + 1] - before[:count]
-        lower = running - before.take(run, axis=0)
-        upper = totals.take(node, axis=0) - lower
-        lower_size, upper_size = _row_sums(lower), _row_sums(upper)
-        merit = (_purity(lower, lower_size) + _purity(upper, upper_size)) * (lower_size * upper_size > 0)
-
-        best, choice = np.zeros(count), np.full(count, len(bins))
-        np.maximum.at(best, node, merit)
-        winners = np.flatnonzero(merit == best[node])
-        np.minimum.at(choice, node[winners], winners)
-        halfway = (bins[choice] + bins.take(choice + 1, mode="clip") - 1) // 2
-        feature = np.where(best > 0, self._trying.ravel()[run[choice]], LEAF)
-        return feature, halfway - self._runs[run[choice]], lower[choice], totals
-
-    def trees(self) -> Trees:
-        """The trees as far as they have grown."""
-        feature, cut, left = np.zeros(self._nodes, int), np.zeros(self._nodes, int), np.full(self._nodes, LEAF)
-        for nodes, *split in self._splits:
-            feature[nodes], cut[nodes], left[nodes] = split
-        counts = np.vstack(self._counts) if self._counts else np.zeros((self.roots, self.classes))
-        return Trees(self.roots, feature, cut, left, counts)
-
-    def finish(self, codes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> Trees:
-        """Grow the trees in full from rows at hand. ``weights`` has one row for each tree."""
-        places, rows = np.nonzero(weights)
-        labels, weights = labels[rows], weights[places, rows]
-        while len(self.open):
-            feature, cut, onward = self.split(self.histogram(codes, rows, places, labels, weights))
-            beyond = self.features.take(feature).bins(codes, rows, places) > cut.take(places)
-            places = onward.take(2 * places + beyond)
-            going = np.flatnonzero(places >= 0)
-            places, rows, labels, weights = (array.take(going) for array in (places, rows, labels, weights))
-        return self.trees()
+    return row_sums(np.square(counts, dtype=float)) / np.maximum(sizes, 1)

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskward.kernels.bagging import Binning
+from riskward.kernels.growth import Growth, tree_batches
 from riskward.kernels.points import Layout, Points, mix, to_lists, to_matrix, to_records, with_columns
-from riskward.kernels.trees import ENTRIES_PER_BATCH, Growth, Trees, tree_batches
+from riskward.kernels.trees import ENTRIES_PER_BATCH, Trees
 from riskward.models.classifier import with_scores
 from riskward.models.groves import GROVES, NO_FOLD, Canopy, Grove
 from riskward.operators.preparation import VECTOR
@@ -73,7 +74,7 @@ class _Cell:
         self.number, self.seed = block["cell"][0].as_py(), seed
         self.grove, self.crown, self.leaf = canopy.owner(self.number)
         self.depth = self.crown.ancestry[1][self.leaf]
-        self.training = block.filter(block["fold"].to_numpy() != self.grove.left_out).combine_chunks()
+        self.training = block.filter(block["fold"].to_numpy() != self.grove.left_out).sort_by("label")
         self.points = Points.of(self.training)
         self.binning = Binning.fit(canopy.binning.layout, self.points.numbers)
 

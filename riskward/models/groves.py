@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskward.kernels.bagging import Binning, bootstrap_weights
+from riskward.kernels.growth import Growth
 from riskward.kernels.points import Layout, Points, mix, to_lists, to_matrix, with_columns
-from riskward.kernels.trees import LEAF, Growth, Trees
+from riskward.kernels.trees import LEAF, Trees
 from riskward.operators.tree_growing import grow_by_levels
 from riskward.runtime.blocks import Blocks
 from riskward.runtime.tasks import extended, map_blocks
@@ -88,7 +89,8 @@ class Canopy:
             return Growth(binning.features, 2, [(seed, number)], max(grove.max_depths), min_rows)
 
         def read(block: pa.Table):
-            labels = block["label"].to_numpy().astype(int)
+            block = block.sort_by("label")
+            labels = block["label"].to_numpy()
             return binning.codes(Points.of(block)), labels, lambda number: groves[number].weights(block, ~number)
 
         blocks = Blocks.pack(rows, count)

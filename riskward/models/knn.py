@@ -29,23 +29,23 @@ class KnnModel:
     """The probability of death is the share of deaths among the ``k`` nearest ``voters``.
 
     A voter is its own neighbour, and equal distances go to the lower ``case_id``. See ``NeighborIndex.search`` for
-    ``reach``.
+    ``recall``.
     """
 
     voters: DataFrame
     k: int = NEIGHBORS
-    reach: float = 1.0
+    recall: float = 1.0
 
     def neighbors(self, vectors: DataFrame) -> DataFrame:
         """Replace each row's vector by its ``neighbors``, whose ``value`` is their label."""
-        return NeighborIndex.build(_as_donors(self.voters, F.col("label")), self.k).search(vectors, reach=self.reach)
+        return NeighborIndex.build(_as_donors(self.voters, F.col("label")), self.k).search(vectors, recall=self.recall)
 
     def score(self, vectors: DataFrame) -> DataFrame:
         return with_scores(self.neighbors(vectors), mean_value()).drop("neighbors")
 
     def save(self, folder: Workspace) -> None:
         folder.write("voters", self.voters.select(CASE_ID, "label", *VECTOR))
-        folder.write_json("knn", {"k": self.k, "reach": self.reach})
+        folder.write_json("knn", {"k": self.k, "recall": self.recall})
 
     @classmethod
     def load(cls, folder: Workspace) -> KnnModel:

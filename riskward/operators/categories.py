@@ -9,11 +9,12 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskward.functions.literals import sql_list
 from riskward.operators.columns import melt
-from riskward.operators.joins import join_on, lookup
+from riskward.operators.joins import lookup
 from riskward.operators.ranking import number_rows
 from riskward.runtime.scratch import checkpoint
-from riskward.runtime.small import collect_if_small, constant_array, local_table
+from riskward.runtime.small import collect_if_small, local_table
 from riskward.schema import CASE_ID
 from riskward.sources.workspace import Workspace
 
@@ -83,15 +84,15 @@ class CategoryDictionary:
         """Add ``<column>_code`` for each column: null for a gap and for a value that is not in the dictionary."""
         inline = {}
         for name, known in self.columns.items():
-            code, text = f"{name}_code", F.col(name).cast("string")
+            code, text = f"{name}_code", f"string(`{name}`)"
             if known.values is None:
                 entries = self.unlisted.where(F.col("feature") == name).select("code", "value").toDF(code, "_text")
-                rows = lookup(rows.withColumn("_text", text), entries, ["_text"], identity).drop("_text")
+                rows = lookup(rows.withColumn("_text", F.expr(text)), entries, ["_text"], identity).drop("_text")
             elif known.size > INLINE_CATEGORIES:
                 entries = local_table(rows.sparkSession, enumerate(known.values), f"`{code}` bigint, _text string")
-                rows = join_on(rows.withColumn("_text", text), F.broadcast(entries), ["_text"], "left").drop("_text")
+                rows = rows.join(F.broadcast(entries), F.expr(f"_text = {text}"), "left").drop("_text")
             else:
-                inline[code] = F.nullifzero(F.array_position(constant_array(known.values, "string"), text)) - 1
+                inline[code] = F.expr(f"nullifzero(array_position(array{sql_list(known.values)}, {text})) - 1")
         return rows.withColumns(inline)
 
     def fill_gaps(self, rows: DataFrame) -> DataFrame:

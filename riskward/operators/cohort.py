@@ -61,8 +61,8 @@ def in_cohort(stray_outcomes: Sequence[str] = STRAY_OUTCOMES) -> Column:
 def clean_values(reports: DataFrame) -> DataFrame:
     """Band the age, parse the dates and turn NaN into null."""
     doubles = {name: observed(name) for name, kind in reports.dtypes if kind == "double"}
-    dates = {name: parse_date(F.col(name)) for name in DATES.values()}
-    return reports.withColumns({"age": age_band(F.col("age")), **dates, **doubles})
+    dates = {name: parse_date(name) for name in DATES.values()}
+    return reports.withColumns({"age": age_band("age"), **dates, **doubles})
 
 
 def clean_cohort(
@@ -72,7 +72,7 @@ def clean_cohort(
     require_columns(reports, [*keep, "outcome", "sex", "age", *DATES.values()])
     features = [name for name in reports.columns if name not in {*keep, *UNUSED_COLUMNS, "outcome"}]
     cleaned = clean_values(reports.where(in_cohort(stray_outcomes)))
-    return cleaned.select(*keep, death_label(F.col("outcome")).alias(LABEL), *features)
+    return cleaned.select(*keep, death_label("outcome").alias(LABEL), *features)
 
 
 def open_cases(reports: DataFrame) -> DataFrame:

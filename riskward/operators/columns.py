@@ -5,6 +5,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
+from riskward.functions.literals import sql_text
+
 NUMERIC = "numeric"
 CATEGORICAL = "categorical"
 DATE = "date"
@@ -30,11 +32,6 @@ def columns_of_kind(rows: DataFrame, kind: str, exclude: Collection[str] = ()) -
     return [name for name, found in column_kinds(rows, exclude).items() if found == kind]
 
 
-def sql_text(text: str) -> str:
-    """Text as a Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str], value_type: str) -> DataFrame:
     """One row for each row and column: the ``keep`` columns, the ``feature`` name and its ``value``."""
     kept = [f"`{name}`" for name in keep]

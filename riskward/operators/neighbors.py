@@ -37,6 +37,11 @@ CELL_ROWS = 131_072
 SAMPLE_ROWS_PER_LEAF = 16
 SAMPLE_ROWS = (4_096, 262_144)
 
+# An approximate search tries each reach on about this many queries, if there are so many times more.
+PILOT_QUERIES = 1_000
+PILOT_REPAID_AT = 100
+
+_REACHES = (0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0)
 _FOUND = "neighbors array<struct<rounded: double, id: bigint, squared: double, value: double>>"
 
 
@@ -58,9 +63,9 @@ class _Atlas:
         leaves = self.tree.locate(queries)
         return self.first_cell[leaves] + queries.fingerprints().view(np.int64) % self.cells[leaves]
 
-    def other_cells(self, block: pa.Table, reach: float) -> Iterator[pa.Table]:
+    def other_cells(self, block: pa.Table) -> Iterator[pa.Table]:
         """Each query once for every cell but its own that may hold a donor within its radius."""
-        home, limits = block["cell"].to_numpy(), (block["radius"].to_numpy() + TIE_MARGIN) * reach
+        home, limits = block["cell"].to_numpy(), (block["radius"].to_numpy() + TIE_MARGIN) * _reach(block)
         block = block.combine_chunks()
         for leaf, rows in self.tree.within(self.boxes, Points.of(block), limits):
             for cell in range(self.first_cell[leaf], self.first_cell[leaf] + self.cells[leaf]):
@@ -107,17 +112,33 @@ class NeighborIndex:
         placed = located.withColumn("cell", first + F.pmod(F.xxhash64("leaf", "id"), count)).drop("leaf")
         return cls(placed, k, donors.sparkSession.sparkContext.broadcast(atlas))
 
-    def search(self, queries: DataFrame, rows: int | None = None, reach: float = 1.0) -> DataFrame:
+    def search(self, queries: DataFrame, rows: int | None = None, recall: float = 1.0) -> DataFrame:
         """Replace each query's vector by its ``neighbors``: ``id``, ``value`` and ``squared`` distance.
 
-        They are ordered by squared distance rounded to 6 decimals, then by id. ``reach`` below 1 trades
-        exactness for speed, by skipping what cannot come within that share of the squared distance to beat.
-        ``rows``, roughly the number of queries, saves counting them.
+        They are ordered by squared distance rounded to 6 decimals, then by id. The other columns must identify the
+        query. ``rows``, roughly the number of queries, saves counting them.
+
+        A ``recall`` below 1 lets the search miss the rest of the true neighbours and return close ones instead. A
+        pilot search finds how far the radius can shrink for that. Queries too few to repay it are answered exactly.
         """
-        find = partial(_find, k=self.k, reach=reach)
-        carried = queries.drop(*VECTOR)
+        rows = queries.count() if rows is None else rows
+        if recall < 1 and rows >= PILOT_QUERIES * PILOT_REPAID_AT:
+            shrunk = queries.withColumn("reach", F.lit(self._reach_for(queries, rows, recall)))
+            return self._search(shrunk, rows).drop("reach")
+        return self._search(queries, rows)
+
+    def _reach_for(self, queries: DataFrame, rows: int, recall: float) -> float:
+        """The smallest share of the squared radius within which a sample of the queries has that recall."""
+        pilot = queries.selectExpr("xxhash64(*) AS draw", *VECTOR).where(f"pmod(draw, {rows // PILOT_QUERIES}) = 0")
+        trials = checkpoint(pilot.withColumn("reach", F.explode(constant_array(_REACHES, "double"))))
+        found = self._search(trials, PILOT_QUERIES * len(_REACHES)).select("draw", "reach", F.inline("neighbors"))
+        is_true = F.expr("rounded <= max(IF(reach = 1, rounded, NULL)) OVER (PARTITION BY draw)").cast("int")
+        recalls = found.withColumn("is_true", is_true).groupBy("reach").avg("is_true").collect()
+        return min((reach for reach, reached in recalls if reached >= recall), default=1.0)
+
+    def _search(self, queries: DataFrame, rows: int) -> DataFrame:
+        find, carried = partial(_find, k=self.k), queries.drop(*VECTOR)
         if self.atlas is None:
-            rows = queries.count() if rows is None else rows
             probes = queries.selectExpr("*", "0L AS cell")
             return meet_evenly(probes, self.donors, 1, rows, find, extended(carried.schema, _FOUND))
 
@@ -128,14 +149,14 @@ class NeighborIndex:
 
         def send_abroad(blocks: Iterator[pa.Table]) -> Iterator[pa.Table]:
             for block in blocks:
-                yield from atlas.value.other_cells(block, reach)
+                yield from atlas.value.other_cells(block)
 
         sent = map_blocks(queries, send_home, extended(queries.schema, "cell bigint"))
         at_home = meet(sent, self.donors, find, extended(sent.schema, _FOUND))
         at_home = checkpoint(at_home.withColumn("_query", F.monotonically_increasing_id()))
 
         radius = F.expr(f"coalesce(get(neighbors, {self.k - 1}).squared, double('inf')) AS radius")
-        leaving = at_home.select("_query", "cell", radius, *VECTOR)
+        leaving = at_home.select("_query", "cell", radius, *VECTOR, *({"reach"} & set(queries.columns)))
         probes = map_partitions(leaving, send_abroad, leaving.schema)
         abroad = meet(probes, self.donors, find, f"_query bigint, {_FOUND}").select("_query", F.inline("neighbors"))
         nearer = top_rows(abroad, ["_query"], ["rounded", "id"], self.k).groupBy("_query")
@@ -157,10 +178,14 @@ def _leaf_extents(located: DataFrame, sample: Points) -> DataFrame:
     )
 
 
-def _find(queries: pa.Table, donors: pa.Table, k: int, reach: float) -> pa.Table:
+def _reach(queries: pa.Table) -> np.ndarray | float:
+    return queries["reach"].to_numpy() if "reach" in queries.column_names else 1.0
+
+
+def _find(queries: pa.Table, donors: pa.Table, k: int) -> pa.Table:
     donors = donors.sort_by("id")
     radii = queries["radius"].to_numpy() if "radius" in queries.column_names else None
-    rows, squared = nearest(Points.of(queries), Points.of(donors), k, radii, reach)
+    rows, squared = nearest(Points.of(queries), Points.of(donors), k, radii, _reach(queries))
     found = rows >= 0
     fields = {
         "rounded": rounded(squared[found]),

@@ -6,20 +6,24 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskward.kernels.points import NO_SLOT, Layout
+from riskward.kernels.points import NO_SLOT, Layout, Points, to_lists, with_columns
 from riskward.operators.categories import CategoryDictionary
 from riskward.operators.columns import CATEGORICAL, NUMERIC, columns_of_kind
 from riskward.operators.scaling import Scaler
 from riskward.runtime.parallel import in_parallel
 from riskward.runtime.small import constant_array, local_table
+from riskward.runtime.tasks import extended, map_blocks
 from riskward.schema import CASE_ID, LABEL, SPLIT, TRAIN
 from riskward.sources.workspace import Workspace
 
 VECTOR = ("slots", "numbers")
 
+_DENSE_CELLS_PER_BLOCK = 1_000_000
+
 
 def feature_columns(cases: DataFrame) -> tuple[list[str], list[str]]:
     """The categorical and the numeric features of a modelling table."""
@@ -82,21 +86,22 @@ class Preparation:
 
     def transform(self, cases: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Each case's vector, with its ``split``, ``case_id`` and ``label`` as far as present, and unfilled ``keep``."""
-        numbers = F.array(*(F.coalesce(value, F.lit(0.0)) for value in self.scaler.scaled().values()))
+        numbers = F.array(*self.scaler.scaled(gap=0.0).values())
         carried = [*(name for name in (SPLIT, CASE_ID, LABEL) if name in cases.columns), *keep]
         filled = self.dictionary.fill_gaps(cases.withColumn("_carried", F.struct(*carried)))
         encoded = one_hot(filled, self.dictionary)
         vectors = encoded.select("_carried.*", "slots", numbers.cast("array<double>").alias("numbers"))
         return vectors.withColumnRenamed(LABEL, "label")
 
-    def dense(self) -> Column:
-        """A vector written out in full, zeros included."""
-        blocks = []
-        for place, (first, size) in enumerate(zip(_first_slots(self.dictionary).values(), self.layout.category_sizes)):
-            code = f"(slots[{place}] - {first})"
-            hot = f"concat(array_repeat(0D, {code}), array(1D), array_repeat(0D, {size - 1} - {code}))"
-            blocks.append(F.expr(f"IF(slots[{place}] = {NO_SLOT}, array_repeat(0D, {size}), {hot})"))
-        return F.concat(*blocks, "numbers")
+    def densify(self, vectors: DataFrame) -> DataFrame:
+        """Replace each vector by ``features``: the vector written out in full, zeros included."""
+        layout = self.layout
+
+        def write_out(block: pa.Table) -> pa.Table:
+            return with_columns(block, features=to_lists(Points.of(block).dense(layout)))
+
+        schema = extended(vectors.drop(*VECTOR).schema, "features array<double>")
+        return map_blocks(vectors, write_out, schema, block_rows=max(1, _DENSE_CELLS_PER_BLOCK // layout.width))
 
     def slot_names(self, spark: SparkSession) -> DataFrame:
         """For each ``slot`` of the vector: its ``feature``, ``category``, ``code`` and readable ``name``."""

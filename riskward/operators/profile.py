@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from riskward.functions.ages import AGE_BANDS, age_band
 from riskward.functions.dates import parse_date
+from riskward.functions.literals import sql_map, sql_text
 from riskward.functions.numbers import ratio
 from riskward.functions.outcomes import OUTCOME_SPELLINGS, recode
 from riskward.operators.cohort import exclusions
-from riskward.operators.columns import NUMERIC, column_kinds, melt, sql_text
-from riskward.runtime.small import constant_array, local_table
+from riskward.operators.columns import NUMERIC, column_kinds, melt
+from riskward.runtime.small import local_table
 from riskward.schema import CASE_ID, COORDINATES, DATES, DEMOGRAPHICS, LABEL
 
 # The fewest values that a numeric column, and any other column, needs to be modelled.
@@ -52,8 +53,7 @@ def screen_sparse_columns(
 ) -> DataFrame:
     """For each column: its ``kind``, its values ``present``, and whether it has enough to be ``kept``."""
     kinds = column_kinds(cases, exclude=[CASE_ID, *by])
-    kind_of = F.map_from_arrays(constant_array(kinds, "string"), constant_array(kinds.values(), "string"))
-    counted = missing_counts(cases.select(*by, *kinds), by).withColumn("kind", kind_of[F.col("column_name")])
+    counted = missing_counts(cases.select(*by, *kinds), by).withColumn("kind", F.expr(f"{sql_map(kinds)}[column_name]"))
     needed = F.when(F.col("kind") == NUMERIC, min_numeric).otherwise(min_other)
     kept = (F.col("present") >= needed) | F.col("column_name").isin(*required)
     return counted.select(*by, "column_name", "kind", "present", kept.alias("kept"))
@@ -99,11 +99,11 @@ def unmapped_values(reports: DataFrame) -> DataFrame:
         .groupBy(F.col("feature").alias("column_name"), "value")
         .agg(F.count("*").alias("reports"), F.min(CASE_ID).alias("first_case_id"))
     )
-    column, value = F.col("column_name"), F.col("value")
+    column = F.col("column_name")
     understood = (
-        F.when(column == "outcome", recode(value).isin(*OUTCOME_SPELLINGS))
-        .when(column == "age", age_band(value).isin(*AGE_BANDS))
-        .otherwise(parse_date(value).isNotNull())
+        F.when(column == "outcome", recode("value").isin(*OUTCOME_SPELLINGS))
+        .when(column == "age", age_band("value").isin(*AGE_BANDS))
+        .otherwise(parse_date("value").isNotNull())
     )
     # Naming the count keeps the optimizer from pushing the rules back below the aggregation.
     return spellings.where(F.when(F.col("reports") > 0, ~understood))

@@ -9,6 +9,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskward.functions.literals import sql_double
 from riskward.functions.numbers import observed, varies
 from riskward.operators.columns import melt
 from riskward.sources.workspace import Workspace
@@ -61,9 +62,13 @@ class Scaler:
     def after_mean_fill(self) -> Scaler:
         return Scaler({name: statistics.after_mean_fill() for name, statistics in self.columns.items()})
 
-    def scaled(self) -> dict[str, Column]:
-        """Each column as ``(value - mean) / std``, null for a gap. A constant column is divided by 1."""
-        return {name: (observed(name) - s.mean) / (s.std or 1.0) for name, s in self.columns.items()}
+    def scaled(self, gap: float | None = None) -> dict[str, Column]:
+        """Each column as ``(value - mean) / std``, and ``gap`` for a gap. A constant column is divided by 1."""
+        formula = "coalesce((nanvl(double(`{}`), null) - {}) / {}, {})"
+        return {
+            name: F.expr(formula.format(name, *map(sql_double, (statistics.mean, statistics.std or 1.0, gap))))
+            for name, statistics in self.columns.items()
+        }
 
     def save(self, folder: Workspace) -> None:
         folder.write_json("scaling", {name: asdict(statistics) for name, statistics in self.columns.items()})

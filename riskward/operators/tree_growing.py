@@ -6,7 +6,8 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 
-from riskward.kernels.trees import Growth, Trees
+from riskward.kernels.growth import Growth
+from riskward.kernels.trees import Trees
 from riskward.runtime.blocks import Blocks
 
 # Given a block: its codes, its labels, and a function that gives its rows' weights for the n-th growth.
@@ -18,7 +19,7 @@ def grow_by_levels(blocks: Blocks, growths: Sequence[Growth], read: BlockReader)
 
     The rows stay where they are; only histograms travel.
     """
-    while unfinished := {number: growth for number, growth in enumerate(growths) if len(growth.open)}:
+    while unfinished := {number: growth for number, growth in enumerate(growths) if not growth.is_finished}:
         shapes = [growth.histogram_shape for growth in unfinished.values()]
         histograms = blocks.sum(partial(_histograms, growths=unfinished, read=read), shapes)
         for growth, histogram in zip(unfinished.values(), histograms):
@@ -29,9 +30,4 @@ def grow_by_levels(blocks: Blocks, growths: Sequence[Growth], read: BlockReader)
 def _histograms(block: pa.Table, growths: Mapping[int, Growth], read: BlockReader) -> Iterator[np.ndarray]:
     codes, labels, weights_for = read(block)
     for number, growth in growths.items():
-        tree, weights = growth.trees(), weights_for(number)
-        place_of_node = np.full(len(tree.left), -1)
-        place_of_node[growth.open] = np.arange(len(growth.open))
-        places = place_of_node[tree.leaves(growth.features, codes)[0]]
-        counted = np.flatnonzero((places >= 0) & (weights > 0))
-        yield growth.histogram(codes, counted, places[counted], labels[counted], weights[counted])
+        yield growth.histogram(codes, labels, weights_for(number)[None])

@@ -41,14 +41,13 @@ def unmapped_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recode_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every case with an outcome its standard state and its death label."""
-    outcome = F.col("outcome")
-    closed = _reports(spark, data_dir).where(~outcome.isin(*STRAY_OUTCOMES))
-    return closed.select(CASE_ID, recode(outcome).alias("outcome_group"), death_label(outcome).alias(LABEL))
+    closed = _reports(spark, data_dir).where(~F.col("outcome").isin(*STRAY_OUTCOMES))
+    return closed.select(CASE_ID, recode("outcome").alias("outcome_group"), death_label("outcome").alias(LABEL))
 
 
 def band_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every case the decade band of its age, however that was written."""
-    return _reports(spark, data_dir).select(CASE_ID, age_band(F.col("age")).alias("age_band"))
+    return _reports(spark, data_dir).select(CASE_ID, age_band("age").alias("age_band"))
 
 
 def clean_case_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

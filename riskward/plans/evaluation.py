@@ -113,7 +113,7 @@ def risk_bins_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def subgroup_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each model's test errors down by age band and sex, to see whose deaths it misses."""
     reports = read_table(spark, data_dir, "case_reports")
-    subgroups = reports.select(CASE_ID, age_band(F.col("age")).alias("age"), "sex")
+    subgroups = reports.select(CASE_ID, age_band("age").alias("age"), "sex")
     return metrics.subgroup_errors(_scores(spark, data_dir).where(F.col(SPLIT) == TEST), subgroups, ["model"])
 
 

@@ -126,5 +126,6 @@ def prepare_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str |
     """
     output, cases = Workspace.open(spark, output_dir), read_cohorts(spark, data_dir)
     preparation = Preparation.load(output.stage("preparation", lambda folder: Preparation.fit(cases).save(folder)))
-    features = preparation.dense().alias("features")
-    return _write_both(output, preparation.transform(cases).select(SPLIT, CASE_ID, "label", features))
+    vectors = preparation.transform(cases)
+    train, test = (preparation.densify(part(vectors)) for part in (training_part, holdout_part))
+    return union_all(output.write_all(train=train, test=test).values())

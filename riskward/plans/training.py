@@ -24,8 +24,8 @@ from riskward.schema import CASE_ID, SPLIT
 from riskward.sources.tables import read_cohorts, read_table
 from riskward.sources.workspace import Workspace
 
-# The approximate searches skip whatever cannot come within this share of the squared distance to beat.
-APPROXIMATE_REACH = 0.75
+# The share of the true neighbours that the approximate searches aim to find.
+APPROXIMATE_RECALL = 0.94
 
 SCORES = "split string, case_id bigint, label int, prediction int, prob double"
 
@@ -72,12 +72,12 @@ def knn_predict(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def approx_knn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the holdout cases by five nearby training cases, found with less work than the nearest."""
     cases = _both_cohorts(spark, data_dir)
-    return KnnModel(cases.training, reach=APPROXIMATE_REACH).score(cases.holdout.drop(SPLIT))
+    return KnnModel(cases.training, recall=APPROXIMATE_RECALL).score(cases.holdout.drop(SPLIT))
 
 
-def _similar_cases(spark: SparkSession, data_dir: str, reach: float) -> DataFrame:
+def _similar_cases(spark: SparkSession, data_dir: str, recall: float) -> DataFrame:
     cases = _both_cohorts(spark, data_dir)
-    return KnnModel(cases.training, reach=reach).neighbors(cases.holdout.select(CASE_ID, *VECTOR))
+    return KnnModel(cases.training, recall=recall).neighbors(cases.holdout.select(CASE_ID, *VECTOR))
 
 
 def _one_row_each(found: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def nearest_training_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_nearest_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """List five similar training cases for each holdout case: nearly always the nearest, found with less work."""
     by_distance = F.expr("array_sort(neighbors, (a, b) -> int(sign(a.squared - b.squared)))")
-    found = _similar_cases(spark, data_dir, APPROXIMATE_REACH).withColumn("neighbors", by_distance)
+    found = _similar_cases(spark, data_dir, APPROXIMATE_RECALL).withColumn("neighbors", by_distance)
     return _one_row_each(found).drop("neighbor_label")
 
 

@@ -1,5 +1,6 @@
 """Jobs that rank patients by their risk of death, and check what such a ranking may rely on."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,16 +99,17 @@ def outcome_date_leak_check(spark: SparkSession, data_dir: str) -> DataFrame:
     if min(sizes) < LEAK_CHECK_FOLDS:
         return local_table(spark, [], "variant string, features int, test_rows bigint, roc_area double")
     divided = dealt.withColumn(SPLIT, F.when(fold_of(LEAK_CHECK_FOLDS) == 0, TEST).otherwise(TRAIN))
-
-    def assess(variant: str, features: list[str]) -> DataFrame:
-        cases = PreparedCases.of(divided, DEMOGRAPHICS, features)
-        scored = LogisticModel.fit(cases.training, cases.layout).score(cases.holdout)
-        return curves.ranking_quality(curves.threshold_counts(scored)).select(
-            F.lit(variant).alias("variant"),
-            F.lit(len(DEMOGRAPHICS) + len(features)).alias("features"),
-            F.col("n").alias("test_rows"),
-            "roc_area",
-        )
-
-    variants = {"all": kept, "at_triage": known_at_triage(kept)}
-    return union_all(in_parallel(spark, *(partial(assess, *variant) for variant in variants.items())))
+    # With the features known at triage in front, one preparation serves both variants.
+    early = known_at_triage(kept)
+    cases = PreparedCases.of(divided, DEMOGRAPHICS, list(dict.fromkeys([*early, *kept])))
+
+    def score_variant(variant: str, numbers: int) -> DataFrame:
+        vectors = cases.vectors.withColumn("numbers", F.slice("numbers", 1, numbers))
+        model = LogisticModel.fit(training_part(vectors), replace(cases.layout, numbers=numbers))
+        names = {"variant": F.lit(variant), "features": F.lit(len(DEMOGRAPHICS) + numbers)}
+        return model.score(holdout_part(vectors)).withColumns(names)
+
+    variants = {"all": len(kept), "at_triage": len(early)}
+    scores = union_all(in_parallel(spark, *(partial(score_variant, *variant) for variant in variants.items())))
+    by = ["variant", "features"]
+    return curves.ranking_quality(curves.threshold_counts(scores, by), by).selectExpr(*by, "n AS test_rows", "roc_area")

@@ -60,14 +60,14 @@ def _declare(spark: SparkSession, schema: StructType | str) -> tuple[StructType,
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:
-    held, rows = [], 0
+    held, room = [], block_rows
     for batch in batches:
+        while batch.num_rows >= room:
+            yield pa.Table.from_batches([*held, batch[:room]])
+            held, batch, room = [], batch[room:], block_rows
         held.append(batch)
-        rows += batch.num_rows
-        if rows >= block_rows:
-            yield pa.Table.from_batches(held)
-            held, rows = [], 0
-    if rows:
+        room -= batch.num_rows
+    if room < block_rows:
         yield pa.Table.from_batches(held)
 
 
@@ -77,7 +77,7 @@ def map_partitions(
     schema: StructType | str,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Stream each partition through ``work`` as non-empty blocks of about ``block_rows`` rows."""
+    """Stream each partition through ``work`` as non-empty blocks of at most ``block_rows`` rows."""
     struct, conform = _declare(rows.sparkSession, schema)
 
     def run(batches):

@@ -48,6 +48,8 @@ def as_if_large(spark, monkeypatch):
         (blocks, "FAN_IN", 4),
         (blocks, "COLLECT_CELLS", 10),
         (neighbors, "CELL_ROWS", 100),
+        (neighbors, "PILOT_QUERIES", 200),
+        (neighbors, "PILOT_REPAID_AT", 2),
         (groves, "CELL_ROWS", 400),
         (grouped_logistic, "TASK_ROWS", 100),
         (categorical_imputation, "TASK_ROWS", 10),

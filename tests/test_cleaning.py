@@ -3,7 +3,6 @@
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from riskward.functions.ages import AGE_BANDS, age_band
 from riskward.functions.dates import parse_date
@@ -17,7 +16,7 @@ from tests.support import read_input
 
 
 def applied(spark, rule, texts) -> dict:
-    return dict(local_table(spark, zip(texts), "text string").select("text", rule(F.col("text"))).collect())
+    return dict(local_table(spark, zip(texts), "text string").select("text", rule("text")).collect())
 
 
 def test_ages_fall_into_their_bands(spark):

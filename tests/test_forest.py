@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from riskward.kernels.bagging import bootstrap_weights
+from riskward.kernels.growth import Growth
 from riskward.kernels.points import mix
-from riskward.kernels.trees import LEAF, Features, Growth
+from riskward.kernels.trees import LEAF, Features
 from riskward.models import forest, groves
 from riskward.models.forest import ForestModel, ForestSettings
 from riskward.models.risk_model import PreparedCases, RiskModel
@@ -20,7 +21,7 @@ from tests.support import assert_same_rows, dense_matrix, frame, roc_area
 
 def random_rows(bins: list[int], classes: int) -> tuple[Features, np.ndarray, np.ndarray]:
     random = np.random.default_rng(0)
-    codes = np.array([random.integers(size, size=400) for size in bins])
+    codes = np.array([random.integers(size, size=400) for size in bins], np.uint8)
     return Features.ordered(bins), codes, (codes[0] // 4 + random.integers(2, size=400)) % classes
 
 
