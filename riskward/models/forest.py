@@ -2,7 +2,7 @@
 
 MLlib's forest stops at depth 30, has no limit on the rows needed to split, and gathers all trees in the application,
 although deep trees grow with the data. Here the trees are a table: every row holds subtrees that one cell grew, and
-cases are scored by meeting them there. ``groves`` explains the cells.
+cases are scored by meeting them there, unless the table is small enough to broadcast. ``groves`` explains the cells.
 """
 
 from __future__ import annotations
@@ -24,10 +24,11 @@ from riskward.models.classifier import with_scores
 from riskward.models.groves import GROVES, NO_FOLD, Canopy, Grove
 from riskward.operators.preparation import VECTOR
 from riskward.operators.sampling import fold_of
-from riskward.runtime.cells import meet, meet_evenly
+from riskward.runtime.cells import LANE_ROWS, meet
+from riskward.runtime.parallel import balanced
 from riskward.runtime.scratch import checkpoint
-from riskward.runtime.small import local_table
-from riskward.runtime.tasks import extended, map_groups, map_partitions
+from riskward.runtime.small import fits_broadcast, local_table
+from riskward.runtime.tasks import extended, map_blocks, map_groups, map_partitions
 from riskward.schema import CASE_ID
 from riskward.sources.workspace import Workspace
 
@@ -101,21 +102,26 @@ def _grow_cell(block: pa.Table, canopy: Canopy, seed: int) -> pa.Table:
     return pa.Table.from_pylist([{**shared, "trees": numbers, "nodes": t.to_bytes()} for numbers, t in cell.subtrees()])
 
 
-def _vote_in_cell(cases: pa.Table, subtrees: pa.Table, canopy: Canopy) -> pa.Table:
+def _vote(cases: pa.Table, subtrees: pa.Table, layout: Layout) -> pa.Table:
+    """Add the ``votes`` of subtrees that were all grown on the same rows."""
     records, votes = to_records(subtrees), np.zeros(cases.num_rows, np.int64)
-    if not records:
-        grove, crown, leaf = canopy.owner(cases["cell"][0].as_py())
-        return with_columns(cases, votes=votes + len(grove.trees) * _votes(crown)[leaf])
-    points, binning = Points.of(cases), Binning(canopy.binning.layout, records[0]["edges"])
-    forest = [Trees.from_bytes(record["nodes"]) for record in records]
-    step = max(1, ENTRIES_PER_BATCH // max(trees.roots for trees in forest))
+    points, binning = Points.of(cases), Binning(layout, records[0]["edges"])
+    forest = [(trees, _votes(trees)) for trees in (Trees.from_bytes(record["nodes"]) for record in records)]
+    step = max(1, ENTRIES_PER_BATCH // 4 // max(trees.roots for trees, _ in forest))
     for rows in np.split(np.arange(len(points)), range(step, len(points), step)):
         some = points.take(rows)
         codes, extra = binning.codes(some), binning.extra_slot(some)
-        votes[rows] = sum(_votes(trees)[trees.leaves(binning.features, codes, extra)].sum(axis=0) for trees in forest)
+        votes[rows] = sum(of_node[trees.leaves(binning.features, codes, extra)].sum(0) for trees, of_node in forest)
     return with_columns(cases, votes=votes)
 
 
+def _vote_in_cell(cases: pa.Table, subtrees: pa.Table, canopy: Canopy) -> pa.Table:
+    if subtrees.num_rows:
+        return _vote(cases, subtrees, canopy.binning.layout)
+    grove, crown, leaf = canopy.owner(cases["cell"][0].as_py())
+    return with_columns(cases, votes=np.full(cases.num_rows, len(grove.trees) * _votes(crown)[leaf]))
+
+
 def _subtree_falls(blocks: Iterator[pa.Table]) -> Iterator[pa.Table]:
     for record in (record for block in blocks for record in to_records(block)):
         roots, slots, falls = Trees.from_bytes(record["nodes"]).impurity_falls()
@@ -143,12 +149,14 @@ class ForestModel:
 
     def score(self, vectors: DataFrame) -> DataFrame:
         canopy, carried = self.canopy, vectors.drop(*VECTOR)
-        vote, schema = partial(_vote_in_cell, canopy=canopy), extended(carried.schema, "votes bigint")
-        if canopy.is_flat:
-            votes = meet_evenly(canopy.place(vectors), self.subtrees, canopy.cell_count, vectors.count(), vote, schema)
+        layout, schema = canopy.binning.layout, extended(carried.schema, "votes bigint")
+        if canopy.is_flat and fits_broadcast(self.subtrees):
+            whole = vectors.sparkSession.sparkContext.broadcast(self.subtrees.toArrow())
+            cases = balanced(vectors, vectors.count(), *LANE_ROWS)
+            totals = map_blocks(cases, lambda block: _vote(block, whole.value, layout), schema)
         else:
-            votes = meet(canopy.place(vectors), self.subtrees, vote, schema)
-        totals = votes.groupBy(*carried.columns).agg(F.sum("votes").alias("votes"))
+            votes = meet(canopy.place(vectors), self.subtrees, partial(_vote_in_cell, canopy=canopy), schema)
+            totals = votes.groupBy(*carried.columns).agg(F.sum("votes").alias("votes"))
         trees = sum(len(grove.trees) for grove in canopy.groves)
         return with_scores(totals, F.col("votes") / (trees * VOTE_UNITS)).drop("votes")
 
@@ -158,7 +166,7 @@ class ForestModel:
         for grove, crown in zip(self.canopy.groves, self.canopy.crowns):
             by_slot = np.bincount(*crown.impurity_falls()[1:])
             in_crowns += [(tree, slot, by_slot[slot]) for slot in np.flatnonzero(by_slot) for tree in grove.trees]
-        falls = map_partitions(self.subtrees, _subtree_falls, _FALLS, block_rows=1)
+        falls = map_partitions(self.subtrees, _subtree_falls, _FALLS, block_rows=None)
         falls = falls.unionByName(local_table(falls.sparkSession, in_crowns, _FALLS)).where("fall > 0")
         share = F.sum("fall") / F.sum(F.sum("fall")).over(Window.partitionBy("tree"))
         shares = checkpoint(falls.groupBy("tree", "slot").agg(share.alias("share")))
@@ -269,7 +277,7 @@ class SingleCell:
         falls = falls[falls.any(axis=1)]
 
         def predict(points: Points) -> np.ndarray:
-            votes = _vote_in_cell(self._as_block(points), subtrees, canopy)["votes"] if len(points) else []
+            votes = _vote(self._as_block(points), subtrees, self.layout)["votes"] if len(points) else []
             return np.asarray(votes) / (settings.trees * VOTE_UNITS)
 
         return predict, (falls / falls.sum(axis=1, keepdims=True)).sum(axis=0) / max(1, len(falls))

@@ -79,7 +79,7 @@ class RiskModel:
 
     def score(self, cases: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """``prediction`` and ``prob`` for each case, with its identifying columns and those in ``keep``."""
-        filled = self.imputer.transform(cases) if self.imputer else cases
+        filled = checkpoint(self.imputer.transform(cases)) if self.imputer else cases
         return self.classifier.score(self.preparation.transform(filled, keep))
 
     def save(self, output: Workspace) -> None:

@@ -29,8 +29,8 @@ from riskward.schema import CASE_ID
 # form one class that trees learn from but never predict.
 MAX_CLASSES = 999
 
-# Up to this many combinations, tasks grow whole trees side by side. Beyond it, all trees grow level by level.
-TASK_ROWS = 131_072
+# Up to this many combinations, some 40 MB, tasks grow whole trees side by side. Beyond, all grow level by level.
+TASK_ROWS = 1_048_576
 
 
 def impute_chained(cases: DataFrame, columns: Sequence[str], max_rounds: int = MAX_ROUNDS, seed: int = 0) -> DataFrame:

@@ -59,9 +59,11 @@ class FeatureTable:
             scores = selection.categorical_scores(training_part(filled), candidates)
             return screen, filled, checkpoint(selection.choose_categorical(scores))
 
-        (screen, filled, categorical_scores), numeric_scores = in_parallel(
-            cases.sparkSession, choose_categorical, lambda: checkpoint(selection.choose_numeric(numeric_pairs(training)))
-        )
+        def choose_numeric() -> DataFrame:
+            return checkpoint(selection.choose_numeric(numeric_pairs(training)))
+
+        choices = in_parallel(cases.sparkSession, choose_categorical, choose_numeric)
+        (screen, filled, categorical_scores), numeric_scores = choices
         categorical, numeric = _chosen(categorical_scores), _chosen(numeric_scores)
         carried = [name for name in (SPLIT, CASE_ID, LABEL) if name in cases.columns]
         table = filled.select(*carried, *categorical, *(F.col(name).cast("double") for name in numeric))

@@ -2,7 +2,8 @@
 
 Donors are cut into cells of bounded size by a k-d tree. A query first meets its own cell, which gives it a
 radius. It is then sent only to the other cells whose bounding box lies within that radius, and the best of
-all answers are kept. The denser the data, the smaller the radius and the fewer cells a query visits.
+all answers are kept. The denser the data, the smaller the radius and the fewer cells a query visits. Donors that
+fit a single cell are simply broadcast.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from riskward.kernels.nearest import TIE_MARGIN, nearest, rounded
 from riskward.kernels.points import NO_SLOT, Points, with_columns
 from riskward.operators.preparation import VECTOR
 from riskward.operators.ranking import top_rows
-from riskward.runtime.cells import meet, meet_evenly
+from riskward.runtime.cells import LANE_ROWS, meet
+from riskward.runtime.parallel import balanced, spread
 from riskward.runtime.scratch import checkpoint
 from riskward.runtime.small import constant_array
 from riskward.runtime.tasks import extended, map_blocks, map_partitions
@@ -77,23 +79,18 @@ class _Atlas:
 class NeighborIndex:
     """Donors, each with a unique ``id``, a ``value`` and a vector, arranged for finding the ``k`` nearest."""
 
-    donors: DataFrame
+    donors: Broadcast | DataFrame
     k: int
-    atlas: Broadcast | None
+    atlas: Broadcast | None = None
 
     @classmethod
-    def build(cls, donors: DataFrame, k: int = NEIGHBORS, rows: int | None = None) -> NeighborIndex:
-        """``rows``, an upper bound on the number of donors, saves counting them."""
+    def build(cls, donors: DataFrame, k: int = NEIGHBORS, at_most: int | None = None) -> NeighborIndex:
+        """``at_most``, a bound on the number of donors, saves counting them where it shows that they are few."""
         donors = donors.selectExpr("bigint(id) AS id", "double(value) AS value", *VECTOR)
-        if (donors.count() if rows is None else rows) > CELL_ROWS:
-            # Of equal vectors only the first k can be anyone's neighbours, however many copies there are.
-            donors = checkpoint(top_rows(donors, VECTOR, ["id"], k).drop("_rank"))
-            if (rows := donors.count()) > CELL_ROWS:
-                return cls._partitioned(donors, k, rows)
-        return cls(donors.selectExpr("*", "0L AS cell"), k, None)
+        rows = at_most if at_most is not None and at_most <= CELL_ROWS else donors.count()
+        if rows <= CELL_ROWS:
+            return cls(donors.sparkSession.sparkContext.broadcast(donors.toArrow()), k)
 
-    @classmethod
-    def _partitioned(cls, donors: DataFrame, k: int, rows: int) -> NeighborIndex:
         wanted = np.clip(SAMPLE_ROWS_PER_LEAF * 2 * rows // CELL_ROWS, *SAMPLE_ROWS)
         drawn = F.pmod(F.xxhash64("id"), F.lit(math.ceil(rows / wanted))) == 0
         sample = Points.of(donors.where(drawn).limit(2 * SAMPLE_ROWS[1]).toArrow().sort_by("id"))
@@ -102,12 +99,19 @@ class NeighborIndex:
         def locate(block: pa.Table) -> pa.Table:
             return with_columns(block, leaf=tree.locate(Points.of(block)))
 
-        located = checkpoint(map_blocks(donors, locate, extended(donors.schema, "leaf int")))
-        boxes, cells = {}, np.zeros(len(tree.left), int)
-        for leaf, count, *extent in _leaf_extents(located, sample).collect():
-            boxes[leaf], cells[leaf] = Box.of(*extent), math.ceil(count / CELL_ROWS)
-        atlas = _Atlas(tree, tree.enclose(boxes), cells.cumsum() - cells, cells)
+        located = checkpoint(map_blocks(spread(donors), locate, extended(donors.schema, "leaf int")))
+        boxes, sizes = {}, np.zeros(len(tree.left), int)
+        for leaf, size, *extent in _leaf_extents(located, sample).collect():
+            boxes[leaf], sizes[leaf] = Box.of(*extent), size
+        if overfull := np.flatnonzero(sizes > CELL_ROWS).tolist():
+            # Of equal vectors only the first k can be anyone's neighbours, however many copies there are.
+            thinned = checkpoint(top_rows(located.where(F.col("leaf").isin(overfull)), VECTOR, ["id"], k).drop("_rank"))
+            located = located.where(~F.col("leaf").isin(overfull)).unionByName(thinned)
+            for leaf, size in thinned.groupBy("leaf").count().collect():
+                sizes[leaf] = size
 
+        cells = -(-sizes // CELL_ROWS)
+        atlas = _Atlas(tree, tree.enclose(boxes), cells.cumsum() - cells, cells)
         first, count = (constant_array(array.tolist(), "bigint")[F.col("leaf")] for array in (atlas.first_cell, cells))
         placed = located.withColumn("cell", first + F.pmod(F.xxhash64("leaf", "id"), count)).drop("leaf")
         return cls(placed, k, donors.sparkSession.sparkContext.broadcast(atlas))
@@ -138,11 +142,9 @@ class NeighborIndex:
 
     def _search(self, queries: DataFrame, rows: int) -> DataFrame:
         find, carried = partial(_find, k=self.k), queries.drop(*VECTOR)
-        if self.atlas is None:
-            probes = queries.selectExpr("*", "0L AS cell")
-            return meet_evenly(probes, self.donors, 1, rows, find, extended(carried.schema, _FOUND))
-
-        atlas = self.atlas
+        queries, donors, atlas = balanced(queries, rows, *LANE_ROWS), self.donors, self.atlas
+        if atlas is None:
+            return map_blocks(queries, lambda block: find(block, donors.value), extended(carried.schema, _FOUND))
 
         def send_home(block: pa.Table) -> pa.Table:
             return with_columns(block, cell=atlas.value.home_cells(Points.of(block)))
@@ -152,13 +154,13 @@ class NeighborIndex:
                 yield from atlas.value.other_cells(block)
 
         sent = map_blocks(queries, send_home, extended(queries.schema, "cell bigint"))
-        at_home = meet(sent, self.donors, find, extended(sent.schema, _FOUND))
+        at_home = meet(sent, donors, find, extended(sent.schema, _FOUND))
         at_home = checkpoint(at_home.withColumn("_query", F.monotonically_increasing_id()))
 
         radius = F.expr(f"coalesce(get(neighbors, {self.k - 1}).squared, double('inf')) AS radius")
         leaving = at_home.select("_query", "cell", radius, *VECTOR, *({"reach"} & set(queries.columns)))
         probes = map_partitions(leaving, send_abroad, leaving.schema)
-        abroad = meet(probes, self.donors, find, f"_query bigint, {_FOUND}").select("_query", F.inline("neighbors"))
+        abroad = meet(probes, donors, find, f"_query bigint, {_FOUND}").select("_query", F.inline("neighbors"))
         nearer = top_rows(abroad, ["_query"], ["rounded", "id"], self.k).groupBy("_query")
         nearer = nearer.agg(F.expr("collect_list(struct(rounded, id, squared, value)) AS nearer"))
         best = F.expr(f"slice(sort_array(concat(neighbors, coalesce(nearer, array()))), 1, {self.k}) AS neighbors")

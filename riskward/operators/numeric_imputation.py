@@ -32,7 +32,7 @@ from riskward.schema import CASE_ID, SPLIT, TEST, TRAIN
 from riskward.sources.workspace import Workspace
 
 # The most rows plus gaps of an island whose rounds are run within one task.
-ISLAND_LOAD = 262_144
+ISLAND_LOAD = 1_048_576
 
 _TILES_PER_DEVIATION = 8
 _FIRST_REACH_IN_VARIANCES = 9.0

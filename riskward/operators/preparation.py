@@ -85,7 +85,7 @@ class Preparation:
         return Layout(tuple(known.size for known in self.dictionary.columns.values()), len(self.scaler.columns))
 
     def transform(self, cases: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Each case's vector, with its ``split``, ``case_id`` and ``label`` as far as present, and unfilled ``keep``."""
+        """Each case's vector, with its ``split``, ``case_id`` and ``label`` if present, and the unfilled ``keep``."""
         numbers = F.array(*self.scaler.scaled(gap=0.0).values())
         carried = [*(name for name in (SPLIT, CASE_ID, LABEL) if name in cases.columns), *keep]
         filled = self.dictionary.fill_gaps(cases.withColumn("_carried", F.struct(*carried)))

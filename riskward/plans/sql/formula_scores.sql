@@ -1,7 +1,8 @@
 -- with: registry_categories, registry_numbers
 -- Every registry case's probability under the stored formula.
 WITH contributions AS (
-    SELECT split, case_id, coalesce(weight, 0) AS amount FROM registry_cases LEFT JOIN model_terms ON feature = 'intercept'
+    SELECT split, case_id, coalesce(weight, 0) AS amount
+    FROM registry_cases LEFT JOIN model_terms ON feature = 'intercept'
     UNION ALL
     SELECT split, case_id, weight FROM registry_categories JOIN model_terms USING (feature, category)
     UNION ALL

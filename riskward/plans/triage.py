@@ -10,14 +10,15 @@ from riskward.models.explanation import term_importance
 from riskward.models.formula import Formula
 from riskward.models.logistic import LogisticModel
 from riskward.models.risk_model import PreparedCases, RiskModel
-from riskward.operators import curves
+from riskward.operators import curves, risk_bins
 from riskward.operators.cohort import clean_cohort, derive_features, open_cases
 from riskward.operators.feature_table import known_at_triage
 from riskward.operators.joins import join_on, union_all
-from riskward.operators.preparation import feature_columns
+from riskward.operators.preparation import feature_columns, holdout_part, training_part
 from riskward.operators.profile import class_sizes, screen_sparse_columns
 from riskward.operators.ranking import number_rows, top_rows
 from riskward.operators.sampling import fold_of, with_class_turns
+from riskward.plans.training import logistic_predict
 from riskward.runtime.parallel import in_parallel
 from riskward.runtime.scratch import checkpoint
 from riskward.runtime.small import local_table
@@ -65,6 +66,19 @@ def triage_priority_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_on(listed, regions, ["admin1"]).select("admin1", "priority", CASE_ID, "age", "prob", "region_cases")
 
 
+def holdout_triage_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit the logistic model and cut the holdout cases into five risk bins, with the rates of a cut-off at each.
+
+    Saves the model and writes ``scores`` and the ``triage_table``.
+    """
+    output = Workspace.open(spark, output_dir)
+    scores = holdout_part(logistic_predict(spark, data_dir, output.root))
+    bins, cutoffs = in_parallel(
+        spark, lambda: risk_bins.bin_summary(scores, [], CASE_ID), lambda: risk_bins.rates_at_cutoffs(scores)
+    )
+    return output.write("triage_table", bins.join(cutoffs.select("bin", "tpr", "fnr", "fpr", "tnr"), "bin"))
+
+
 def triage_open_cases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn from the closed cases, and rank each country's open cases by what is known on arrival.
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from riskward.runtime.parallel import spread, task_count
+from riskward.runtime.parallel import balanced
 from riskward.runtime.scratch import checkpoint
 from riskward.runtime.tasks import map_groups, map_partitions
 
@@ -35,8 +35,8 @@ class Blocks:
     @classmethod
     def pack(cls, rows: DataFrame, count: int | None = None) -> Blocks:
         """``count``, the number of rows, saves counting them."""
-        partitions = task_count(rows.sparkSession, rows.count() if count is None else count, *PARTITION_ROWS)
-        return cls(checkpoint(map_partitions(spread(rows, partitions), partial(map, _pack), "block binary")))
+        rows = balanced(rows, rows.count() if count is None else count, *PARTITION_ROWS)
+        return cls(checkpoint(map_partitions(rows, partial(map, _pack), "block binary")))
 
     def rows(self, schema: str) -> DataFrame:
         """Some of the columns as ordinary rows again."""
@@ -82,7 +82,7 @@ class Blocks:
         return [totals[key].reshape(shape) if key in totals else np.zeros(shape) for key, shape in enumerate(shapes)]
 
     def _scan(self, work: Callable[[Iterator[pa.Table]], Iterable[pa.Table]], schema: str) -> DataFrame:
-        return map_partitions(self.packed, lambda rows: work(_unpack(rows)), schema, block_rows=1)
+        return map_partitions(self.packed, lambda rows: work(_unpack(rows)), schema, block_rows=None)
 
 
 def _pack(block: pa.Table) -> pa.Table:

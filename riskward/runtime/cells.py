@@ -19,40 +19,36 @@ from riskward.runtime.tasks import TASK_WAVES, map_lanes
 # The fewest and the most probes in a lane.
 LANE_ROWS = (500, 200_000)
 
-Work = Callable[[pa.Table, pa.Table], pa.Table]
+# Residents that are needed in more lanes than this are copied in two steps, so that no one task writes all copies.
+COPIES_PER_STEP = 64
 
 
-def meet_evenly(
-    probes: DataFrame, residents: DataFrame, cells: int, probes_per_cell: int, work: Work, schema: StructType | str
+def meet(
+    probes: DataFrame, residents: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
 ) -> DataFrame:
-    """Run ``work(probes, residents)`` in every lane of cells numbered from 0 that have equally many probes."""
-    lanes = math.ceil(task_count(probes.sparkSession, cells * probes_per_cell, *LANE_ROWS) / cells)
-    plan = [f"cell * {lanes} AS _first_lane", f"{lanes} AS _lanes"]
-    return _run(probes.selectExpr("*", *plan), residents.selectExpr("*", *plan), cells * lanes, work, schema)
-
-
-def meet(probes: DataFrame, residents: DataFrame, work: Work, schema: StructType | str) -> DataFrame:
-    """Run ``work(probes, residents)`` in every lane, after counting each cell's probes to lay out its lanes."""
-    spark = probes.sparkSession
-    loads = probes.groupBy("cell").count()
-    known = collect_if_small(loads)
-    if known is None:
-        plan = loads.selectExpr("cell", "cell AS _first_lane", f"ceil(count / {LANE_ROWS[1]}) AS _lanes")
-        lanes = TASK_WAVES * shuffle_width(spark)
-    else:
-        counts = dict(zip(known["cell"].to_pylist(), known["count"].to_pylist()))
-        lane_rows = sum(counts.values()) / task_count(spark, sum(counts.values()), *LANE_ROWS)
-        entries, lanes = [], 0
-        for cell, count in sorted(counts.items()):
-            entries.append((cell, lanes, math.ceil(count / lane_rows)))
-            lanes += entries[-1][2]
-        plan = F.broadcast(local_table(spark, entries, "cell bigint, _first_lane bigint, _lanes bigint"))
-    return _run(probes.join(plan, "cell"), residents.join(plan, "cell"), lanes, work, schema)
-
-
-def _run(probes: DataFrame, residents: DataFrame, lanes: int, work: Work, schema: StructType | str) -> DataFrame:
-    salted = probes.selectExpr("* EXCEPT (_first_lane, _lanes)", "_first_lane + pmod(xxhash64(*), _lanes) AS lane")
-    repeated = residents.selectExpr(
-        "* EXCEPT (_first_lane, _lanes)", "explode(sequence(bigint(_first_lane), _first_lane + _lanes - 1L)) AS lane"
-    )
-    return map_lanes(salted, repeated, lanes, work, schema)
+    """Run ``work(probes, residents)`` in every lane of every ``cell`` that has probes. Probes must be distinct."""
+    plan, lanes, widest = _plan_lanes(probes)
+    own = "* EXCEPT (_first, _last)"
+    salted = probes.join(plan, "cell").selectExpr(own, "_first + pmod(xxhash64(*), _last - _first + 1) AS lane")
+    residents = residents.join(plan, "cell")
+    if widest > COPIES_PER_STEP:
+        residents = residents.withColumn("_first", F.expr(f"explode(sequence(_first, _last, {COPIES_PER_STEP}))"))
+        residents = residents.withColumn("_last", F.expr(f"least(_last, _first + {COPIES_PER_STEP - 1})"))
+        residents = residents.repartition(shuffle_width(probes.sparkSession), "cell", "_first")
+    return map_lanes(salted, residents.selectExpr(own, "explode(sequence(_first, _last)) AS lane"), lanes, work, schema)
+
+
+def _plan_lanes(probes: DataFrame) -> tuple[DataFrame, int, float]:
+    """Each cell's ``_first`` and ``_last`` lane, the number of all lanes, and the most that one cell has."""
+    spark, loads = probes.sparkSession, probes.groupBy("cell").count()
+    if (known := collect_if_small(loads)) is None:
+        plan = loads.selectExpr("cell", "cell AS _first", f"cell + (count - 1) div {LANE_ROWS[1]} AS _last")
+        return plan, TASK_WAVES * shuffle_width(spark), math.inf
+    counts = dict(zip(known["cell"].to_pylist(), known["count"].to_pylist()))
+    lane_rows = sum(counts.values()) / task_count(spark, sum(counts.values()), *LANE_ROWS)
+    entries, lanes, widest = [], 0, 0
+    for cell, count in sorted(counts.items()):
+        width = math.ceil(count / lane_rows)
+        entries.append((cell, lanes, lanes + width - 1))
+        lanes, widest = lanes + width, max(widest, width)
+    return F.broadcast(local_table(spark, entries, "cell bigint, _first bigint, _last bigint")), lanes, widest

@@ -22,12 +22,18 @@ def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int)
     return max(1, min(cores(spark), rows // fewest_rows), math.ceil(rows / most_rows))
 
 
-def spread(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Repartition a scan that has too few splits for costly work. Large inputs are left alone."""
-    partitions = partitions or cores(rows.sparkSession)
+    partitions = cores(rows.sparkSession)
     return rows.repartition(partitions) if rows.rdd.getNumPartitions() < partitions else rows
 
 
+def balanced(rows: DataFrame, count: int, fewest_rows: int, most_rows: int) -> DataFrame:
+    """Deal ``count`` rows evenly to tasks if one wave of tasks can take them. More rows are not worth a shuffle."""
+    tasks = task_count(rows.sparkSession, count, fewest_rows, most_rows)
+    return rows.repartition(tasks) if tasks <= cores(rows.sparkSession) else spread(rows)
+
+
 def in_parallel(spark: SparkSession, *actions: Callable) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max(1, len(actions))) as pool:

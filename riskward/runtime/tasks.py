@@ -75,13 +75,16 @@ def map_partitions(
     rows: DataFrame,
     work: Callable[[Iterator[pa.Table]], Iterable[pa.Table]],
     schema: StructType | str,
-    block_rows: int = BLOCK_ROWS,
+    block_rows: int | None = BLOCK_ROWS,
 ) -> DataFrame:
-    """Stream each partition through ``work`` as non-empty blocks of at most ``block_rows`` rows."""
+    """Stream each partition through ``work`` as non-empty blocks of at most ``block_rows`` rows.
+
+    For large rows, None keeps the batches that Spark sends, which it limits in bytes.
+    """
     struct, conform = _declare(rows.sparkSession, schema)
 
     def run(batches):
-        for table in work(_blocks(batches, block_rows)):
+        for table in work(_blocks(batches, block_rows) if block_rows else map(pa.table, batches)):
             yield from conform(table).to_batches(BLOCK_ROWS)
 
     return rows.mapInArrow(run, struct)

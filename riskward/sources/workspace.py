@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -18,6 +19,9 @@ from riskward.runtime.scratch import fresh_folder
 # Rows, or a function that makes them: a function is not called when its table exists already.
 Table = DataFrame | Callable[[], DataFrame]
 
+_PENDING = "_pending"
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -61,7 +65,7 @@ class Workspace:
 
     def write(self, name: str, rows: Table) -> DataFrame:
         """Store rows as a Parquet table, unless an earlier run has, and return the stored rows."""
-        if self.has(name):
+        if self._is_finished(name):
             return self.read(name)
         rows = rows() if callable(rows) else rows
         self._publish(name, rows.write.parquet)
@@ -87,7 +91,14 @@ class Workspace:
         return json.loads(files.read_bytes(self.spark, self.path(f"{name}.json")))
 
     def _publish(self, name: str, write: Callable[[str], None]) -> None:
-        if not self.has(name):
-            pending = self.path(f"_pending/{uuid.uuid4().hex}")
+        if not self._is_finished(name):
+            pending = self.path(f"{_PENDING}/{uuid.uuid4().hex}")
             write(pending)
             files.rename(self.spark, pending, self.path(name))
+            if _PENDING not in self.root:
+                _log.info("wrote %s", self.path(name))
+
+    def _is_finished(self, name: str) -> bool:
+        if finished := self.has(name):
+            _log.warning("keeping %s from an earlier run", self.path(name))
+        return finished

@@ -15,7 +15,9 @@ from riskward.runtime.small import local_table
 from riskward.schema import LABEL, SPLIT
 from riskward.sources.tables import stream_table
 from riskward.sources.workspace import Workspace
-from riskward.streaming.sinks import keep_current
+from riskward.streaming.sinks import keep_current, state_partitions
+
+STATE_PARTITIONS = 4
 
 
 def stream_daily_confusion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -24,7 +26,8 @@ def stream_daily_confusion(spark: SparkSession, data_dir: str, output_dir: str |
     scores = stream_table(spark, data_dir, "model_scores").withColumn("day", F.to_date("scored_at"))
     counts = scores.groupBy(*keys).agg(*metrics.cell_counts(), F.count_if(F.isnull("label")).alias("pending"))
     daily = counts.withColumns({"accuracy": metrics.accuracy(), "recall": metrics.recall()})
-    return keep_current(daily, Workspace.open(spark, output_dir), "daily_confusion", keys)
+    with state_partitions(spark, STATE_PARTITIONS):
+        return keep_current(daily, Workspace.open(spark, output_dir), "daily_confusion", keys)
 
 
 def stream_feature_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,6 +40,7 @@ def stream_feature_statistics(spark: SparkSession, data_dir: str, output_dir: st
         .agg(*value_statistics(), abs_correlation("value", LABEL).alias("abs_corr"))
         .withColumn("mean", F.round("mean", 9))
     )
-    current = keep_current(statistics, Workspace.open(spark, output_dir), "feature_statistics", ["feature"])
+    with state_partitions(spark, STATE_PARTITIONS):
+        current = keep_current(statistics, Workspace.open(spark, output_dir), "feature_statistics", ["feature"])
     features = local_table(spark, ((name,) for name in numeric), "feature string")
     return features.join(current, "feature", "left").fillna(0, ["present", "missing"])

@@ -1,8 +1,9 @@
 """Running a stream over what has arrived, with every row taking effect exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskward.sources.keyed_table import KeyedTable
@@ -17,6 +18,18 @@ def _catch_up(writer: DataStreamWriter, output: Workspace) -> None:
         query.stop()
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Streams that first start in this block keep their state in so many partitions, each a file for each batch."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def for_each_batch(stream: DataFrame, output: Workspace, handle: Callable[[DataFrame, int], None]) -> None:
     """Call ``handle`` with each micro-batch and its number. After a stop, the last one may come again."""
     _catch_up(stream.writeStream.foreachBatch(handle), output)

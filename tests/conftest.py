@@ -44,6 +44,7 @@ def as_if_large(spark, monkeypatch):
         (joins, "HOT_KEY_ROWS", 20),
         (categories, "INLINE_CATEGORIES", 12),
         (cells, "LANE_ROWS", (50, 400)),
+        (cells, "COPIES_PER_STEP", 2),
         (blocks, "PARTITION_ROWS", (100, 1_000)),
         (blocks, "FAN_IN", 4),
         (blocks, "COLLECT_CELLS", 10),

@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, changed, read_input, run_sql, write_
 STATED = sorted(sql_statements())
 
 # Made-up spellings that lie just inside or just outside the cleaning rules.
-AGES = ["45\n", " 45", "45.", "9.9999999999999999999", "9" * 400, "０５", "1080 months", "519 weeks", "5  -  14", "0-18 ", ""]
+AGES = ["45\n", " 45", "45.", "9." + "9" * 20, "9" * 400, "０５", "1080 months", "519 weeks", "5  -  14", "0-18 ", ""]
 DATES = ["29.02.2021", "29.2.2020", "1.1.1677", "31.12.2261", "1.1.2262", "03.02.2020\n", "0.1.2020", "1.13.2020", " "]
 TEXTS = ["", " ", "z", "Z", "é", "\U0001f600", "\uffff", "it's", "back\\slash", "${x}", None]
 

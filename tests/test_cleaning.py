@@ -48,7 +48,8 @@ def test_only_whole_real_dates_are_parsed(spark):
 
 def test_outcomes_match_exactly(spark):
     texts = ["died", "Deceased", "DEAD", "Migrated", "stable "]
-    assert [*applied(spark, recode, texts).values()] == ["Deceased", "Deceased", "DEAD", "Receiving Treatment", "stable "]
+    states = ["Deceased", "Deceased", "DEAD", "Receiving Treatment", "stable "]
+    assert [*applied(spark, recode, texts).values()] == states
     assert [*applied(spark, death_label, texts).values()] == [1, 1, 0, 0, 0]
 
 

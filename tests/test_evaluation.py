@@ -1,6 +1,5 @@
 """Evaluation of hand-checked scores, and the error bounds of the sketches."""
 
-import numpy as np
 import pytest
 
 from riskward.operators import curves, metrics, risk_bins
@@ -57,6 +56,6 @@ def test_sketched_roc_is_within_its_slack(spark, score_log):
     for run, rows in runs.items():
         called = rows.assign(other=1 - rows.label).groupby("prob")[["label", "other"]].sum()[::-1].cumsum()
         tpr, fpr = (called / called.iloc[-1]).to_numpy().T
-        low, high = ([tpr[fpr <= x / 100 + slack].max(initial=0) + slack for x in range(101)] for slack in (-2e-3, 2e-3))
+        low, high = ([tpr[fpr <= x / 100 + off].max(initial=0) + off for x in range(101)] for off in (-2e-3, 2e-3))
         found = sketches.get_group(run)
         assert found.between(low, high).all() and found.is_monotonic_increasing and found.iloc[-1] == 1

@@ -29,7 +29,8 @@ def encoded(cases: pd.DataFrame, trains: np.ndarray, numeric: list[str]) -> np.n
     indicators = [cases[name] == value for name in ("age", "sex") for value in cases[name][trains].unique()]
     numbers = cases[numeric].astype(float)
     numbers = numbers.fillna(numbers[trains].mean())
-    return np.column_stack([*indicators, (numbers - numbers[trains].mean()) / numbers[trains].std(ddof=0).replace(0, 1)])
+    scaled = (numbers - numbers[trains].mean()) / numbers[trains].std(ddof=0).replace(0, 1)
+    return np.column_stack([*indicators, scaled])
 
 
 def derived_cohort(data_dir) -> pd.DataFrame:
@@ -102,7 +103,8 @@ def test_open_cases_are_ranked_within_countries(spark, tiny_dir, tmp_path):
     reports, revisions = read_input(tiny_dir, "case_reports"), read_input(tiny_dir, "case_revisions")
     only_open = changed(reports, outcome=lambda _, outcome: "stable" if outcome is None else None)
     closed = derived_cohort(tiny_dir)
-    cases = pd.concat([closed, derived_cohort(write_inputs(tmp_path, case_reports=only_open, case_revisions=revisions))])
+    waiting = derived_cohort(write_inputs(tmp_path, case_reports=only_open, case_revisions=revisions))
+    cases = pd.concat([closed, waiting])
     trains = np.arange(len(cases)) < len(closed)
     vectors = encoded(cases, trains, list(triage.ARRIVAL_FEATURES))
     expected = logistic_probs(vectors[~trains], logistic_weights(vectors[trains], closed.deceased_binary))
@@ -122,3 +124,10 @@ def test_leak_check_matches_dense_fits(spark, sample_dir):
         probs = logistic_probs(vectors, logistic_weights(vectors[trains], cases.deceased_binary[trains]))
         area = roc_area(pd.DataFrame({"label": cases.deceased_binary, "prob": probs})[~trains])
         assert found[variant] == pytest.approx([2 + len(numeric), (~trains).sum(), area], abs=1e-5)
+
+
+def test_the_holdout_triage_table_bins_the_models_scores(spark, sample_dir, tmp_path):
+    table = frame(triage.holdout_triage_table(spark, sample_dir, tmp_path), "bin")
+    scores = pd.read_parquet(tmp_path / "scores").query("split == 'test'").sort_values(["prob", "case_id"])
+    assert table.num_pos_instances.tolist() == [part.sum() for part in np.array_split(scores.label.to_numpy(), 5)]
+    assert table.tpr.is_monotonic_decreasing and (table.tpr > table.fpr)[:4].all()

@@ -71,8 +71,8 @@ def test_approximate_search_finds_nearly_all(spark, sample_dir):
     assert found[["case_id", "position"]].equals(exact[["case_id", "position"]])
     assert not found.duplicated(["case_id", "neighbor_id"]).any()
     assert (found.groupby("case_id").distance.diff().dropna() >= 0).all()
-    true = [np.linalg.norm(vector_of["test", a] - vector_of["train", b]) for a, b in zip(found.case_id, found.neighbor_id)]
-    assert found.distance.tolist() == pytest.approx(true)
+    gaps = [vector_of["test", own] - vector_of["train", other] for own, other in zip(found.case_id, found.neighbor_id)]
+    assert found.distance.tolist() == pytest.approx(np.linalg.norm(gaps, axis=1))
     assert (found.distance <= exact.groupby("case_id").distance.transform("max") + 1e-6).mean() > 0.9
 
     votes = frame(training.approx_knn_predict(spark, sample_dir), "case_id").prob
