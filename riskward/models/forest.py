@@ -150,12 +150,12 @@ class ForestModel:
     def score(self, vectors: DataFrame) -> DataFrame:
         canopy, carried = self.canopy, vectors.drop(*VECTOR)
         layout, schema = canopy.binning.layout, extended(carried.schema, "votes bigint")
+        cases = balanced(vectors, vectors.count(), *LANE_ROWS)
         if canopy.is_flat and fits_broadcast(self.subtrees):
             whole = vectors.sparkSession.sparkContext.broadcast(self.subtrees.toArrow())
-            cases = balanced(vectors, vectors.count(), *LANE_ROWS)
             totals = map_blocks(cases, lambda block: _vote(block, whole.value, layout), schema)
         else:
-            votes = meet(canopy.place(vectors), self.subtrees, partial(_vote_in_cell, canopy=canopy), schema)
+            votes = meet(canopy.place(cases), self.subtrees, partial(_vote_in_cell, canopy=canopy), schema)
             totals = votes.groupBy(*carried.columns).agg(F.sum("votes").alias("votes"))
         trees = sum(len(grove.trees) for grove in canopy.groves)
         return with_scores(totals, F.col("votes") / (trees * VOTE_UNITS)).drop("votes")

@@ -160,9 +160,8 @@ class NeighborIndex:
         radius = F.expr(f"coalesce(get(neighbors, {self.k - 1}).squared, double('inf')) AS radius")
         leaving = at_home.select("_query", "cell", radius, *VECTOR, *({"reach"} & set(queries.columns)))
         probes = map_partitions(leaving, send_abroad, leaving.schema)
-        abroad = meet(probes, donors, find, f"_query bigint, {_FOUND}").select("_query", F.inline("neighbors"))
-        nearer = top_rows(abroad, ["_query"], ["rounded", "id"], self.k).groupBy("_query")
-        nearer = nearer.agg(F.expr("collect_list(struct(rounded, id, squared, value)) AS nearer"))
+        abroad = meet(probes, donors, find, f"_query bigint, {_FOUND}").where("size(neighbors) > 0")
+        nearer = abroad.groupBy("_query").agg(F.flatten(F.collect_list("neighbors")).alias("nearer"))
         best = F.expr(f"slice(sort_array(concat(neighbors, coalesce(nearer, array()))), 1, {self.k}) AS neighbors")
         return at_home.join(nearer, "_query", "left").select(*carried.columns, best)
 

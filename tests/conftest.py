@@ -46,8 +46,6 @@ def as_if_large(spark, monkeypatch):
         (cells, "LANE_ROWS", (50, 400)),
         (cells, "COPIES_PER_STEP", 2),
         (blocks, "PARTITION_ROWS", (100, 1_000)),
-        (blocks, "FAN_IN", 4),
-        (blocks, "COLLECT_CELLS", 10),
         (neighbors, "CELL_ROWS", 100),
         (neighbors, "PILOT_QUERIES", 200),
         (neighbors, "PILOT_REPAID_AT", 2),

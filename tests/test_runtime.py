@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from riskward import cli
 from riskward.operators.joins import lookup
 from riskward.operators.ranking import number_rows, running_totals, top_rows
-from riskward.runtime import cells
-from riskward.runtime.blocks import Blocks
+from riskward.runtime import blocks, cells
 from riskward.runtime.scratch import shared_folder
 from tests.support import assert_same_rows
 
@@ -73,11 +72,15 @@ def test_every_lane_is_bounded_and_holds_all_residents_of_its_cell(spark, cell):
 
 
 @pytest.mark.usefixtures("either_size")
-def test_block_sums_count_every_row_once(skewed):
+@pytest.mark.parametrize("collect_cells", [blocks.COLLECT_CELLS, 10])
+def test_block_sums_count_every_row_once(skewed, monkeypatch, collect_cells):
+    monkeypatch.setattr(blocks, "FAN_IN", 3)
+    monkeypatch.setattr(blocks, "COLLECT_CELLS", collect_cells)
+
     def measure(block):
         return np.bincount(block["amount"].to_numpy(), minlength=8).reshape(2, 4), np.zeros(3)
 
-    counts, zeros = Blocks.pack(skewed).sum(measure, [(2, 4), (3,)])
+    counts, zeros = blocks.Blocks.pack(skewed).sum(measure, [(2, 4), (3,)])
     assert counts.ravel().tolist() == np.bincount(np.arange(8_000) % 7, minlength=8).tolist() and not zeros.any()
 
 
