@@ -1,7 +1,7 @@
 """The shallow forests that predict one categorical column from the others.
 
-A block has ``codes``, one for each column, a number of training ``copies`` and a random ``key``. A gap is stored as
-the bitwise complement of its current fill.
+A block holds distinct rows: their ``codes``, one for each column, and their number of training ``copies``. A gap is
+stored as the bitwise complement of its current fill.
 """
 
 from collections.abc import Callable, Sequence
@@ -48,9 +48,11 @@ class CategoryForest:
 
     def training_rows(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray, Callable[[int], np.ndarray]]:
         """Of the rows where the target was observed: the inputs, the target, and their weights in the n-th tree."""
-        codes, keys, copies = to_matrix(block["codes"]), block["key"].to_numpy(), block["copies"].to_numpy()
+        codes, copies = to_matrix(block["codes"]), block["copies"].to_numpy()
         rows = np.flatnonzero((copies > 0) & (codes[:, self.target] >= 0))
-        codes, keys, copies = codes.take(rows, axis=0), keys[rows], copies[rows]
+        codes, copies = codes.take(rows, axis=0), copies[rows]
+        # A row's key is a hash of its observed codes alone, so its weights stay the same as its fills change.
+        keys = np.maximum(codes, -1) @ np.random.default_rng(self.seed).integers(1 << 62, size=len(self.sizes))
         return self._inputs(codes), codes[:, self.target].astype(int), lambda n: bootstrap_weights(keys, copies, n)
 
     def growth(self, numbers: Sequence[int]) -> Growth:

@@ -15,7 +15,7 @@ from riskward.kernels import newton
 from riskward.kernels.category_forest import CategoryForest, visit_until_settled
 from riskward.kernels.chaining import Chain
 from riskward.kernels.nearest import nearest
-from riskward.kernels.points import NO_SLOT, Layout, Points, mix, to_lists, to_matrix
+from riskward.kernels.points import NO_SLOT, Layout, Points, to_lists, to_matrix
 from riskward.models import forest, tuning
 from riskward.models.explanation import REPEATS, SHUFFLE_SEED
 from riskward.operators.categorical_imputation import MAX_CLASSES
@@ -39,8 +39,9 @@ def fill_categories(cases: pd.DataFrame, columns: Sequence[str]) -> pd.DataFrame
         np.where(cases[name].isna(), ~c.mode_code, pd.Index(c.values).get_indexer(cases[name]) % (c.size + 1))
         for name, c in zip(columns, known)
     ]
-    copies, keys = (cases[SPLIT] == TRAIN).astype(int), mix(cases[CASE_ID].to_numpy())
-    block = pa.table({"codes": to_lists(np.column_stack(codes)), "copies": copies, "key": keys})
+    distinct, of_case = np.unique(np.column_stack(codes), axis=0, return_inverse=True)
+    copies = np.bincount(of_case[cases[SPLIT] == TRAIN], minlength=len(distinct))
+    block = pa.table({"codes": to_lists(distinct), "copies": copies})
 
     def refill(target: int) -> bool:
         nonlocal block
@@ -49,7 +50,8 @@ def fill_categories(cases: pd.DataFrame, columns: Sequence[str]) -> pd.DataFrame
         return changed
 
     visit_until_settled(order, refill)
-    fills = {columns[p]: np.take(known[p].values, ~to_matrix(block["codes"])[:, p], mode="clip") for p in order}
+    final = ~to_matrix(block["codes"])[of_case]
+    fills = {columns[place]: np.take(known[place].values, final[:, place], mode="clip") for place in order}
     return cases.fillna(pd.DataFrame(fills, cases.index))
 
 

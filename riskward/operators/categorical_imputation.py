@@ -50,7 +50,7 @@ def impute_chained(cases: DataFrame, columns: Sequence[str], max_rounds: int = M
     coded = dictionary.encode(flagged).withColumn("start", F.array(*map(F.expr, codes)).cast("array<smallint>"))
     distinct = checkpoint(coded.groupBy("start").agg(F.sum("_copies").alias("copies")))
     count, sizes = distinct.count(), np.array([c.size + 1 for c in known.values()])
-    blocks = Blocks.pack(distinct.selectExpr("start AS codes", "copies", f"xxhash64({seed}, start) AS key"), count)
+    blocks = Blocks.pack(distinct.selectExpr("start AS codes", "copies"), count)
 
     def refill(target: int) -> bool:
         nonlocal blocks

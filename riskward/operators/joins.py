@@ -6,10 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskward.runtime.parallel import shuffle_width
 from riskward.runtime.small import broadcast_if_small, fits_broadcast
 
-# A key with more rows than this is salted into parts of about this size.
-HOT_KEY_ROWS = 1_000_000
+# A key with more rows than half an even partition, kept within these limits, is salted into parts of that size.
+HOT_KEY_ROWS = (10_000, 5_000_000)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -31,7 +32,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], identity: str
     """
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, "left")
-    parts = F.ceil(F.count("*") / HOT_KEY_ROWS).alias("_parts")
+    half_partition = rows.count() // (2 * shuffle_width(rows.sparkSession))
+    parts = F.ceil(F.count("*") / min(max(half_partition, HOT_KEY_ROWS[0]), HOT_KEY_ROWS[1])).alias("_parts")
     hot = broadcast_if_small(rows.groupBy(*keys).agg(parts).where("_parts > 1"))
     salts = F.coalesce("_parts", F.lit(1))
     salted = join_on(rows, hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(identity), salts))

@@ -87,7 +87,7 @@ class Blocks:
 
 def _pack(block: pa.Table) -> pa.Table:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, block.schema) as stream:
+    with pa.ipc.new_stream(sink, block.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
         stream.write_table(block.combine_chunks())
     return pa.table({"block": [sink.getvalue().to_pybytes()]})
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
+from riskward.runtime.scratch import checkpoint
+
 COLLECT_ROWS = 20_000
 BROADCAST_BYTES = 32 << 20
 
@@ -33,10 +35,10 @@ def collect_if_small(rows: DataFrame, max_rows: int | None = None) -> pa.Table |
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Rows as the broadcast side of a join if they are few; otherwise unchanged, to be shuffled."""
+    """Rows as the broadcast side of a join if they are few; otherwise as a checkpoint, to be shuffled."""
     table = collect_if_small(rows)
     if table is None or table.nbytes > BROADCAST_BYTES:
-        return rows
+        return checkpoint(rows)
     return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
 
 

@@ -41,7 +41,7 @@ def as_if_large(spark, monkeypatch):
     limits = [
         (small, "COLLECT_ROWS", 3),
         (small, "BROADCAST_BYTES", -1),
-        (joins, "HOT_KEY_ROWS", 20),
+        (joins, "HOT_KEY_ROWS", (20, 20)),
         (categories, "INLINE_CATEGORIES", 12),
         (cells, "LANE_ROWS", (50, 400)),
         (cells, "COPIES_PER_STEP", 2),
