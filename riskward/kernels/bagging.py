@@ -57,7 +57,8 @@ class Binning:
             if len(values) > MAX_BINS:
                 quantiles = np.searchsorted(counts.cumsum(), np.arange(1, MAX_BINS) * len(column) / MAX_BINS)
                 gaps = np.unique(np.minimum(quantiles, gaps[-1]))
-            edges.append((values[gaps] + values[gaps + 1]) / 2)
+            # Edges lie just off the middle, so that rounding cannot decide the side of a new value exactly there.
+            edges.append(values[gaps] + np.diff(values)[gaps] * 0.499999)
         return cls(layout, edges)
 
     @cached_property

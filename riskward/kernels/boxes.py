@@ -15,7 +15,7 @@ from riskward.kernels.points import NO_SLOT, Points
 # A box remembers its indicator slots by their remainder, so its size does not grow with the categories.
 SLOT_BUCKETS = 1_024
 
-_POINTS_JUDGED_PER_SPLIT = 256
+_POINTS_PER_SPLIT_CHOICE = 256
 
 
 def slot_buckets(points: Points) -> np.ndarray:
@@ -73,8 +73,8 @@ class SplitTree:
         for node, rows in enumerate(queue):
             split = None
             if len(rows) > leaf_rows:
-                judged = rows[:: max(1, len(rows) // _POINTS_JUDGED_PER_SPLIT)]
-                split = _widest_split(coordinates[judged], slots) or _widest_split(coordinates[rows], slots)
+                probed = rows[:: max(1, len(rows) // _POINTS_PER_SPLIT_CHOICE)]
+                split = _widest_split(coordinates[probed], slots) or _widest_split(coordinates[rows], slots)
             if split is None:
                 nodes.append((0, 0.0, -1))
                 leaves[node] = rows

@@ -11,7 +11,11 @@ from typing import NamedTuple
 import numpy as np
 
 from riskward.kernels.points import mix
-from riskward.kernels.trees import ENTRIES_PER_BATCH, LEAF, Features, Trees, purity, row_sums
+from riskward.kernels.trees import LEAF, Features, Trees, purity, row_sums
+
+# Trees are grown together until they make about this many pairs of a tree and a row, which keeps NumPy's arrays
+# long enough to be fast and short enough for the processor's cache.
+ENTRIES_PER_BATCH = 131_072
 
 
 def tree_batches(trees: int, rows: int) -> list[slice]:

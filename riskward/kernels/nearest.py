@@ -67,7 +67,6 @@ class _Leaf:
         self.rows = rows
         self.centre = points.numbers.mean(axis=0)
         self.slots = np.unique(points.slots[points.slots != NO_SLOT])
-        self.largest_norm = 0.0
         vectors, norms = self.expand(points, points.active(), self.columns(), np.float64)
         self.factors = np.vstack([-2.0 * vectors.T[:-1], norms])
         self.largest_norm = norms.max()
@@ -88,6 +87,7 @@ class _Leaf:
         dtype = dtype or (np.float32 if norms.max() + self.largest_norm < _SINGLE_PRECISION_NORM else np.float64)
         vectors = np.zeros((len(points), len(self.slots) + centred.shape[1] + 1), dtype)
         row_starts = np.arange(0, vectors.size, vectors.shape[1])[:, None]
+        # A slot without a column lands in a last column, which is 1 anyway.
         vectors.put(row_starts + columns.take(points.slots - NO_SLOT, mode="clip"), 1.0)
         vectors[:, len(self.slots) : -1] = centred
         vectors[:, -1] = 1.0
@@ -153,7 +153,8 @@ class _Best:
         squared = np.concatenate([self.squared[touched].ravel(), squared])
         # One integer key sorts several times faster than three keys.
         distances, rank = np.unique(rounded(squared), return_inverse=True)
-        order = np.argsort((query * len(distances) + rank) * (len(self.donors) + 1) + donor)
+        ranges = (len(self.queries), len(distances), len(self.donors) + 1)
+        order = np.argsort(np.ravel_multi_index((query, rank, donor + 1), ranges))
         kept = order[np.searchsorted(query[order], touched)[:, None] + np.arange(self.k)]
         self.rows[touched], self.squared[touched] = donor[kept], squared[kept]
         self._lower_radii(touched, self.squared[touched, -1])

@@ -11,10 +11,6 @@ import numpy as np
 
 LEAF = -1
 
-# Trees are handled together until they make about this many pairs of a tree and a row, which keeps NumPy's arrays
-# long enough to be fast and short enough for the processor's cache.
-ENTRIES_PER_BATCH = 131_072
-
 _STEPS_AT_ONCE = 5
 
 

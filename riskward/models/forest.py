@@ -7,21 +7,18 @@ cases are scored by meeting them there, unless the table is small enough to broa
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskward.kernels.bagging import Binning
-from riskward.kernels.growth import Growth, tree_batches
-from riskward.kernels.points import Layout, Points, mix, to_lists, to_matrix, to_records, with_columns
-from riskward.kernels.trees import ENTRIES_PER_BATCH, Trees
+from riskward.kernels.points import Layout
 from riskward.models.classifier import with_scores
-from riskward.models.groves import GROVES, NO_FOLD, Canopy, Grove
+from riskward.models.forest_cells import VOTE_UNITS, grow_cell, subtree_falls, try_candidates, vote, vote_in_cell
+from riskward.models.groves import Canopy, ForestSettings, plan_groves
 from riskward.operators.preparation import VECTOR
 from riskward.operators.sampling import fold_of
 from riskward.runtime.cells import LANE_ROWS, meet
@@ -32,35 +29,9 @@ from riskward.runtime.tasks import extended, map_blocks, map_groups, map_partiti
 from riskward.schema import CASE_ID
 from riskward.sources.workspace import Workspace
 
-# Votes are summed as whole multiples of one part in this many, so that the order of summing cannot matter.
-VOTE_UNITS = 1 << 40
-
 _FALLS = "tree int, slot int, fall double"
 
 
-@dataclass(frozen=True)
-class ForestSettings:
-    """Splits minimise Gini impurity among the square root of the number of slots."""
-
-    trees: int = 100
-    bootstrap: bool = True
-    min_samples_split: int = 2
-    max_depth: int = 50
-
-
-def _plan_groves(candidates: Sequence[ForestSettings], left_out: int = NO_FOLD, count: int = GROVES) -> list[Grove]:
-    """Groves that contain all candidates: a smaller or shallower forest is a part of a larger and deeper one."""
-    groves = []
-    for bootstrap in sorted({candidate.bootstrap for candidate in candidates}):
-        alike = [candidate for candidate in candidates if candidate.bootstrap == bootstrap]
-        size, min_rows = max(c.trees for c in alike), min(c.min_samples_split for c in alike)
-        for first in range(min(count, size)):
-            trees = list(range(first, size, count))
-            depths = [max(c.max_depth for c in alike if tree < c.trees) for tree in trees]
-            groves.append(Grove(trees, depths, min_rows, bootstrap, left_out))
-    return groves
-
-
 def _distinct_rows(vectors: DataFrame, fold: Column, seed: int) -> DataFrame:
     """Equal cases as one row with their number of ``copies``, so that no heap of copies can swell a cell."""
     equal = vectors.groupBy(*VECTOR, "label", fold.alias("fold"))
@@ -68,67 +39,6 @@ def _distinct_rows(vectors: DataFrame, fold: Column, seed: int) -> DataFrame:
     return checkpoint(distinct.withColumn("key", F.xxhash64(F.lit(seed), "row")))
 
 
-class _Cell:
-    """The rows of one cell, in the task that grows its subtrees."""
-
-    def __init__(self, block: pa.Table, canopy: Canopy, seed: int):
-        self.number, self.seed = block["cell"][0].as_py(), seed
-        self.grove, self.crown, self.leaf = canopy.owner(self.number)
-        self.depth = self.crown.ancestry[1][self.leaf]
-        self.training = block.filter(block["fold"].to_numpy() != self.grove.left_out).sort_by("label")
-        self.points = Points.of(self.training)
-        self.binning = Binning.fit(canopy.binning.layout, self.points.numbers)
-
-    def subtrees(self) -> Iterator[tuple[np.ndarray, Trees]]:
-        """Batches of subtrees, with the numbers of the trees that they belong to."""
-        codes, labels = self.binning.codes(self.points), self.training["label"].to_numpy().astype(int)
-        for batch in tree_batches(len(self.grove.trees), len(labels)):
-            numbers, depths = np.array(self.grove.trees[batch]), np.array(self.grove.max_depths[batch]) - self.depth
-            weights = np.array([self.grove.weights(self.training, tree) for tree in numbers])
-            # A bootstrap sample of a very small cell can be empty; that tree then takes every row.
-            weights[~weights.any(axis=1)] = self.training["copies"].to_numpy()
-            seeds = [(self.seed, self.number, 1 + tree) for tree in numbers]
-            growth = Growth(self.binning.features, 2, seeds, depths, self.grove.min_rows)
-            yield numbers, growth.finish(codes, labels, weights)
-
-
-def _votes(trees: Trees) -> np.ndarray:
-    return np.rint(trees.shares()[:, 1] * VOTE_UNITS).astype(np.int64)
-
-
-def _grow_cell(block: pa.Table, canopy: Canopy, seed: int) -> pa.Table:
-    cell = _Cell(block, canopy, seed)
-    shared = {"cell": cell.number, "edges": list(cell.binning.edges)}
-    return pa.Table.from_pylist([{**shared, "trees": numbers, "nodes": t.to_bytes()} for numbers, t in cell.subtrees()])
-
-
-def _vote(cases: pa.Table, subtrees: pa.Table, layout: Layout) -> pa.Table:
-    """Add the ``votes`` of subtrees that were all grown on the same rows."""
-    records, votes = to_records(subtrees), np.zeros(cases.num_rows, np.int64)
-    points, binning = Points.of(cases), Binning(layout, records[0]["edges"])
-    forest = [(trees, _votes(trees)) for trees in (Trees.from_bytes(record["nodes"]) for record in records)]
-    step = max(1, ENTRIES_PER_BATCH // 4 // max(trees.roots for trees, _ in forest))
-    for rows in np.split(np.arange(len(points)), range(step, len(points), step)):
-        some = points.take(rows)
-        codes, extra = binning.codes(some), binning.extra_slot(some)
-        votes[rows] = sum(of_node[trees.leaves(binning.features, codes, extra)].sum(0) for trees, of_node in forest)
-    return with_columns(cases, votes=votes)
-
-
-def _vote_in_cell(cases: pa.Table, subtrees: pa.Table, canopy: Canopy) -> pa.Table:
-    if subtrees.num_rows:
-        return _vote(cases, subtrees, canopy.binning.layout)
-    grove, crown, leaf = canopy.owner(cases["cell"][0].as_py())
-    return with_columns(cases, votes=np.full(cases.num_rows, len(grove.trees) * _votes(crown)[leaf]))
-
-
-def _subtree_falls(blocks: Iterator[pa.Table]) -> Iterator[pa.Table]:
-    for record in (record for block in blocks for record in to_records(block)):
-        roots, slots, falls = Trees.from_bytes(record["nodes"]).impurity_falls()
-        splits = pa.table({"tree": record["trees"][roots], "slot": slots, "fall": falls})
-        yield splits.group_by(["tree", "slot"]).aggregate([("fall", "sum")]).rename_columns({"fall_sum": "fall"})
-
-
 @dataclass(frozen=True)
 class ForestModel:
     """The probability of death is the mean, over the trees, of the share of deaths in a case's leaf."""
@@ -142,8 +52,8 @@ class ForestModel:
     ) -> ForestModel:
         """The same cases and seed give the same forest, whatever their order and the size of the cluster."""
         rows = _distinct_rows(vectors, F.lit(0), seed)
-        canopy = Canopy.grow(rows, layout, _plan_groves([settings]), seed)
-        grow = partial(_grow_cell, canopy=canopy, seed=seed)
+        canopy = Canopy.grow(rows, layout, plan_groves([settings]), seed)
+        grow = partial(grow_cell, canopy=canopy, seed=seed)
         schema = "cell bigint, edges array<array<double>>, trees array<int>, nodes binary"
         return cls(canopy, checkpoint(map_groups(canopy.place(rows), ["cell"], canopy.cell_count, grow, schema)))
 
@@ -153,9 +63,9 @@ class ForestModel:
         cases = balanced(vectors, vectors.count(), *LANE_ROWS)
         if canopy.is_flat and fits_broadcast(self.subtrees):
             whole = vectors.sparkSession.sparkContext.broadcast(self.subtrees.toArrow())
-            totals = map_blocks(cases, lambda block: _vote(block, whole.value, layout), schema)
+            totals = map_blocks(cases, lambda block: vote(block, whole.value, layout), schema)
         else:
-            votes = meet(canopy.place(cases), self.subtrees, partial(_vote_in_cell, canopy=canopy), schema)
+            votes = meet(canopy.place(cases), self.subtrees, partial(vote_in_cell, canopy=canopy), schema)
             totals = votes.groupBy(*carried.columns).agg(F.sum("votes").alias("votes"))
         trees = sum(len(grove.trees) for grove in canopy.groves)
         return with_scores(totals, F.col("votes") / (trees * VOTE_UNITS)).drop("votes")
@@ -166,7 +76,7 @@ class ForestModel:
         for grove, crown in zip(self.canopy.groves, self.canopy.crowns):
             by_slot = np.bincount(*crown.impurity_falls()[1:])
             in_crowns += [(tree, slot, by_slot[slot]) for slot in np.flatnonzero(by_slot) for tree in grove.trees]
-        falls = map_partitions(self.subtrees, _subtree_falls, _FALLS, block_rows=None)
+        falls = map_partitions(self.subtrees, subtree_falls, _FALLS, block_rows=None)
         falls = falls.unionByName(local_table(falls.sparkSession, in_crowns, _FALLS)).where("fall > 0")
         share = F.sum("fall") / F.sum(F.sum("fall")).over(Window.partitionBy("tree"))
         shares = checkpoint(falls.groupBy("tree", "slot").agg(share.alias("share")))
@@ -187,33 +97,6 @@ class ForestModel:
         return cls(Canopy.from_dict(folder.read_json("canopy")), folder.read("subtrees"))
 
 
-def _try_candidates(
-    block: pa.Table, canopy: Canopy, candidates: Sequence[ForestSettings], score_training: bool, seed: int
-) -> pa.Table:
-    """Grow a cell's subtrees and give each of its rows the votes that every candidate would give it there."""
-    cell = _Cell(block, canopy, seed)
-    fitted = block["fold"].to_numpy() != cell.grove.left_out
-    scored = with_columns(block, fitted=fitted, left_out=np.full(len(fitted), cell.grove.left_out))
-    scored = scored if score_training else scored.filter(~fitted)
-    votes, descending = np.zeros((len(candidates), scored.num_rows), np.int64), []
-    for total, candidate in zip(votes, candidates):
-        if candidate.bootstrap == cell.grove.bootstrap:
-            stop = cell.crown.stops(candidate.max_depth, candidate.min_samples_split)[cell.leaf]
-            if stop == cell.leaf and fitted.any():
-                descending.append((total, candidate))
-            else:
-                total += _votes(cell.crown)[stop] * sum(tree < candidate.trees for tree in cell.grove.trees)
-    if descending and scored.num_rows:
-        codes = cell.binning.codes(Points.of(scored))
-        for numbers, trees in cell.subtrees():
-            leaves, node_votes = trees.leaves(cell.binning.features, codes), _votes(trees)
-            for total, candidate in descending:
-                if numbers[0] < candidate.trees:
-                    stops = trees.stops(candidate.max_depth - cell.depth, candidate.min_samples_split)
-                    total += node_votes[stops][leaves[numbers < candidate.trees]].sum(axis=0)
-    return with_columns(scored, votes=to_lists(votes.T))
-
-
 def cross_validate(
     vectors: DataFrame,
     layout: Layout,
@@ -228,9 +111,9 @@ def cross_validate(
     off at its own limits. Trees vote where they are grown and are never stored.
     """
     rows = _distinct_rows(vectors, fold_of(folds), seed)
-    groves = [grove for left_out in range(folds) for grove in _plan_groves(candidates, left_out)]
+    groves = [grove for left_out in range(folds) for grove in plan_groves(candidates, left_out)]
     canopy = Canopy.grow(rows, layout, groves, seed)
-    work = partial(_try_candidates, canopy=canopy, candidates=candidates, score_training=score_training, seed=seed)
+    work = partial(try_candidates, canopy=canopy, candidates=candidates, score_training=score_training, seed=seed)
     schema = "left_out int, fitted boolean, row bigint, label int, copies bigint, votes array<bigint>"
     votes = map_groups(canopy.place(rows), ["cell"], canopy.cell_count, work, schema)
 
@@ -242,42 +125,3 @@ def cross_validate(
     called = votes.groupBy("left_out", "fitted", "row", "label", "copies").agg(*calls)
     summary = sorted(called.groupBy("left_out", "fitted").agg(*accuracies).collect())
     return np.array([row[2:] for row in summary]).reshape(folds, -1, len(candidates)).mean(axis=0).T
-
-
-class SingleCell:
-    """Forests on cases that are few enough to be one cell, for use within a task."""
-
-    def __init__(self, points: Points, labels: np.ndarray, folds: np.ndarray, layout: Layout, seed: int = 0):
-        self.layout, self.seed, self.folds = layout, seed, np.unique(folds)
-        marks = {"copies": np.ones(len(points), int), "key": mix(np.arange(len(points)))}
-        self.rows = with_columns(self._as_block(points), label=labels, fold=folds, **marks)
-
-    @staticmethod
-    def _as_block(points: Points) -> pa.Table:
-        vectors = {"slots": to_lists(points.slots), "numbers": to_lists(points.numbers)}
-        return pa.table({"cell": np.zeros(len(points), int), **vectors})
-
-    def _canopy(self, candidates: Sequence[ForestSettings], left_out: int = NO_FOLD) -> Canopy:
-        return Canopy.flat(self.layout, _plan_groves(candidates, left_out, count=1))
-
-    def validation_accuracies(self, candidates: Sequence[ForestSettings]) -> np.ndarray:
-        """The candidates must agree on ``bootstrap``."""
-        halves, by_fold = np.array([candidate.trees * VOTE_UNITS // 2 for candidate in candidates]), []
-        for fold in self.folds:
-            scored = _try_candidates(self.rows, self._canopy(candidates, fold), candidates, False, self.seed)
-            by_fold.append(((to_matrix(scored["votes"]) > halves).T == scored["label"].to_numpy()).mean(axis=1))
-        return np.mean(by_fold, axis=0)
-
-    def fit(self, settings: ForestSettings) -> tuple[Callable[[Points], np.ndarray], np.ndarray]:
-        """A function that gives probabilities, and each slot's mean share in a tree's fall in impurity."""
-        canopy, falls = self._canopy([settings]), np.zeros((settings.trees, self.layout.width))
-        subtrees = _grow_cell(self.rows, canopy, self.seed)
-        for part in _subtree_falls([subtrees]):
-            falls[part["tree"].to_numpy(), part["slot"].to_numpy()] = part["fall"]
-        falls = falls[falls.any(axis=1)]
-
-        def predict(points: Points) -> np.ndarray:
-            votes = _vote(self._as_block(points), subtrees, self.layout)["votes"] if len(points) else []
-            return np.asarray(votes) / (settings.trees * VOTE_UNITS)
-
-        return predict, (falls / falls.sum(axis=1, keepdims=True)).sum(axis=0) / max(1, len(falls))

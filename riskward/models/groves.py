@@ -41,6 +41,16 @@ NO_FOLD = -1
 _EDGE_SAMPLE_ROWS = 20_000
 
 
+@dataclass(frozen=True)
+class ForestSettings:
+    """Splits minimise Gini impurity among the square root of the number of slots."""
+
+    trees: int = 100
+    bootstrap: bool = True
+    min_samples_split: int = 2
+    max_depth: int = 50
+
+
 @dataclass(frozen=True)
 class Grove:
     """Some ``trees`` of a forest, by number, with their limits. They learn from all folds but ``left_out``."""
@@ -57,6 +67,19 @@ class Grove:
         return bootstrap_weights(block["key"].to_numpy(), copies, tree) if self.bootstrap else copies.astype(float)
 
 
+def plan_groves(candidates: Sequence[ForestSettings], left_out: int = NO_FOLD, count: int = GROVES) -> list[Grove]:
+    """Groves that contain all candidates: a smaller or shallower forest is a part of a larger and deeper one."""
+    groves = []
+    for bootstrap in sorted({candidate.bootstrap for candidate in candidates}):
+        alike = [candidate for candidate in candidates if candidate.bootstrap == bootstrap]
+        size, min_rows = max(c.trees for c in alike), min(c.min_samples_split for c in alike)
+        for first in range(min(count, size)):
+            trees = list(range(first, size, count))
+            depths = [max(c.max_depth for c in alike if tree < c.trees) for tree in trees]
+            groves.append(Grove(trees, depths, min_rows, bootstrap, left_out))
+    return groves
+
+
 @dataclass(frozen=True)
 class Canopy:
     """The groves, their ``crowns``, and for each node of each crown the number of ``cells`` below it."""

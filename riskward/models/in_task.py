@@ -16,8 +16,9 @@ from riskward.kernels.category_forest import CategoryForest, visit_until_settled
 from riskward.kernels.chaining import Chain
 from riskward.kernels.nearest import nearest
 from riskward.kernels.points import NO_SLOT, Layout, Points, to_lists, to_matrix
-from riskward.models import forest, tuning
+from riskward.models import tuning
 from riskward.models.explanation import REPEATS, SHUFFLE_SEED
+from riskward.models.forest_cells import SingleCell
 from riskward.operators.categorical_imputation import MAX_CLASSES
 from riskward.operators.categories import Categories
 from riskward.operators.neighbors import NEIGHBORS
@@ -108,7 +109,7 @@ def _tune_knn(points: Points, labels: np.ndarray, turns: np.ndarray, _: Layout)
 
 
 def _tune_forest(points: Points, labels: np.ndarray, turns: np.ndarray, layout: Layout) -> _Winner:
-    cell = forest.SingleCell(points, labels, turns % tuning.FOREST_FOLDS, layout)
+    cell = SingleCell(points, labels, turns % tuning.FOREST_FOLDS, layout)
     accuracies = cell.validation_accuracies(tuning.FOREST_GRID)
     settings = tuning.FOREST_GRID[tuning.winner(accuracies)]
     return _Winner(settings, accuracies, *cell.fit(settings))

@@ -70,7 +70,7 @@ def knn_predict(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def approx_knn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the holdout cases by five nearby training cases, found with less work than the nearest."""
+    """Score the holdout cases by five nearby training cases; large cohorts trade a little recall for speed."""
     cases = _both_cohorts(spark, data_dir)
     return KnnModel(cases.training, recall=APPROXIMATE_RECALL).score(cases.holdout.drop(SPLIT))
 
@@ -96,7 +96,7 @@ def nearest_training_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_nearest_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List five similar training cases for each holdout case: nearly always the nearest, found with less work."""
+    """List five similar training cases for each holdout case; large cohorts trade a little recall for speed."""
     by_distance = F.expr("array_sort(neighbors, (a, b) -> int(sign(a.squared - b.squared)))")
     found = _similar_cases(spark, data_dir, APPROXIMATE_RECALL).withColumn("neighbors", by_distance)
     return _one_row_each(found).drop("neighbor_label")

@@ -7,9 +7,10 @@ import pytest
 
 from riskward.models import grouped_logistic, groves
 from riskward.operators import categorical_imputation, categories, joins, neighbors
-from riskward.runtime import blocks, cells, small
+from riskward.runtime import blocks, cells, small, tasks
 from riskward.runtime.session import build_session
 from riskward.sources import line_lists
+from tests.awkward import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +36,17 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tiny_dir, tmp_path_factory) -> str:
+    return write_awkward_tables(tiny_dir, tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def either_dir(request) -> str:
+    """Runs a test once on the sample tables and once on the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Shrinks every size limit, so that nothing is broadcast, groups span partitions and cells are many."""
@@ -45,6 +57,7 @@ def as_if_large(spark, monkeypatch):
         (categories, "INLINE_CATEGORIES", 12),
         (cells, "LANE_ROWS", (50, 400)),
         (cells, "COPIES_PER_STEP", 2),
+        (tasks, "TASK_WAVES", 1),
         (blocks, "PARTITION_ROWS", (100, 1_000)),
         (neighbors, "CELL_ROWS", 100),
         (neighbors, "PILOT_QUERIES", 200),

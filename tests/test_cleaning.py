@@ -69,9 +69,9 @@ def test_profile_of_an_empty_table(spark):
     assert missing_counts(local_table(spark, [], "x double")).collect() == [("x", 0, 0, 0, None)]
 
 
-def test_category_sketches_are_close(spark, sample_dir):
-    reports = read_input(sample_dir, "case_reports").to_pandas()
-    for column, present, categories, common in approx_category_counts(spark, sample_dir).collect():
+def test_category_sketches_are_close(spark, either_dir):
+    reports = read_input(either_dir, "case_reports").to_pandas()
+    for column, present, categories, common in approx_category_counts(spark, either_dir).collect():
         counts = reports[column].value_counts()
         assert present == counts.sum()
         assert categories == pytest.approx(len(counts), rel=0.05)

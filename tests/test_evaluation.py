@@ -28,11 +28,11 @@ def test_ranking_quality_bins_and_cutoffs(ten_scores):
     assert frame(risk_bins.rates_at_cutoffs(ten_scores), "bin").tpr.tolist() == [1, 1, 0.75, 0.5, 0.25]
 
 
-@pytest.fixture(params=["sample", "long"])
-def score_log(request, spark, sample_dir, tmp_path) -> str:
-    """The sample log, and one that is long enough for the sketches to drop values."""
-    if request.param == "sample":
-        return sample_dir
+@pytest.fixture(params=["sample_dir", "awkward_dir", "long"])
+def score_log(request, spark, tmp_path) -> str:
+    """The sample and the awkward log, and one that is long enough for the sketches to drop values."""
+    if request.param != "long":
+        return request.getfixturevalue(request.param)
     scores = spark.range(400_000).selectExpr("'m' AS model", "'test' AS split", "IF(id % 3 = 0, 0.3D, rand(1)) AS prob")
     scores.selectExpr("*", "int(rand(2) < prob) AS label").write.parquet(f"{tmp_path}/model_scores.parquet")
     return str(tmp_path)

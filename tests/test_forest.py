@@ -10,7 +10,8 @@ from riskward.kernels.growth import Growth
 from riskward.kernels.points import mix
 from riskward.kernels.trees import LEAF, Features
 from riskward.models import forest, groves
-from riskward.models.forest import ForestModel, ForestSettings
+from riskward.models.forest import ForestModel
+from riskward.models.groves import ForestSettings
 from riskward.models.risk_model import PreparedCases, RiskModel
 from riskward.operators.sampling import with_class_turns
 from riskward.plans import training
@@ -77,6 +78,23 @@ def test_the_forest_ranks_well_and_survives_saving(spark, sample_dir, tmp_path):
     assert_same_rows(reloaded.score(read_cohorts(spark, sample_dir)), scores)
 
 
+@pytest.mark.usefixtures("either_size")
+def test_the_forest_learns_an_interaction_despite_gaps_and_copies(spark):
+    cases = spark.range(2_400).selectExpr("id AS case_id", "IF(id % 3 = 0, 0, id) AS n")
+    cases = cases.selectExpr(
+        "case_id",
+        "IF(case_id % 5 = 0, 'test', 'train') AS split",
+        "int((n % 2 = 0) = (n % 101 > 50)) AS deceased_binary",
+        "IF(n % 2 = 0, 'ward', '') AS setting",
+        "IF(n % 7 = 0, NULL, string(n % 5)) AS noise",
+        "double(n % 101) AS dose",
+        "IF(n % 11 = 0, double('NaN'), n % 13) AS delay",
+    )
+    prepared = PreparedCases.of(cases)
+    scores = frame(ForestModel.fit(prepared.training, prepared.layout).score(prepared.holdout), "case_id")
+    assert len(scores) == 480 and (scores.prediction == scores.label).mean() > 0.97
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_narrow_crown_hashes_its_leaves_and_ignores_row_order(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(groves, "CROWN_BREADTH", 2)

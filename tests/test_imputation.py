@@ -24,7 +24,8 @@ def chain_by_brute_force(cases: pd.DataFrame, max_rounds: int = 100, tolerance:
         for feature in gaps[trains].sum(axis=0).argsort(kind="stable"):
             donors, others = trains & ~gaps[:, feature], np.delete(values, feature, axis=1)
             squared = sum(np.square(column[gaps[:, feature], None] - column[donors]) for column in others.T)
-            nearest = squared.round(6).argsort(axis=1, kind="stable")[:, :5]
+            by_distance_then_id = np.rint(squared * 1e6).astype(int) * donors.sum() + np.arange(donors.sum())
+            nearest = np.sort(by_distance_then_id, axis=1)[:, :5] % donors.sum()
             values[gaps[:, feature], feature] = values[donors, feature][nearest].mean(axis=1)
         if np.abs(values - before)[trains].sum(axis=1).max() < tolerance * cases[trains][columns].abs().max().max():
             break

@@ -51,13 +51,13 @@ def test_separable_classes_with_an_outlier_converge():
 
 
 @pytest.mark.usefixtures("either_size")
-def test_probabilities_match_and_survive_saving(spark, sample_dir, tmp_path):
-    cases, vectors = dense_matrix(sample_dir)
+def test_probabilities_match_and_survive_saving(spark, either_dir, tmp_path):
+    cases, vectors = dense_matrix(either_dir)
     weights = logistic_weights(vectors[cases.split == "train"], cases.label[cases.split == "train"])
-    scores = training.logistic_predict(spark, sample_dir, tmp_path)
+    scores = training.logistic_predict(spark, either_dir, tmp_path)
     assert frame(scores, "split", "case_id").prob.tolist() == pytest.approx(logistic_probs(vectors, weights), abs=1e-6)
     reloaded = RiskModel.load(Workspace.open(spark, tmp_path), "logistic")
-    assert_same_rows(reloaded.score(read_cohorts(spark, sample_dir)), scores)
+    assert_same_rows(reloaded.score(read_cohorts(spark, either_dir)), scores)
 
 
 @pytest.mark.parametrize("curvature_cells", [logistic.CURVATURE_CELLS, 0], ids=["newton", "wide"])
@@ -70,11 +70,11 @@ def test_weights_match_and_are_ranked(spark, tiny_dir, monkeypatch, curvature_ce
     assert found.sort_values("position").weight.abs().is_monotonic_decreasing and found.in_top.sum() == 40
 
 
-def test_grid_search_matches_separate_fits(spark, sample_dir, tmp_path):
-    cases, vectors = dense_matrix(sample_dir)
+def test_grid_search_matches_separate_fits(spark, either_dir, tmp_path):
+    cases, vectors = dense_matrix(either_dir)
     vectors, cases = vectors[cases.split == "train"], cases[cases.split == "train"]
     folds, labels = cases.groupby("label").cumcount().to_numpy() % 7, cases.label.to_numpy()
-    found = frame(training.logistic_grid_search(spark, sample_dir, tmp_path), "c")
+    found = frame(training.logistic_grid_search(spark, either_dir, tmp_path), "c")
     for row in found.itertuples():
         fits = (logistic_weights(vectors[folds != fold], labels[folds != fold], row.c) for fold in range(7))
         right = [(logistic_probs(vectors, weights) > 0.5) == labels for weights in fits]
@@ -85,40 +85,40 @@ def test_grid_search_matches_separate_fits(spark, sample_dir, tmp_path):
 
 
 @pytest.mark.usefixtures("either_size")
-def test_every_region_has_its_own_model(spark, sample_dir):
-    cases, vectors = frame(read_cohorts(spark, sample_dir), "split", "case_id"), dense_matrix(sample_dir)[1]
+def test_every_region_has_its_own_model(spark, either_dir):
+    cases, vectors = frame(read_cohorts(spark, either_dir), "split", "case_id"), dense_matrix(either_dir)[1]
     trains, expected = cases.split == "train", np.full(len(cases), np.nan)
     for region, own in cases[trains].groupby("admin1"):
         if own.deceased_binary.nunique() == 2:
             weights = logistic_weights(vectors[own.index], own.deceased_binary)
             expected[cases.admin1 == region] = logistic_probs(vectors[cases.admin1 == region], weights)
-    found = frame(training.logistic_per_region(spark, sample_dir), "case_id")
+    found = frame(training.logistic_per_region(spark, either_dir), "case_id")
     assert found.prob.tolist() == pytest.approx(expected[~trains], abs=1e-6, nan_ok=True)
     assert found.has_model.equals(found.prob.notna()) and found.has_model.equals(found.prediction.notna())
     assert (found.train_rows == found.admin1.map(cases[trains].admin1.value_counts()).fillna(0)).all()
 
 
 @pytest.mark.usefixtures("either_size")
-def test_open_cases_are_ranked_within_countries(spark, tiny_dir, tmp_path):
-    reports, revisions = read_input(tiny_dir, "case_reports"), read_input(tiny_dir, "case_revisions")
+def test_open_cases_are_ranked_within_countries(spark, awkward_dir, tmp_path):
+    reports, revisions = read_input(awkward_dir, "case_reports"), read_input(awkward_dir, "case_revisions")
     only_open = changed(reports, outcome=lambda _, outcome: "stable" if outcome is None else None)
-    closed = derived_cohort(tiny_dir)
+    closed = derived_cohort(awkward_dir)
     waiting = derived_cohort(write_inputs(tmp_path, case_reports=only_open, case_revisions=revisions))
     cases = pd.concat([closed, waiting])
     trains = np.arange(len(cases)) < len(closed)
     vectors = encoded(cases, trains, list(triage.ARRIVAL_FEATURES))
     expected = logistic_probs(vectors[~trains], logistic_weights(vectors[trains], closed.deceased_binary))
 
-    found = frame(triage.triage_open_cases(spark, tiny_dir), "case_id")
+    found = frame(triage.triage_open_cases(spark, awkward_dir), "case_id")
     assert found.prob.tolist() == pytest.approx(expected, abs=1e-6)
     assert (found.groupby("country", dropna=False).prob.rank(method="first", ascending=False) == found.priority).all()
 
 
-def test_leak_check_matches_dense_fits(spark, sample_dir):
-    cases, screen = derived_cohort(sample_dir), run_sql("sparse_column_screen", sample_dir).to_pandas()
+def test_leak_check_matches_dense_fits(spark, either_dir):
+    cases, screen = derived_cohort(either_dir), run_sql("sparse_column_screen", either_dir).to_pandas()
     kept = screen.query("kept and kind == 'numeric' and column_name != 'deceased_binary'").column_name
     trains = (cases.groupby("deceased_binary").cumcount() % 5 > 0).to_numpy()
-    found = {variant: rest for variant, *rest in triage.outcome_date_leak_check(spark, sample_dir).collect()}
+    found = {variant: rest for variant, *rest in triage.outcome_date_leak_check(spark, either_dir).collect()}
     for variant, numeric in {"all": kept, "at_triage": kept[~kept.str.contains("death")]}.items():
         vectors = encoded(cases, trains, list(numeric))
         probs = logistic_probs(vectors, logistic_weights(vectors[trains], cases.deceased_binary[trains]))
