@@ -127,7 +127,8 @@ def _widest_split(coordinates: np.ndarray, slots: int) -> tuple[int, float] | No
     below, through = (ordered < median).sum(axis=0), (ordered <= median).sum(axis=0)
     lower = np.where(below * (count - below) >= through * (count - through), below, through)
     last_lower, first_upper = ordered[lower - 1, axes], ordered[lower % count, axes]
-    gaps = np.square(np.maximum(first_upper - ordered, ordered - last_lower)).mean(axis=0)
+    # A typical gap, and not the mean one, so that a few outliers do not pick the axis.
+    gaps = np.square(np.sort(np.maximum(first_upper - ordered, ordered - last_lower), axis=0)[2 * count // 3])
     # Points of different categories differ in two indicators, however far apart their slots are numbered.
     gaps[:slots] = 2.0
     merit = gaps * lower * (count - lower)

@@ -14,6 +14,7 @@ PAIRS_WITHOUT_TREE = 2_000_000
 
 _PAIRS_PER_PRODUCT = 262_144
 _SINGLE_PRECISION_NORM = 1_000.0
+_RARE_SHARE = 0.02
 
 
 def rounded(squared: np.ndarray) -> np.ndarray:
@@ -60,38 +61,58 @@ def _first_copies(donors: Points, k: int) -> np.ndarray:
 
 
 class _Leaf:
-    """Some donors, laid out so that one matrix product gives their distances to many queries."""
+    """Some donors, laid out so that one matrix product gives their distances to many queries.
+
+    Only common slots get a column in the product. The few pairs that share a rare slot are corrected afterwards.
+    """
 
     def __init__(self, donors: Points, rows: np.ndarray):
         points = donors.take(rows)
-        self.rows = rows
-        self.centre = points.numbers.mean(axis=0)
-        self.slots = np.unique(points.slots[points.slots != NO_SLOT])
-        vectors, norms = self.expand(points, points.active(), self.columns(), np.float64)
-        self.factors = np.vstack([-2.0 * vectors.T[:-1], norms])
-        self.largest_norm = norms.max()
-
-    def columns(self) -> np.ndarray:
-        """For each slot up to one past this leaf's last, counted from ``NO_SLOT``: its column, or -1 if it has none."""
-        columns = np.full(self.slots.max(initial=NO_SLOT) - NO_SLOT + 2, -1, np.int32)
-        columns[self.slots - NO_SLOT] = np.arange(len(self.slots))
-        return columns
-
-    def expand(self, points: Points, active: np.ndarray, columns: np.ndarray, dtype=None) -> tuple[np.ndarray, ...]:
-        """Points as rows of this leaf's own indicators, centred numbers and a 1; and their squared norms.
-
-        Single precision is enough, and twice as fast, unless the norms are large.
-        """
+        self.rows, self.centre = rows, points.numbers.mean(axis=0)
+        slots, counts = np.unique(points.slots[points.slots != NO_SLOT], return_counts=True)
+        is_rare = counts < _RARE_SHARE * len(rows)
+        self.common, self.rare = slots[~is_rare], slots[is_rare]
+        holders, places = np.nonzero(np.isin(points.slots, self.rare))
+        self.rare_holders = holders[points.slots[holders, places].argsort()]
+        self.rare_counts, self.rare_ends = counts[is_rare], counts[is_rare].cumsum()
+
         centred = points.numbers - self.centre
-        norms = active + np.einsum("ij,ij->i", centred, centred)
-        dtype = dtype or (np.float32 if norms.max() + self.largest_norm < _SINGLE_PRECISION_NORM else np.float64)
-        vectors = np.zeros((len(points), len(self.slots) + centred.shape[1] + 1), dtype)
-        row_starts = np.arange(0, vectors.size, vectors.shape[1])[:, None]
-        # A slot without a column lands in a last column, which is 1 anyway.
-        vectors.put(row_starts + columns.take(points.slots - NO_SLOT, mode="clip"), 1.0)
-        vectors[:, len(self.slots) : -1] = centred
+        self.norms = points.active() + np.einsum("ij,ij->i", centred, centred)
+        self.factors = -2.0 * self._expand(self._kinds(points), centred, np.float64).T
+        self.factors[-1] = self.norms
+
+    def _kinds(self, points: Points) -> np.ndarray:
+        """Slots renumbered: the common ones from 0, then all that this leaf lacks as one, then the rare ones."""
+        last = max(self.common.max(initial=0), self.rare.max(initial=0))
+        kinds = np.full(last + 3, len(self.common))
+        kinds[self.common - NO_SLOT] = np.arange(len(self.common))
+        kinds[self.rare - NO_SLOT] = len(self.common) + 1 + np.arange(len(self.rare))
+        return kinds.take(points.slots - NO_SLOT, mode="clip")
+
+    def _expand(self, kinds: np.ndarray, centred: np.ndarray, dtype) -> np.ndarray:
+        """Rows of the common indicators, the centred numbers and a 1."""
+        vectors = np.zeros((len(centred), len(self.common) + centred.shape[1] + 1), dtype)
+        # All other slots land in the column after the common ones, which is overwritten next.
+        vectors.put(np.arange(0, vectors.size, vectors.shape[1])[:, None] + np.minimum(kinds, len(self.common)), 1.0)
+        vectors[:, len(self.common) : -1] = centred
         vectors[:, -1] = 1.0
-        return vectors, norms
+        return vectors
+
+    def measure(self, queries: Points, active: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The squared distances to all donors less each query's own norm, those norms, and each row's error bound."""
+        centred, kinds = queries.numbers - self.centre, self._kinds(queries)
+        norms = active + np.einsum("ij,ij->i", centred, centred)
+        scale = norms + self.norms.max()
+        # Single precision is enough, and twice as fast, unless the norms are large.
+        dtype = np.float32 if scale.max() < _SINGLE_PRECISION_NORM else np.float64
+        product = self._expand(kinds, centred, dtype) @ self.factors.astype(dtype)
+
+        asking, places = np.nonzero(kinds > len(self.common))
+        rare = kinds[asking, places] - len(self.common) - 1
+        counts = self.rare_counts[rare]
+        holders = self.rare_holders[np.arange(counts.sum()) + (self.rare_ends[rare] - counts.cumsum()).repeat(counts)]
+        np.subtract.at(product.ravel(), (asking * len(self.rows)).repeat(counts) + holders, dtype(2))
+        return product, norms, (kinds.shape[1] + centred.shape[1] + 8) * np.finfo(dtype).eps * scale
 
 
 class _Best:
@@ -103,17 +124,13 @@ class _Best:
         self.squared = np.full((len(queries), k), np.inf)
         self.radii = radii + TIE_MARGIN
         self.limits = self.radii * reach
-        self._terms = queries.slots.shape[1] + queries.numbers.shape[1] + 8
         self._active, self._candidates, self._waiting = queries.active(), [], 0
 
     def compare(self, asking: np.ndarray, leaf: _Leaf) -> None:
-        step, columns = max(1, _PAIRS_PER_PRODUCT // len(leaf.rows)), leaf.columns()
+        step = max(1, _PAIRS_PER_PRODUCT // len(leaf.rows))
         for start in range(0, len(asking), step):
             some = asking[start : start + step]
-            vectors, norms = leaf.expand(self.queries.take(some), self._active[some], columns)
-            # The product gives squared distances less the queries' own norms, to within this error.
-            error = self._terms * np.finfo(vectors.dtype).eps * (norms + leaf.largest_norm)
-            query, donor = self._propose(some, vectors @ leaf.factors.astype(vectors.dtype), norms, error)
+            query, donor = self._propose(some, *leaf.measure(self.queries.take(some), self._active[some]))
             self._candidates.append((some[query], leaf.rows[donor]))
             self._waiting += len(query)
             if self._waiting > 3 * self.rows.size:

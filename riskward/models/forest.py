@@ -22,7 +22,7 @@ from riskward.models.groves import Canopy, ForestSettings, plan_groves
 from riskward.operators.preparation import VECTOR
 from riskward.operators.sampling import fold_of
 from riskward.runtime.cells import LANE_ROWS, meet
-from riskward.runtime.parallel import balanced
+from riskward.runtime.parallel import balanced, spread
 from riskward.runtime.scratch import checkpoint
 from riskward.runtime.small import fits_broadcast, local_table
 from riskward.runtime.tasks import extended, map_blocks, map_groups, map_partitions
@@ -115,7 +115,7 @@ def cross_validate(
     canopy = Canopy.grow(rows, layout, groves, seed)
     work = partial(try_candidates, canopy=canopy, candidates=candidates, score_training=score_training, seed=seed)
     schema = "left_out int, fitted boolean, row bigint, label int, copies bigint, votes array<bigint>"
-    votes = map_groups(canopy.place(rows), ["cell"], canopy.cell_count, work, schema)
+    votes = map_groups(canopy.place(spread(rows)), ["cell"], canopy.cell_count, work, schema)
 
     calls = [
         F.expr(f"int(2 * sum(votes[{number}]) > {candidate.trees * VOTE_UNITS}) AS call_{number}")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskward.functions.literals import sql_list
-from riskward.operators.columns import melt
+from riskward.operators.columns import melt, name_features
 from riskward.operators.joins import lookup
 from riskward.operators.ranking import number_rows
 from riskward.runtime.scratch import checkpoint
@@ -28,7 +28,7 @@ def category_counts(
     """The ``rows`` of each ``feature`` and ``value``, null included, and the sums of the ``totals`` columns."""
     values = melt(rows, columns, [*by, *totals], "string")
     sums = [F.sum(name).alias(name) for name in totals]
-    return values.groupBy(*by, "feature", "value").agg(F.count("*").alias("rows"), *sums)
+    return name_features(values.groupBy(*by, "feature", "value").agg(F.count("*").alias("rows"), *sums), columns)
 
 
 @dataclass(frozen=True)

@@ -3,9 +3,10 @@
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
-from riskward.functions.literals import sql_text
+from riskward.functions.literals import sql_list
 
 NUMERIC = "numeric"
 CATEGORICAL = "categorical"
@@ -33,9 +34,13 @@ def columns_of_kind(rows: DataFrame, kind: str, exclude: Collection[str] = ()) -
 
 
 def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str], value_type: str) -> DataFrame:
-    """One row for each row and column: the ``keep`` columns, the ``feature`` name and its ``value``."""
-    kept = [f"`{name}`" for name in keep]
-    if not columns:
-        return rows.selectExpr(*kept, "string(null) AS feature", f"{value_type}(null) AS value").limit(0)
-    pairs = ", ".join(f"{sql_text(name)}, {value_type}(`{name}`)" for name in columns)
-    return rows.selectExpr(*kept, f"stack({len(columns)}, {pairs}) AS (feature, value)")
+    """One row for each row and column: the ``keep`` columns, the column's number as ``feature``, and its ``value``.
+
+    Numbers are cheaper to group by than names; ``name_features`` swaps them afterwards.
+    """
+    values = ", ".join(f"{value_type}(`{name}`)" for name in columns)
+    return rows.select(*keep, F.expr(f"posexplode(CAST(array({values}) AS array<{value_type}>)) AS (feature, value)"))
+
+
+def name_features(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.withColumn("feature", F.expr(f"string(get(array{sql_list(columns)}, feature))"))

@@ -14,7 +14,7 @@ from riskward.functions.literals import sql_map, sql_text
 from riskward.functions.numbers import ratio
 from riskward.functions.outcomes import OUTCOME_SPELLINGS, recode
 from riskward.operators.cohort import exclusions
-from riskward.operators.columns import NUMERIC, column_kinds, melt
+from riskward.operators.columns import NUMERIC, column_kinds, melt, name_features
 from riskward.runtime.small import local_table
 from riskward.schema import CASE_ID, COORDINATES, DATES, DEMOGRAPHICS, LABEL
 
@@ -93,12 +93,14 @@ def class_sizes(cases: DataFrame, label: str = LABEL) -> tuple[int, int]:
 def unmapped_values(reports: DataFrame) -> DataFrame:
     """The outcomes, ages and dates that the cleaning rules leave unresolved, with counts and a first case."""
     # Spellings are counted first, so that the rules run once for each spelling and not for each report.
-    spellings = (
-        melt(reports, ["outcome", "age", *DATES.values()], [CASE_ID], "string")
+    columns = ["outcome", "age", *DATES.values()]
+    counts = (
+        melt(reports, columns, [CASE_ID], "string")
         .where("value IS NOT NULL")
-        .groupBy(F.col("feature").alias("column_name"), "value")
+        .groupBy("feature", "value")
         .agg(F.count("*").alias("reports"), F.min(CASE_ID).alias("first_case_id"))
     )
+    spellings = name_features(counts, columns).withColumnRenamed("feature", "column_name")
     column = F.col("column_name")
     understood = (
         F.when(column == "outcome", recode("value").isin(*OUTCOME_SPELLINGS))
@@ -111,14 +113,15 @@ def unmapped_values(reports: DataFrame) -> DataFrame:
 
 def estimate_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each text column: values ``present``, and sketched ``categories`` and ``common_value``."""
-    every_column = local_table(rows.sparkSession, ((name, None) for name in columns), "feature string, value string")
+    every_column = local_table(rows.sparkSession, enumerate([None] * len(columns)), "feature int, value string")
     values = melt(rows, columns, [], "string").where("value IS NOT NULL").unionByName(every_column)
     # The distinct sketch skips empty strings, hence the hash. The frequency sketch may keep nothing of a
     # column whose values are all rare, and then any value is as common as the commonest.
     distinct = f"hll_sketch_agg(IF(value IS NULL, NULL, xxhash64(value)), {DISTINCT_SKETCH_BITS})"
     frequent = f"get(approx_top_k(value, 1, {FREQUENT_ITEMS_TRACKED}) FILTER (WHERE value IS NOT NULL), 0).item"
-    return values.groupBy(F.col("feature").alias("column_name")).agg(
+    sketches = values.groupBy("feature").agg(
         F.count("value").alias("present"),
         F.expr(f"hll_sketch_estimate({distinct}) AS categories"),
         F.expr(f"coalesce({frequent}, min(value)) AS common_value"),
     )
+    return name_features(sketches, columns).withColumnRenamed("feature", "column_name")

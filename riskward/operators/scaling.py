@@ -16,7 +16,7 @@ from riskward.sources.workspace import Workspace
 
 
 def numeric_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row for each row and column: ``feature`` and ``value``, which is null for a gap."""
+    """``melt`` for numeric columns, with null as the ``value`` of every gap."""
     return melt(rows, columns, keep, "double").withColumn("value", observed("value"))
 
 
@@ -57,7 +57,7 @@ class Scaler:
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Scaler:
         summary = numeric_values(rows, columns).groupBy("feature").agg(*value_statistics(), F.max(F.abs("value")))
         found = {feature: Statistics(*statistics) for feature, *statistics in summary.collect()}
-        return cls({name: found.get(name, Statistics()) for name in columns})
+        return cls({name: found.get(feature, Statistics()) for feature, name in enumerate(columns)})
 
     def after_mean_fill(self) -> Scaler:
         return Scaler({name: statistics.after_mean_fill() for name, statistics in self.columns.items()})

@@ -9,6 +9,7 @@ from riskward.models.tuning import FOREST_FOLDS, KNN_FOLDS, LOGISTIC_FOLDS
 from riskward.operators.categorical_imputation import impute_chained
 from riskward.operators.categories import CategoryDictionary
 from riskward.operators.cohort import clean_cohort
+from riskward.operators.columns import name_features
 from riskward.operators.joins import union_all
 from riskward.operators.numeric_imputation import ChainedImputer, apply_fills, neighbor_fills
 from riskward.operators.preparation import Preparation, feature_columns, holdout_part, one_hot, training_part
@@ -102,7 +103,7 @@ def impute_numeric_chained(spark: SparkSession, data_dir: str) -> DataFrame:
     gaps = F.array_compact(F.array(*(F.when(observed(name).isNull(), name) for name in numeric)))
     imputer, filled = ChainedImputer.fit_transform(cases.withColumn("gaps", gaps), numeric)
     values = numeric_values(filled.where("size(gaps) > 0"), numeric, [SPLIT, CASE_ID, "gaps"])
-    fills = values.where("array_contains(gaps, feature) AND value IS NOT NULL").drop("gaps")
+    fills = name_features(values, numeric).where("array_contains(gaps, feature) AND value IS NOT NULL").drop("gaps")
     return fills.withColumn("rounds", F.lit(imputer.rounds))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskward.functions.numbers import abs_correlation
 from riskward.operators import metrics
+from riskward.operators.columns import name_features
 from riskward.operators.preparation import feature_columns
 from riskward.operators.scaling import numeric_values, value_statistics
 from riskward.runtime.small import local_table
@@ -39,6 +40,7 @@ def stream_feature_statistics(spark: SparkSession, data_dir: str, output_dir: st
         .groupBy("feature")
         .agg(*value_statistics(), abs_correlation("value", LABEL).alias("abs_corr"))
         .withColumn("mean", F.round("mean", 9))
+        .transform(name_features, numeric)
     )
     with state_partitions(spark, STATE_PARTITIONS):
         current = keep_current(statistics, Workspace.open(spark, output_dir), "feature_statistics", ["feature"])
