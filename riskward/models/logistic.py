@@ -2,13 +2,14 @@
 
 Newton's method needs under ten passes over the cases where L-BFGS needs about a hundred, and all the models of a
 search, or of many regions, share those passes. Its curvature matrix grows with the square of the width, so wide
-vectors go to MLlib's L-BFGS, one model at a time.
+vectors go to MLlib's L-BFGS, each model with passes of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from riskward.models.classifier import with_scores
 from riskward.operators.preparation import VECTOR
 from riskward.operators.sampling import fold_of
 from riskward.runtime.blocks import Blocks
+from riskward.runtime.parallel import in_parallel
+from riskward.runtime.scratch import checkpoint
 from riskward.runtime.small import constant_array, local_table
 from riskward.sources.workspace import Workspace
 
@@ -34,12 +37,12 @@ DEFAULT_C = 4
 CURVATURE_CELLS = 16_000_000
 
 
-def log_odds(weights: Column, layout: Layout) -> Column:
-    """A vector's log odds under an array of weights that ends with the intercept."""
+def log_odds(weight_of: Callable[[Column], Column], layout: Layout) -> Column:
+    """A vector's log odds. An indicator may lack a weight, and the slot after the last is the intercept."""
     zero = F.lit(0.0)
-    indicators = F.aggregate("slots", zero, lambda total, slot: total + F.coalesce(F.get(weights, slot), zero))
-    products = F.transform("numbers", lambda number, place: number * weights[place + layout.indicators])
-    return F.aggregate(products, weights[layout.width] + indicators, lambda total, product: total + product)
+    indicators = F.aggregate("slots", zero, lambda total, slot: total + F.coalesce(weight_of(slot), zero))
+    products = F.transform("numbers", lambda number, place: number * weight_of(place + layout.indicators))
+    return F.aggregate(products, weight_of(F.lit(layout.width)) + indicators, lambda total, product: total + product)
 
 
 def parts_per_pass(layout: Layout) -> int:
@@ -51,11 +54,8 @@ def _columns(block: pa.Table) -> tuple[Points, np.ndarray, np.ndarray]:
     return Points.of(block), block["label"].to_numpy(), block["part"].to_numpy()
 
 
-def _fit(rows: DataFrame, blocks: Blocks, layout: Layout, learns: np.ndarray, costs: np.ndarray) -> np.ndarray:
+def _fit_narrow(blocks: Blocks, layout: Layout, learns: np.ndarray, costs: np.ndarray) -> np.ndarray:
     (models, parts), size = learns.shape, layout.width + 1
-    if parts > parts_per_pass(layout):
-        subsets = (rows.where(F.col("part").isin(np.flatnonzero(own).tolist())) for own in learns)
-        return np.array([_fit_wide(subset, layout, cost) for subset, cost in zip(subsets, costs)])
 
     def measure(weights: np.ndarray):
         shapes = [(models,), (models, size), (parts, size, size)]
@@ -64,31 +64,39 @@ def _fit(rows: DataFrame, blocks: Blocks, layout: Layout, learns: np.ndarray, co
     return newton.minimise(measure, layout, learns, costs)
 
 
-def _fit_wide(rows: DataFrame, layout: Layout, cost: float) -> np.ndarray:
+def _mllib_vector(layout: Layout) -> Column:
     active = f"array_remove(slots, {NO_SLOT})"
     numbers = f"transform(numbers, (number, place) -> {layout.indicators} + place)"
     sparse = f"""struct(0 AS type, {layout.width} AS size, concat({active}, {numbers}) AS indices,
         concat(array_repeat(1D, size({active})), numbers) AS values)"""
-    # Going through JSON builds MLlib's sparse vectors without leaving the JVM.
-    parsed = F.from_json(F.expr(f"to_json(struct({sparse} AS vector))"), StructType().add("vector", VectorUDT()))
-    regression = LogisticRegression(
-        regParam=1 / (cost * rows.count()), standardization=False, maxIter=newton.MAX_ITERATIONS, tol=newton.TOLERANCE
-    )
-    model = regression.fit(rows.select("label", parsed["vector"].alias("features")))
-    return np.append(model.coefficients.toArray(), model.intercept)
+    # Going through JSON builds sparse vectors without leaving the JVM.
+    return F.from_json(F.expr(f"to_json(struct({sparse} AS vector))"), StructType().add("vector", VectorUDT())).vector
+
+
+def _fit_wide(rows: DataFrame, layout: Layout, learns: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    converted = checkpoint(rows.select("part", "label", _mllib_vector(layout).alias("features")))
+
+    def fit(own_parts: np.ndarray, cost: float) -> np.ndarray:
+        own = converted.where(F.col("part").isin(np.flatnonzero(own_parts).tolist()))
+        limits = {"maxIter": newton.MAX_ITERATIONS, "tol": newton.TOLERANCE}
+        model = LogisticRegression(regParam=1 / (cost * own.count()), standardization=False, **limits).fit(own)
+        return np.append(model.coefficients.toArray(), model.intercept)
+
+    return np.array(in_parallel(rows.sparkSession, *(partial(fit, *model) for model in zip(learns, costs))))
 
 
 def fit_each_part(vectors: DataFrame, layout: Layout, part: Column, parts: int, c: float = DEFAULT_C) -> np.ndarray:
     """One row of weights for each of the parts, numbered from 0, that ``part`` divides the vectors into."""
     rows = vectors.select(*VECTOR, "label", part.alias("part"))
-    return _fit(rows, Blocks.pack(rows), layout, np.eye(parts, dtype=bool), np.full(parts, float(c)))
+    models = layout, np.eye(parts, dtype=bool), np.full(parts, float(c))
+    return _fit_narrow(Blocks.pack(rows), *models) if parts <= parts_per_pass(layout) else _fit_wide(rows, *models)
 
 
 def cross_validate(vectors: DataFrame, layout: Layout, grid: Sequence[float], folds: int) -> np.ndarray:
     """The mean validation and training accuracy for each ``C``, over the folds of the vectors' ``turn``."""
     rows, search = vectors.select(*VECTOR, "label", fold_of(folds).alias("part")), newton.GridOfFolds(grid, folds)
-    blocks = Blocks.pack(rows)
-    weights = _fit(rows, blocks, layout, search.learns, search.costs)
+    blocks, models = Blocks.pack(rows), (layout, search.learns, search.costs)
+    weights = _fit_narrow(blocks, *models) if folds <= parts_per_pass(layout) else _fit_wide(rows, *models)
     shapes = [search.learns.shape, (folds,)]
     return search.accuracies(*blocks.sum(lambda block: search.count_right(*_columns(block), layout, weights), shapes))
 
@@ -106,7 +114,8 @@ class LogisticModel:
         return cls(layout, fit_each_part(vectors, layout, F.lit(0), 1, c)[0].tolist())
 
     def score(self, vectors: DataFrame) -> DataFrame:
-        return with_scores(vectors, sigmoid(log_odds(constant_array(self.weights, "double"), self.layout)))
+        weight_of = partial(F.get, constant_array(self.weights, "double"))
+        return with_scores(vectors, sigmoid(log_odds(weight_of, self.layout)))
 
     def named_weights(self, slot_names: DataFrame) -> DataFrame:
         """``Preparation.slot_names`` with each slot's ``weight``, and the intercept as slot -1."""

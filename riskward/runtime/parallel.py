@@ -7,6 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+ACTIONS_AT_ONCE = 12
+
 
 def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
@@ -36,6 +38,6 @@ def balanced(rows: DataFrame, count: int, fewest_rows: int, most_rows: int) -> D
 
 def in_parallel(spark: SparkSession, *actions: Callable) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(max(1, len(actions))) as pool:
+    with ThreadPoolExecutor(ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

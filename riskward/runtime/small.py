@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from riskward.runtime.scratch import checkpoint
 
@@ -51,6 +51,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def _bytes_of(field: StructField) -> str:
     if isinstance(field.dataType, StringType | BinaryType):
         return f"16L + coalesce(octet_length(`{field.name}`), 0)"
-    if isinstance(field.dataType, ArrayType):
-        return f"24L + 8L * coalesce(array_size(`{field.name}`), 0)"
+    if isinstance(field.dataType, ArrayType | MapType):
+        return f"24L + 12L * greatest(size(`{field.name}`), 0)"
     return "8L"

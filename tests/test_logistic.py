@@ -6,8 +6,8 @@ import pytest
 
 from riskward.kernels import newton
 from riskward.kernels.points import Layout, Points
-from riskward.models import logistic
-from riskward.models.risk_model import RiskModel
+from riskward.models import grouped_logistic, logistic
+from riskward.models.risk_model import PreparedCases, RiskModel
 from riskward.plans import training, triage
 from riskward.sources.tables import read_cohorts
 from riskward.sources.workspace import Workspace
@@ -131,3 +131,16 @@ def test_the_holdout_triage_table_bins_the_models_scores(spark, sample_dir, tmp_
     scores = pd.read_parquet(tmp_path / "scores").query("split == 'test'").sort_values(["prob", "case_id"])
     assert table.num_pos_instances.tolist() == [part.sum() for part in np.array_split(scores.label.to_numpy(), 5)]
     assert table.tpr.is_monotonic_decreasing and (table.tpr > table.fpr)[:4].all()
+
+
+def test_wide_groups_get_the_same_models(spark, tiny_dir, monkeypatch):
+    cases = PreparedCases.of(read_cohorts(spark, tiny_dir), keep=["chronic_disease_binary"])
+
+    def probs() -> list[float]:
+        model = grouped_logistic.GroupedLogisticModel.fit(cases.training, cases.layout, "chronic_disease_binary")
+        return frame(model.score(cases.holdout), "case_id").prob.tolist()
+
+    in_tasks = probs()
+    monkeypatch.setattr(grouped_logistic, "TASK_SLOTS", 0)
+    monkeypatch.setattr(logistic, "CURVATURE_CELLS", 0)
+    assert probs() == pytest.approx(in_tasks, abs=2e-3)
