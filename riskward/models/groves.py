@@ -38,6 +38,7 @@ CROWN_BREADTH = 4_096
 
 NO_FOLD = -1
 
+# Only the bin edges of the crowns come from a sample; every row is counted in every split.
 _EDGE_SAMPLE_ROWS = 20_000
 
 

@@ -41,9 +41,9 @@ SAMPLE_ROWS = (4_096, 262_144)
 
 # An approximate search tries each reach on about this many queries, if there are so many times more.
 PILOT_QUERIES = 1_000
-PILOT_REPAID_AT = 100
+PILOT_REPAID_AT = 1_000
 
-_REACHES = (0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0)
+_REACHES = (0.5, 0.6, 0.7, 0.75, 0.8, 0.85, 0.9, 1.0)
 _FOUND = "neighbors array<struct<rounded: double, id: bigint, squared: double, value: double>>"
 
 

@@ -76,7 +76,8 @@ def holdout_triage_table(spark: SparkSession, data_dir: str, output_dir: str | N
     bins, cutoffs = in_parallel(
         spark, lambda: risk_bins.bin_summary(scores, [], CASE_ID), lambda: risk_bins.rates_at_cutoffs(scores)
     )
-    return output.write("triage_table", bins.join(cutoffs.select("bin", "tpr", "fnr", "fpr", "tnr"), "bin"))
+    table = bins.join(cutoffs.select("bin", "tpr", "fnr", "fpr", "tnr"), "bin")
+    return output.write("triage_table", table).orderBy("bin")
 
 
 def triage_open_cases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
