@@ -40,7 +40,7 @@ def ship_package(spark: SparkSession) -> None:
                         folders.append((f"{prefix}/{entry.name}", entry))
                     elif entry.name.endswith(".py"):
                         archive.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
-        path = f"{fresh_folder(spark, 'code')}/riskward-tasks.zip"
+        path = f"{fresh_folder(spark, 'riskward')}.zip"
         files.write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(files.to_uri(spark, path))
         _shipped_to.add(application)

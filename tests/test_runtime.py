@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskward import cli
 from riskward.operators.joins import lookup
 from riskward.operators.ranking import number_rows, running_totals, top_rows
-from riskward.runtime import blocks, cells
+from riskward.runtime import blocks, cells, tasks
 from riskward.runtime.scratch import shared_folder
 from tests.support import assert_same_rows
 
@@ -84,6 +84,14 @@ def test_block_sums_count_every_row_once(skewed, monkeypatch, collect_cells):
     assert counts.ravel().tolist() == np.bincount(np.arange(8_000) % 7, minlength=8).tolist() and not zeros.any()
 
 
+def test_a_reloaded_package_ships_itself_under_a_new_name(spark, monkeypatch):
+    tasks.ship_package(spark)
+    monkeypatch.setattr(tasks, "_shipped_to", set())
+    tasks.ship_package(spark)
+    names = [path.rpartition("/")[2] for path in spark.sparkContext.listFiles]
+    assert len(set(names)) == len(names) > 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
