@@ -1,0 +1,207 @@
+"""Finding credentials: a broad pattern proposes candidates, and a random forest removes the false alarms.
+
+The forest is fitted by Spark ML and written out as one SQL expression, so a scan is a projection of built-in
+functions. It needs no shuffle and no Python on the executors.
+"""
+
+from __future__ import annotations
+
+import re
+import string
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskward.llm.frames import bind, with_fields
+
+REDACTION = "[SECRET]"
+
+# A candidate is a value of 8 characters or more after an assignment, or any run of 20 or more from the key alphabet.
+_LEAD = r"""[=:] ?["']?"""
+CANDIDATE = _LEAD + r"""[^\s"',;=:/][^\s"',;=]{7,}+(?:==?(?![\w"']))?|[\w+/-]{20,}+(?:==?(?![\w"']))?"""
+
+# The characters on either side of a candidate in which its neighbouring words are looked for.
+CONTEXT_CHARS = 32
+
+# Words that names, placeholders and paths are made of. Random keys contain hardly any.
+DICTIONARY = tuple(
+    """access account and api application auth change class client code config content create data default dummy
+    enter env environ error example fake file for from function get goes handler here http index info input insert
+    item key list local main manager message model name none not null number object page pass password path
+    placeholder private public redacted replace request required response result sample secret server service set
+    settings string system test text that the this time token type undefined update user value version with your
+    """.split()
+)
+
+# How the keys of well-known services begin.
+KEY_PREFIX = r"^(AKIA|ASIA|AIza|gh[opsur]_|github_pat_|glpat-|xox[abprs]-|[sr]k_(live|test)_|sk-|hf_|npm_|eyJ)"
+
+# Words that announce a credential, and words that announce something that only looks like one.
+SECRET_WORDS = "token|secret|passw(or)?d|passphrase|pwd|key|auth|authorization|bearer|credentials?"
+HARMLESS_WORDS = r"sha-?\d*|md5|checksum|commit|revision|etag|digest|integrity|hash|uuid|(?<![a-z])id"
+
+
+def finding_features(
+    candidate: Column, before: Column, after: Column, path: Column, dictionary: Sequence[str]
+) -> dict[str, Column]:
+    """What the forest knows of a finding. No argument may be null."""
+    length = F.greatest(F.length(candidate), F.lit(1))
+    words = "|".join(re.escape(word) for word in sorted(dictionary, key=len, reverse=True))
+    classes = F.translate(candidate, string.ascii_letters + string.digits, "a" * 26 + "A" * 26 + "0" * 10)
+
+    def share(pattern: str) -> Column:
+        return 1 - F.length(F.regexp_replace(candidate, pattern, "")) / length
+
+    def ends_with(cue: str) -> Column:
+        return before.rlike(rf"(?i)({cue})(\W+(is|was))?\W*$")
+
+    return {
+        "length": length,
+        "class_transitions": F.regexp_count(classes, F.lit(r"(.)(?!\1|$)")) / length,
+        "digit_transitions": F.regexp_count(classes, F.lit("0(?=[aA])|[aA](?=0)")) / length,
+        "repeated_characters": F.regexp_count(candidate, F.lit(r"(.)(?=\1)")) / length,
+        "digits": share("[0-9]"),
+        "separators": share("[-_./]"),
+        "dictionary_coverage": share(f"(?i){words}"),
+        "key_prefix": candidate.rlike(KEY_PREFIX),
+        "settings_path": path.rlike(r"(?i)\.env|conf|credential|secret|\.(ya?ml|ini|properties)$"),
+        "sample_path": path.rlike("(?i)test|example|sample|fixture|docs?/"),
+        "secret_word_before": ends_with(SECRET_WORDS),
+        "harmless_word_before": ends_with(HARMLESS_WORDS),
+        "sample_word_near": F.concat(before, after).rlike("(?i)example|sample|dummy|fake|placeholder"),
+        "assigned": before.rlike(f"{_LEAD}$"),
+        "quoted": after.rlike("""^["']"""),
+    }
+
+
+def _feature_array(*arguments) -> Column:
+    return F.array(*(feature.cast("double") for feature in finding_features(*arguments).values()))
+
+
+@dataclass(frozen=True)
+class SecretForest:
+    """A tree is its vote, 0 or 1, or a feature's number, a threshold and the trees for up to it and above it."""
+
+    trees: tuple
+    dictionary: tuple[str, ...]
+
+    @classmethod
+    def fit(
+        cls,
+        findings: DataFrame,
+        dictionary: Sequence[str] = DICTIONARY,
+        trees: int = 21,
+        max_depth: int = 8,
+        seed: int = 0,
+    ) -> SecretForest:
+        """Learn from all reviewed findings: ``candidate``, ``before``, ``after``, ``path`` and ``is_secret``.
+
+        Rows without a label are left out and null texts count as empty. With no labelled row, nothing is known to be
+        a false alarm, and every candidate is reported.
+        """
+        candidate, before, after, path = (F.nvl(name, F.lit("")) for name in ("candidate", "before", "after", "path"))
+        before, after = F.right(before, F.lit(CONTEXT_CHARS)), F.left(after, F.lit(CONTEXT_CHARS))
+        features = array_to_vector(_feature_array(candidate, before, after, path, dictionary)).alias("features")
+        examples = findings.dropna(subset="is_secret").select(features, F.col("is_secret").cast("double").alias("label"))
+        if examples.isEmpty():
+            return cls((1.0,), tuple(dictionary))
+        learner = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="0.5", seed=seed)
+        listings = (iter(tree.toDebugString.splitlines()[1:]) for tree in learner.fit(examples).trees)
+        return cls(tuple(map(_read_tree, listings)), tuple(dictionary))
+
+    def score(self, candidate: Column, before: Column, after: Column, path: Column) -> Column:
+        """The share of trees that take a finding for a secret."""
+        votes = " + ".join(map(_as_sql, self.trees))
+        vote = F.expr(f"features -> ({votes}) / {len(self.trees)}")
+        features = _feature_array(candidate, before, after, path, self.dictionary)
+        return F.call_function("transform", F.array(features), vote)[0]
+
+
+def _read_tree(lines: Iterator[str]) -> tuple | float:
+    line = next(lines)
+    if not (split := re.search(r"If \(feature (\d+) <= (\S+)\)", line)):
+        return float(line.split()[-1])
+    lower = _read_tree(lines)
+    next(lines)
+    return int(split[1]), float(split[2]), lower, _read_tree(lines)
+
+
+def _as_sql(tree: tuple | float) -> str:
+    if isinstance(tree, float):
+        return f"{tree}D"
+    feature, threshold, lower, upper = tree
+    return f"if(features[{feature}] <= {threshold!r}D, {_as_sql(lower)}, {_as_sql(upper)})"
+
+
+def scan_secrets(
+    docs: DataFrame, forest: SecretForest, threshold: float = 0.5, text_col: str = "text", path_col: str | None = None
+) -> DataFrame:
+    """Judge every candidate of each whole text, and redact those that score ``threshold`` or more.
+
+    Adds ``n_candidates``, ``n_secrets``, ``secrets`` (``start`` and exclusive ``end`` in code points, and ``score``)
+    and ``redacted_text``, in which each secret is replaced by ``REDACTION``. ``path_col`` holds the file's path or
+    the source's name; null counts as empty. A null or empty text has no candidates and stays as it is. A text may
+    have any length and any number of candidates.
+    """
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    path = F.coalesce(F.col(path_col).cast("string"), F.lit("")) if path_col else F.lit("")
+
+    def judge(matches: Column) -> Column:
+        gaps = F.when(F.size(matches) > 0, F.split(text, CANDIDATE)).otherwise(F.array(text))
+        return bind(gaps, lambda gaps: bind(_findings(matches, gaps, path, forest), lambda f: report(f, gaps)))
+
+    def report(findings: Column, gaps: Column) -> Column:
+        def is_secret(finding: Column) -> Column:
+            return finding["score"] >= threshold
+
+        def shown(finding: Column) -> Column:
+            return F.concat(finding["gap"], F.when(is_secret(finding), REDACTION).otherwise(finding["candidate"]))
+
+        count = F.size(F.filter(findings, is_secret)).cast("long")
+        redacted = F.concat(F.array_join(F.transform(findings, shown), ""), F.element_at(gaps, -1))
+        return F.struct(
+            F.size(findings).cast("long").alias("n_candidates"),
+            count.alias("n_secrets"),
+            F.filter(_located(findings), is_secret).alias("secrets"),
+            F.when(count > 0, redacted).otherwise(F.col(text_col)).alias("redacted_text"),
+        )
+
+    # Exploding the one result keeps Spark from copying the scan into every filter and field that uses it.
+    return with_fields(docs, F.explode(F.transform(F.array(F.regexp_extract_all(text, F.lit(CANDIDATE), 0)), judge)))
+
+
+def _findings(matches: Column, gaps: Column, path: Column, forest: SecretForest) -> Column:
+    """For each match: the ``gap`` since the last candidate, the ``candidate`` and its ``score``."""
+
+    def take_apart(match: Column, index: Column) -> Column:
+        gap = F.concat(gaps[index], F.regexp_extract(match, f"^{_LEAD}", 0))
+        return F.struct(
+            gap.alias("gap"),
+            F.regexp_replace(match, f"^{_LEAD}", "").alias("candidate"),
+            F.right(gap, F.lit(CONTEXT_CHARS)).alias("before"),
+            F.left(gaps[index + 1], F.lit(CONTEXT_CHARS)).alias("after"),
+        )
+
+    def score(finding: Column) -> Column:
+        return finding.withField("score", forest.score(finding["candidate"], finding["before"], finding["after"], path))
+
+    return F.transform(F.transform(matches, take_apart), score)
+
+
+def _located(findings: Column) -> Column:
+    """Each finding's place. The running sum doubles its reach in each step, so many findings stay cheap."""
+
+    def widen(sums: Column, step: Column) -> Column:
+        return F.transform(sums, lambda own, at: own + F.nvl(F.get(sums, at - F.pow(2, step).cast("int")), F.lit(0)))
+
+    def locate(finding: Column, end: Column) -> Column:
+        start = end - F.length(finding["candidate"])
+        return F.struct(start.alias("start"), end.alias("end"), finding["score"].alias("score"))
+
+    widths = F.transform(findings, lambda f: (F.length(f["gap"]) + F.length(f["candidate"])).cast("long"))
+    steps = F.sequence(F.lit(0), F.log2(F.size(findings) + 1).cast("int"))
+    return F.zip_with(findings, F.aggregate(steps, widths.cast("array<long>"), widen), locate)
