@@ -6,6 +6,7 @@ sample of the corpus, whatever its sources and copies, and is packed on its own.
 """
 
 import heapq
+import itertools
 import math
 import zlib
 from collections.abc import Iterator, Sequence
@@ -27,6 +28,9 @@ from riskward.runtime.tasks import map_groups, map_partitions
 POOL_BYTES = 8 << 20
 DOCUMENT_BYTES = 64
 
+# A gap smaller than this share of a sequence is padded rather than filled with a sliver cut from a document.
+SLIVER = 1 / 128
+
 _PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
     "cost double, ids binary"
@@ -56,8 +60,8 @@ def pack_documents(
 
     A piece is the ``length`` ids from ``start`` on, of the ``doc_tokens`` that document ``doc_id`` has with its end
     id. It lies at ``offset`` in sequence ``sequence_id``. ``ids`` holds them in the tokenization's ``dtype``, and
-    ``ids_crc32`` is their checksum as little-endian 32-bit numbers. Every id is in exactly one piece, and a pool
-    leaves less than one sequence of padding. Texts are tokenised once and only their ids are shuffled.
+    ``ids_crc32`` is their checksum as little-endian 32-bit numbers. Every id is in exactly one piece. A pool's
+    padding is less than ``SLIVER`` plus one sequence. Texts are tokenised once and only their ids are shuffled.
 
     A null or empty text is just the end id. A long text first fills whole sequences. Repeated rows are each packed,
     a null id stays null, ties go by id, and other columns are left out. Partitioning does not change the result.
@@ -74,12 +78,14 @@ def pack_documents(
 def balance(lengths: Sequence[int], capacity: int, cost: AttentionCost) -> Iterator[tuple[int, int, int, int, int]]:
     """Place pieces, longest first, each in the cheapest sequence that has room for it.
 
-    There are just enough sequences for all tokens. A piece that fits in none fills the roomiest, and its rest queues
-    again. Yields the piece, the tokens of it placed before, the length, the sequence and the offset.
+    It starts with just enough sequences for all tokens. A piece that fits in none fills the roomiest, and its rest
+    queues again; when only slivers are left, a sequence is added. Yields the piece, the tokens of it placed before,
+    the length, the sequence and the offset.
     """
     waiting = sorted((-length, piece, 0) for piece, length in enumerate(lengths))
     roomy = [(0.0, sequence, capacity) for sequence in range(math.ceil(sum(lengths) / capacity))]
     tight = []  # too full for the present length, roomiest first
+    spare = itertools.count(len(roomy))
     while waiting:
         negated, piece, placed = heapq.heappop(waiting)
         length = -negated
@@ -87,6 +93,8 @@ def balance(lengths: Sequence[int], capacity: int, cost: AttentionCost) -> Itera
             heapq.heappush(roomy, heapq.heappop(tight)[1])
         while roomy and roomy[0][2] < length:
             heapq.heappush(tight, (-roomy[0][2], heapq.heappop(roomy)))
+        if not roomy and -tight[0][0] < SLIVER * capacity:
+            roomy.append((0.0, next(spare), capacity))
         load, sequence, room = heapq.heappop(roomy) if roomy else heapq.heappop(tight)[1]
         if room < length:
             heapq.heappush(waiting, (room - length, piece, placed + room))
