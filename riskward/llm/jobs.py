@@ -1,17 +1,34 @@
 """Each operator applied with its production settings to a whole table, and reported in a compact form."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskward.llm.decontamination import decontaminate
+from riskward.llm.frames import literal_table
 from riskward.llm.near_duplicates import near_duplicate_groups
 from riskward.llm.packing import pack_documents
+from riskward.llm.pii import find_personal_data
+from riskward.llm.pii_examples import seed_examples
 from riskward.llm.repetition import judge_repetition
 from riskward.llm.secret_examples import seed_findings
 from riskward.llm.secrets import SecretForest, scan_secrets
+from riskward.llm.sharding import assign_shards
+from riskward.llm.tagger import ShapeTagger
+from riskward.llm.texts import as_bytes
 from riskward.llm.tokens import Tokenization
+from riskward.llm.toxicity import ToxicityModel
+from riskward.llm.training_order import write_training_order
+from riskward.llm.url_filter import filter_urls
 from riskward.sources.tables import read_table
 
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put documents whose five-word shingles are at least 75% alike into groups, and keep the first of each."""
@@ -47,3 +64,48 @@ def report_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     forest = SecretForest.fit(seed_findings(spark))
     scanned = scan_secrets(read_table(spark, data_dir, "documents"), forest, path_col="source")
     return scanned.select("doc_id", "n_candidates", "n_secrets", "secrets")
+
+
+def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page by the rule that fits its URL, or else by the rules that fit its aliases."""
+    rules = literal_table(spark, URL_RULES, "verdict string, host string, path string")
+    return filter_urls(read_table(spark, data_dir, "pages"), rules)
+
+
+def write_token_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all documents as shuffled sequences of 4,096 token ids in binary shards, and list where each one lies."""
+    return write_training_order(spark, f"{data_dir}/documents.parquet", Tokenization.load(spark), output_dir)
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal the documents to 24 shards whose row counts are at most one apart. A size includes the id's 8 bytes."""
+    size, checksum = (F.length(as_bytes("text")) + 8).cast("long"), F.crc32(as_bytes("text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", size.alias("size"), checksum.alias("text_crc32"))
+    placed = assign_shards(docs, ties=["size", "text_crc32"])
+    return placed.selectExpr(*docs.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity. A fifth of them is held out of training, so that scores can be judged."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = read_table(spark, data_dir, "documents")
+    model = ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted", "margin")
+
+
+def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate the personal data in each document, without repeating it."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("pattern_spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listing(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return find_personal_data(read_table(spark, data_dir, "documents"), ShapeTagger.fit(seed_examples(spark))).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listing("pattern_spans"), 256).alias("base_sha256"),
+        listing("spans").alias("spans"),
+        listing("model_spans").alias("model_spans"),
+    )
