@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskward.runtime.parallel import shuffle_width
-from riskward.runtime.small import broadcast_if_small, fits_broadcast
+from riskward.runtime.scratch import checkpoint
+from riskward.runtime.small import fits_broadcast
 
 # A key with more rows than half an even partition, kept within these limits, is salted into parts of that size.
 HOT_KEY_ROWS = (10_000, 5_000_000)
@@ -34,7 +35,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], identity: str
         return join_on(rows, F.broadcast(table), keys, "left")
     half_partition = rows.count() // (2 * shuffle_width(rows.sparkSession))
     parts = F.ceil(F.count("*") / min(max(half_partition, HOT_KEY_ROWS[0]), HOT_KEY_ROWS[1])).alias("_parts")
-    hot = broadcast_if_small(rows.groupBy(*keys).agg(parts).where("_parts > 1"))
+    hot = checkpoint(rows.groupBy(*keys).agg(parts).where("_parts > 1"))
+    hot = F.broadcast(hot) if fits_broadcast(hot) else hot
     salts = F.coalesce("_parts", F.lit(1))
     salted = join_on(rows, hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(identity), salts))
     repeated = join_on(table, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
