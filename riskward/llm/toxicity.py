@@ -7,12 +7,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskward.llm.frames import stored
 from riskward.llm.kneser_ney import ModelPair, Smoothing
 from riskward.llm.texts import as_bytes, map_texts
+from riskward.operators.ranking import running_totals
 from riskward.runtime.parallel import cores, spread
 
 # In the training sample a document counts for this many bytes more than it has, which also bounds their number.
@@ -80,13 +81,13 @@ def _sample(texts: DataFrame, labels: DataFrame, max_class_bytes: int) -> DataFr
     summary = F.min("id").alias("id"), F.max("label").alias("label")
     distinct = stored(sizes.join(labels, "id").groupBy("hash", "bytes").agg(*summary))
     classes = distinct.groupBy("label").agg(F.sum("bytes").alias("class_bytes"), F.count("*").alias("class_texts"))
-    # Thinning to twice the bound comes first, so that the exact cut sorts a bounded number of rows.
+    # Thinning to twice the bound comes first, so that the exact cut has few rows to sort.
     thinned = distinct.join(F.broadcast(classes), "label")
     thinned = thinned.where((F.col("hash") / 2.0**64 + 0.5) * F.col("class_bytes") <= 2 * max_class_bytes)
-    whole = Window.partitionBy("label")
-    before = F.sum("bytes").over(whole.orderBy("hash", "bytes")) - F.col("bytes")
-    chosen = thinned.withColumn("before", before).where(F.col("before") < max_class_bytes)
-    chosen = chosen.select("id", "hash", "label", (F.col("class_texts") / F.count("*").over(whole)).alias("weight"))
+    chosen = running_totals(thinned, ["label"], ["hash", "bytes"], ["bytes"])
+    chosen = stored(chosen.where(F.col("bytes_through") - F.col("bytes") < max_class_bytes))
+    weights = chosen.groupBy("label").agg((F.max("class_texts") / F.count("*")).alias("weight"))
+    chosen = chosen.join(F.broadcast(weights), "label").select("id", "hash", "label", "weight")
     examples = texts.join(F.broadcast(chosen), "id").where(F.xxhash64("text") == F.col("hash"))
     return stored(examples.repartition(cores(texts.sparkSession), "hash").distinct().drop("id", "hash"))
 
