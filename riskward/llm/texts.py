@@ -128,7 +128,8 @@ def split_words(
     is_cut = np.ones(len(inside) + 1, bool)
     np.not_equal(inside[1:], inside[:-1], out=is_cut[1:-1])
     if detach:
-        is_cut[1:-1] |= among(content, detach)[1:] & among(content, _ALPHANUMERIC)[:-1]
+        marks = np.flatnonzero(among(content, detach))
+        is_cut[marks[among(np.frombuffer(content, np.uint8)[marks - 1].tobytes(), _ALPHANUMERIC)]] = True
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     runs = np.flatnonzero(inside[cuts[:-1]])

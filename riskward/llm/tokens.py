@@ -8,10 +8,12 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from riskward.llm.texts import flatten, offsets_of, split_words, unflatten
 from riskward.runtime import files
@@ -24,6 +26,10 @@ REMEMBERED_WORD_BYTES = 40
 
 # Split from the letter or digit before them, so that a word is remembered once, whatever follows it.
 _PUNCTUATION = b".,;:!?#*$%&)"
+
+# The letters of ASCII and Latin-1, as UTF-8 bytes.
+_PLAIN_WORD = r"^(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+$"
+
 _PROBE = "It's  a\tTest, (e.g. 3.14%).\n\n  Ünïcode!? a&b x#y\r\n$5; 'tis 語 ".encode()
 _WORDS_PER_CALL = 256
 
@@ -58,10 +64,15 @@ class Tokenization:
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+
 class _Encoder:
-    """A tokenizer that marks word ends and drops white space gives a word the same ids wherever it stands.
+    """A tokenizer that marks word ends, folds case and drops white space gives a word the same ids wherever it stands.
 
-    For those, only words not seen before go through the library, which is about ten times as fast.
+    If a probe shows it to be of that kind, only words not seen before go through the library, which is about ten
+    times as fast. Words of plain letters go straight to its model.
     """
 
     def __init__(self, definition: bytes, dtype: np.dtype):
@@ -69,14 +80,21 @@ class _Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.dtype, self.known = self._parse(definition), dtype, {}
         self.encode = self._by_texts
-        if getattr(self.tokenizer.model, "end_of_word_suffix", None):
-            probe = pa.array([_PROBE], pa.large_binary())
-            expected, _ = self._by_texts(probe)
-            self.tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-            if np.array_equal(self._by_words(probe)[0], expected):
-                self.encode = self._by_words
-            else:
-                self.tokenizer = self._parse(definition)
+        if not (suffix := getattr(self.tokenizer.model, "end_of_word_suffix", None)):
+            return
+        probe = pa.array([_PROBE], pa.large_binary())
+        expected, _ = self._by_texts(probe)
+        self.tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        # The library's own memory of words would only ever miss.
+        self.tokenizer.model._resize_cache(0)
+        self.bare = Tokenizer(self.tokenizer.model)
+        self.bare.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        spellings = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.ends_word = np.array([spelling.endswith(suffix) for spelling in spellings])
+        if np.array_equal(self._by_words(probe)[0], expected):
+            self.encode = self._by_words
+        else:
+            self.tokenizer = self._parse(definition)
 
     @staticmethod
     def _parse(definition: bytes) -> Tokenizer:
@@ -85,34 +103,43 @@ class _Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _ids(self, text: bytes) -> np.ndarray:
-        (encoding,) = self.tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
-        return np.array(encoding.ids, np.uint32)
-
     def _by_texts(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self._ids(text) for text in texts.to_pylist()]
+        ids = [_ids(self.tokenizer, text.decode(errors="replace")) for text in texts.to_pylist()]
         return np.concatenate(ids).astype(self.dtype), offsets_of([len(own) for own in ids])
 
     def _by_words(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts, detach=_PUNCTUATION)
         spellings = words.vocabulary.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self.known.get, spellings), object, len(spellings))
-        if len(new := np.flatnonzero(np.equal(encoded, None))):
-            encoded[new] = self._learn(spellings[new].tolist())
+        encoded = np.fromiter(map(self.known.get, spellings.tolist()), object, len(spellings))
+        new = np.flatnonzero(np.equal(encoded, None))
+        is_plain = pc.match_substring_regex(words.vocabulary.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for some, plain in ((new[is_plain], True), (new[~is_plain], False)):
+            if len(some):
+                encoded[some] = self._encode_words(spellings[some].tolist(), plain)
+        new = new[pc.binary_length(words.vocabulary).to_numpy()[new] <= REMEMBERED_WORD_BYTES]
+        self._remember(spellings[new].tolist(), encoded[new].tolist())
         offsets, content = flatten(pa.array(encoded, pa.large_binary()).take(words.codes))
         return np.frombuffer(content, self.dtype), offsets[words.bounds] // self.dtype.itemsize
 
-    def _learn(self, spellings: list[bytes]) -> np.ndarray:
-        """The ids of each word, as bytes. Many words go into one call, parted by the line break's own token."""
+    def _encode_words(self, spellings: list[bytes], plain: bool) -> np.ndarray:
+        """The ids of each word, as bytes. Many words go into one call, each on a line of its own."""
         calls = (spellings[start : start + _WORDS_PER_CALL] for start in range(0, len(spellings), _WORDS_PER_CALL))
-        ids = np.concatenate([self._ids(b"\n".join([*call, b""])) for call in calls])
-        is_break = ids == self.tokenizer.token_to_id("\n")
-        offsets = np.append(0, np.flatnonzero(is_break) - np.arange(len(spellings))) * self.dtype.itemsize
-        encoded = unflatten(offsets, ids[~is_break].astype(self.dtype)).to_numpy(zero_copy_only=False)
+        texts = (b"\n".join([*call, b""]).decode(errors="replace") for call in calls)
+        if plain:
+            ids = np.concatenate([_ids(self.bare, text.lower()) for text in texts])
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) != len(spellings):
+                return self._encode_words(spellings, plain=False)
+        else:
+            ids = np.concatenate([_ids(self.tokenizer, text) for text in texts])
+            is_break = ids == self.tokenizer.token_to_id("\n")
+            ids, ends = ids[~is_break], np.flatnonzero(is_break) - np.arange(len(spellings))
+        encoded = unflatten(np.append(0, ends) * self.dtype.itemsize, ids.astype(self.dtype))
+        return encoded.to_numpy(zero_copy_only=False)
+
+    def _remember(self, spellings: list[bytes], encoded: list[bytes]) -> None:
         if len(self.known) + len(spellings) > REMEMBERED_WORDS:
             # Common words are met early, so the latest ones make room.
             for _ in range(len(self.known) // 8):
                 self.known.popitem()
-        short = (entry for entry in zip(spellings, encoded) if len(entry[0]) <= REMEMBERED_WORD_BYTES)
-        self.known.update(islice(short, REMEMBERED_WORDS - len(self.known)))
-        return encoded
+        self.known.update(islice(zip(spellings, encoded), REMEMBERED_WORDS - len(self.known)))
