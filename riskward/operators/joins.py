@@ -28,11 +28,15 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], identity: str) -> DataFrame:
     """Left join to a ``table`` that has one row for each key. It is read twice, so it should be cheap.
 
-    A table that is found to be small is broadcast. Otherwise both sides are shuffled, with the rows of hot
-    keys salted by their ``identity`` column and the table's rows repeated for each salt.
+    A table that is found to be small is broadcast, and any other goes through ``salted_lookup``.
     """
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, "left")
+    return salted_lookup(rows, table, keys, identity)
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], identity: str) -> DataFrame:
+    """Shuffle both sides, with the rows of hot keys salted by their ``identity`` and the table's row for each salt."""
     half_partition = rows.count() // (2 * shuffle_width(rows.sparkSession))
     parts = F.ceil(F.count("*") / min(max(half_partition, HOT_KEY_ROWS[0]), HOT_KEY_ROWS[1])).alias("_parts")
     hot = checkpoint(rows.groupBy(*keys).agg(parts).where("_parts > 1"))
