@@ -50,7 +50,7 @@ def near_duplicate_groups(
     equal_sets = sketches.where("size > 0 AND id IS NOT NULL").groupBy("fingerprint")
 
     candidates = stored(_sharing_buckets(equal_sets.agg(F.min("id").alias("id"), F.first("buckets").alias("buckets"))))
-    wanted = texts.join(candidates, "id", "left_semi")
+    wanted = texts.join(_hinted(candidates.select("id")), "id", "left_semi")
     sets = map_texts(wanted, "text", lambda block: {"shingles": minhash.shingle_sets(block)}, "shingles array<long>")
     groups = _link_candidates(candidates, stored(sets.drop("text")), percent)
 
@@ -72,7 +72,7 @@ def drop_near_duplicates(
     verdicts = groups.groupBy(id_col).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     affected = stored(verdicts.where("NOT kept OR rows > 1").drop("rows"))
     leaving, repeated = affected.select(id_col), affected.where("kept").select(id_col)
-    staying = docs.join(F.broadcast(leaving) if fits_broadcast(leaving) else leaving, id_col, "left_anti")
+    staying = docs.join(_hinted(leaving), id_col, "left_anti")
     if not repeated.isEmpty():
         rows = docs.join(repeated, id_col, "left_semi").select(id_col, text_col, F.struct("*")).toDF("id", "text", "row")
         first = rows.groupBy("id").agg(F.min_by("row", F.struct("text")).alias("row"))
@@ -80,6 +80,11 @@ def drop_near_duplicates(
     return staying.select(*(docs[index] for index in range(len(docs.columns))))
 
 
+def _hinted(ids: DataFrame) -> DataFrame:
+    """Ids that are weighed and found few are broadcast, so that the texts they pick from need not be shuffled."""
+    return F.broadcast(ids) if fits_broadcast(ids) else ids
+
+
 def _is_similar(common, size, other_size, percent: int):
     return 100 * common >= percent * (size + other_size - common)
 
@@ -107,6 +112,7 @@ def _link_candidates(candidates: DataFrame, sets: DataFrame, percent: int) -> Da
     unsettled = stored(_in_mixed_buckets(labelled.selectExpr("id", "nvl(label, id) label", "explode(buckets) bucket")))
     if unsettled.isEmpty():
         return groups
+    sets = stored(sets.join(unsettled.select("id").distinct(), "id", "left_semi"))
     remaining = _in_mixed_buckets(stored(_able_to_link(unsettled, sets, percent)))
     tiles = _tiles(stored(_in_blocks(remaining))).join(sets, "id").groupBy("first_block", "second_block")
     links = tiles.applyInArrow(lambda tile: _verify_tile(tile, percent), "a long, b long")
