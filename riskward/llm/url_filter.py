@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskward.llm import urls
 from riskward.llm.components import connected_components
 from riskward.llm.frames import stored
-from riskward.operators.joins import lookup
+from riskward.operators.joins import lookup, salted_lookup
 
 
 def filter_urls(
@@ -63,8 +63,9 @@ def filter_urls(
     aliases = book.apply(aliases.withColumns({"host": urls.host_of(as_url), "path": urls.path_of(as_url)}), "address")
     blocked = aliases.where("NOT allows").groupBy("alias_group").agg(F.min("address").alias("blocked_via"))
 
-    judged = lookup(book.apply(pages, "id"), groups, ["address"], "id")
-    judged = lookup(judged.withColumn("alias_group", F.nvl("alias_group", "address")), stored(blocked), ["alias_group"], "id")
+    grouped = salted_lookup(book.apply(pages.drop("links"), "id"), groups, ["address"], "id")
+    grouped = stored(grouped.withColumn("alias_group", F.nvl("alias_group", "address")))
+    judged = salted_lookup(grouped, stored(blocked), ["alias_group"], "id")
     allowed = F.nvl("allows", F.col("blocked_via").isNull())
     return judged.select(
         F.col("id").alias(id_col),
@@ -99,4 +100,4 @@ class _RuleBook:
         rule = F.concat("domain", "prefix")
         best = F.max(F.struct(F.length(rule), "allows", rule.alias("rule"))).alias("best")
         winners = fitting.groupBy("host", "path").agg(best).select("host", "path", "best.rule", "best.allows")
-        return lookup(rows, stored(winners), ["host", "path"], identity)
+        return salted_lookup(rows, stored(winners), ["host", "path"], identity)
