@@ -1,22 +1,47 @@
-"""Running a job from the command line."""
+"""Running a job from the command line. A job's keyword-only parameters become its options."""
 
 import argparse
 import logging
-from collections.abc import Sequence
-from inspect import getdoc, signature
+from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass, replace
+from inspect import Parameter, getdoc, signature
+from typing import get_args, get_origin, get_type_hints
 
 from riskward.catalog import jobs
 from riskward.runtime.session import build_session
+from riskward.sources.resuming import claim, fingerprint
 from riskward.sources.workspace import Workspace
 
 
-def _setting(text: str) -> tuple[str, str]:
+def _spark_setting(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not separator:
         raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
     return key, value
 
 
+def _settings_of(job: Callable) -> list[Parameter]:
+    return [parameter for parameter in signature(job).parameters.values() if parameter.kind is Parameter.KEYWORD_ONLY]
+
+
+def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default) -> None:
+    if is_dataclass(kind):
+        for field, own_kind in get_type_hints(kind).items():
+            _add_option(command, field, own_kind, getattr(default, field))
+        return
+    if kind is bool:
+        parsing = {"action": argparse.BooleanOptionalAction}
+    else:
+        parsing = {"type": get_args(kind)[0], "nargs": "+"} if get_origin(kind) is tuple else {"type": kind}
+    command.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **parsing)
+
+
+def _chosen(options: argparse.Namespace, name: str, default):
+    if is_dataclass(default):
+        return replace(default, **{field: _chosen(options, field, value) for field, value in vars(default).items()})
+    return tuple(getattr(options, name)) if isinstance(default, tuple) else getattr(options, name)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("riskward", description="Risk modelling and triage on tables of case records.")
     commands = parser.add_subparsers(title="jobs", required=True, metavar="JOB")
@@ -26,7 +51,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--data", required=True, help="the folder of input tables")
         command.add_argument("--output", help="the folder for what the job writes; name it again to resume")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
-        command.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, KEY=VALUE")
+        command.add_argument("--conf", type=_spark_setting, action="append", default=[], help="a Spark KEY=VALUE")
+        for setting in _settings_of(job):
+            _add_option(command, setting.name, setting.annotation, setting.default)
         command.set_defaults(job=job)
     return parser
 
@@ -35,11 +62,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("riskward").setLevel(logging.INFO)
-    spark = build_session(options.job.__name__, dict(options.conf))
-    if "output_dir" in signature(options.job).parameters:
-        result = options.job(spark, options.data, options.output)
+    job, spark = options.job, build_session(options.job.__name__, dict(options.conf))
+    settings = {setting.name: _chosen(options, setting.name, setting.default) for setting in _settings_of(job)}
+    if "output_dir" in signature(job).parameters:
+        result = job(spark, options.data, options.output, **settings)
     elif options.output:
-        result = Workspace.open(spark, options.output).write("result", lambda: options.job(spark, options.data))
+        output = Workspace.open(spark, options.output)
+        claim(output, {"job": job.__name__, "settings": repr(settings), "tables": fingerprint(spark, options.data)})
+        result = output.write("result", lambda: job(spark, options.data, **settings))
     else:
-        result = options.job(spark, options.data)
+        result = job(spark, options.data, **settings)
     result.show(options.show)

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property
 
 import numpy as np
+import pyarrow as pa
 
 from riskward.kernels.points import NO_SLOT, Layout, Points, mix
 from riskward.kernels.trees import Features
 
-MAX_BINS = 128
-
 _DRAW_BITS = 12
 _TABULATED_COPIES = 32
 
@@ -48,18 +47,13 @@ class Binning:
     edges: Sequence[np.ndarray]
 
     @classmethod
-    def fit(cls, layout: Layout, numbers: np.ndarray) -> Binning:
-        """An edge between every two values of a number, or at its quantiles if it has too many values."""
-        edges = []
-        for column in numbers.T:
-            values, counts = np.unique(column, return_counts=True)
-            gaps = np.arange(len(values) - 1)
-            if len(values) > MAX_BINS:
-                quantiles = np.searchsorted(counts.cumsum(), np.arange(1, MAX_BINS) * len(column) / MAX_BINS)
-                gaps = np.unique(np.minimum(quantiles, gaps[-1]))
+    def between(cls, layout: Layout, neighbours: Iterable[tuple[int, float, float]]) -> Binning:
+        """An edge between each two neighbouring values, given with the place of their number."""
+        edges = [[] for _ in range(layout.numbers)]
+        for number, lower, upper in sorted(neighbours):
             # Edges lie just off the middle, so that rounding cannot decide the side of a new value exactly there.
-            edges.append(values[gaps] + np.diff(values)[gaps] * 0.499999)
-        return cls(layout, edges)
+            edges[number].append(lower + (upper - lower) * 0.499999)
+        return cls(layout, [np.array(own) for own in edges])
 
     @cached_property
     def features(self) -> Features:
@@ -70,12 +64,24 @@ class Binning:
             top=np.array([1] * indicators + [len(edges) for edges in self.edges]),
         )
 
-    def codes(self, points: Points) -> np.ndarray:
-        slots = points.slots.T[: len(self.layout.category_sizes)]
-        bins = [np.searchsorted(edges, column) for edges, column in zip(self.edges, points.numbers.T)]
-        narrowest = np.min_scalar_type(max(self.layout.indicators, MAX_BINS))
-        return np.array([*np.where(slots == NO_SLOT, self.layout.indicators, slots), *bins], narrowest)
+    @property
+    def _code_type(self) -> np.dtype:
+        return np.min_scalar_type(1 + max([self.layout.width, *map(len, self.edges)]))
 
-    def extra_slot(self, points: Points) -> np.ndarray | None:
-        """The slot beyond the one for each column that a vector has once an indicator has been switched on."""
-        return points.slots[:, -1].astype(int) if points.slots.shape[1] > len(self.layout.category_sizes) else None
+    def pack(self, points: Points) -> pa.Array:
+        """Each point's codes as a few bytes. The last code is an indicator that was switched on besides, if any."""
+        columns = len(self.layout.category_sizes)
+        slots = np.vstack([points.slots.T, np.full(len(points), NO_SLOT)])[: columns + 1]
+        slots = np.where(slots == NO_SLOT, self.layout.width, slots)
+        bins = [np.searchsorted(edges, column) for edges, column in zip(self.edges, points.numbers.T)]
+        codes = np.column_stack([*slots[:columns], *bins, slots[columns]]).astype(self._code_type, order="C")
+        row_type = pa.binary(codes.shape[1] * codes.itemsize)
+        return pa.Array.from_buffers(row_type, len(codes), [None, pa.py_buffer(codes)]).cast(pa.binary())
+
+    def unpack(self, packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray | None]:
+        """The codes with one row for each column, and the further indicators unless no point has one."""
+        columns = len(self.layout.category_sizes) + len(self.edges) + 1
+        fixed = packed.combine_chunks().cast(pa.binary(columns * self._code_type.itemsize))
+        codes = np.frombuffer(fixed.buffers()[1], self._code_type)[fixed.offset * columns :][: len(fixed) * columns]
+        *own, extra = codes.reshape(-1, columns).T
+        return np.array(own), extra.astype(int) if (extra != self.layout.width).any() else None

@@ -1,87 +1,184 @@
-"""The shallow forests that predict one categorical column from the others.
+"""The arithmetic of the shallow forests that predict one categorical column from the others.
 
-A block holds distinct rows: their ``codes``, one for each column, and their number of training ``copies``. A gap is
-stored as the bitwise complement of its current fill.
+A block is a matrix of ``codes``, one row for each column, and the training ``copies`` of each combination. A gap is
+stored as the bitwise complement of its current fill. Counts are kept only for the pairs of a value and a class that
+occur, so no column's values are ever merged, however many there are.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
 
 from riskward.kernels.bagging import bootstrap_weights
-from riskward.kernels.growth import Growth, tree_batches
-from riskward.kernels.points import to_lists, to_matrix, with_columns
-from riskward.kernels.trees import Features, Trees
 
-MAX_ROUNDS = 10
+# Sorted keys and their weights. A key stands for a node, one of the columns that it tries, a class and a value.
+Cells = tuple[np.ndarray, np.ndarray]
+
+_NO_CUT = np.iinfo(np.int32).max
+_CLASSES_AT_ONCE = 1_024
+_VOTES_AT_ONCE = 65_536
+
+
+def current(codes: np.ndarray) -> np.ndarray:
+    return np.maximum(codes, ~codes)
+
 
-# As an input, a column's codes are merged into at most this many ordered bins.
-MAX_BINS = 32
+def merge_cells(some: list[Cells], others: list[Cells]) -> list[Cells]:
+    """Parts are added up only once they outweigh the first, which keeps merging many of them linear."""
+    parts = some + others
+    return [_added_up(parts)] if sum(len(keys) for keys, _ in parts) > 2 * len(parts[0][0]) + 100_000 else parts
 
-_SHARES_PER_STEP = 65_536
 
+def _added_up(parts: list[Cells]) -> Cells:
+    keys, weights = map(np.concatenate, zip(*parts))
+    order = keys.argsort(kind="stable")
+    firsts = _run_starts(keys := keys[order])
+    return keys[firsts], np.add.reduceat(weights[order], firsts, dtype=float)
 
-def visit_until_settled(order: Sequence[int], refill: Callable[[int], bool], max_rounds: int = MAX_ROUNDS) -> None:
-    """Call ``refill``, which tells whether it changed anything, for the columns in order, round after round."""
-    outdated = set(order)
-    for target in list(order) * max_rounds:
-        # A forest follows from its inputs, so a column is due again only after another one has changed.
-        if target in outdated:
-            outdated = (set(order) if refill(target) else outdated) - {target}
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+
+
+def _running(amounts: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The running sum within each run of equal ``runs``, and the run's total."""
+    firsts, sums = _run_starts(runs), amounts.cumsum(axis=-1)
+    lengths = np.diff(firsts, append=len(runs))
+    sums -= (sums - amounts)[..., firsts].repeat(lengths, axis=-1)
+    return sums, sums[..., firsts + lengths - 1].repeat(lengths, axis=-1)
 
 
 @dataclass(frozen=True)
 class CategoryForest:
-    """The forest for the ``target`` among columns that have ``sizes`` codes each, the last for rare values."""
+    """Trees for the ``target`` among columns of the given ``sizes``, complete down to some level.
+
+    A row goes from node n to 2n, or to 2n + 1 if its code in the node's column exceeds the node's cut. ``columns`` and
+    ``cuts`` have a row for each tree, with the root at 1. ``votes`` lists leaves, classes and shares, by class.
+    """
 
     target: int
     sizes: np.ndarray
-    trees: int = 100
-    max_depth: int = 5
+    columns: np.ndarray
+    cuts: np.ndarray
     seed: int = 0
+    votes: np.ndarray | None = None
+
+    @classmethod
+    def seedlings(cls, target: int, sizes: np.ndarray, trees: int, seed: int) -> CategoryForest:
+        return cls(target, sizes, *np.zeros((2, trees, 1), np.int32), seed)
 
     @property
-    def features(self) -> Features:
-        return Features.ordered(np.minimum(np.delete(self.sizes, self.target), MAX_BINS))
-
-    def training_rows(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray, Callable[[int], np.ndarray]]:
-        """Of the rows where the target was observed: the inputs, the target, and their weights in the n-th tree."""
-        codes, copies = to_matrix(block["codes"]), block["copies"].to_numpy()
-        rows = np.flatnonzero((copies > 0) & (codes[:, self.target] >= 0))
-        codes, copies = codes.take(rows, axis=0), copies[rows]
+    def breadth(self) -> int:
+        """The nodes of a tree's lowest level."""
+        return self.cuts.shape[1]
+
+    def count(self, codes: np.ndarray, copies: np.ndarray) -> Iterator[tuple[int, list[Cells]]]:
+        """For each tree, the cells of its lowest nodes among a block's rows where the target was observed."""
+        observed = np.flatnonzero(codes[self.target] >= 0)
+        codes, copies = codes.take(observed, axis=1), copies[observed]
         # A row's key is a hash of its observed codes alone, so its weights stay the same as its fills change.
-        keys = np.maximum(codes, -1) @ np.random.default_rng(self.seed).integers(1 << 62, size=len(self.sizes))
-        return self._inputs(codes), codes[:, self.target].astype(int), lambda n: bootstrap_weights(keys, copies, n)
-
-    def growth(self, numbers: Sequence[int]) -> Growth:
-        seeds = [(self.seed, self.target, number) for number in numbers]
-        return Growth(self.features, self.sizes[self.target], seeds, self.max_depth, min_rows=2)
-
-    def grow(self, block: pa.Table, numbers: Sequence[int]) -> list[Trees]:
-        """Some of the trees, from a block that holds all training rows."""
-        inputs, labels, weights_for = self.training_rows(block)
-        batches = (numbers[batch] for batch in tree_batches(len(numbers), len(labels)))
-        return [self.growth(some).finish(inputs, labels, np.array([*map(weights_for, some)])) for some in batches]
-
-    def refill(self, block: pa.Table, forest: Sequence[Trees]) -> tuple[pa.Table, bool]:
-        """The block with each gap at the class that has the highest mean share, and whether any gap changed."""
-        codes = to_matrix(block["codes"]).copy()
-        gaps = np.flatnonzero(codes[:, self.target] < 0)
-        inputs = self._inputs(codes.take(gaps, axis=0))
-        ballots = [(trees.shares()[:, :-1].astype(np.float32), trees.leaves(self.features, inputs)) for trees in forest]
-        fills, step = np.empty(len(gaps), int), max(1, _SHARES_PER_STEP // self.sizes[self.target])
-        for some in (slice(start, start + step) for start in range(0, len(gaps), step)):
-            votes = sum(shares.take(reached[some], axis=0) for shares, leaves in ballots for reached in leaves)
-            fills[some] = ~votes.argmax(axis=1)
-        changed = bool((fills != codes[gaps, self.target]).any())
-        codes[gaps, self.target] = fills
-        return with_columns(block, codes=to_lists(codes)), changed
-
-    def _inputs(self, codes: np.ndarray) -> np.ndarray:
-        inputs = np.ascontiguousarray(np.delete(np.maximum(codes, ~codes).T, self.target, axis=0), np.uint32)
-        for column, size in zip(inputs, np.delete(self.sizes, self.target)):
-            if size > MAX_BINS:
-                column[:] = column * MAX_BINS // size
-        return inputs.astype(np.uint8)
+        keys = np.random.default_rng(self.seed).integers(1 << 62, size=len(codes)) @ np.maximum(codes, -1)
+        values, span = current(codes), int(self.sizes[self.target]) * int(self.sizes.max())
+        classes = values[self.target].astype(np.int64) * self.sizes.max()
+        pairs, pair_of = zip(*(np.unique(classes + column, return_inverse=True) for column in values))
+        pair_counts, pairs, pair_of = np.array([*map(len, pairs)]), np.concatenate(pairs), np.concatenate(pair_of)
+        first_pairs = pair_counts.cumsum() - pair_counts
+
+        for tree, tried in enumerate(self._tried):
+            weights = bootstrap_weights(keys, copies, tree)
+            if not len(rows := np.flatnonzero(weights > 0)):
+                continue
+            nodes, lengths = self._descend(tree, values, rows), pair_counts[tried]
+            starts = lengths.cumsum().reshape(tried.shape) - lengths
+            places = pair_of.take((tried.T * len(copies)).take(nodes, axis=1) + rows) + starts.T.take(nodes, axis=1)
+            sums = np.bincount(places.ravel(), np.tile(weights[rows], len(places)))
+            filled = np.flatnonzero(sums > 0)
+            found = np.diff(filled.searchsorted(starts.ravel()), append=len(filled))
+            cells = pairs.take(filled + (first_pairs[tried] - starts).ravel().repeat(found))
+            cells += (np.arange(tried.size) * span).repeat(found)
+            narrow_cells, narrow_sums = np.min_scalar_type(tried.size * span), np.min_scalar_type(int(sums.max()))
+            yield tree, [(cells.astype(narrow_cells), sums[filled].astype(narrow_sums))]
+
+    def decide(self, tree: int, parts: list[Cells], is_last: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
+        """The column and cut with the least Gini impurity for each lowest node, and at the last level the votes."""
+        tried, (cells, weights), widest = self._tried[tree], _added_up(parts), int(self.sizes.max())
+        by_class, values = np.divmod(cells.astype(np.int64), widest)
+        attempts, classes = np.divmod(by_class, self.sizes[self.target])
+        shares = weights / np.bincount(attempts, weights)[attempts]
+        # Moving a cell to the lower side changes each side's sum of squared class shares by an amount of its own.
+        through, whole = _running(shares, by_class)
+        changes = shares, shares * (2 * through - shares), shares * (2 * (whole - through) + shares)
+        steps, step_of = np.unique(attempts * widest + values, return_inverse=True)
+        step_attempts, step_values = np.divmod(steps, widest)
+        lower, totals = _running(np.array([np.bincount(step_of, change) for change in changes]), step_attempts)
+        inner = np.flatnonzero(step_attempts[1:] == step_attempts[:-1])
+        (size, squares, lost), purity = lower[:, inner], totals[2, inner]
+        gains = (squares / size + (purity - lost) / (1 - size) - purity).round(12)
+
+        nodes, best = step_attempts[inner] // tried.shape[1], np.zeros(self.breadth)
+        np.maximum.at(best, nodes, gains)
+        winning = np.flatnonzero((gains == best[nodes]) & (gains > 0))
+        split, firsts = np.unique(nodes[winning], return_index=True)
+        chosen, step = np.arange(self.breadth) * tried.shape[1], inner[winning[firsts]]
+        cuts = np.full(self.breadth, _NO_CUT)
+        chosen[split], cuts[split] = step_attempts[step], (step_values[step] + step_values[step + 1]) // 2
+        if not is_last:
+            return tried.ravel()[chosen], cuts, None
+
+        own = np.flatnonzero(chosen[attempts // tried.shape[1]] == attempts)
+        parents = attempts[own] // tried.shape[1]
+        reached = (2 * parents + (values[own] > cuts[parents])) * widest + classes[own]
+        entries, amounts = _added_up([(reached, weights[own])])
+        leaves, voted = np.divmod(entries, widest)
+        votes = leaves + 2 * self.breadth * tree, voted, amounts / np.bincount(leaves, amounts)[leaves]
+        return tried.ravel()[chosen], cuts, np.rec.fromarrays(votes, [("leaf", "i4"), ("code", "i4"), ("share", "f4")])
+
+    def deepened(self, decisions: Mapping[int, tuple]) -> CategoryForest:
+        """The forest with one more level. A tree that drew no row has no decision, and does not vote."""
+        columns, cuts = np.zeros_like(self.columns), np.full_like(self.cuts, _NO_CUT)
+        for tree, decision in decisions.items():
+            columns[tree], cuts[tree], _ = decision
+        ballots = [votes for *_, votes in decisions.values() if votes is not None]
+        votes = (joined := np.concatenate(ballots)).take(joined["code"].argsort()) if ballots else None
+        return replace(self, columns=np.hstack([self.columns, columns]), cuts=np.hstack([self.cuts, cuts]), votes=votes)
+
+    def refill(self, codes: np.ndarray) -> np.ndarray:
+        """The codes with each gap of the target at the class with the highest mean share; the lowest wins a tie."""
+        gaps, codes = np.flatnonzero(codes[self.target] < 0), codes.copy()
+        if not len(gaps) or self.votes is None:
+            return codes
+        values, rows = current(codes.take(gaps, axis=1)), np.arange(len(gaps))
+        reached = [self._descend(tree, values, rows) + tree * self.breadth for tree in range(len(self.cuts))]
+        best = np.zeros(len(gaps), np.float32)
+        for first in range(0, self.sizes[self.target], _CLASSES_AT_ONCE):
+            width = min(_CLASSES_AT_ONCE, self.sizes[self.target] - first)
+            votes = self.votes[slice(*self.votes["code"].searchsorted([first, first + width]))]
+            shares = np.zeros((self.cuts.size, width), np.float32)
+            shares[votes["leaf"], votes["code"] - first] = votes["share"]
+            for start in range(0, len(gaps), step := _VOTES_AT_ONCE // width):
+                some = slice(start, start + step)
+                totals = shares.take(reached[0][some], axis=0)
+                for leaves in reached[1:]:
+                    totals += shares.take(leaves[some], axis=0)
+                better = totals.max(axis=1) > best[some]
+                codes[self.target, gaps[some][better]] = ~(first + totals.argmax(axis=1)[better])
+                best[some] = np.maximum(best[some], totals.max(axis=1))
+        return codes
+
+    @cached_property
+    def _tried(self) -> np.ndarray:
+        """For each tree and lowest node, a random choice of the square root of the number of other columns."""
+        others = np.delete(np.arange(len(self.sizes)), self.target)
+        draws = np.random.default_rng([self.seed, self.target, self.breadth]).random((*self.cuts.shape, len(others)))
+        return others[draws.argsort()[..., : math.isqrt(len(others))]]
+
+    def _descend(self, tree: int, values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        nodes, offsets = np.ones(len(rows), int), self.columns[tree].astype(int) * values.shape[1]
+        for _ in range(self.breadth.bit_length() - 1):
+            nodes += nodes + (values.take(offsets.take(nodes) + rows) > self.cuts[tree].take(nodes))
+        return nodes - self.breadth

@@ -1,6 +1,7 @@
 """Rounds of chained nearest-neighbour imputation within one island of rows."""
 
 from collections.abc import Sequence
+from hashlib import sha256
 
 import numpy as np
 
@@ -20,13 +21,23 @@ class Chain:
         self._found = {}
         self._moved_since_visit = np.zeros(values.shape, bool)
 
-    def run_round(self, order: Sequence[int]) -> tuple[float, float]:
-        """Visit the features in order. Returns the largest and the total change of the training rows."""
-        before = self.values.copy()
-        for feature in order:
-            self._visit(feature)
-        changes = np.abs(self.values - before).sum(axis=1)[self.trains]
-        return changes.max(initial=0.0), changes.sum()
+    def run(self, order: Sequence[int], rounds: int, settled_below: float = 0.0) -> list[float]:
+        """Visit the features in order, round after round. Returns each round's largest change of a training row.
+
+        It ends after a change below ``settled_below``. When the values return to an earlier state, whole turns of
+        that cycle are skipped, which changes no result.
+        """
+        peaks, seen = [], {}
+        while len(peaks) < rounds and not (peaks and peaks[-1] < settled_below):
+            cycle = peaks[seen.setdefault(sha256(self.values[self.gaps]).digest(), len(peaks)) :]
+            if cycle and len(peaks) + len(cycle) <= rounds:
+                peaks += cycle * ((rounds - len(peaks)) // len(cycle))
+                continue
+            before = self.values.copy()
+            for feature in order:
+                self._visit(feature)
+            peaks.append(np.abs(self.values - before).sum(axis=1)[self.trains].max(initial=0.0))
+        return peaks
 
     def _visit(self, feature: int) -> None:
         askers, donors = np.flatnonzero(self.gaps[:, feature]), np.flatnonzero(self.trains & ~self.gaps[:, feature])

@@ -4,6 +4,7 @@ Histograms add up over blocks of rows. The same growth therefore runs on a whole
 blocks' histograms, and on one cell within a task.
 """
 
+import copy
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -62,9 +63,10 @@ class Growth:
     A node tries the square root of the number of features, walking through them in a random order of its own. If
     all that it tried are constant, it stays open and tries the next ones. The order follows from the tree's seed and
     the path to the node, so a tree is the same whichever trees grow with it and wherever its rows are counted.
+    With a ``path`` of sides from the root, only the part of each tree below that node is grown.
     """
 
-    def __init__(self, features: Features, classes: int, seeds: Sequence, max_depths, min_rows: float):
+    def __init__(self, features: Features, classes: int, seeds: Sequence, max_depths, min_rows: float, path=()):
         self.features, self.classes, self.min_rows = features, int(classes), min_rows
         self.roots = self._nodes = len(seeds)
         self._tries = math.isqrt(len(features))
@@ -72,8 +74,10 @@ class Growth:
         self._orders = np.array([random.permutation(len(features)) for random in randoms])
         self._strides = np.flatnonzero(np.gcd(np.arange(len(features)), len(features)) == 1)
         self._levels, self._splits, self._counts = [], [], []
-        roots, draws = np.arange(self.roots), [random.integers(1 << 62) for random in randoms]
-        self._set_open(np.stack(np.broadcast_arrays(roots, roots, max_depths, draws, 0)))
+        roots, draws = np.arange(self.roots), np.array([random.integers(1 << 62) for random in randoms])
+        for side in path:
+            draws = mix(draws ^ side).view(np.int64)
+        self._set_open(np.stack(np.broadcast_arrays(roots, roots, np.subtract(max_depths, len(path)), draws, 0)))
 
     def _set_open(self, state: np.ndarray) -> None:
         """``state`` gives each open node's number, tree, levels left, random draw and count of features tried."""
@@ -141,6 +145,12 @@ class Growth:
         counts = np.bincount(cells, sample.weights, math.prod(self.histogram_shape))
         return counts.astype(float, copy=False).reshape(self.histogram_shape)
 
+    def after_split(self, histogram: np.ndarray) -> "Growth":
+        """A copy that has taken the next step."""
+        grown = copy.deepcopy(self)
+        grown.split(histogram)
+        return grown
+
     def split(self, histogram: np.ndarray) -> None:
         """Give each open node the best split that the histogram of all rows shows."""
         nodes, trees, depths_left, draws, tried = self._open

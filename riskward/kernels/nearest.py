@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from riskward.kernels.boxes import Box, SplitTree
+from riskward.kernels.boxes import Box, SplitTree, slot_buckets
 from riskward.kernels.points import NO_SLOT, Points
 
 # Squared distances that agree to this many decimals are a tie, which the earlier donor wins.
@@ -11,6 +11,7 @@ TIE_MARGIN = 2 * 10.0**-TIE_DECIMALS
 
 LEAF_ROWS = 768
 PAIRS_WITHOUT_TREE = 2_000_000
+TRIAL_QUERIES = 512
 
 _PAIRS_PER_PRODUCT = 262_144
 _SINGLE_PRECISION_NORM = 1_000.0
@@ -22,7 +23,7 @@ def rounded(squared: np.ndarray) -> np.ndarray:
 
 
 def nearest(
-    queries: Points, donors: Points, k: int, radii: np.ndarray | None = None, reach: np.ndarray | float = 1.0
+    queries: Points, donors: Points, k: int, radii: np.ndarray | None = None, reach: float = 1.0
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each query's ``k`` nearest donors, as row numbers and squared distances; -1 and infinity if too few.
 
@@ -33,7 +34,7 @@ def nearest(
     if not len(queries) or not len(donors):
         return best.rows, best.squared
 
-    if len(queries) * len(donors) <= PAIRS_WITHOUT_TREE:
+    if reach == 1 and len(queries) * len(donors) <= PAIRS_WITHOUT_TREE:
         best.compare(np.arange(len(queries)), _Leaf(donors, np.arange(len(donors))))
     else:
         useful = _first_copies(donors, k)
@@ -50,6 +51,21 @@ def nearest(
     return best.rows, best.squared
 
 
+def reach_for(donors: Points, k: int, recall: float) -> float:
+    """The least ``reach`` at which that share of true neighbours is found, with some donors standing in as queries."""
+    donors = donors.take(_first_copies(donors, k))
+    if len(donors) <= max(LEAF_ROWS, k):
+        return 1.0
+    trials = donors.take(np.arange(0, len(donors), max(1, len(donors) // TRIAL_QUERIES)))
+    (found, squared), needed = nearest(trials, donors, k + 1), []
+    for rows in SplitTree.build(donors, LEAF_ROWS)[1].values():
+        some = trials.take(asking := np.nonzero(np.isin(found[:, 1:], rows))[0])
+        box = Box.around(donors.take(rows))
+        bounds = box.least_squared_distances(some.numbers.T, slot_buckets(some).T, some.active())
+        needed.append((bounds + TIE_MARGIN) / (squared[asking, -1] + TIE_MARGIN))
+    return min(1.0, float(np.quantile(np.concatenate(needed), recall)))
+
+
 def _first_copies(donors: Points, k: int) -> np.ndarray:
     """The rows of all donors but the copies after the ``k``-th, which can never be among the nearest."""
     hashes = donors.fingerprints()
@@ -118,8 +134,8 @@ class _Leaf:
 class _Best:
     """The nearest donors so far. Matrix products propose candidates; their distances are then taken exactly."""
 
-    def __init__(self, queries: Points, donors: Points, k: int, radii: np.ndarray, reach: np.ndarray | float):
-        self.queries, self.donors, self.k, self.reach = queries, donors, k, np.broadcast_to(reach, len(queries))
+    def __init__(self, queries: Points, donors: Points, k: int, radii: np.ndarray, reach: float):
+        self.queries, self.donors, self.k, self.reach = queries, donors, k, reach
         self.rows = np.full((len(queries), k), -1)
         self.squared = np.full((len(queries), k), np.inf)
         self.radii = radii + TIE_MARGIN
@@ -155,7 +171,7 @@ class _Best:
 
     def _lower_radii(self, queries: np.ndarray, kth_squared: np.ndarray) -> None:
         self.radii[queries] = np.minimum(self.radii[queries], kth_squared + TIE_MARGIN)
-        self.limits[queries] = self.radii[queries] * self.reach[queries]
+        self.limits[queries] = self.radii[queries] * self.reach
 
     def settle(self) -> None:
         """Merge the waiting candidates into the best."""

@@ -94,6 +94,11 @@ class Trees:
             above, depths = above[above], depths + depths[above]
         return above, depths
 
+    def path_to(self, node: int) -> list[int]:
+        """The side, 0 or 1, taken at each split from the root down to a node."""
+        parent = self.parents[node]
+        return [] if parent == node else [*self.path_to(parent), int(node - self.left[parent])]
+
     def shares(self) -> np.ndarray:
         """The share of each class in each node."""
         return self.counts / np.maximum(self.sizes, 1)[:, None]

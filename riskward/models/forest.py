@@ -12,14 +12,17 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskward.kernels.points import Layout
+from riskward.kernels.bagging import Binning
+from riskward.kernels.points import Layout, Points, with_columns
 from riskward.models.classifier import with_scores
 from riskward.models.forest_cells import VOTE_UNITS, grow_cell, subtree_falls, try_candidates, vote, vote_in_cell
 from riskward.models.groves import Canopy, ForestSettings, plan_groves
 from riskward.operators.preparation import VECTOR
+from riskward.operators.ranking import running_totals
 from riskward.operators.sampling import fold_of
 from riskward.runtime.cells import LANE_ROWS, meet
 from riskward.runtime.parallel import balanced, spread
@@ -29,14 +32,44 @@ from riskward.runtime.tasks import extended, map_blocks, map_groups, map_partiti
 from riskward.schema import CASE_ID
 from riskward.sources.workspace import Workspace
 
+# A number is split between any two of its values, or at the bounds of so many equally full bins if it has more.
+MAX_BINS = 128
+
+SUBTREES = "cell bigint, trees array<int>, nodes binary"
 _FALLS = "tree int, slot int, fall double"
 
 
-def _distinct_rows(vectors: DataFrame, fold: Column, seed: int) -> DataFrame:
+def distinct_rows(vectors: DataFrame, fold: Column, seed: int, by: Sequence[str] = ()) -> DataFrame:
     """Equal cases as one row with their number of ``copies``, so that no heap of copies can swell a cell."""
-    equal = vectors.groupBy(*VECTOR, "label", fold.alias("fold"))
+    equal = vectors.groupBy(*by, *VECTOR, "label", fold.alias("fold"))
     distinct = equal.agg(F.count("*").alias("copies"), F.min(CASE_ID).cast("long").alias("row"))
-    return checkpoint(distinct.withColumn("key", F.xxhash64(F.lit(seed), "row")))
+    return distinct.withColumn("key", F.xxhash64(F.lit(seed), "row"))
+
+
+def bin_bounds(vectors: DataFrame, max_bins: int = MAX_BINS, by: Sequence[str] = ()) -> DataFrame:
+    """The neighbouring values, ``lower`` and ``upper``, between which each ``number`` may be split.
+
+    They are exact quantiles of all rows, so they depend on neither a sample nor the partitioning.
+    """
+    values = vectors.select(*by, F.posexplode("numbers").alias("number", "value")).groupBy(*by, "number", "value")
+    counts = checkpoint(values.agg(F.count("*").alias("rows"), F.lit(1).alias("step")))
+    ranked = running_totals(counts, [*by, "number"], ["value"], ["rows", "step", "value"])
+    ends_bin = f"rows_through * {max_bins} div rows_total > (rows_through - rows) * {max_bins} div rows_total"
+    bounds = ranked.where(f"value_next IS NOT NULL AND (step_total <= {max_bins} OR {ends_bin})")
+    return bounds.selectExpr(*by, "number", "value AS lower", "value_next AS upper")
+
+
+def with_codes(binning: Binning, block: pa.Table) -> pa.Table:
+    return with_columns(block, codes=binning.pack(Points.of(block)))
+
+
+def _coded(vectors: DataFrame, binning: Binning) -> DataFrame:
+    return map_blocks(vectors, partial(with_codes, binning), extended(vectors.drop(*VECTOR).schema, "codes binary"))
+
+
+def _training_rows(vectors: DataFrame, layout: Layout, fold: Column, seed: int, max_bins: int):
+    binning = Binning.between(layout, bin_bounds(vectors, max_bins).collect())
+    return checkpoint(_coded(distinct_rows(vectors, fold, seed), binning)), binning
 
 
 @dataclass(frozen=True)
@@ -48,24 +81,28 @@ class ForestModel:
 
     @classmethod
     def fit(
-        cls, vectors: DataFrame, layout: Layout, settings: ForestSettings = ForestSettings(), seed: int = 0
+        cls,
+        vectors: DataFrame,
+        layout: Layout,
+        settings: ForestSettings = ForestSettings(),
+        seed: int = 0,
+        max_bins: int = MAX_BINS,
     ) -> ForestModel:
-        """The same cases and seed give the same forest, whatever their order and the size of the cluster."""
-        rows = _distinct_rows(vectors, F.lit(0), seed)
-        canopy = Canopy.grow(rows, layout, plan_groves([settings]), seed)
-        grow = partial(grow_cell, canopy=canopy, seed=seed)
-        schema = "cell bigint, edges array<array<double>>, trees array<int>, nodes binary"
-        return cls(canopy, checkpoint(map_groups(canopy.place(rows), ["cell"], canopy.cell_count, grow, schema)))
+        """The same cases and seed give the same forest, whatever their order and however the work is divided."""
+        rows, binning = _training_rows(vectors, layout, F.lit(0), seed, max_bins)
+        canopy = Canopy.grow(rows, binning, plan_groves([settings]), seed)
+        placed, grow = canopy.place(rows).where("cell >= 0"), partial(grow_cell, canopy=canopy, seed=seed)
+        return cls(canopy, checkpoint(map_groups(placed, ["cell"], canopy.cell_count, grow, SUBTREES)))
 
     def score(self, vectors: DataFrame) -> DataFrame:
         canopy, carried = self.canopy, vectors.drop(*VECTOR)
-        layout, schema = canopy.binning.layout, extended(carried.schema, "votes bigint")
-        cases = balanced(vectors, vectors.count(), *LANE_ROWS)
-        if canopy.is_flat and fits_broadcast(self.subtrees):
-            whole = vectors.sparkSession.sparkContext.broadcast(self.subtrees.toArrow())
-            totals = map_blocks(cases, lambda block: vote(block, whole.value, layout), schema)
+        cases, schema = balanced(vectors, vectors.count(), *LANE_ROWS), extended(carried.schema, "votes bigint")
+        if fits_broadcast(self.subtrees):
+            whole = vectors.sparkSession.sparkContext.broadcast(self.subtrees.toArrow().combine_chunks())
+            totals = map_blocks(cases, lambda rows: vote(with_codes(canopy.binning, rows), whole.value, canopy), schema)
         else:
-            votes = meet(canopy.place(cases), self.subtrees, partial(vote_in_cell, canopy=canopy), schema)
+            placed = canopy.place(_coded(cases, canopy.binning))
+            votes = meet(placed, self.subtrees, partial(vote_in_cell, canopy=canopy), schema)
             totals = votes.groupBy(*carried.columns).agg(F.sum("votes").alias("votes"))
         trees = sum(len(grove.trees) for grove in canopy.groves)
         return with_scores(totals, F.col("votes") / (trees * VOTE_UNITS)).drop("votes")
@@ -104,18 +141,21 @@ def cross_validate(
     folds: int,
     score_training: bool = True,
     seed: int = 0,
+    max_bins: int = MAX_BINS,
 ) -> np.ndarray:
     """The mean validation accuracy, and training accuracy if wanted, of each candidate over the folds.
 
     One forest for each fold and bootstrap setting serves all candidates: each reads the first so many trees, cut
     off at its own limits. Trees vote where they are grown and are never stored.
     """
-    rows = _distinct_rows(vectors, fold_of(folds), seed)
+    rows, binning = _training_rows(vectors, layout, fold_of(folds), seed, max_bins)
     groves = [grove for left_out in range(folds) for grove in plan_groves(candidates, left_out)]
-    canopy = Canopy.grow(rows, layout, groves, seed)
+    canopy = Canopy.grow(rows, binning, groves, seed)
     work = partial(try_candidates, canopy=canopy, candidates=candidates, score_training=score_training, seed=seed)
     schema = "left_out int, fitted boolean, row bigint, label int, copies bigint, votes array<bigint>"
-    votes = map_groups(canopy.place(spread(rows)), ["cell"], canopy.cell_count, work, schema)
+    # A large leaf grows nothing, so its rows need not meet and are salted.
+    lane = f"IF(cell < 0, xxhash64(cell, pmod(key, {1 + rows.count() // canopy.cell_rows})) | {-1 << 62}, cell) AS lane"
+    votes = map_groups(canopy.place(spread(rows)).selectExpr("*", lane), ["lane"], canopy.cell_count, work, schema)
 
     calls = [
         F.expr(f"int(2 * sum(votes[{number}]) > {candidate.trees * VOTE_UNITS}) AS call_{number}")

@@ -1,15 +1,14 @@
 """What a task does with one cell of a forest: grow its subtrees, and let them vote."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-from riskward.kernels.bagging import Binning
 from riskward.kernels.growth import Growth, tree_batches
-from riskward.kernels.points import Layout, Points, mix, to_lists, to_matrix, to_records, with_columns
+from riskward.kernels.points import to_lists, to_records, with_columns
 from riskward.kernels.trees import Trees
-from riskward.models.groves import NO_FOLD, Canopy, ForestSettings, plan_groves
+from riskward.models.groves import Canopy, ForestSettings
 
 # Votes are summed as whole multiples of one part in this many, so that the order of summing cannot matter.
 VOTE_UNITS = 1 << 40
@@ -18,28 +17,18 @@ VOTE_UNITS = 1 << 40
 _DESCENTS_PER_STEP = 32_768
 
 
-class _Cell:
-    """The rows of one cell, in the task that grows its subtrees."""
-
-    def __init__(self, block: pa.Table, canopy: Canopy, seed: int):
-        self.number, self.seed = block["cell"][0].as_py(), seed
-        self.grove, self.crown, self.leaf = canopy.owner(self.number)
-        self.depth = self.crown.ancestry[1][self.leaf]
-        self.training = block.filter(block["fold"].to_numpy() != self.grove.left_out).sort_by("label")
-        self.points = Points.of(self.training)
-        self.binning = Binning.fit(canopy.binning.layout, self.points.numbers)
-
-    def subtrees(self) -> Iterator[tuple[np.ndarray, Trees]]:
-        """Batches of subtrees, with the numbers of the trees that they belong to."""
-        codes, labels = self.binning.codes(self.points), self.training["label"].to_numpy().astype(int)
-        for batch in tree_batches(len(self.grove.trees), len(labels)):
-            numbers, depths = np.array(self.grove.trees[batch]), np.array(self.grove.max_depths[batch]) - self.depth
-            weights = np.array([self.grove.weights(self.training, tree) for tree in numbers])
-            # A bootstrap sample of a very small cell can be empty; that tree then takes every row.
-            weights[~weights.any(axis=1)] = self.training["copies"].to_numpy()
-            seeds = [(self.seed, self.number, 1 + tree) for tree in numbers]
-            growth = Growth(self.binning.features, 2, seeds, depths, self.grove.min_rows)
-            yield numbers, growth.finish(codes, labels, weights)
+def _subtrees(block: pa.Table, canopy: Canopy, seed: int) -> Iterator[tuple[np.ndarray, Trees]]:
+    """Batches of a cell's subtrees, with the numbers of the trees that they belong to."""
+    grove, crown, leaf = canopy.owner(block["cell"][0].as_py())
+    training, path = block.filter(block["fold"].to_numpy() != grove.left_out).sort_by("label"), crown.path_to(leaf)
+    (codes, _), labels = canopy.binning.unpack(training["codes"]), training["label"].to_numpy().astype(int)
+    for batch in tree_batches(len(grove.trees), len(labels)):
+        numbers, depths = np.array(grove.trees[batch]), np.array(grove.max_depths[batch])
+        weights = np.array([grove.weights(training, tree) for tree in numbers])
+        # A bootstrap sample of a very small table can be empty; that tree then takes every row.
+        weights[~weights.any(axis=1)] = training["copies"].to_numpy()
+        growth = Growth(canopy.binning.features, 2, [(seed, tree) for tree in numbers], depths, grove.min_rows, path)
+        yield numbers, growth.finish(codes, labels, weights)
 
 
 def _votes(trees: Trees) -> np.ndarray:
@@ -47,29 +36,35 @@ def _votes(trees: Trees) -> np.ndarray:
 
 
 def grow_cell(block: pa.Table, canopy: Canopy, seed: int) -> pa.Table:
-    cell = _Cell(block, canopy, seed)
-    shared = {"cell": cell.number, "edges": list(cell.binning.edges)}
-    return pa.Table.from_pylist([{**shared, "trees": numbers, "nodes": t.to_bytes()} for numbers, t in cell.subtrees()])
-
-
-def vote(cases: pa.Table, subtrees: pa.Table, layout: Layout) -> pa.Table:
-    """Add the ``votes`` of subtrees that were all grown on the same rows."""
-    records, votes = to_records(subtrees), np.zeros(cases.num_rows, np.int64)
-    points, binning = Points.of(cases), Binning(layout, records[0]["edges"])
-    forest = [(trees, _votes(trees)) for trees in (Trees.from_bytes(record["nodes"]) for record in records)]
-    step = max(1, _DESCENTS_PER_STEP // max(trees.roots for trees, _ in forest))
-    for rows in np.split(np.arange(len(points)), range(step, len(points), step)):
-        some = points.take(rows)
-        codes, extra = binning.codes(some), binning.extra_slot(some)
-        votes[rows] = sum(of_node[trees.leaves(binning.features, codes, extra)].sum(0) for trees, of_node in forest)
-    return with_columns(cases, votes=votes)
+    cell, grown = block["cell"][0].as_py(), _subtrees(block, canopy, seed)
+    return pa.Table.from_pylist([{"cell": cell, "trees": numbers, "nodes": t.to_bytes()} for numbers, t in grown])
+
+
+def _cell_votes(cases: pa.Table, cell: int, subtrees: pa.Table, canopy: Canopy) -> np.ndarray:
+    if cell < 0:
+        _, crown, leaf = canopy.owner(~cell)
+        return np.full(cases.num_rows, _votes(crown)[leaf])
+    forest = [(trees, _votes(trees)) for trees in map(Trees.from_bytes, subtrees["nodes"].to_pylist())]
+    step, features, votes = max(1, _DESCENTS_PER_STEP // max(t.roots for t, _ in forest)), canopy.binning.features, []
+    for start in range(0, cases.num_rows, step):
+        codes, extra = canopy.binning.unpack(cases["codes"][start : start + step])
+        votes.append(sum(of_node[trees.leaves(features, codes, extra)].sum(axis=0) for trees, of_node in forest))
+    return np.concatenate(votes)
 
 
 def vote_in_cell(cases: pa.Table, subtrees: pa.Table, canopy: Canopy) -> pa.Table:
-    if subtrees.num_rows:
-        return vote(cases, subtrees, canopy.binning.layout)
-    grove, crown, leaf = canopy.owner(cases["cell"][0].as_py())
-    return with_columns(cases, votes=np.full(cases.num_rows, len(grove.trees) * _votes(crown)[leaf]))
+    """Add the ``votes`` of the subtrees of the cell that all the cases are in."""
+    return with_columns(cases, votes=_cell_votes(cases, cases["cell"][0].as_py(), subtrees, canopy))
+
+
+def vote(cases: pa.Table, subtrees: pa.Table, canopy: Canopy) -> pa.Table:
+    """Add the ``votes`` of a whole forest."""
+    votes, homes = np.zeros(cases.num_rows, np.int64), subtrees["cell"].to_numpy()
+    for cells in canopy.cells_of(cases):
+        for cell in np.unique(cells):
+            rows = np.flatnonzero(cells == cell)
+            votes[rows] += _cell_votes(cases.select(["codes"]).take(rows), cell, subtrees.filter(homes == cell), canopy)
+    return with_columns(cases, votes=votes)
 
 
 def subtree_falls(blocks: Iterable[pa.Table]) -> Iterator[pa.Table]:
@@ -83,63 +78,25 @@ def try_candidates(
     block: pa.Table, canopy: Canopy, candidates: Sequence[ForestSettings], score_training: bool, seed: int
 ) -> pa.Table:
     """Grow a cell's subtrees and give each of its rows the votes that every candidate would give it there."""
-    cell = _Cell(block, canopy, seed)
-    fitted = block["fold"].to_numpy() != cell.grove.left_out
-    scored = with_columns(block, fitted=fitted, left_out=np.full(len(fitted), cell.grove.left_out))
+    cell = block["cell"][0].as_py()
+    grove, crown, leaf = canopy.owner(max(cell, ~cell))
+    fitted = block["fold"].to_numpy() != grove.left_out
+    scored = with_columns(block, fitted=fitted, left_out=np.full(len(fitted), grove.left_out))
     scored = scored if score_training else scored.filter(~fitted)
     votes, descending = np.zeros((len(candidates), scored.num_rows), np.int64), []
     for total, candidate in zip(votes, candidates):
-        if candidate.bootstrap == cell.grove.bootstrap:
-            stop = cell.crown.stops(candidate.max_depth, candidate.min_samples_split)[cell.leaf]
-            if stop == cell.leaf and fitted.any():
+        if candidate.bootstrap == grove.bootstrap:
+            stop = crown.stops(candidate.max_depth, candidate.min_samples_split)[leaf]
+            if stop == leaf and cell >= 0:
                 descending.append((total, candidate))
             else:
-                total += _votes(cell.crown)[stop] * sum(tree < candidate.trees for tree in cell.grove.trees)
+                total += _votes(crown)[stop] * sum(tree < candidate.trees for tree in grove.trees)
     if descending and scored.num_rows:
-        codes = cell.binning.codes(Points.of(scored))
-        for numbers, trees in cell.subtrees():
-            leaves, node_votes = trees.leaves(cell.binning.features, codes), _votes(trees)
+        codes, _ = canopy.binning.unpack(scored["codes"])
+        for numbers, trees in _subtrees(block, canopy, seed):
+            leaves, node_votes = trees.leaves(canopy.binning.features, codes), _votes(trees)
             for total, candidate in descending:
                 if numbers[0] < candidate.trees:
-                    stops = trees.stops(candidate.max_depth - cell.depth, candidate.min_samples_split)
+                    stops = trees.stops(candidate.max_depth - crown.ancestry[1][leaf], candidate.min_samples_split)
                     total += node_votes[stops][leaves[numbers < candidate.trees]].sum(axis=0)
     return with_columns(scored, votes=to_lists(votes.T))
-
-
-class SingleCell:
-    """Forests on cases that are few enough to be one cell, for use within a task."""
-
-    def __init__(self, points: Points, labels: np.ndarray, folds: np.ndarray, layout: Layout, seed: int = 0):
-        self.layout, self.seed, self.folds = layout, seed, np.unique(folds)
-        marks = {"copies": np.ones(len(points), int), "key": mix(np.arange(len(points)))}
-        self.rows = with_columns(self._as_block(points), label=labels, fold=folds, **marks)
-
-    @staticmethod
-    def _as_block(points: Points) -> pa.Table:
-        vectors = {"slots": to_lists(points.slots), "numbers": to_lists(points.numbers)}
-        return pa.table({"cell": np.zeros(len(points), int), **vectors})
-
-    def _canopy(self, candidates: Sequence[ForestSettings], left_out: int = NO_FOLD) -> Canopy:
-        return Canopy.flat(self.layout, plan_groves(candidates, left_out, count=1))
-
-    def validation_accuracies(self, candidates: Sequence[ForestSettings]) -> np.ndarray:
-        """The candidates must agree on ``bootstrap``."""
-        halves, by_fold = np.array([candidate.trees * VOTE_UNITS // 2 for candidate in candidates]), []
-        for fold in self.folds:
-            scored = try_candidates(self.rows, self._canopy(candidates, fold), candidates, False, self.seed)
-            by_fold.append(((to_matrix(scored["votes"]) > halves).T == scored["label"].to_numpy()).mean(axis=1))
-        return np.mean(by_fold, axis=0)
-
-    def fit(self, settings: ForestSettings) -> tuple[Callable[[Points], np.ndarray], np.ndarray]:
-        """A function that gives probabilities, and each slot's mean share in a tree's fall in impurity."""
-        canopy, falls = self._canopy([settings]), np.zeros((settings.trees, self.layout.width))
-        subtrees = grow_cell(self.rows, canopy, self.seed)
-        for part in subtree_falls([subtrees]):
-            falls[part["tree"].to_numpy(), part["slot"].to_numpy()] = part["fall"]
-        falls = falls[falls.any(axis=1)]
-
-        def predict(points: Points) -> np.ndarray:
-            votes = vote(self._as_block(points), subtrees, self.layout)["votes"] if len(points) else []
-            return np.asarray(votes) / (settings.trees * VOTE_UNITS)
-
-        return predict, (falls / falls.sum(axis=1, keepdims=True)).sum(axis=0) / max(1, len(falls))

@@ -1,45 +1,41 @@
-"""How the work of growing deep trees is divided among tasks.
+"""How the work of growing deep trees is divided among tasks. The division never changes the trees.
 
-The trees of a forest form a few groves. The trees of a grove share a crown: top levels that are grown from the
-histograms of the whole table until the rows below each leaf fit a task. Rows are then shuffled once for each
-grove, not for each tree, and every cell grows its part of all the grove's trees. See Panda et al., "PLANET" (2009),
-and Gieseke and Igel, "Training Big Random Forests with Little Resources" (2018). A table that fits one cell needs
-no crown, and its trees are wholly independent.
+Every tree has its own bootstrap sample, and a node's random choices follow from the tree and the path to the node.
+While a node has too many rows for a task, it is split on the cluster, from histograms of rows that stay in place.
+These nodes are the tree's crown. Each smaller node below is a cell: the bin codes of its rows are shuffled to one
+task, which grows the rest. See Panda et al., "PLANET" (2009).
+
+Trees that have the same cells form a grove and share that shuffle. Only trees without a crown can.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+import operator
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskward.kernels.bagging import Binning, bootstrap_weights
 from riskward.kernels.growth import Growth
-from riskward.kernels.points import Layout, Points, mix, to_lists, to_matrix, with_columns
+from riskward.kernels.points import Layout, to_lists, with_columns
 from riskward.kernels.trees import LEAF, Trees
-from riskward.operators.tree_growing import grow_by_levels
-from riskward.runtime.blocks import Blocks
-from riskward.runtime.tasks import extended, map_blocks
+from riskward.runtime.blocks import as_blocks, decide_by_tree
+from riskward.runtime.tasks import BLOCK_ROWS, extended, map_blocks
 
 GROVES = 8
 
-# The most distinct rows that one task grows trees on.
-CELL_ROWS = 65_536
-
-# A crown splits only nodes with at least one in this many rows, which bounds its size. A leaf that is still too
-# large for a task is divided further by a hash of the vectors.
-CROWN_BREADTH = 4_096
+# A node whose sample has this many rows or more is split on the cluster.
+CELL_ROWS = 262_144
 
 NO_FOLD = -1
 
-# Only the bin edges of the crowns come from a sample; every row is counted in every split.
-_EDGE_SAMPLE_ROWS = 20_000
+_PLACES_AT_ONCE = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -67,6 +63,10 @@ class Grove:
         copies = block["copies"].to_numpy() * (block["fold"].to_numpy() != self.left_out)
         return bootstrap_weights(block["key"].to_numpy(), copies, tree) if self.bootstrap else copies.astype(float)
 
+    def one_by_one(self) -> Iterator[Grove]:
+        for tree, depth in zip(self.trees, self.max_depths):
+            yield Grove([tree], [depth], self.min_rows, self.bootstrap, self.left_out)
+
 
 def plan_groves(candidates: Sequence[ForestSettings], left_out: int = NO_FOLD, count: int = GROVES) -> list[Grove]:
     """Groves that contain all candidates: a smaller or shallower forest is a part of a larger and deeper one."""
@@ -83,84 +83,71 @@ def plan_groves(candidates: Sequence[ForestSettings], left_out: int = NO_FOLD, c
 
 @dataclass(frozen=True)
 class Canopy:
-    """The groves, their ``crowns``, and for each node of each crown the number of ``cells`` below it."""
+    """The groves and their ``crowns``. Cells are numbered as the nodes of all crowns, one crown after another.
+
+    A leaf of a crown that still has ``cell_rows`` cannot be split at all, and is a leaf of its tree.
+    """
 
     binning: Binning
     groves: Sequence[Grove]
     crowns: Sequence[Trees]
-    cells: Sequence[np.ndarray]
+    cell_rows: int = CELL_ROWS
 
     @classmethod
-    def flat(cls, layout: Layout, groves: Sequence[Grove]) -> Canopy:
+    def flat(cls, binning: Binning, groves: Sequence[Grove]) -> Canopy:
         """No crowns: every grove is a single cell."""
         stump = Trees(1, np.zeros(1, int), np.zeros(1, int), np.full(1, LEAF), np.zeros((1, 2)))
-        return cls(Binning(layout, []), groves, [stump] * len(groves), [np.ones(1, int)] * len(groves))
+        return cls(binning, groves, [stump] * len(groves))
 
     @classmethod
-    def grow(cls, rows: DataFrame, layout: Layout, groves: Sequence[Grove], seed: int) -> Canopy:
-        """``rows`` are distinct vectors with their ``label``, ``fold``, number of ``copies`` and random ``key``."""
-        count, copies = rows.agg(F.count("*"), F.sum("copies")).first()
-        if count <= CELL_ROWS:
-            return cls.flat(layout, groves)
-
-        drawn = rows.where(F.pmod("key", F.lit(math.ceil(count / _EDGE_SAMPLE_ROWS))) == 0)
-        sample = drawn.select("numbers").limit(2 * _EDGE_SAMPLE_ROWS).toArrow()
-        binning = Binning.fit(layout, to_matrix(sample["numbers"]))
-        fewest_to_split = copies * max(CELL_ROWS / count, 1 / CROWN_BREADTH)
-
-        def start(number: int, grove: Grove) -> Growth:
-            min_rows = max(fewest_to_split, grove.min_rows)
-            return Growth(binning.features, 2, [(seed, number)], max(grove.max_depths), min_rows)
-
-        def read(block: pa.Table):
-            block = block.sort_by("label")
-            labels = block["label"].to_numpy()
-            return binning.codes(Points.of(block)), labels, lambda number: groves[number].weights(block, ~number)
-
-        blocks = Blocks.pack(rows, count)
-        crowns = grow_by_levels(blocks, [start(number, grove) for number, grove in enumerate(groves)], read)
-
-        def count_rows(block: pa.Table):
-            codes, folds = binning.codes(Points.of(block)), block["fold"].to_numpy()
-            for grove, crown in zip(groves, crowns):
-                yield np.bincount(crown.leaves(binning.features, codes)[0], folds != grove.left_out, len(crown.left))
-
-        loads = blocks.sum(count_rows, [crown.left.shape for crown in crowns])
-        return cls(binning, groves, crowns, [np.ceil(load / CELL_ROWS).astype(int) for load in loads])
+    def grow(cls, rows: DataFrame, binning: Binning, groves: Sequence[Grove], seed: int) -> Canopy:
+        """``rows`` are distinct cases with ``codes``, ``label``, ``fold``, number of ``copies`` and random ``key``."""
+        if (count := rows.count()) < CELL_ROWS:
+            return cls.flat(binning, groves)
+        groves = [single for grove in groves for single in grove.one_by_one()]
+        growths = {
+            number: Growth(binning.features, 2, [(seed, *g.trees)], g.max_depths, max(CELL_ROWS, g.min_rows))
+            for number, g in enumerate(groves)
+        }
+        blocks = as_blocks(rows, lambda block: block.sort_by("label"), count)
+        while unfinished := {number: growth for number, growth in growths.items() if not growth.is_finished}:
+            shared = blocks.context.broadcast(unfinished)
+            count_rows = partial(_histograms, binning, groves, shared)
+            growths |= decide_by_tree(blocks, len(unfinished), count_rows, operator.add, partial(_split, shared))
+            shared.unpersist()
+        blocks.unpersist()
+        return cls(binning, groves, [growth.trees() for growth in growths.values()], CELL_ROWS)
 
     @cached_property
-    def _first_cells(self) -> list[np.ndarray]:
-        counts = np.concatenate(self.cells)
-        return np.split(counts.cumsum() - counts, np.cumsum([len(cells) for cells in self.cells[:-1]], dtype=int))
+    def _first_cells(self) -> np.ndarray:
+        return np.cumsum([0, *(len(crown.left) for crown in self.crowns)])
 
     @property
     def cell_count(self) -> int:
-        return int(sum(cells.sum() for cells in self.cells))
-
-    @property
-    def is_flat(self) -> bool:
-        return self.cell_count == len(self.groves)
+        return sum(int((crown.left == LEAF).sum()) for crown in self.crowns)
 
     def owner(self, cell: int) -> tuple[Grove, Trees, int]:
         """The grove, the crown and the leaf of that crown that a cell belongs to."""
-        number = np.searchsorted([firsts[0] for firsts in self._first_cells], cell, "right") - 1
-        return self.groves[number], self.crowns[number], np.searchsorted(self._first_cells[number], cell, "right") - 1
+        number = self._first_cells.searchsorted(cell, "right") - 1
+        return self.groves[number], self.crowns[number], cell - self._first_cells[number]
 
-    def place(self, vectors: DataFrame) -> DataFrame:
-        """Each row once for each grove, with the ``cell`` that it falls into there."""
-        if self.is_flat:
-            return vectors.withColumn("cell", F.expr(f"explode(sequence(0L, {len(self.groves) - 1}L))"))
+    def cells_of(self, block: pa.Table) -> np.ndarray:
+        """For each grove and row, the cell that the row falls into; its complement if that is a leaf of the tree."""
+        (codes, extra), found = self.binning.unpack(block["codes"]), []
+        for crown, first in zip(self.crowns, self._first_cells):
+            leaves = crown.leaves(self.binning.features, codes, extra)[0]
+            found.append(np.where(crown.sizes[leaves] < self.cell_rows, first + leaves, ~(first + leaves)))
+        return np.array(found)
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Each row once for each grove, with its ``cell`` there."""
+        shared = rows.sparkSession.sparkContext.broadcast(self)
 
         def find_cells(block: pa.Table) -> pa.Table:
-            points = Points.of(block)
-            codes, extra = self.binning.codes(points), self.binning.extra_slot(points)
-            hashes, found = points.fingerprints(), []
-            for crown, firsts, cells in zip(self.crowns, self._first_cells, self.cells):
-                leaves, hashes = crown.leaves(self.binning.features, codes, extra)[0], mix(hashes)
-                found.append(firsts[leaves] + hashes.view(np.int64) % cells[leaves])
-            return with_columns(block, cell=to_lists(np.column_stack(found)))
-
-        placed = map_blocks(vectors, find_cells, extended(vectors.schema, "cell array<bigint>"))
+            return with_columns(block, cell=to_lists(shared.value.cells_of(block).T))
+
+        block_rows = min(BLOCK_ROWS, max(1, _PLACES_AT_ONCE // len(self.groves)))
+        placed = map_blocks(rows, find_cells, extended(rows.schema, "cell array<bigint>"), block_rows)
         return placed.withColumn("cell", F.explode("cell"))
 
     def to_dict(self) -> dict:
@@ -169,7 +156,7 @@ class Canopy:
             "edges": [edges.tolist() for edges in self.binning.edges],
             "groves": [asdict(grove) for grove in self.groves],
             "crowns": [crown.to_bytes().hex() for crown in self.crowns],
-            "cells": [cells.tolist() for cells in self.cells],
+            "cell_rows": self.cell_rows,
         }
 
     @classmethod
@@ -178,5 +165,15 @@ class Canopy:
             Binning(Layout.from_dict(stored["layout"]), [np.array(edges) for edges in stored["edges"]]),
             [Grove(**grove) for grove in stored["groves"]],
             [Trees.from_bytes(bytes.fromhex(crown)) for crown in stored["crowns"]],
-            [np.array(cells) for cells in stored["cells"]],
+            stored["cell_rows"],
         )
+
+
+def _histograms(binning: Binning, groves: Sequence[Grove], growths: Broadcast, block: pa.Table) -> Iterator[tuple]:
+    (codes, _), labels = binning.unpack(block["codes"]), block["label"].to_numpy()
+    for number, growth in growths.value.items():
+        yield number, growth.histogram(codes, labels, groves[number].weights(block, *groves[number].trees)[None])
+
+
+def _split(growths: Broadcast, number: int, histogram: np.ndarray) -> Growth:
+    return growths.value[number].after_split(histogram)

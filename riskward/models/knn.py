@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -28,17 +28,22 @@ def _as_donors(vectors: DataFrame, value: Column) -> DataFrame:
 class KnnModel:
     """The probability of death is the share of deaths among the ``k`` nearest ``voters``.
 
-    A voter is its own neighbour, and equal distances go to the lower ``case_id``. See ``NeighborIndex.search`` for
-    ``recall``.
+    A voter is its own neighbour, and equal distances go to the lower ``case_id``. For a ``recall`` below 1, see
+    ``NeighborIndex.approximate``.
     """
 
     voters: DataFrame
     k: int = NEIGHBORS
     recall: float = 1.0
 
+    @cached_property
+    def _index(self) -> NeighborIndex:
+        index = NeighborIndex.build(_as_donors(self.voters, F.col("label")), self.k)
+        return index.approximate(self.recall) if self.recall < 1 else index
+
     def neighbors(self, vectors: DataFrame) -> DataFrame:
         """Replace each row's vector by its ``neighbors``, whose ``value`` is their label."""
-        return NeighborIndex.build(_as_donors(self.voters, F.col("label")), self.k).search(vectors, recall=self.recall)
+        return self._index.search(vectors)
 
     def score(self, vectors: DataFrame) -> DataFrame:
         return with_scores(self.neighbors(vectors), mean_value()).drop("neighbors")

@@ -13,9 +13,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,12 +24,15 @@ from riskward.functions.numbers import sigmoid
 from riskward.kernels import newton
 from riskward.kernels.points import NO_SLOT, Layout, Points
 from riskward.models.classifier import with_scores
+from riskward.operators.categories import CategoryDictionary
+from riskward.operators.joins import lookup
 from riskward.operators.preparation import VECTOR
 from riskward.operators.sampling import fold_of
-from riskward.runtime.blocks import Blocks
+from riskward.runtime.blocks import as_blocks, sum_blocks
 from riskward.runtime.parallel import in_parallel
 from riskward.runtime.scratch import checkpoint
 from riskward.runtime.small import constant_array, local_table
+from riskward.schema import CASE_ID
 from riskward.sources.workspace import Workspace
 
 DEFAULT_C = 4
@@ -36,6 +40,9 @@ DEFAULT_C = 4
 # The most numbers that the curvature matrices of one pass may hold together.
 CURVATURE_CELLS = 16_000_000
 
+# Up to this many weights are a constant of the plan. More are joined as a table.
+INLINE_WEIGHTS = 20_000
+
 
 def log_odds(weight_of: Callable[[Column], Column], layout: Layout) -> Column:
     """A vector's log odds. An indicator may lack a weight, and the slot after the last is the intercept."""
@@ -54,12 +61,10 @@ def _columns(block: pa.Table) -> tuple[Points, np.ndarray, np.ndarray]:
     return Points.of(block), block["label"].to_numpy(), block["part"].to_numpy()
 
 
-def _fit_narrow(blocks: Blocks, layout: Layout, learns: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    (models, parts), size = learns.shape, layout.width + 1
-
+def _fit_narrow(blocks: RDD, layout: Layout, learns: np.ndarray, costs: np.ndarray) -> np.ndarray:
     def measure(weights: np.ndarray):
-        shapes = [(models,), (models, size), (parts, size, size)]
-        return blocks.sum(lambda block: newton.derivatives(*_columns(block), layout, learns, weights), shapes)
+        cells = learns.shape[1] * (layout.width + 1) ** 2
+        return sum_blocks(blocks, lambda block: newton.derivatives(*block, layout, learns, weights), cells)
 
     return newton.minimise(measure, layout, learns, costs)
 
@@ -89,16 +94,21 @@ def fit_each_part(vectors: DataFrame, layout: Layout, part: Column, parts: int,
     """One row of weights for each of the parts, numbered from 0, that ``part`` divides the vectors into."""
     rows = vectors.select(*VECTOR, "label", part.alias("part"))
     models = layout, np.eye(parts, dtype=bool), np.full(parts, float(c))
-    return _fit_narrow(Blocks.pack(rows), *models) if parts <= parts_per_pass(layout) else _fit_wide(rows, *models)
+    if parts > parts_per_pass(layout):
+        return _fit_wide(rows, *models)
+    weights = _fit_narrow(blocks := as_blocks(rows, _columns), *models)
+    blocks.unpersist()
+    return weights
 
 
 def cross_validate(vectors: DataFrame, layout: Layout, grid: Sequence[float], folds: int) -> np.ndarray:
     """The mean validation and training accuracy for each ``C``, over the folds of the vectors' ``turn``."""
     rows, search = vectors.select(*VECTOR, "label", fold_of(folds).alias("part")), newton.GridOfFolds(grid, folds)
-    blocks, models = Blocks.pack(rows), (layout, search.learns, search.costs)
+    blocks, models = as_blocks(rows, _columns), (layout, search.learns, search.costs)
     weights = _fit_narrow(blocks, *models) if folds <= parts_per_pass(layout) else _fit_wide(rows, *models)
-    shapes = [search.learns.shape, (folds,)]
-    return search.accuracies(*blocks.sum(lambda block: search.count_right(*_columns(block), layout, weights), shapes))
+    counts = sum_blocks(blocks, lambda block: search.count_right(*block, layout, weights), search.learns.size)
+    blocks.unpersist()
+    return search.accuracies(*counts)
 
 
 @dataclass(frozen=True)
@@ -113,13 +123,38 @@ class LogisticModel:
         """Both classes must occur. A larger ``c`` means a weaker penalty."""
         return cls(layout, fit_each_part(vectors, layout, F.lit(0), 1, c)[0].tolist())
 
+    def relative_to_modes(self, dictionary: CategoryDictionary) -> LogisticModel:
+        """The same model with each column's commonest value moved into the intercept.
+
+        Known values score as before. Setting no slot now means the commonest value, so a gap needs no filling and an
+        unseen value counts as the commonest.
+        """
+        weights, first = np.array(self.weights), 0
+        for known in dictionary.without_empty_columns().columns.values():
+            weights[-1] += (baseline := weights[first + known.mode_code])
+            weights[first : (first := first + known.size)] -= baseline
+        return LogisticModel(self.layout, weights.tolist())
+
     def score(self, vectors: DataFrame) -> DataFrame:
-        weight_of = partial(F.get, constant_array(self.weights, "double"))
-        return with_scores(vectors, sigmoid(log_odds(weight_of, self.layout)))
+        if len(self.weights) <= INLINE_WEIGHTS:
+            weight_of = partial(F.get, constant_array(self.weights, "double"))
+            return with_scores(vectors, sigmoid(log_odds(weight_of, self.layout)))
+        table = checkpoint(self._table(vectors.sparkSession).toDF("_slot", "_weight"))
+        products = (F.col("numbers")[place] * w for place, w in enumerate(self.weights[self.layout.indicators : -1]))
+        rows = vectors.withColumn("_sum", sum(products, F.lit(self.weights[-1])))
+        # A shuffled vector may have one slot more than there are columns.
+        for place in range(len(self.layout.category_sizes) + 1):
+            rows = lookup(rows.withColumn("_slot", F.get("slots", place)), table, ["_slot"], CASE_ID)
+            rows = rows.withColumn("_sum", F.expr("_sum + nvl(_weight, 0)")).drop("_slot", "_weight")
+        return with_scores(rows, sigmoid(F.col("_sum"))).drop("_sum")
+
+    def _table(self, spark: SparkSession) -> DataFrame:
+        slots = np.arange(self.layout.width, dtype=np.int32)
+        return spark.createDataFrame(pa.table({"slot": slots, "weight": np.array(self.weights[:-1], float)}))
 
     def named_weights(self, slot_names: DataFrame) -> DataFrame:
         """``Preparation.slot_names`` with each slot's ``weight``, and the intercept as slot -1."""
-        weighted = slot_names.withColumn("weight", constant_array(self.weights, "double")[F.col("slot")])
+        weighted = slot_names.join(self._table(slot_names.sparkSession), "slot")
         intercept = [(-1, "intercept", "intercept", self.weights[-1])]
         schema = "slot int, feature string, name string, weight double"
         return weighted.unionByName(local_table(slot_names.sparkSession, intercept, schema), allowMissingColumns=True)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskward.kernels.points import Layout
 from riskward.models.classifier import Classifier
@@ -13,6 +15,9 @@ from riskward.models.forest import ForestModel
 from riskward.models.grouped_logistic import GroupedLogisticModel
 from riskward.models.knn import KnnModel
 from riskward.models.logistic import LogisticModel
+from riskward.operators.categorical_imputation import CategoryImputer
+from riskward.operators.feature_table import CATEGORY_IMPUTER
+from riskward.operators.joins import union_all
 from riskward.operators.numeric_imputation import ChainedImputer
 from riskward.operators.preparation import Preparation, holdout_part, training_part
 from riskward.operators.profile import class_sizes
@@ -28,6 +33,11 @@ CLASSIFIERS = {
     "grouped_logistic": GroupedLogisticModel,
 }
 
+# The kinds that a study compares.
+KINDS = ("logistic", "knn", "forest")
+
+_CATEGORY_IMPUTER = f"features/{CATEGORY_IMPUTER}"
+
 
 @dataclass(frozen=True)
 class PreparedCases:
@@ -69,18 +79,65 @@ class PreparedCases:
         return self.preparation.slot_names(self.vectors.sparkSession)
 
 
+def score_with_all(models: Mapping[str, Classifier], vectors: DataFrame) -> DataFrame:
+    """The scores of several classifiers, told apart by ``model``."""
+    scores = in_parallel(vectors.sparkSession, *(partial(model.score, vectors) for model in models.values()))
+    return union_all(own.select(F.lit(name).alias("model"), "*") for name, own in zip(models, scores))
+
+
+def _fill(cases: DataFrame, category_imputer: CategoryImputer | None, imputer: ChainedImputer | None) -> DataFrame:
+    for step in filter(None, (category_imputer, imputer)):
+        cases = checkpoint(step.transform(cases))
+    return cases
+
+
+@dataclass(frozen=True)
+class SavedStudy:
+    """What a job has learned and left in its output folder."""
+
+    output: Workspace
+
+    @cached_property
+    def preparation(self) -> Preparation:
+        return Preparation.load(self.output.child("preparation"))
+
+    @cached_property
+    def imputer(self) -> ChainedImputer | None:
+        folder = self.output.child("preparation")
+        return ChainedImputer.load(folder) if folder.has("imputer.json") else None
+
+    @cached_property
+    def category_imputer(self) -> CategoryImputer | None:
+        folder = self.output.child(_CATEGORY_IMPUTER)
+        return CategoryImputer.load(folder) if self.output.has(_CATEGORY_IMPUTER) else None
+
+    @cached_property
+    def classifiers(self) -> dict[str, Classifier]:
+        return {kind: CLASSIFIERS[kind].load(self.output.child(kind)) for kind in KINDS}
+
+    def fill(self, cases: DataFrame) -> DataFrame:
+        """Cleaned and derived cases with their gaps filled just as those of the study's test cases were."""
+        return _fill(cases, self.category_imputer, self.imputer)
+
+    def score_vectors(self, vectors: DataFrame) -> DataFrame:
+        return score_with_all(self.classifiers, vectors)
+
+
 @dataclass(frozen=True)
 class RiskModel:
-    """All that it takes to go from feature columns to a probability of death."""
+    """All that it takes to go from feature columns, gaps and all, to a probability of death."""
 
     preparation: Preparation
     classifier: Classifier
     imputer: ChainedImputer | None = None
+    category_imputer: CategoryImputer | None = None
+
+    def fill(self, cases: DataFrame) -> DataFrame:
+        return _fill(cases, self.category_imputer, self.imputer)
 
     def score(self, cases: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """``prediction`` and ``prob`` for each case, with its identifying columns and those in ``keep``."""
-        filled = checkpoint(self.imputer.transform(cases)) if self.imputer else cases
-        return self.classifier.score(self.preparation.transform(filled, keep))
+        return self.classifier.score(self.preparation.transform(self.fill(cases), keep))
 
     def save(self, output: Workspace) -> None:
         """Write the folder ``preparation``, and beside it one that is named for the kind of classifier."""
@@ -89,6 +146,8 @@ class RiskModel:
             for step in filter(None, (self.imputer, self.preparation)):
                 step.save(folder)
 
+        if self.category_imputer:
+            output.stage(_CATEGORY_IMPUTER, self.category_imputer.save)
         output.stage("preparation", save_preparation)
         kind = next(name for name, kind in CLASSIFIERS.items() if isinstance(self.classifier, kind))
         output.stage(kind, self.classifier.save)
@@ -96,6 +155,5 @@ class RiskModel:
     @classmethod
     def load(cls, output: Workspace, kind: str) -> RiskModel:
         """The model of one of the ``CLASSIFIERS`` kinds from a job's output folder."""
-        folder = output.child("preparation")
-        imputer = ChainedImputer.load(folder) if folder.has("imputer.json") else None
-        return cls(Preparation.load(folder), CLASSIFIERS[kind].load(output.child(kind)), imputer)
+        saved = SavedStudy(output)
+        return cls(saved.preparation, CLASSIFIERS[kind].load(output.child(kind)), saved.imputer, saved.category_imputer)

@@ -1,107 +1,170 @@
 """Filling categorical gaps by predicting each column from the others with a shallow random forest.
 
-The work is done on the distinct combinations of values, weighted by their number of cases. These are far fewer
-than the cases in a large table, and the cases themselves are touched only to count them and to join the result.
+The work is done on the distinct combinations of values, weighted by their number of cases, and these stay where they
+are. For each level of a forest, tasks count the cells that occur, the counts meet by tree, and only the chosen splits
+and the leaves' votes come back. It is the same at every size, and no value is ever merged with another.
 """
 
-from collections import defaultdict
+from __future__ import annotations
+
+import io
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskward.kernels.category_forest import MAX_ROUNDS, CategoryForest, visit_until_settled
-from riskward.kernels.trees import Trees
-from riskward.operators.categories import Categories, CategoryDictionary, category_counts
+from riskward.kernels.category_forest import CategoryForest, merge_cells
+from riskward.kernels.points import to_lists, to_matrix, with_columns
+from riskward.operators.categories import CategoryDictionary
 from riskward.operators.joins import lookup
-from riskward.operators.preparation import is_training
-from riskward.operators.ranking import top_rows
-from riskward.operators.tree_growing import grow_by_levels
-from riskward.runtime.blocks import Blocks
-from riskward.runtime.parallel import cores
+from riskward.operators.preparation import holdout_part, training_part
+from riskward.runtime.blocks import as_blocks, decide_by_tree
 from riskward.runtime.scratch import checkpoint
-from riskward.runtime.small import constant_array
-from riskward.schema import CASE_ID
-
-# The commonest values of a column are classes of their own. Any beyond them, each below a thousandth of the cases,
-# form one class that trees learn from but never predict.
-MAX_CLASSES = 999
-
-# Up to this many combinations, some 40 MB, tasks grow whole trees side by side. Beyond, all grow level by level.
-TASK_ROWS = 1_048_576
-
-
-def impute_chained(cases: DataFrame, columns: Sequence[str], max_rounds: int = MAX_ROUNDS, seed: int = 0) -> DataFrame:
-    """The cases with the gaps of text ``columns`` filled, learning from training cases alone.
-
-    Gaps start at the commonest value. Each round predicts them again, column by column and fewest gaps first,
-    until a round changes nothing. A column without any value keeps its gaps.
-    """
-    flagged = cases.withColumn("_copies", is_training(cases).cast("int"))
-    dictionary, gaps = _common_values(flagged, columns)
-    known = dictionary.columns
-    order = [list(known).index(name) for name in sorted((name for name in known if name in gaps), key=gaps.get)]
-    if len(known) < 2 or not order:
-        return dictionary.fill_gaps(cases)
-
-    codes = (f"IF(`{n}` IS NULL, {~c.mode_code}, coalesce(`{n}_code`, {c.size}))" for n, c in known.items())
-    coded = dictionary.encode(flagged).withColumn("start", F.array(*map(F.expr, codes)).cast("array<smallint>"))
-    distinct = checkpoint(coded.groupBy("start").agg(F.sum("_copies").alias("copies")))
-    count, sizes = distinct.count(), np.array([c.size + 1 for c in known.values()])
-    blocks = Blocks.pack(distinct.selectExpr("start AS codes", "copies"), count)
-
-    def refill(target: int) -> bool:
-        nonlocal blocks
-        blocks, changed = _refill(blocks, count, CategoryForest(target, sizes, seed=seed))
-        return changed
-
-    visit_until_settled(order, refill, max_rounds)
-    start = ", ".join(f"IF(codes[{p}] < 0, {~c.mode_code}S, codes[{p}])" for p, c in enumerate(known.values()))
-    results = blocks.rows("codes array<smallint>").where("array_min(codes) < 0")
-    results = checkpoint(results.selectExpr(f"array({start}) AS start", "codes"))
-    fills = {
-        name: F.coalesce(name, F.get(constant_array(c.values, "string"), F.expr(f"~int(codes[{place}])")))
-        for place, (name, c) in enumerate(known.items())
-        if place in order
-    }
-    return lookup(coded, results, ["start"], CASE_ID).withColumns(fills).select(*cases.columns)
-
-
-def _common_values(flagged: DataFrame, columns: Sequence[str]) -> tuple[CategoryDictionary, dict[str, int]]:
-    """The classes of the columns that have training values, and the training gaps of those that have any gap."""
-    counts = category_counts(flagged, columns, totals=["_copies"]).where("_copies > 0 OR value IS NULL")
-    gaps_first = [F.isnotnull("value"), F.desc("_copies"), "value"]
-    tallies = defaultdict(dict)
-    for entry in top_rows(counts, ["feature"], gaps_first, MAX_CLASSES + 1).collect():
-        tallies[entry["feature"]][entry["value"]] = entry["_copies"]
-    gaps = {name: tally.pop(None) for name, tally in tallies.items() if None in tally}
-    return CategoryDictionary({name: Categories.of(tallies[name]) for name in columns if tallies[name]}), gaps
-
-
-def _grow(blocks: Blocks, count: int, forest: CategoryForest) -> list[Trees]:
-    """The trees in order. Both ways of growing them give the same trees."""
-    if count > TASK_ROWS:
-        return grow_by_levels(blocks, [forest.growth([n]) for n in range(forest.trees)], forest.training_rows)
-    shares = np.array_split(np.arange(forest.trees), min(forest.trees, cores(blocks.packed.sparkSession)))
-
-    def grow_share(block: pa.Table, task: int) -> pa.Table:
-        grown = [trees.to_bytes() for trees in forest.grow(block, shares[task])]
-        return pa.table({"task": [task] * len(grown), "trees": grown})
-
-    grown = blocks.share_out(len(shares), grow_share, "task int, trees binary").toArrow().sort_by("task")
-    return [*map(Trees.from_bytes, grown["trees"].to_pylist())]
-
-
-def _refill(blocks: Blocks, count: int, forest: CategoryForest) -> tuple[Blocks, bool]:
-    trees = _grow(blocks, count, forest)
-    changed_blocks = blocks.packed.sparkSession.sparkContext.accumulator(0)
-
-    def refill_block(block: pa.Table) -> pa.Table:
-        refilled, changed = forest.refill(block, trees)
-        changed_blocks.add(int(changed))
-        return refilled
-
-    # A retried task may count twice, which cannot turn a zero into more.
-    return blocks.map(refill_block), changed_blocks.value > 0
+from riskward.runtime.tasks import map_blocks, map_partitions
+from riskward.schema import CASE_ID, SPLIT
+from riskward.sources.workspace import Workspace
+
+TREES = 100
+DEPTH = 5
+MAX_ROUNDS = 10
+
+
+@dataclass(frozen=True)
+class CategoryImputer:
+    """The training values, and the last forest of each column in the order of their visits."""
+
+    dictionary: CategoryDictionary
+    forests: Sequence[CategoryForest]
+    max_rounds: int = MAX_ROUNDS
+
+    @classmethod
+    def fit_transform(
+        cls, cases: DataFrame, columns: Sequence[str], max_rounds: int = MAX_ROUNDS, seed: int = 0
+    ) -> tuple[CategoryImputer, DataFrame]:
+        """Learn from the training cases while filling their text ``columns``; other cases go through ``transform``.
+
+        Gaps start at the commonest value. Each round predicts them again, column by column and fewest gaps first,
+        until a round changes nothing. A column without any value keeps its gaps.
+        """
+        training = training_part(cases)
+        dictionary = CategoryDictionary.fit(training, columns).without_empty_columns()
+        coded, known = _with_codes(training, dictionary), list(dictionary.columns.values())
+        distinct = checkpoint(coded.groupBy("codes").agg(F.count("*").alias("copies")))
+        gap_counts = (f"sum(IF(codes[{place}] < 0, copies, 0))" for place in range(len(known)))
+        count, *gaps = distinct.selectExpr("count(*)", *gap_counts).first()
+        order = sorted((place for place in range(len(known)) if gaps[place]), key=gaps.__getitem__)
+        if len(known) < 2 or not order:
+            return cls(dictionary, []), dictionary.fill_gaps(cases)
+
+        sizes = np.array([categories.size for categories in known])
+        seedlings = [CategoryForest.seedlings(target, sizes, TREES, seed) for target in order]
+        forests, results = _run_rounds(distinct, count, seedlings, max_rounds)
+        start = ", ".join(f"IF(codes[{p}] < 0, {~c.mode_code}, codes[{p}])" for p, c in enumerate(known))
+        results = results.selectExpr(f"array({start}) AS start", "codes")
+        imputer = cls(dictionary, forests, max_rounds)
+        filled = imputer._decoded(lookup(coded.withColumnRenamed("codes", "start"), results, ["start"], CASE_ID))
+        filled = filled.select(*cases.columns)
+        return imputer, filled.unionByName(imputer.transform(holdout_part(cases))) if SPLIT in cases.columns else filled
+
+    def transform(self, cases: DataFrame) -> DataFrame:
+        """Fill each case on its own, without a shuffle: the forests take turns until its fills stay the same.
+
+        Unseen values stay. A column that had no gaps in training has no forest, and gets its commonest value.
+        """
+        if not self.forests:
+            return self.dictionary.fill_gaps(cases)
+        forests, max_rounds = cases.sparkSession.sparkContext.broadcast(self.forests), self.max_rounds
+
+        def replay(block: pa.Table) -> pa.Table:
+            codes, moving = to_matrix(block["codes"]).T.copy(), np.arange(block.num_rows)
+            for _ in range(max_rounds):
+                before = after = codes.take(moving, axis=1)
+                for forest in forests.value:
+                    after = forest.refill(after)
+                codes[:, moving], moving = after, moving[(after != before).any(axis=0)]
+            return with_columns(block, codes=to_lists(codes.T))
+
+        coded = _with_codes(cases, self.dictionary)
+        return self._decoded(map_blocks(coded, replay, coded.schema)).select(*cases.columns)
+
+    def _decoded(self, coded: DataFrame) -> DataFrame:
+        fills = {name: F.expr(f"~codes[{place}]") for place, name in enumerate(self.dictionary.columns)}
+        return self.dictionary.fill_from_codes(coded, fills)
+
+    def save(self, folder: Workspace) -> None:
+        self.dictionary.save(folder)
+        for number, forest in enumerate(self.forests):
+            np.savez_compressed(content := io.BytesIO(), **vars(forest))
+            folder.write_bytes(f"forest-{number}.npz", content.getvalue())
+        folder.write_json("chain", {"forests": len(self.forests), "max_rounds": self.max_rounds})
+
+    @classmethod
+    def load(cls, folder: Workspace) -> CategoryImputer:
+        chain = folder.read_json("chain")
+        stored = (np.load(io.BytesIO(folder.read_bytes(f"forest-{number}.npz"))) for number in range(chain["forests"]))
+        forests = [CategoryForest(**{name: array[()] for name, array in arrays.items()}) for arrays in stored]
+        return cls(CategoryDictionary.load(folder), forests, chain["max_rounds"])
+
+
+def _with_codes(cases: DataFrame, dictionary: CategoryDictionary) -> DataFrame:
+    """Add ``codes``, with gaps at the commonest value and unseen values after all others."""
+    codes = (f"IF(`{n}` IS NULL, {~c.mode_code}, nvl(`{n}_code`, {c.size}))" for n, c in dictionary.columns.items())
+    coded = dictionary.encode(cases).withColumn("codes", F.array(*map(F.expr, codes)).cast("array<int>"))
+    return coded.select(*cases.columns, "codes")
+
+
+def _run_rounds(
+    distinct: DataFrame, count: int, seedlings: Sequence[CategoryForest], max_rounds: int
+) -> tuple[list[CategoryForest], DataFrame]:
+    """Each column's last forest, and the final ``codes`` of the combinations that have gaps."""
+    blocks = as_blocks(distinct, lambda b: (to_matrix(b["codes"]).T.copy(), b["copies"].to_numpy(), False), count)
+    forests, everything = {}, {seedling.target for seedling in seedlings}
+    outdated, visits = everything, 0
+    for seedling in list(seedlings) * max_rounds:
+        # A forest follows from its inputs, so a column is due again only after another one has changed.
+        if seedling.target in outdated:
+            forests[seedling.target] = _grow(blocks, seedling)
+            visits += 1
+            blocks, changed = _refill(blocks, forests[seedling.target], visits % len(seedlings) == 0)
+            outdated = (everything if changed else outdated) - {seedling.target}
+
+    def as_rows(packed: pa.Table) -> pa.Table:
+        codes = np.frombuffer(b"".join(packed["codes"].to_pylist()), np.int32).reshape(-1, len(seedlings[0].sizes))
+        return pa.table({"codes": to_lists(codes[(codes < 0).any(axis=1)])})
+
+    packed = distinct.sparkSession.createDataFrame(blocks.map(lambda block: (block[0].T.tobytes(),)), "codes binary")
+    results = checkpoint(map_partitions(packed, partial(map, as_rows), "codes array<int>", block_rows=None))
+    blocks.unpersist()
+    return list(forests.values()), results
+
+
+def _grow(blocks: RDD, forest: CategoryForest) -> CategoryForest:
+    for level in range(1, DEPTH + 1):
+        count, decide = partial(_count, forest), partial(forest.decide, is_last=level == DEPTH)
+        forest = forest.deepened(decide_by_tree(blocks, TREES, count, merge_cells, decide))
+    return forest
+
+
+def _count(forest: CategoryForest, block: tuple):
+    return forest.count(*block[:2])
+
+
+def _refill(blocks: RDD, forest: CategoryForest, cut_lineage: bool) -> tuple[RDD, bool]:
+    """The blocks with the target's gaps predicted again, and whether any fill changed."""
+
+    def refill(block: tuple) -> tuple:
+        codes, copies, _ = block
+        refilled = forest.refill(codes)
+        return refilled, copies, not np.array_equal(refilled, codes)
+
+    refilled = blocks.map(refill).persist(StorageLevel.MEMORY_AND_DISK)
+    if cut_lineage:
+        refilled.checkpoint()
+    changed = any(refilled.map(lambda block: block[2]).collect())
+    blocks.unpersist()
+    return refilled, changed

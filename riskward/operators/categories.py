@@ -6,7 +6,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskward.functions.literals import sql_list
@@ -14,7 +14,7 @@ from riskward.operators.columns import melt, name_features
 from riskward.operators.joins import lookup
 from riskward.operators.ranking import number_rows
 from riskward.runtime.scratch import checkpoint
-from riskward.runtime.small import collect_if_small, local_table
+from riskward.runtime.small import collect_if_small, constant_array, local_table
 from riskward.schema import CASE_ID
 from riskward.sources.workspace import Workspace
 
@@ -95,6 +95,22 @@ class CategoryDictionary:
                 inline[code] = F.expr(f"nullifzero(array_position(array{sql_list(known.values)}, {text})) - 1")
         return rows.withColumns(inline)
 
+    def fill_from_codes(self, rows: DataFrame, codes: Mapping[str, Column], identity: str = CASE_ID) -> DataFrame:
+        """Replace the nulls of each named column by the value that has the given code."""
+        values, joined = {}, rows
+        for name, code in codes.items():
+            known, value = self.columns[name], f"_{name}_value"
+            if known.values is None:
+                entries = self.unlisted.where(F.col("feature") == name).select("code", "value").toDF("_code", value)
+                joined = lookup(joined.withColumn("_code", code.cast("long")), entries, ["_code"], identity)
+            else:
+                value = F.get(constant_array(known.values, "string"), code)
+            values[name] = F.coalesce(name, value)
+        return joined.withColumns(values).select(*rows.columns)
+
+    def without_empty_columns(self) -> CategoryDictionary:
+        return CategoryDictionary({name: known for name, known in self.columns.items() if known.size}, self.unlisted)
+
     def fill_gaps(self, rows: DataFrame) -> DataFrame:
         """Replace nulls by the column's commonest value; the smallest value wins a tie."""
         return rows.fillna({name: known.mode for name, known in self.columns.items() if known.size})

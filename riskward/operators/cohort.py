@@ -75,10 +75,14 @@ def clean_cohort(
     return cleaned.select(*keep, death_label("outcome").alias(LABEL), *features)
 
 
+def scorable_cases(reports: DataFrame) -> DataFrame:
+    """The reports that have all that the cohort asks for, the outcome aside, cleaned by the same rules."""
+    return clean_values(reports.dropna(subset=["age", "sex", "date_confirmation"]))
+
+
 def open_cases(reports: DataFrame) -> DataFrame:
-    """The reports that lack only an outcome to be in the cohort, cleaned by the same rules."""
-    waiting = reports.where(F.isnull("outcome")).dropna(subset=["age", "sex", "date_confirmation"])
-    return clean_values(waiting)
+    """The scorable reports that have no outcome yet."""
+    return scorable_cases(reports.where(F.isnull("outcome")))
 
 
 def day_gaps(pairs: Sequence[tuple[str, str]] = DAY_GAPS) -> dict[str, Column]:

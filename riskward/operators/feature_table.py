@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskward.operators import selection
-from riskward.operators.categorical_imputation import impute_chained
+from riskward.operators.categorical_imputation import CategoryImputer
 from riskward.operators.categories import CategoryDictionary
 from riskward.operators.columns import CATEGORICAL, NUMERIC, columns_of_kind
 from riskward.operators.correlation import pair_correlations
@@ -17,9 +17,11 @@ from riskward.operators.preparation import training_part
 from riskward.operators.profile import screen_sparse_columns
 from riskward.runtime.parallel import in_parallel
 from riskward.runtime.scratch import checkpoint
-from riskward.schema import CASE_ID, LABEL, SPLIT
+from riskward.schema import CASE_ID, COORDINATES, LABEL, SPLIT
 from riskward.sources.workspace import Workspace
 
+CATEGORY_IMPUTER = "category_imputer"
+
 
 def known_at_triage(columns: Sequence[str]) -> list[str]:
     """The columns that do not come from the date of death or discharge, which gives the outcome away."""
@@ -31,6 +33,14 @@ def numeric_pairs(cases: DataFrame) -> DataFrame:
     return checkpoint(pair_correlations(cases, columns_of_kind(cases, NUMERIC, [CASE_ID])))
 
 
+def pairs_among(pairs: DataFrame, features: Sequence[str]) -> DataFrame:
+    return pairs.where(F.col("feature_a").isin(*features) & F.col("feature_b").isin(*features))
+
+
+def _kept(screen: DataFrame) -> list[str]:
+    return [row.column_name for row in screen.where("kept").collect()]
+
+
 def _chosen(scores: DataFrame) -> list[str]:
     return [feature for _, feature in sorted(scores.select("position", "feature").dropna().collect())]
 
@@ -42,41 +52,53 @@ class FeatureTable:
     cases: DataFrame
     categorical: list[str]
     numeric: list[str]
+    imputer: CategoryImputer
     screen: DataFrame
+    pairs: DataFrame
     categorical_scores: DataFrame
     numeric_scores: DataFrame
 
     @classmethod
-    def build(cls, cases: DataFrame, impute: bool = True) -> FeatureTable:
-        """Drop sparse columns, fill categorical gaps by chained forests if ``impute``, and choose features."""
+    def build(cls, cases: DataFrame) -> FeatureTable:
+        """Drop sparse columns, fill categorical gaps by chained forests, and choose features."""
         training = training_part(cases).drop(SPLIT)
 
-        def choose_categorical() -> tuple[DataFrame, DataFrame, DataFrame]:
+        def choose_categorical() -> tuple:
             screen = checkpoint(screen_sparse_columns(training))
-            kept = {row.column_name for row in screen.where("kept").collect()}
+            kept = _kept(screen)
             candidates = [name for name in columns_of_kind(training, CATEGORICAL) if name in kept]
-            filled = impute_chained(cases, candidates) if impute else cases
+            imputer, filled = CategoryImputer.fit_transform(cases, candidates)
             scores = selection.categorical_scores(training_part(filled), candidates)
-            return screen, filled, checkpoint(selection.choose_categorical(scores))
+            return screen, imputer, filled, checkpoint(selection.choose_categorical(scores))
 
-        def choose_numeric() -> DataFrame:
-            return checkpoint(selection.choose_numeric(numeric_pairs(training)))
+        def choose_numeric() -> tuple[DataFrame, DataFrame]:
+            return (pairs := numeric_pairs(training)), checkpoint(selection.choose_numeric(pairs))
 
         choices = in_parallel(cases.sparkSession, choose_categorical, choose_numeric)
-        (screen, filled, categorical_scores), numeric_scores = choices
+        (screen, imputer, filled, categorical_scores), (pairs, numeric_scores) = choices
         categorical, numeric = _chosen(categorical_scores), _chosen(numeric_scores)
         carried = [name for name in (SPLIT, CASE_ID, LABEL) if name in cases.columns]
         table = filled.select(*carried, *categorical, *(F.col(name).cast("double") for name in numeric))
-        return cls(table, categorical, numeric, screen, categorical_scores, numeric_scores)
+        return cls(table, categorical, numeric, imputer, screen, pairs, categorical_scores, numeric_scores)
 
-    def save(self, folder: Workspace) -> DataFrame:
-        """Write the table, its category dictionary, both score tables and the sparse columns; return the table."""
-        stored = folder.write_all(
-            feature_table=self.cases,
+    def save_evidence(self, folder: Workspace) -> None:
+        """Write both score tables, the sparse columns, and the correlations of all and of the chosen numbers."""
+        ranked = [name for name in _kept(self.screen) if name not in COORDINATES]
+        folder.write_all(
             categorical_scores=self.categorical_scores,
             numeric_scores=self.numeric_scores,
             sparse_columns=self.screen.where("NOT kept").drop("kept"),
-        )["feature_table"]
+            correlations=pairs_among(self.pairs, ranked),
+            chosen_correlations=pairs_among(self.pairs, [LABEL, *self.numeric]),
+        )
+
+    def save(self, folder: Workspace) -> None:
+        """Write the table with its category dictionary, the fitted imputer and the evidence."""
+        stored, *_ = in_parallel(
+            folder.spark,
+            lambda: folder.write("feature_table", self.cases),
+            lambda: folder.stage(CATEGORY_IMPUTER, self.imputer.save),
+            lambda: self.save_evidence(folder),
+        )
         dictionary = CategoryDictionary.fit(training_part(stored), self.categorical)
         folder.write("category_dictionary", dictionary.table(folder.spark))
-        return stored

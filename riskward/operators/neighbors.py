@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskward.kernels.boxes import SLOT_BUCKETS, Box, SplitTree
-from riskward.kernels.nearest import TIE_MARGIN, nearest, rounded
+from riskward.kernels.nearest import TIE_MARGIN, nearest, reach_for, rounded
 from riskward.kernels.points import NO_SLOT, Points, with_columns
 from riskward.operators.preparation import VECTOR
 from riskward.operators.ranking import top_rows
@@ -28,7 +28,7 @@ from riskward.runtime.cells import LANE_ROWS, meet
 from riskward.runtime.parallel import balanced, spread
 from riskward.runtime.scratch import checkpoint
 from riskward.runtime.small import constant_array
-from riskward.runtime.tasks import extended, map_blocks, map_partitions
+from riskward.runtime.tasks import extended, map_blocks, map_groups, map_partitions
 
 NEIGHBORS = 5
 
@@ -39,11 +39,9 @@ CELL_ROWS = 131_072
 SAMPLE_ROWS_PER_LEAF = 16
 SAMPLE_ROWS = (4_096, 262_144)
 
-# An approximate search tries each reach on about this many queries, if there are so many times more.
-PILOT_QUERIES = 1_000
-PILOT_REPAID_AT = 1_000
+# An approximate index takes its reach from trials in about this many cells.
+TRIAL_CELLS = 8
 
-_REACHES = (0.5, 0.6, 0.7, 0.75, 0.8, 0.85, 0.9, 1.0)
 _FOUND = "neighbors array<struct<rounded: double, id: bigint, squared: double, value: double>>"
 
 
@@ -65,9 +63,9 @@ class _Atlas:
         leaves = self.tree.locate(queries)
         return self.first_cell[leaves] + queries.fingerprints().view(np.int64) % self.cells[leaves]
 
-    def other_cells(self, block: pa.Table) -> Iterator[pa.Table]:
+    def other_cells(self, block: pa.Table, reach: float) -> Iterator[pa.Table]:
         """Each query once for every cell but its own that may hold a donor within its radius."""
-        home, limits = block["cell"].to_numpy(), (block["radius"].to_numpy() + TIE_MARGIN) * _reach(block)
+        home, limits = block["cell"].to_numpy(), (block["radius"].to_numpy() + TIE_MARGIN) * reach
         block = block.combine_chunks()
         for leaf, rows in self.tree.within(self.boxes, Points.of(block), limits):
             for cell in range(self.first_cell[leaf], self.first_cell[leaf] + self.cells[leaf]):
@@ -82,6 +80,7 @@ class NeighborIndex:
     donors: Broadcast | DataFrame
     k: int
     atlas: Broadcast | None = None
+    reach: float = 1.0
 
     @classmethod
     def build(cls, donors: DataFrame, k: int = NEIGHBORS, at_most: int | None = None) -> NeighborIndex:
@@ -116,33 +115,34 @@ class NeighborIndex:
         placed = located.withColumn("cell", first + F.pmod(F.xxhash64("leaf", "id"), count)).drop("leaf")
         return cls(placed, k, donors.sparkSession.sparkContext.broadcast(atlas))
 
-    def search(self, queries: DataFrame, rows: int | None = None, recall: float = 1.0) -> DataFrame:
+    def approximate(self, recall: float) -> NeighborIndex:
+        """An index that finds about that share of the true neighbours, and close ones for the rest.
+
+        It probes only the cells and leaves that come within ``reach`` times a query's squared radius. The reach that
+        this takes grows with the density of the donors, so it is measured on them, the same way at every size.
+        """
+
+        def measure(donors: pa.Table) -> pa.Table:
+            return pa.table({"reach": [reach_for(Points.of(donors.sort_by("id")), k, recall)]})
+
+        k = self.k
+        if self.atlas is None:
+            reaches = measure(self.donors.value)
+        else:
+            cells = int(self.atlas.value.cells.sum())
+            tried = self.donors.where(F.col("cell") % math.ceil(cells / TRIAL_CELLS) == 0)
+            reaches = map_groups(tried, ["cell"], cells, measure, "reach double").toArrow()
+        return replace(self, reach=float(np.sort(reaches["reach"]).mean()))
+
+    def search(self, queries: DataFrame, rows: int | None = None) -> DataFrame:
         """Replace each query's vector by its ``neighbors``: ``id``, ``value`` and ``squared`` distance.
 
         They are ordered by squared distance rounded to 6 decimals, then by id. The other columns must identify the
         query. ``rows``, roughly the number of queries, saves counting them.
-
-        A ``recall`` below 1 lets the search miss the rest of the true neighbours and return close ones instead. A
-        pilot search finds how far the radius can shrink for that. Queries too few to repay it are answered exactly.
         """
-        rows = queries.count() if rows is None else rows
-        if recall < 1 and rows >= PILOT_QUERIES * PILOT_REPAID_AT:
-            shrunk = queries.withColumn("reach", F.lit(self._reach_for(queries, rows, recall)))
-            return self._search(shrunk, rows).drop("reach")
-        return self._search(queries, rows)
-
-    def _reach_for(self, queries: DataFrame, rows: int, recall: float) -> float:
-        """The smallest share of the squared radius within which a sample of the queries has that recall."""
-        pilot = queries.selectExpr("xxhash64(*) AS draw", *VECTOR).where(f"pmod(draw, {rows // PILOT_QUERIES}) = 0")
-        trials = checkpoint(pilot.withColumn("reach", F.explode(constant_array(_REACHES, "double"))))
-        found = self._search(trials, PILOT_QUERIES * len(_REACHES)).select("draw", "reach", F.inline("neighbors"))
-        is_true = F.expr("rounded <= max(IF(reach = 1, rounded, NULL)) OVER (PARTITION BY draw)").cast("int")
-        recalls = found.withColumn("is_true", is_true).groupBy("reach").avg("is_true").collect()
-        return min((reach for reach, reached in recalls if reached >= recall), default=1.0)
-
-    def _search(self, queries: DataFrame, rows: int) -> DataFrame:
-        find, carried = partial(_find, k=self.k), queries.drop(*VECTOR)
-        queries, donors, atlas = balanced(queries, rows, *LANE_ROWS), self.donors, self.atlas
+        donors, atlas, reach = self.donors, self.atlas, self.reach
+        find, carried = partial(_find, k=self.k, reach=reach), queries.drop(*VECTOR)
+        queries = balanced(queries, queries.count() if rows is None else rows, *LANE_ROWS)
         if atlas is None:
             return map_blocks(queries, lambda block: find(block, donors.value), extended(carried.schema, _FOUND))
 
@@ -151,14 +151,14 @@ class NeighborIndex:
 
         def send_abroad(blocks: Iterator[pa.Table]) -> Iterator[pa.Table]:
             for block in blocks:
-                yield from atlas.value.other_cells(block)
+                yield from atlas.value.other_cells(block, reach)
 
         sent = map_blocks(queries, send_home, extended(queries.schema, "cell bigint"))
         at_home = meet(sent, donors, find, extended(sent.schema, _FOUND))
         at_home = checkpoint(at_home.withColumn("_query", F.monotonically_increasing_id()))
 
         radius = F.expr(f"coalesce(get(neighbors, {self.k - 1}).squared, double('inf')) AS radius")
-        leaving = at_home.select("_query", "cell", radius, *VECTOR, *({"reach"} & set(queries.columns)))
+        leaving = at_home.select("_query", "cell", radius, *VECTOR)
         probes = map_partitions(leaving, send_abroad, leaving.schema)
         abroad = meet(probes, donors, find, f"_query bigint, {_FOUND}").where("size(neighbors) > 0")
         nearer = abroad.groupBy("_query").agg(F.flatten(F.collect_list("neighbors")).alias("nearer"))
@@ -179,14 +179,10 @@ def _leaf_extents(located: DataFrame, sample: Points) -> DataFrame:
     )
 
 
-def _reach(queries: pa.Table) -> np.ndarray | float:
-    return queries["reach"].to_numpy() if "reach" in queries.column_names else 1.0
-
-
-def _find(queries: pa.Table, donors: pa.Table, k: int) -> pa.Table:
+def _find(queries: pa.Table, donors: pa.Table, k: int, reach: float) -> pa.Table:
     donors = donors.sort_by("id")
     radii = queries["radius"].to_numpy() if "radius" in queries.column_names else None
-    rows, squared = nearest(Points.of(queries), Points.of(donors), k, radii, _reach(queries))
+    rows, squared = nearest(Points.of(queries), Points.of(donors), k, radii, reach)
     found = rows >= 0
     fields = {
         "rounded": rounded(squared[found]),

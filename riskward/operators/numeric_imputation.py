@@ -24,6 +24,7 @@ from riskward.operators.neighbors import NEIGHBORS, NeighborIndex, mean_value
 from riskward.operators.preparation import is_training, training_part
 from riskward.operators.ranking import top_rows
 from riskward.operators.scaling import Scaler, Statistics
+from riskward.runtime.cells import meet
 from riskward.runtime.parallel import in_parallel
 from riskward.runtime.scratch import checkpoint
 from riskward.runtime.small import local_table
@@ -39,8 +40,6 @@ _FIRST_REACH_IN_VARIANCES = 9.0
 _REACH_HEADROOM = 2.0
 _FILLS = f"{SPLIT} string, {CASE_ID} bigint, feature string, value double"
 
-Changes = list[tuple[float, float]]
-
 
 def _usable(cases: DataFrame, columns: Sequence[str]) -> dict[str, Statistics]:
     scaler = Scaler.fit(training_part(cases), columns)
@@ -66,15 +65,19 @@ def _count_gaps(state: DataFrame, width: int) -> tuple[int, list[int]]:
     return training_rows, gaps
 
 
-def _predict(state: DataFrame, feature: int, training_rows: int, gaps: Sequence[int]) -> DataFrame:
-    """The rows with a gap in one feature, each with the ``fill`` that its neighbours in the others give."""
-    others = ", ".join(f"values[{other}]" for other in range(len(gaps)) if other != feature)
-    vector = ["CAST(array() AS array<int>) AS slots", f"CAST(array({others}) AS array<double>) AS numbers"]
+def _position(feature: int, width: int, source: str = "values") -> list[str]:
+    """The vector that a row's other features make."""
+    others = ", ".join(f"{source}[{other}]" for other in range(width) if other != feature)
+    return ["CAST(array() AS array<int>) AS slots", f"CAST(array({others}) AS array<double>) AS numbers"]
+
+
+def _donors(state: DataFrame, feature: int, width: int, source: str = "values") -> DataFrame:
     donors = state.where(f"trains AND observed[{feature}] IS NOT NULL")
-    donors = donors.selectExpr(f"{CASE_ID} AS id", f"values[{feature}] AS value", *vector)
-    askers = state.where(f"observed[{feature}] IS NULL").selectExpr("*", *vector)
-    found = NeighborIndex.build(donors, NEIGHBORS, training_rows).search(askers, gaps[feature])
-    return found.withColumn("fill", mean_value()).drop("neighbors")
+    return donors.selectExpr(f"{CASE_ID} AS id", f"values[{feature}] AS value", *_position(feature, width, source))
+
+
+def _askers(state: DataFrame, feature: int, width: int) -> DataFrame:
+    return state.where(f"observed[{feature}] IS NULL").selectExpr("*", *_position(feature, width))
 
 
 def neighbor_fills(cases: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -87,8 +90,9 @@ def neighbor_fills(cases: DataFrame, columns: Sequence[str]) -> DataFrame:
     training_rows, gaps = _count_gaps(state, len(features))
 
     def fills_of(feature: int, name: str) -> DataFrame:
-        found = _predict(state, feature, training_rows, gaps)
-        return found.select(SPLIT, CASE_ID, F.lit(name).alias("feature"), F.col("fill").alias("value"))
+        index = NeighborIndex.build(_donors(state, feature, len(gaps)), NEIGHBORS, training_rows)
+        found = index.search(_askers(state, feature, len(gaps)), gaps[feature])
+        return found.select(SPLIT, CASE_ID, F.lit(name).alias("feature"), mean_value().alias("value"))
 
     searches = [partial(fills_of, feature, name) for feature, name in enumerate(features) if gaps[feature]]
     return union_all(in_parallel(spark, *searches) or [local_table(spark, [], _FILLS)])
@@ -103,29 +107,15 @@ def apply_fills(cases: DataFrame, fills: DataFrame, columns: Sequence[str]) -> D
 
 @dataclass(frozen=True)
 class StopRule:
-    """Imputation ends after ``max_rounds``, or once no training row changes by ``tolerance`` times the largest value.
-
-    Some fills cycle for ever. With ``min_progress``, imputation also ends at the first round that fails to cut the
-    total change by that share, since little but cycling is left then.
-    """
+    """Imputation ends after ``max_rounds``, or once no training row changes by ``tolerance`` of the largest value."""
 
     max_rounds: int = 100
     tolerance: float = 1e-3
-    min_progress: float | None = None
-
-    def last_round(self, changes: Changes, largest_value: float) -> int | None:
-        """The round at which to stop, given each round's largest and total change; None to go on."""
-        previous = np.inf
-        for number, (peak, total) in enumerate(changes, 1):
-            stalled = self.min_progress is not None and total > (1 - self.min_progress) * previous
-            if peak < self.tolerance * largest_value or stalled or number >= self.max_rounds:
-                return number
-            previous = total
-        return None
 
-
-# The rule of the studies, which need settled fills and not those of one particular round.
-UNTIL_STALLED = StopRule(min_progress=0.1)
+    def last_round(self, peaks: Sequence[float], largest_value: float) -> int | None:
+        """The round at which to stop, given each round's largest change; None to go on."""
+        ends = (n for n, peak in enumerate(peaks, 1) if peak < self.tolerance * largest_value or n >= self.max_rounds)
+        return next(ends, None)
 
 
 @dataclass(frozen=True)
@@ -145,25 +135,14 @@ class ChainedImputer:
         cls, cases: DataFrame, columns: Sequence[str], rule: StopRule = StopRule()
     ) -> tuple[ChainedImputer, DataFrame]:
         """Learn from the training cases and fill all cases, in the same passes."""
-        training, features = training_part(cases).select(CASE_ID, *columns), _usable(cases, columns)
-        if not features:
-            return cls(training, columns, 1), cases
-        keyed = _with_state(cases, features)
-        # Equal rows get equal fills, and only the first few of them can donate, so the rest wait for the result.
-        distinct = top_rows(keyed, ["trains", "observed"], [CASE_ID], NEIGHBORS, "copy").where("trains OR copy = 1")
-        start = checkpoint(distinct.select(CASE_ID, "copy", "trains", "observed", "values"))
-        state, rounds = _Rounds(start, list(features.values())).run(rule)
-
-        results = state.where("copy = 1").select("trains", "observed", "values")
-        filled = lookup(keyed.drop("values"), results, ["trains", "observed"], CASE_ID)
-        filled = filled.withColumns({name: F.expr(f"values[{place}]") for place, name in enumerate(features)})
-        return cls(training, columns, rounds), filled.select(*cases.columns)
+        filled, rounds = _fill_by_rounds(cases, columns, rule, replaying=False)
+        return cls(training_part(cases).select(CASE_ID, *columns), columns, rounds), filled
 
     def transform(self, cases: DataFrame) -> DataFrame:
-        """Fill new cases, by taking them through the same rounds as the training cases."""
+        """Fill new cases, by taking them through the same rounds as the training cases of their islands."""
         new = cases.withColumnRenamed(SPLIT, "_own_split").withColumn(SPLIT, F.lit(TEST))
         together = new.unionByName(self.training.withColumn(SPLIT, F.lit(TRAIN)), allowMissingColumns=True)
-        _, filled = self.fit_transform(together, self.columns, StopRule(self.rounds, tolerance=0.0))
+        filled, _ = _fill_by_rounds(together, self.columns, StopRule(self.rounds, tolerance=0.0), replaying=True)
         return filled.where(F.col(SPLIT) == TEST).drop(SPLIT).withColumnRenamed("_own_split", SPLIT)
 
     def save(self, folder: Workspace) -> None:
@@ -175,16 +154,56 @@ class ChainedImputer:
         return cls(folder.read("donors"), **folder.read_json("imputer"))
 
 
+def _fill_by_rounds(cases: DataFrame, columns: Sequence[str], rule: StopRule, replaying: bool) -> tuple[DataFrame, int]:
+    if not (features := _usable(cases, columns)):
+        return cases, 1
+    keyed = _with_state(cases, features)
+    # Equal rows get equal fills, and only the first few of them can donate, so the rest wait for the result.
+    distinct = top_rows(keyed, ["trains", "observed"], [CASE_ID], NEIGHBORS, "copy").where("trains OR copy = 1")
+    start = checkpoint(distinct.select(CASE_ID, "copy", "trains", "observed", "values"))
+    state, rounds = _Rounds(start, list(features.values()), replaying).run(rule)
+
+    results = state.where("copy = 1").select("trains", "observed", "values")
+    filled = lookup(keyed.drop("values"), results, ["trains", "observed"], CASE_ID)
+    filled = filled.withColumns({name: F.expr(f"values[{place}]") for place, name in enumerate(features)})
+    return filled.select(*cases.columns), rounds
+
+
+def fill_within_cells(cases: DataFrame, donors: DataFrame, rule: StopRule = StopRule()) -> DataFrame:
+    """Chained imputation in very many small cohorts: add ``values`` and ``rounds`` to cases with ``observed`` numbers.
+
+    Each case learns from the ``donors`` of its ``cell``, which the caller bounds.
+    """
+
+    def fill(asking: pa.Table, training: pa.Table) -> pa.Table:
+        known = to_matrix(training.sort_by(CASE_ID)["observed"])
+        values, usable = np.vstack([known, to_matrix(asking["observed"])]), ~np.isnan(known).all(axis=0)
+        known, gaps = known[:, usable], np.isnan(values[:, usable])
+        low, high = (end(known, axis=0) for end in (np.nanmin, np.nanmax))
+        start = np.where(gaps, np.where(low < high, np.nanmean(known, axis=0), low), values[:, usable])
+        order = [place for place in np.isnan(known).sum(axis=0).argsort(kind="stable") if low[place] < high[place]]
+        chain = Chain(start, gaps, np.arange(len(values)) < len(known), NEIGHBORS)
+        rounds = len(chain.run(order, rule.max_rounds, rule.tolerance * np.abs([low, high]).max(initial=0)))
+        values[:, usable] = chain.values
+        own = values[len(known) :]
+        filled = pa.FixedSizeListArray.from_arrays(pa.array(own.ravel(), from_pandas=True), own.shape[1])
+        return with_columns(asking, values=filled, rounds=np.full(len(own), rounds))
+
+    return meet(cases, donors, fill, extended(cases.schema, "values array<double>, rounds int"))
+
+
 class _Rounds:
     """Runs the rounds in one of two ways with equal results.
 
-    In general every visit of a feature is a nearest-neighbour join. But where the rows fall into islands of bounded
-    size, a task takes each island through many rounds at once, which saves hundreds of shuffles. Afterwards it is
-    checked that no search could have reached another island; if one could, those islands are merged and run again.
+    In general they are ``_JoinedRounds``, which spread a region of any size over the cluster. But where the rows fall
+    into islands of bounded size, a task takes each island through many rounds at once, which saves hundreds of
+    shuffles. Afterwards it is checked that no search could have reached another island; if one could, those islands
+    are merged and run again.
     """
 
-    def __init__(self, start: DataFrame, features: Sequence[Statistics]):
-        self.start = start
+    def __init__(self, start: DataFrame, features: Sequence[Statistics], replaying: bool):
+        """When ``replaying``, only the fills of rows that do not train are wanted."""
+        self.start, self.replaying = start, replaying
         self.training_rows, self.gaps = _count_gaps(start, len(features))
         self.largest_value = max(statistics.largest for statistics in features)
         # A constant feature's gaps start at their final value.
@@ -202,42 +221,32 @@ class _Rounds:
     def run(self, rule: StopRule) -> tuple[DataFrame, int]:
         """The final state and the number of rounds."""
         state, history = self.start, []
-        while True:
-            # The first round goes alone because it is the likeliest to merge islands.
-            ahead = rule.max_rounds - len(history) if history and rule.min_progress is None else 1
-            advanced, changes = self._advance(state, ahead)
-            last = rule.last_round(history + changes, self.largest_value)
-            if last is not None and last < len(history) + len(changes):
-                rule = replace(rule, max_rounds=last)
-                continue
-            state, history = advanced, history + changes
-            if last is not None:
-                return state, last
-
-    def _advance(self, state: DataFrame, most_rounds: int) -> tuple[DataFrame, Changes]:
         while self.islands and self.islands.heaviest_load() <= ISLAND_LOAD:
-            if outcome := self._advance_islands(state, most_rounds):
-                return outcome
-        return self._advance_by_joins(state)
-
-    def _advance_by_joins(self, state: DataFrame) -> tuple[DataFrame, Changes]:
-        state = state.withColumn("change", F.lit(0.0))
-        for feature in self.order:
-            values = ", ".join("fill" if place == feature else f"values[{place}]" for place in range(len(self.gaps)))
-            refilled = _predict(state, feature, self.training_rows, self.gaps).withColumns(
-                {"values": F.expr(f"array({values})"), "change": F.expr(f"change + abs(fill - values[{feature}])")}
-            )
-            others = state.where(f"observed[{feature}] IS NOT NULL").coalesce(self.start.rdd.getNumPartitions())
-            state = checkpoint(others.unionByName(refilled.drop("fill")))
-        return state.drop("change"), [tuple(state.where("trains").agg(F.max("change"), F.sum("change")).first())]
-
-    def _advance_islands(self, state: DataFrame, rounds: int) -> tuple[DataFrame, Changes] | None:
+            # The first round goes alone because it is the likeliest to merge islands.
+            ahead = rule.max_rounds - len(history) if history or self.replaying else 1
+            if outcome := self._advance_islands(state, ahead, rule):
+                advanced, peaks = outcome
+                last = rule.last_round(history + peaks, self.largest_value)
+                if last == len(history) + len(peaks):
+                    return advanced, last
+                if last is None:
+                    state, history = advanced, history + peaks
+                else:
+                    rule = replace(rule, max_rounds=last)
+        joined = _JoinedRounds(state, self.order, self.training_rows, self.gaps)
+        while (last := rule.last_round(history, self.largest_value)) is None:
+            history.append(joined.run_round())
+        return joined.state(), last
+
+    def _advance_islands(self, state: DataFrame, rounds: int, rule: StopRule) -> tuple[DataFrame, list[float]] | None:
         placed = self.islands.place(state)
-        schema = extended(placed.schema, "report struct<widest: double, peaks: array<double>, totals: array<double>>")
-        run = partial(_run_island, order=self.order, rounds=rounds)
+        schema = extended(placed.schema, "report struct<widest: double, peaks: array<double>>")
+        # Only an island that is alone can tell by itself when all rows have settled.
+        settled_below = rule.tolerance * self.largest_value * (len(self.islands) == 1)
+        run = partial(_run_island, self.order, rounds, settled_below, self.replaying)
         advanced = checkpoint(map_groups(placed, ["island"], len(self.islands), run, schema))
         reports = sorted(advanced.where("report IS NOT NULL").select("island", "report.*").collect())
-        _, widest, peaks, totals = map(np.array, zip(*reports))
+        _, widest, peaks = map(np.array, zip(*reports))
 
         if len(self.islands) > 1:
             clearances, needed = self.islands.clearances(), widest + TIE_MARGIN
@@ -245,15 +254,78 @@ class _Rounds:
             self.islands = self.islands.merged(np.where(np.isinf(needed), clearances, _REACH_HEADROOM * needed))
             if (needed >= clearances).any():
                 return None
-        return advanced.select(*state.columns), list(zip(peaks.max(axis=0), totals.sum(axis=0)))
+        return advanced.select(*state.columns), list(peaks.max(axis=0))
 
 
-def _run_island(rows: pa.Table, order: Sequence[int], rounds: int) -> pa.Table:
+def _run_island(order: Sequence[int], rounds: int, settled_below: float, replaying: bool, rows: pa.Table) -> pa.Table:
     """An island's rows after some rounds. Its first row carries the report."""
     rows = rows.sort_by(CASE_ID)
     values, gaps = to_matrix(rows["values"]).copy(), np.isnan(to_matrix(rows["observed"]))
     chain = Chain(values, gaps, rows["trains"].to_numpy(), NEIGHBORS)
-    peaks, totals = zip(*(chain.run_round(order) for _ in range(rounds)))
-    report = pa.array([{"widest": chain.widest, "peaks": peaks, "totals": totals}])
+    is_idle = replaying and not gaps[~chain.trains].any()
+    peaks = chain.run(() if is_idle else order, rounds, settled_below)
+    report = pa.array([{"widest": chain.widest, "peaks": peaks}])
     reports = pa.concat_arrays([report, pa.nulls(rows.num_rows - 1, report.type)])
     return with_columns(rows, values=to_lists(chain.values), report=reports)
+
+
+class _JoinedRounds:
+    """Rounds in which a visit is a neighbour join.
+
+    Complete rows never move, so they are indexed once and never written again. A row with gaps remembers the
+    ``radii`` of its searches and its values ``before`` their latest visits. It searches again only if it has moved
+    since, or if a donor has moved into or out of its radius.
+    """
+
+    def __init__(self, state: DataFrame, order: Sequence[int], training_rows: int, gaps: Sequence[int]):
+        self.order, self.training_rows, self.gaps, self.width = order, training_rows, gaps, len(gaps)
+        has_gap = F.expr(" OR ".join([*(f"observed[{feature}] IS NULL" for feature in order), "false"]))
+        self.complete, self.partitions = state.where(~has_gap), state.rdd.getNumPartitions()
+        self.fixed_donors = {feature: self._index(self.complete, feature) for feature in order}
+        self.moving = state.where(has_gap).selectExpr("*", "values AS before", "values AS radii")
+        self.rounds = 0
+
+    def state(self) -> DataFrame:
+        return self.complete.unionByName(self.moving.select(*self.complete.columns))
+
+    def run_round(self) -> float:
+        """Visit every feature, and return the largest change of a training row."""
+        for feature in self.order:
+            self._visit(feature)
+        self.rounds += 1
+        change = "aggregate(zip_with(values, before, (new, old) -> abs(new - old)), 0D, (total, own) -> total + own)"
+        return self.moving.where("trains").selectExpr(f"nvl(max({change}), 0D)").first()[0]
+
+    def _index(self, rows: DataFrame, feature: int) -> NeighborIndex:
+        return NeighborIndex.build(_donors(rows, feature, self.width), NEIGHBORS, self.training_rows)
+
+    def _with_staleness(self, feature: int) -> DataFrame:
+        """The rows with a gap in a feature, and whether their neighbours may have changed."""
+        moved = " OR ".join(f"values[{other}] != before[{other}]" for other in {*self.order} - {feature}) or "false"
+        trails = (_donors(self.moving.where(moved), feature, self.width, source) for source in ("values", "before"))
+        askers = _askers(self.moving, feature, self.width)
+        found = NeighborIndex.build(union_all(trails), 1).search(askers, self.gaps[feature])
+        disturbed = f"exists(neighbors, near -> near.squared <= radii[{feature}] + {TIE_MARGIN})"
+        return checkpoint(found.withColumn("stale", F.expr(f"{moved} OR {disturbed}")).drop("neighbors"))
+
+    def _visit(self, feature: int) -> None:
+        def with_entry(array: str, entry: Column) -> Column:
+            return F.transform(array, lambda own, place: F.when(place == feature, entry).otherwise(own))
+
+        asks = F.isnull(F.col("observed")[feature])
+        stale, resting, count = self.moving.where(asks), self.moving.where(~asks), self.gaps[feature]
+        if self.rounds:
+            askers = self._with_staleness(feature)
+            stale, resting = askers.where("stale"), resting.unionByName(askers.where("NOT stale").drop("stale"))
+            count = stale.count()
+        if count:
+            found = self.fixed_donors[feature].search(_askers(stale, feature, self.width), count)
+            found = _askers(checkpoint(found.withColumnRenamed("neighbors", "fixed")), feature, self.width)
+            found = self._index(self.moving, feature).search(found, count)
+            found = found.withColumn("neighbors", F.slice(F.sort_array(F.concat("fixed", "neighbors")), 1, NEIGHBORS))
+            radii = with_entry("radii", F.array_max("neighbors.squared"))
+            found = found.withColumns({"filled": with_entry("values", mean_value()), "radii": radii})
+            resting = resting.unionByName(found.select(*resting.columns, "filled"), allowMissingColumns=True)
+        values = F.coalesce("filled", "values") if count else F.col("values")
+        visited = resting.withColumn("before", with_entry("before", F.col("values")[feature]))
+        self.moving = checkpoint(visited.withColumn("values", values).drop("filled")).coalesce(self.partitions)

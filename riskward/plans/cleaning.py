@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskward.functions.ages import age_band
-from riskward.functions.outcomes import STRAY_OUTCOMES, death_label, recode
+from riskward.functions.outcomes import STRAY_OUTCOMES, STRAY_OUTCOMES, death_label, recode
 from riskward.operators import profile
 from riskward.operators.cohort import clean_cohort, derive_features, derived_columns
 from riskward.runtime.parallel import spread
 from riskward.schema import CASE_ID, LABEL
+from riskward.sources.resuming import resumable
 from riskward.sources.tables import read_table
 from riskward.sources.workspace import Workspace
 
@@ -50,11 +51,20 @@ def band_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reports(spark, data_dir).select(CASE_ID, age_band("age").alias("age_band"))
 
 
-def clean_case_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@resumable("case_reports")
+def clean_case_cohort(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    stray_outcomes: tuple[str, ...] = STRAY_OUTCOMES,
+) -> DataFrame:
     """Keep the reports that can be modelled, label them, band ages and parse dates. Writes ``cohort``."""
-    return Workspace.open(spark, output_dir).write("cohort", clean_cohort(_reports(spark, data_dir)))
+    cohort = clean_cohort(_reports(spark, data_dir), stray_outcomes=stray_outcomes)
+    return Workspace.open(spark, output_dir).write("cohort", cohort)
 
 
+@resumable("case_reports")
 def derive_case_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Derive calendar fields, day gaps and reconciled flags for the cohort. Writes ``derived_features``."""
     features = [value.alias(name) for name, value in derived_columns().items()]

@@ -13,6 +13,7 @@ from riskward.operators.joins import lookup
 from riskward.operators.profile import class_balance
 from riskward.runtime.scratch import checkpoint
 from riskward.schema import CASE_ID, SPLIT, TEST
+from riskward.sources.resuming import resumable
 from riskward.sources.tables import read_table
 from riskward.sources.workspace import Workspace
 
@@ -34,6 +35,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.class_report(metrics.confusion_counts(_scores(spark, data_dir), RUN), RUN)
 
 
+@resumable("model_scores")
 def model_performance_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set each model's training errors beside its test errors, to show overfitting.
 
@@ -73,16 +75,19 @@ def risk_midranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select(SCORE_ID, *RUN, CASE_ID, "risk_rank", "rank_pct")
 
 
-def assign_risk_bins(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@resumable("model_scores")
+def assign_risk_bins(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, bins: int = risk_bins.BINS
+) -> DataFrame:
     """Place every score in one of five equally large risk bins. Writes ``binned_cases``."""
     scores = _scores(spark, data_dir).select(SCORE_ID, *RUN, CASE_ID, "prob")
-    binned = risk_bins.assign_bins(scores, RUN, SCORE_ID).drop("prob")
+    binned = risk_bins.assign_bins(scores, RUN, SCORE_ID, bins).drop("prob")
     return Workspace.open(spark, output_dir).write("binned_cases", binned)
 
 
-def cutoff_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def cutoff_rates(spark: SparkSession, data_dir: str, *, bins: int = risk_bins.BINS) -> DataFrame:
     """Show what sensitivity and specificity a cut-off at each bin's upper edge would give."""
-    return risk_bins.rates_at_cutoffs(_scores(spark, data_dir), RUN)
+    return risk_bins.rates_at_cutoffs(_scores(spark, data_dir), RUN, bins)
 
 
 def approx_risk_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,15 +95,18 @@ def approx_risk_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_bins.sketched_bin_edges(_scores(spark, data_dir), RUN)
 
 
-def triage_bin_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@resumable("model_scores")
+def triage_bin_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, bins: int = risk_bins.BINS
+) -> DataFrame:
     """Build the triage table: five risk bins with their death rates.
 
     Writes ``bins``, ``cutoff_rates`` and the ``overall`` counts of cases and deaths.
     """
     scores = metrics.labelled(_scores(spark, data_dir))
     return Workspace.open(spark, output_dir).write_all(
-        bins=lambda: risk_bins.bin_summary(scores, RUN, SCORE_ID),
-        cutoff_rates=lambda: risk_bins.rates_at_cutoffs(scores, RUN),
+        bins=lambda: risk_bins.bin_summary(scores, RUN, SCORE_ID, bins),
+        cutoff_rates=lambda: risk_bins.rates_at_cutoffs(scores, RUN, bins),
         overall=class_balance(scores, RUN, "label"),
     )["bins"]
 

@@ -1,21 +1,24 @@
 """Jobs that split, fill, encode and scale cases. Whatever they learn comes from training cases alone."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskward.functions.numbers import observed
 from riskward.kernels.points import NO_SLOT
 from riskward.models.tuning import FOREST_FOLDS, KNN_FOLDS, LOGISTIC_FOLDS
-from riskward.operators.categorical_imputation import impute_chained
+from riskward.operators.categorical_imputation import CategoryImputer
 from riskward.operators.categories import CategoryDictionary
 from riskward.operators.cohort import clean_cohort
 from riskward.operators.columns import name_features
 from riskward.operators.joins import union_all
 from riskward.operators.numeric_imputation import ChainedImputer, apply_fills, neighbor_fills
 from riskward.operators.preparation import Preparation, feature_columns, holdout_part, one_hot, training_part
-from riskward.operators.sampling import fold_of, split_by_class, with_class_turns
+from riskward.operators.sampling import TEST_SHARE, fold_of, split_by_class, with_class_turns
 from riskward.operators.scaling import Scaler, numeric_values
 from riskward.schema import CASE_ID, LABEL, SPLIT
+from riskward.sources.resuming import COHORT_TABLES, resumable
 from riskward.sources.tables import read_cohorts, read_table
 from riskward.sources.workspace import Workspace
 
@@ -35,6 +38,7 @@ def _write_both(output: Workspace, cases: DataFrame) -> DataFrame:
     return union_all(output.write_all(train=training_part(cases), test=holdout_part(cases)).values())
 
 
+@resumable("case_reports")
 def label_encode_categoricals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the line list's categories by integer codes. Writes the ``dictionary`` that leads back."""
     reports = read_table(spark, data_dir, "case_reports")
@@ -43,9 +47,12 @@ def label_encode_categoricals(spark: SparkSession, data_dir: str, output_dir: st
     return dictionary.encode(reports).select(CASE_ID, *(f"{name}_code" for name in CODED_COLUMNS))
 
 
-def stratified_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@resumable("case_reports")
+def stratified_split(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, test_share: Fraction = TEST_SHARE
+) -> DataFrame:
     """Hold out a random fifth of the cohort with the same death share. Writes the cases as ``train`` and ``test``."""
-    cohort = split_by_class(clean_cohort(read_table(spark, data_dir, "case_reports")))
+    cohort = split_by_class(clean_cohort(read_table(spark, data_dir, "case_reports")), test_share)
     return _write_both(Workspace.open(spark, output_dir), cohort).select(CASE_ID, LABEL, SPLIT)
 
 
@@ -63,12 +70,14 @@ def _learn_categories(spark: SparkSession, data_dir: str, output_dir: str | None
     return cases, dictionary
 
 
+@resumable(*COHORT_TABLES)
 def impute_mode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill categorical gaps with the commonest training value. Saves the fills in ``categories.json``."""
     cases, dictionary = _learn_categories(spark, data_dir, output_dir)
     return dictionary.fill_gaps(cases).select(SPLIT, CASE_ID, *dictionary.columns)
 
 
+@resumable(*COHORT_TABLES)
 def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the indicator slots that each case sets. Saves each column's categories in ``categories.json``."""
     cases, dictionary = _learn_categories(spark, data_dir, output_dir)
@@ -81,9 +90,10 @@ def impute_categorical_chained(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the training cases' categorical gaps by predicting each column from the others, until they settle."""
     cases = read_table(spark, data_dir, "training_cases")
     categorical, _ = feature_columns(cases)
-    return impute_chained(cases.select(CASE_ID, *categorical), categorical)
+    return CategoryImputer.fit_transform(cases.select(CASE_ID, *categorical), categorical)[1]
 
 
+@resumable(*COHORT_TABLES)
 def impute_numeric_neighbors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each numeric gap the mean of the five most similar training cases, in one pass.
 
@@ -107,6 +117,7 @@ def impute_numeric_chained(spark: SparkSession, data_dir: str) -> DataFrame:
     return fills.withColumn("rounds", F.lit(imputer.rounds))
 
 
+@resumable(*COHORT_TABLES)
 def standardize_numerics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Centre and scale the numeric features. Saves the means and deviations in ``scaling.json``."""
     cases = read_cohorts(spark, data_dir)
@@ -120,6 +131,7 @@ def feature_slot_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return Preparation.fit(read_table(spark, data_dir, "training_cases")).slot_names(spark)
 
 
+@resumable(*COHORT_TABLES)
 def prepare_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build every case's full feature vector.
 

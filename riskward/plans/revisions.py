@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskward.operators.cohort import clean_cohort
 from riskward.operators.revisions import refresh_cohort, start_line_list, upsert_revisions
 from riskward.schema import CASE_ID, LABEL
 from riskward.sources.keyed_table import KeyedTable
@@ -25,11 +24,11 @@ def merge_case_revisions(spark: SparkSession, data_dir: str, output_dir: str | N
 def refresh_clean_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the stored ``cohort`` from the revisions alone, and list the cases that entered, left or changed.
 
-    The first run stores the cohort of the original reports. A run without new revisions changes and lists nothing.
+    The first run stores the cohort of the original reports. Every list is stored in ``refreshes``. A run without
+    newer revisions changes nothing and returns the latest list again, so a stop cannot lose it.
     """
-    table = KeyedTable(Workspace.open(spark, output_dir).child("cohort"), [CASE_ID])
-    table.apply(0, clean_cohort(read_table(spark, data_dir, "case_reports")))
-    return refresh_cohort(table, read_table(spark, data_dir, "case_revisions")).selectExpr(
+    reports, revisions = (read_table(spark, data_dir, name) for name in ("case_reports", "case_revisions"))
+    return refresh_cohort(Workspace.open(spark, output_dir), reports, revisions).selectExpr(
         CASE_ID,
         "change",
         f"old.{LABEL} AS old_label",

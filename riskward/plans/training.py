@@ -5,22 +5,26 @@ are saved so that ``RiskModel.load`` reads them from the output folder.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskward.models import explanation, tuning
 from riskward.models.classifier import Classifier
-from riskward.models.forest import ForestModel
+from riskward.models.forest import MAX_BINS, ForestModel
 from riskward.models.grouped_logistic import GroupedLogisticModel
+from riskward.models.groves import ForestSettings
 from riskward.models.knn import KnnModel
-from riskward.models.logistic import LogisticModel
+from riskward.models.logistic import DEFAULT_C, LogisticModel
 from riskward.models.risk_model import PreparedCases, RiskModel
+from riskward.operators.neighbors import NEIGHBORS
 from riskward.operators.preparation import VECTOR
 from riskward.operators.sampling import with_class_turns
 from riskward.runtime.parallel import in_parallel
 from riskward.runtime.small import local_table
 from riskward.schema import CASE_ID, SPLIT
+from riskward.sources.resuming import COHORT_TABLES, resumable
 from riskward.sources.tables import read_cohorts, read_table
 from riskward.sources.workspace import Workspace
 
@@ -38,10 +42,9 @@ def _training_cohort(spark: SparkSession, data_dir: str) -> PreparedCases:
     return PreparedCases.of(read_table(spark, data_dir, "training_cases"))
 
 
-def _fit_and_score(
-    spark: SparkSession, data_dir: str, output_dir: str | None, fit: Callable[..., Classifier]
-) -> DataFrame:
-    output, cases = Workspace.open(spark, output_dir), _both_cohorts(spark, data_dir)
+def fit_and_score(output: Workspace, data_dir: str, fit: Callable[..., Classifier]) -> DataFrame:
+    """Save the model that ``fit`` makes of the training cases, and write the ``scores`` of both cohorts."""
+    spark, cases = output.spark, _both_cohorts(output.spark, data_dir)
     if not cases.rarer_class:
         return local_table(spark, [], SCORES)
     model = fit(cases.training, cases.layout)
@@ -53,26 +56,41 @@ def _fit_and_score(
     return scores
 
 
-def logistic_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@resumable(*COHORT_TABLES)
+def logistic_predict(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, c: float = DEFAULT_C
+) -> DataFrame:
     """Fit the logistic model and score both cohorts. Saves the model and writes ``scores``."""
-    return _fit_and_score(spark, data_dir, output_dir, LogisticModel.fit)
+    return fit_and_score(Workspace.open(spark, output_dir), data_dir, partial(LogisticModel.fit, c=c))
 
 
-def forest_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@resumable(*COHORT_TABLES)
+def forest_predict(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    forest: ForestSettings = ForestSettings(),
+    max_bins: int = MAX_BINS,
+) -> DataFrame:
     """Grow a random forest of 100 deep trees and score both cohorts. Saves the model and writes ``scores``."""
-    return _fit_and_score(spark, data_dir, output_dir, ForestModel.fit)
+    fit = partial(ForestModel.fit, settings=forest, max_bins=max_bins)
+    return fit_and_score(Workspace.open(spark, output_dir), data_dir, fit)
 
 
-def knn_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@resumable(*COHORT_TABLES)
+def knn_predict(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, neighbors: int = NEIGHBORS
+) -> DataFrame:
     """Score both cohorts by the share of deaths among the five nearest training cases. Writes ``scores``."""
     cases = _both_cohorts(spark, data_dir)
-    return Workspace.open(spark, output_dir).write("scores", KnnModel(cases.training).score(cases.vectors))
+    return Workspace.open(spark, output_dir).write("scores", KnnModel(cases.training, neighbors).score(cases.vectors))
 
 
-def approx_knn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the holdout cases by five nearby training cases; large cohorts trade a little recall for speed."""
+def approx_knn_predict(spark: SparkSession, data_dir: str, *, recall: float = APPROXIMATE_RECALL) -> DataFrame:
+    """Score the holdout cases by five nearby training cases, of which about ``recall`` are truly the nearest."""
     cases = _both_cohorts(spark, data_dir)
-    return KnnModel(cases.training, recall=APPROXIMATE_RECALL).score(cases.holdout.drop(SPLIT))
+    return KnnModel(cases.training, recall=recall).score(cases.holdout.drop(SPLIT))
 
 
 def _similar_cases(spark: SparkSession, data_dir: str, recall: float) -> DataFrame:
@@ -95,13 +113,14 @@ def nearest_training_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return _one_row_each(_similar_cases(spark, data_dir, 1.0))
 
 
-def approx_nearest_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List five similar training cases for each holdout case; large cohorts trade a little recall for speed."""
+def approx_nearest_cases(spark: SparkSession, data_dir: str, *, recall: float = APPROXIMATE_RECALL) -> DataFrame:
+    """List five similar training cases for each holdout case, of which about ``recall`` are truly the nearest."""
     by_distance = F.expr("array_sort(neighbors, (a, b) -> int(sign(a.squared - b.squared)))")
-    found = _similar_cases(spark, data_dir, APPROXIMATE_RECALL).withColumn("neighbors", by_distance)
+    found = _similar_cases(spark, data_dir, recall).withColumn("neighbors", by_distance)
     return _one_row_each(found).drop("neighbor_label")
 
 
+@resumable("training_cases")
 def logistic_per_region(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit a logistic model for each region and score each holdout case by its own region's. Saves all models."""
     cases = PreparedCases.of(read_cohorts(spark, data_dir), keep=["admin1"])
@@ -110,31 +129,46 @@ def logistic_per_region(spark: SparkSession, data_dir: str, output_dir: str | No
     return model.score(cases.holdout.select(CASE_ID, "admin1", "label", *VECTOR))
 
 
-def logistic_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@resumable("training_cases")
+def logistic_grid_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, c: tuple[int, ...] = tuning.LOGISTIC_GRID
+) -> DataFrame:
     """Cross-validate the logistic model's penalty. Saves the winner, fitted again on all training cases."""
     cases, scores = _training_cohort(spark, data_dir), local_table(spark, [], tuning.LOGISTIC_SCORES)
     if cases.rarer_class >= tuning.LOGISTIC_FOLDS:
-        search = tuning.tune_logistic(with_class_turns(cases.vectors, "label"), cases.layout)
+        search = tuning.tune_logistic(with_class_turns(cases.vectors, "label"), cases.layout, c)
         RiskModel(cases.preparation, search.refit()).save(Workspace.open(spark, output_dir))
         scores = search.scores
     return scores.withColumn("c", F.col("c").cast("int"))
 
 
-def knn_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@resumable("training_cases")
+def knn_grid_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, neighbors: tuple[int, ...] = tuning.KNN_GRID
+) -> DataFrame:
     """Cross-validate the number of neighbours. Saves the winner, with all training cases as voters."""
     cases = _training_cohort(spark, data_dir)
     if cases.rarer_class < tuning.KNN_FOLDS:
         return local_table(spark, [], tuning.KNN_SCORES)
-    search = tuning.tune_knn(with_class_turns(cases.vectors, "label"))
+    search = tuning.tune_knn(with_class_turns(cases.vectors, "label"), neighbors)
     RiskModel(cases.preparation, search.refit()).save(Workspace.open(spark, output_dir))
     return search.scores
 
 
-def forest_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@resumable("training_cases")
+def forest_grid_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    trees: tuple[int, ...] = tuning.FOREST_TREES,
+    max_depths: tuple[int, ...] = tuning.FOREST_DEPTHS,
+) -> DataFrame:
     """Cross-validate the forest's size and depth. Saves the winner, grown again on all training cases."""
     cases, scores = _training_cohort(spark, data_dir), local_table(spark, [], tuning.FOREST_SCORES)
     if cases.rarer_class >= tuning.FOREST_FOLDS:
-        search = tuning.tune_forest(with_class_turns(cases.vectors, "label"), cases.layout)
+        grid = tuning.forest_grid(trees, max_depths)
+        search = tuning.tune_forest(with_class_turns(cases.vectors, "label"), cases.layout, grid)
         RiskModel(cases.preparation, search.refit()).save(Workspace.open(spark, output_dir))
         scores = search.scores
     return scores.drop("candidate", "bootstrap", "min_samples_split")
@@ -149,12 +183,15 @@ def forest_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.drop("train_accuracy")
 
 
-def logistic_fit_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@resumable("training_cases")
+def logistic_fit_weights(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, c: float = DEFAULT_C
+) -> DataFrame:
     """List the logistic model's signed weights by name and size. Saves the model."""
     cases = _training_cohort(spark, data_dir)
     if not cases.rarer_class:
         return local_table(spark, [], "slot int, name string, weight double, position int, in_top boolean")
-    model = LogisticModel.fit(cases.vectors, cases.layout)
+    model = LogisticModel.fit(cases.vectors, cases.layout, c)
     RiskModel(cases.preparation, model).save(Workspace.open(spark, output_dir))
     return explanation.ranked_weights(model, cases.slot_names)
 
@@ -168,6 +205,7 @@ def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return explanation.most_important(explanation.impurity_importance(model, cases.slot_names))
 
 
+@resumable(*COHORT_TABLES)
 def explain_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List, for all three classifiers, the forty slots whose shuffling costs most balanced accuracy on the holdout.
 

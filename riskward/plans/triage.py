@@ -6,23 +6,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskward.models.backtest import score_from_the_past
 from riskward.models.explanation import term_importance
 from riskward.models.formula import Formula
-from riskward.models.logistic import LogisticModel
+from riskward.models.logistic import DEFAULT_C, LogisticModel
 from riskward.models.risk_model import PreparedCases, RiskModel
 from riskward.operators import curves, risk_bins
 from riskward.operators.cohort import clean_cohort, derive_features, open_cases
 from riskward.operators.feature_table import known_at_triage
 from riskward.operators.joins import join_on, union_all
 from riskward.operators.preparation import feature_columns, holdout_part, training_part
-from riskward.operators.profile import class_sizes, screen_sparse_columns
+from riskward.operators.profile import class_balance, class_sizes, screen_sparse_columns
 from riskward.operators.ranking import number_rows, top_rows
 from riskward.operators.sampling import fold_of, with_class_turns
-from riskward.plans.training import logistic_predict
+from riskward.plans.training import fit_and_score
 from riskward.runtime.parallel import in_parallel
 from riskward.runtime.scratch import checkpoint
 from riskward.runtime.small import local_table
 from riskward.schema import CASE_ID, COORDINATES, DEMOGRAPHICS, LABEL, SPLIT, TEST, TRAIN
+from riskward.sources.resuming import COHORT_TABLES, resumable
 from riskward.sources.tables import read_table
 from riskward.sources.workspace import Workspace
 
@@ -45,6 +47,7 @@ def stored_formula(spark: SparkSession, data_dir: str) -> Formula:
     return Formula.from_table(read_table(spark, data_dir, "model_terms"))
 
 
+@resumable("holdout_cases", "model_terms")
 def score_with_stored_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the holdout cases with the stored logistic formula, without training. Writes ``scores``."""
     scored = stored_formula(spark, data_dir).score(read_table(spark, data_dir, "holdout_cases"))
@@ -52,6 +55,17 @@ def score_with_stored_model(spark: SparkSession, data_dir: str, output_dir: str
     return Workspace.open(spark, output_dir).write("scores", scores)
 
 
+def explain_case_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each holdout patient what every feature adds to the stored formula's log odds, largest effect first."""
+    formula, cases = stored_formula(spark, data_dir), read_table(spark, data_dir, "holdout_cases")
+    amounts = formula.contributions(cases)
+    parts = [F.struct(-F.round(F.abs(amount), 9), F.lit(name), amount) for name, amount in amounts.items()]
+    part = "struct<rank: double, feature: string, contribution: double>"
+    ranked = F.posexplode(F.sort_array(F.array(*(own.cast(part) for own in parts)).cast(f"array<{part}>")))
+    listed = formula.score(cases).select(CASE_ID, "prob", ranked.alias("position", "part"))
+    return listed.select(CASE_ID, "part.feature", "part.contribution", "position", "prob")
+
+
 def stored_model_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what each term of the stored formula is worth, by shuffling its input among the holdout cases."""
     return term_importance(stored_formula(spark, data_dir), read_table(spark, data_dir, "holdout_cases"))
@@ -66,21 +80,34 @@ def triage_priority_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_on(listed, regions, ["admin1"]).select("admin1", "priority", CASE_ID, "age", "prob", "region_cases")
 
 
-def holdout_triage_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@resumable(*COHORT_TABLES)
+def holdout_triage_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    c: float = DEFAULT_C,
+    bins: int = risk_bins.BINS,
+) -> DataFrame:
     """Fit the logistic model and cut the holdout cases into five risk bins, with the rates of a cut-off at each.
 
     Saves the model and writes ``scores`` and the ``triage_table``.
     """
     output = Workspace.open(spark, output_dir)
-    scores = holdout_part(logistic_predict(spark, data_dir, output.root))
-    bins, cutoffs = in_parallel(
-        spark, lambda: risk_bins.bin_summary(scores, [], CASE_ID), lambda: risk_bins.rates_at_cutoffs(scores)
+    scores = holdout_part(fit_and_score(output, data_dir, partial(LogisticModel.fit, c=c)))
+    summary, cutoffs = in_parallel(
+        spark,
+        lambda: risk_bins.bin_summary(scores, [], CASE_ID, bins),
+        lambda: risk_bins.rates_at_cutoffs(scores, bins=bins),
     )
-    table = bins.join(cutoffs.select("bin", "tpr", "fnr", "fpr", "tnr"), "bin")
+    table = summary.join(cutoffs.select("bin", "tpr", "fnr", "fpr", "tnr"), "bin")
     return output.write("triage_table", table).orderBy("bin")
 
 
-def triage_open_cases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@resumable("case_reports")
+def triage_open_cases(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, c: float = DEFAULT_C
+) -> DataFrame:
     """Learn from the closed cases, and rank each country's open cases by what is known on arrival.
 
     Saves the model and writes ``ranked_cases``, ordered by country and priority.
@@ -90,13 +117,34 @@ def triage_open_cases(spark: SparkSession, data_dir: str, output_dir: str | None
     cases = PreparedCases.of(closed)
     if not cases.rarer_class:
         return local_table(spark, [], "case_id bigint, country string, prob double, priority bigint")
-    model = RiskModel(cases.preparation, LogisticModel.fit(cases.vectors, cases.layout))
+    model = RiskModel(cases.preparation, LogisticModel.fit(cases.vectors, cases.layout, c))
     model.save(output)
     scored = checkpoint(model.score(derive_features(open_cases(reports)), keep=["country"]))
     ranked = number_rows(scored, ["country"], [F.desc("prob"), CASE_ID])
     return output.write("ranked_cases", ranked.selectExpr(CASE_ID, "country", "prob", "position + 1 AS priority"))
 
 
+def backtest_by_month(spark: SparkSession, data_dir: str, *, c: float = DEFAULT_C) -> DataFrame:
+    """Replay the outbreak: score each month's cases with the triage model of all earlier months.
+
+    Shows how well the model would have ranked the patients and foretold the number of deaths. A month whose past lacks
+    a class has neither figure.
+    """
+    cohort = derive_features(clean_cohort(read_table(spark, data_dir, "case_reports")))
+    period = F.unix_date(F.trunc("date_confirmation", "month")).alias("period")
+    cases = checkpoint(cohort.select(CASE_ID, LABEL, period, *DEMOGRAPHICS, *ARRIVAL_FEATURES).dropna(subset="period"))
+    scores = checkpoint(score_from_the_past(cases, "period", DEMOGRAPHICS, ARRIVAL_FEATURES, c))
+    thresholds = curves.threshold_counts(scores, ["period"])
+    expected = thresholds.groupBy("period").agg(F.expr("sum(prob * (pos + neg)) AS expected_deaths"))
+    months = class_balance(cases, ["period"]).join(expected, "period", "left")
+    return months.join(curves.ranking_quality(thresholds, ["period"]), "period", "left").selectExpr(
+        "date_from_unix_date(period) AS month",
+        "sum(cases) OVER (PARTITION BY 0 ORDER BY period) - cases AS train_rows",
+        "cases AS test_rows",
+        *("deaths", "expected_deaths", "roc_area"),
+    )
+
+
 def outcome_date_leak_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the ROC area of logistic models with and without the features of the death or discharge date.
 

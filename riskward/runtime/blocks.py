@@ -1,115 +1,47 @@
-"""Rows packed for algorithms that pass over them many times."""
+"""Rows cached as NumPy blocks, for fits that pass over them hundreds of times.
 
-from __future__ import annotations
+These are RDDs because a pass then costs no planning and no conversion of rows. They keep their lineage, so a lost
+partition is computed again.
+"""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
+import pickle
+from collections.abc import Callable, Iterable, Sequence
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from riskward.runtime.parallel import balanced
-from riskward.runtime.scratch import checkpoint
-from riskward.runtime.tasks import map_groups, map_partitions
+from riskward.runtime.tasks import map_blocks
 
 # The fewest and the most rows of a partition.
-PARTITION_ROWS = (8_000, 2_000_000)
+PARTITION_ROWS = (2_000, 2_000_000)
 
-# Partial sums are added up on the cluster, FAN_IN at a time, until at most COLLECT_CELLS numbers are left.
+# One step of a sum takes at most FAN_IN partial sums, and fewer if they would hold more than SUMMED_CELLS numbers.
 FAN_IN = 32
-COLLECT_CELLS = 8_000_000
+SUMMED_CELLS = 8_000_000
 
-_PARTIAL_SUMS = "key int, origin int, cells binary, amounts binary"
 
+def as_blocks(rows: DataFrame, convert: Callable[[pa.Table], Any], count: int | None = None) -> RDD:
+    """What ``convert`` makes of each block of rows, cached. ``count``, the number of rows, saves counting them."""
+    rows = balanced(rows, rows.count() if count is None else count, *PARTITION_ROWS)
+    converted = map_blocks(rows, lambda block: pa.table({"block": [pickle.dumps(convert(block))]}), "block binary")
+    return converted.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
 
-@dataclass(frozen=True)
-class Blocks:
-    """A checkpoint with one Arrow block in each row, so that a pass converts no rows between Spark and NumPy."""
 
-    packed: DataFrame
+def sum_blocks(blocks: RDD, measure: Callable[[Any], Sequence[np.ndarray]], cells: int) -> Sequence[np.ndarray]:
+    """Add up the arrays, of about ``cells`` numbers in all, that ``measure`` gives for each block."""
+    fan_in = min(max(SUMMED_CELLS // cells, 2), FAN_IN)
+    depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), fan_in)))
+    return blocks.map(measure).treeReduce(lambda some, others: [a + b for a, b in zip(some, others)], depth)
 
-    @classmethod
-    def pack(cls, rows: DataFrame, count: int | None = None) -> Blocks:
-        """``count``, the number of rows, saves counting them."""
-        rows = balanced(rows, rows.count() if count is None else count, *PARTITION_ROWS)
-        return cls(checkpoint(map_partitions(rows, partial(map, _pack), "block binary")))
 
-    def rows(self, schema: str) -> DataFrame:
-        """Some of the columns as ordinary rows again."""
-        return self._scan(iter, schema)
-
-    def map(self, work: Callable[[pa.Table], pa.Table]) -> Blocks:
-        """Replace each block by what ``work`` makes of it."""
-        return Blocks(checkpoint(self._scan(lambda blocks: map(_pack, map(work, blocks)), "block binary")))
-
-    def share_out(self, tasks: int, work: Callable[[pa.Table, int], pa.Table], schema: str) -> DataFrame:
-        """Give each of several tasks all rows and its own number. The caller has checked that they fit."""
-
-        def run(group: pa.Table) -> pa.Table:
-            return work(pa.concat_tables(_unpack([group])), group["task"][0].as_py())
-
-        repeated = self.packed.selectExpr("block", f"explode(sequence(0, {tasks - 1})) AS task")
-        return map_groups(repeated, ["task"], tasks, run, schema)
-
-    def sum(self, measure: Callable[[pa.Table], Iterable[np.ndarray]], shapes: Sequence[tuple]) -> list[np.ndarray]:
-        """Add up, over all blocks, the arrays of the given shapes that ``measure`` yields.
-
-        Only the non-zero cells of each partition's sums travel, and they are merged in a tree, so that what reaches
-        the application is bounded by the shapes and not by the number of partitions.
-        """
-        sizes = [math.prod(shape) for shape in shapes]
-
-        def sum_partition(blocks: Iterator[pa.Table]) -> Iterator[pa.Table]:
-            totals = {}
-            for block in blocks:
-                for key, array in enumerate(measure(block)):
-                    totals[key] = totals.get(key, 0.0) + array.ravel()
-            yield _to_sparse(totals, TaskContext.get().partitionId())
-
-        def merge(group: pa.Table) -> pa.Table:
-            return _to_sparse(_to_dense(group, sizes), group["origin"][0].as_py() // fan_in)
-
-        partials, copies, fan_in = self._scan(sum_partition, _PARTIAL_SUMS), self.packed.rdd.getNumPartitions(), FAN_IN
-        while copies > 1 and (copies > fan_in**2 or copies * sum(sizes) > COLLECT_CELLS):
-            copies = math.ceil(copies / fan_in)
-            grouped = partials.selectExpr("*", f"origin div {fan_in} * {len(sizes)} + key AS merger")
-            partials = map_groups(grouped, ["merger"], copies * len(sizes), merge, _PARTIAL_SUMS)
-        totals = _to_dense(partials.toArrow(), sizes)
-        return [totals[key].reshape(shape) if key in totals else np.zeros(shape) for key, shape in enumerate(shapes)]
-
-    def _scan(self, work: Callable[[Iterator[pa.Table]], Iterable[pa.Table]], schema: str) -> DataFrame:
-        return map_partitions(self.packed, lambda rows: work(_unpack(rows)), schema, block_rows=None)
-
-
-def _pack(block: pa.Table) -> pa.Table:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, block.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-        stream.write_table(block.combine_chunks())
-    return pa.table({"block": [sink.getvalue().to_pybytes()]})
-
-
-def _unpack(packed: Iterable[pa.Table]) -> Iterator[pa.Table]:
-    return (pa.ipc.open_stream(block.as_buffer()).read_all() for rows in packed for block in rows["block"])
-
-
-def _to_sparse(totals: dict[int, np.ndarray], origin: int) -> pa.Table:
-    cells = [np.flatnonzero(total) for total in totals.values()]
-    return pa.table(
-        {
-            "key": list(totals),
-            "origin": [origin] * len(totals),
-            "cells": [filled.astype(np.int32).tobytes() for filled in cells],
-            "amounts": [total[filled].tobytes() for total, filled in zip(totals.values(), cells)],
-        }
-    )
-
-
-def _to_dense(partials: pa.Table, sizes: Sequence[int]) -> dict[int, np.ndarray]:
-    totals = {key: np.zeros(sizes[key]) for key in partials["key"].unique().to_pylist()}
-    for part in partials.sort_by("origin").to_pylist():
-        totals[part["key"]][np.frombuffer(part["cells"], np.int32)] += np.frombuffer(part["amounts"])
-    return totals
+def decide_by_tree(
+    blocks: RDD, trees: int, count: Callable[[Any], Iterable[tuple[int, Any]]], merge: Callable, decide: Callable
+) -> dict[int, Any]:
+    """One level of many trees. The rows stay in place, their counts meet by tree, and only the decisions return."""
+    merged = blocks.flatMap(count).reduceByKey(merge, min(trees, blocks.getNumPartitions()), int)
+    return merged.map(lambda entry: (entry[0], decide(*entry))).collectAsMap()

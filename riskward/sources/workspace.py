@@ -29,7 +29,8 @@ class Workspace:
 
     Every entry is written under ``_pending`` and then renamed into place, which needs a file system with
     atomic renames. An entry that exists is never written again, replaced or removed. A job that is run again
-    on the same folder therefore resumes after its last finished entry; new input calls for a new folder.
+    on the same folder therefore resumes after its last finished entry;
+    ``resuming`` makes sure that its input is the same.
     """
 
     spark: SparkSession
@@ -84,11 +85,16 @@ class Workspace:
         return self.spark.read.parquet(*(self.path(f"{entry}/{name}") for entry in self.entries()))
 
     def write_json(self, name: str, document: Any) -> None:
-        content = json.dumps(document, ensure_ascii=False).encode()
-        self._publish(f"{name}.json", lambda path: files.write_bytes(self.spark, path, content))
+        self.write_bytes(f"{name}.json", json.dumps(document, ensure_ascii=False).encode())
 
     def read_json(self, name: str) -> Any:
-        return json.loads(files.read_bytes(self.spark, self.path(f"{name}.json")))
+        return json.loads(self.read_bytes(f"{name}.json"))
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        self._publish(name, lambda path: files.write_bytes(self.spark, path, content))
+
+    def read_bytes(self, name: str) -> bytes:
+        return files.read_bytes(self.spark, self.path(name))
 
     def _publish(self, name: str, write: Callable[[str], None]) -> None:
         if not self._is_finished(name):

@@ -16,9 +16,7 @@ from riskward.runtime.small import local_table
 from riskward.schema import LABEL, SPLIT
 from riskward.sources.tables import stream_table
 from riskward.sources.workspace import Workspace
-from riskward.streaming.sinks import keep_current, state_partitions
-
-STATE_PARTITIONS = 4
+from riskward.streaming.sinks import SMALL_STATE, keep_current
 
 
 def stream_daily_confusion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -27,8 +25,7 @@ def stream_daily_confusion(spark: SparkSession, data_dir: str, output_dir: str |
     scores = stream_table(spark, data_dir, "model_scores").withColumn("day", F.to_date("scored_at"))
     counts = scores.groupBy(*keys).agg(*metrics.cell_counts(), F.count_if(F.isnull("label")).alias("pending"))
     daily = counts.withColumns({"accuracy": metrics.accuracy(), "recall": metrics.recall()})
-    with state_partitions(spark, STATE_PARTITIONS):
-        return keep_current(daily, Workspace.open(spark, output_dir), "daily_confusion", keys)
+    return keep_current(daily, Workspace.open(spark, output_dir), "daily_confusion", keys, SMALL_STATE)
 
 
 def stream_feature_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,7 +39,7 @@ def stream_feature_statistics(spark: SparkSession, data_dir: str, output_dir: st
         .withColumn("mean", F.round("mean", 9))
         .transform(name_features, numeric)
     )
-    with state_partitions(spark, STATE_PARTITIONS):
-        current = keep_current(statistics, Workspace.open(spark, output_dir), "feature_statistics", ["feature"])
+    output = Workspace.open(spark, output_dir)
+    current = keep_current(statistics, output, "feature_statistics", ["feature"], SMALL_STATE)
     features = local_table(spark, ((name,) for name in numeric), "feature string")
     return features.join(current, "feature", "left").fillna(0, ["present", "missing"])

@@ -1,33 +1,37 @@
 """Running a stream over what has arrived, with every row taking effect exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskward.sources.keyed_table import KeyedTable
 from riskward.sources.workspace import Workspace
 
+# State for every case must not have to fit the heap. State of a few rows should not cost thousands of files a batch.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
-def _catch_up(writer: DataStreamWriter, output: Workspace) -> None:
-    query = writer.option("checkpointLocation", output.path("progress")).trigger(availableNow=True).start()
+
+def _catch_up(writer: DataStreamWriter, output: Workspace, settings: Mapping[str, str] | None = None) -> None:
+    """A stream copies the session's settings when it starts, so its own are in force for just that moment."""
+    conf = output.spark.conf
+    usual = {name: conf.get(name) for name in settings or ()}
     try:
-        query.awaitTermination()
+        for name in usual:
+            conf.set(name, settings[name])
+        query = writer.option("checkpointLocation", output.path("progress")).trigger(availableNow=True).start()
     finally:
-        query.stop()
-
-
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Streams that first start in this block keep their state in so many partitions, each a file for each batch."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, count)
+        for name, value in usual.items():
+            conf.set(name, value)
     try:
-        yield
+        query.awaitTermination()
     finally:
-        spark.conf.set(setting, usual)
+        query.stop()
 
 
 def for_each_batch(stream: DataFrame, output: Workspace, handle: Callable[[DataFrame, int], None]) -> None:
@@ -41,7 +45,9 @@ def append_to(stream: DataFrame, output: Workspace, name: str) -> DataFrame:
     return output.spark.read.schema(stream.schema).parquet(output.path(name))
 
 
-def keep_current(aggregates: DataFrame, output: Workspace, name: str, keys: Sequence[str]) -> DataFrame:
+def keep_current(
+    aggregates: DataFrame, output: Workspace, name: str, keys: Sequence[str], state: Mapping[str, str]
+) -> DataFrame:
     """Upsert the groups that each micro-batch of a streaming aggregation changes, and return the table."""
     table = KeyedTable(output.child(name), keys)
 
@@ -52,5 +58,5 @@ def keep_current(aggregates: DataFrame, output: Workspace, name: str, keys: Sequ
         else:
             table.apply(number, changed)
 
-    _catch_up(aggregates.writeStream.outputMode("update").foreachBatch(upsert), output)
+    _catch_up(aggregates.writeStream.outputMode("update").foreachBatch(upsert), output, state)
     return table.read() or output.spark.createDataFrame([], aggregates.schema)

@@ -5,12 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from riskward.models import grouped_logistic, groves
-from riskward.operators import categorical_imputation, categories, joins, neighbors
+from riskward.models import grouped_logistic, groves, logistic
+from riskward.operators import categories, joins, neighbors
 from riskward.runtime import blocks, cells, small, tasks
 from riskward.runtime.session import build_session
 from riskward.sources import line_lists
 from tests.awkward import write_awkward_tables
+from tests.support import changed, read_input, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +20,7 @@ def spark():
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("riskward-tests", settings)
@@ -41,6 +43,15 @@ def awkward_dir(tiny_dir, tmp_path_factory) -> str:
     return write_awkward_tables(tiny_dir, tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def few_categories_dir(sample_dir, tmp_path_factory) -> str:
+    """The sample line list with only two categories that have gaps, which keeps chained imputation short."""
+    blank = "symptoms admin1 lives_in_hotspot exposure smoker test_type housing report_channel".split()
+    names = "case_reports", "case_revisions"
+    tables = {name: changed(read_input(sample_dir, name), **dict.fromkeys(blank)) for name in names}
+    return write_inputs(tmp_path_factory.mktemp("few_categories"), **tables)
+
+
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def either_dir(request) -> str:
     """Runs a test once on the sample tables and once on the awkward ones."""
@@ -60,11 +71,9 @@ def as_if_large(spark, monkeypatch):
         (tasks, "TASK_WAVES", 1),
         (blocks, "PARTITION_ROWS", (100, 1_000)),
         (neighbors, "CELL_ROWS", 100),
-        (neighbors, "PILOT_QUERIES", 200),
-        (neighbors, "PILOT_REPAID_AT", 2),
         (groves, "CELL_ROWS", 400),
         (grouped_logistic, "TASK_ROWS", 100),
-        (categorical_imputation, "TASK_ROWS", 10),
+        (logistic, "INLINE_WEIGHTS", 30),
         (line_lists, "CHUNKS_IN_PLACE", 1),
     ]
     for module, name, value in limits:

@@ -4,12 +4,13 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskward.kernels.bagging import bootstrap_weights
 from riskward.kernels.growth import Growth
 from riskward.kernels.points import mix
 from riskward.kernels.trees import LEAF, Features
-from riskward.models import forest, groves
+from riskward.models import forest
 from riskward.models.forest import ForestModel
 from riskward.models.groves import ForestSettings
 from riskward.models.risk_model import PreparedCases, RiskModel
@@ -95,14 +96,24 @@ def test_the_forest_learns_an_interaction_despite_gaps_and_copies(spark):
     assert len(scores) == 480 and (scores.prediction == scores.label).mean() > 0.97
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_a_narrow_crown_hashes_its_leaves_and_ignores_row_order(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(groves, "CROWN_BREADTH", 2)
+def test_no_size_limit_and_no_row_order_changes_the_forest(spark, sample_dir, request):
     cases = PreparedCases.of(read_cohorts(spark, sample_dir))
-    first, second = (ForestModel.fit(rows, cases.layout) for rows in (cases.training, cases.training.repartition(7)))
-    assert max(cells.max() for cells in first.canopy.cells) > 1
-    assert_same_rows(first.score(cases.holdout), second.score(cases.holdout))
-    assert roc_area(frame(first.score(cases.training), "case_id")) > 0.99
+    heap = cases.training.orderBy("case_id").limit(1).withColumn("case_id", F.expr("explode(sequence(-1200L, -1L))"))
+    training = with_class_turns(cases.training.unionByName(heap), "label")
+    grid = [ForestSettings(5, max_depth=2), ForestSettings(8, min_samples_split=4), ForestSettings(3, bootstrap=False)]
+
+    def outcome(rows):
+        model = ForestModel.fit(rows, cases.layout, ForestSettings(20))
+        accuracies = forest.cross_validate(rows, cases.layout, grid, folds=3)
+        return model.canopy, model.score(cases.vectors).toArrow(), model.importances().toArrow(), accuracies
+
+    _, *usual, usual_accuracies = outcome(training)
+    request.getfixturevalue("as_if_large")
+    canopy, *shrunk, shrunk_accuracies = outcome(training.repartition(7))
+    assert len(canopy.crowns) == 20 and all(crown.sizes[crown.left == LEAF].max() > 1_000 for crown in canopy.crowns)
+    for tables in zip(usual, shrunk):
+        assert_same_rows(*tables)
+    assert shrunk_accuracies == pytest.approx(usual_accuracies, abs=1e-12)
 
 
 @pytest.mark.usefixtures("either_size")
@@ -110,7 +121,13 @@ def test_candidates_score_alike_together_and_alone(spark, sample_dir):
     cases = PreparedCases.of(read_cohorts(spark, sample_dir))
     validate = partial(forest.cross_validate, with_class_turns(cases.training, "label"), cases.layout, folds=3)
     shallow, deep = ForestSettings(trees=9, max_depth=2), ForestSettings(trees=16, min_samples_split=4)
-    assert validate([shallow, deep]) == pytest.approx(np.vstack([validate([shallow]), validate([deep])]), abs=2e-3)
+    assert validate([shallow, deep]) == pytest.approx(np.vstack([validate([shallow]), validate([deep])]), abs=1e-12)
+
+
+def test_bins_are_exact_quantiles_of_all_rows(spark):
+    vectors = spark.range(1_000).selectExpr("array(double(id), double(id % 3)) AS numbers")
+    expected = [(0, 249, 250), (0, 499, 500), (0, 749, 750), (1, 0, 1), (1, 1, 2)]
+    assert sorted(forest.bin_bounds(vectors, max_bins=4).collect()) == expected
 
 
 def test_both_searches_stay_near_the_logistic_model(spark, sample_dir):

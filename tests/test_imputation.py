@@ -4,9 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from riskward.operators import categorical_imputation, numeric_imputation
-from riskward.operators.categorical_imputation import impute_chained
-from riskward.operators.numeric_imputation import UNTIL_STALLED, ChainedImputer, StopRule
+from riskward.kernels.category_forest import CategoryForest, merge_cells
+from riskward.kernels.chaining import Chain
+from riskward.operators import numeric_imputation
+from riskward.operators.categorical_imputation import CategoryImputer
+from riskward.operators.numeric_imputation import ChainedImputer, StopRule
 from riskward.operators.preparation import feature_columns, holdout_part
 from riskward.plans import preparation
 from riskward.sources.tables import read_cohorts, read_table
@@ -77,8 +79,32 @@ def test_joins_match_brute_force(gappy_cases, monkeypatch):
     assert_matches_brute_force(gappy_cases, StopRule(4, 0.0))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_region_with_a_third_of_the_rows_is_spread_over_tasks(spark, monkeypatch):
+    cases = spark.range(1_500).selectExpr(
+        "id AS case_id",
+        "'train' AS split",
+        "IF(id % 3 = 0, 0D, 500D * (1 + id % 20)) AS latitude",
+        "double(hash(id) % 1000) / 100 AS dose",
+        "IF(id % 7 = 0, NULL, double(id % 11)) AS delay",
+    )
+    indexes, build = [], numeric_imputation._JoinedRounds._index
+    monkeypatch.setattr(numeric_imputation, "ISLAND_LOAD", 400)
+    monkeypatch.setattr(numeric_imputation._JoinedRounds, "_index", lambda *a: indexes.append(build(*a)) or indexes[-1])
+    assert_matches_brute_force(cases, StopRule())
+    assert indexes[0].donors.where("id % 3 = 0").select("cell").distinct().count() > 3
+
+
+def test_skipping_a_cycle_changes_no_value():
+    random = np.random.default_rng(0)
+    values, gaps = random.integers(9, size=(150, 3)).astype(float), random.random((150, 3)) < 0.4
+    skipping, stepping = (Chain(np.where(gaps, 4.0, values), gaps, np.ones(150, bool), 5) for _ in range(2))
+    assert skipping.run(range(3), 301) == [stepping.run(range(3), 1)[0] for _ in range(301)]
+    assert np.array_equal(skipping.values, stepping.values)
+
+
 def test_a_saved_imputer_gives_new_cases_the_same_fills(spark, gappy_cases, tmp_path):
-    imputer, filled = ChainedImputer.fit_transform(gappy_cases, feature_columns(gappy_cases)[1], UNTIL_STALLED)
+    imputer, filled = ChainedImputer.fit_transform(gappy_cases, feature_columns(gappy_cases)[1])
     loaded = ChainedImputer.load(Workspace.open(spark, tmp_path).stage("imputer", imputer.save))
     assert_same_rows(loaded.transform(holdout_part(gappy_cases)), holdout_part(filled))
 
@@ -100,15 +126,64 @@ def test_categories_are_filled_from_the_other_columns(spark, sample_dir):
     assert (filled.occupation == usual)[gaps].mean() > (usual == given.occupation.mode()[0])[gaps].mean()
 
 
-def test_trees_grown_by_levels_give_the_same_fills(spark, tiny_dir, request):
+def test_sparse_counts_choose_the_cut_that_exhaustive_search_does(monkeypatch):
+    monkeypatch.setattr("riskward.kernels.category_forest.bootstrap_weights", lambda keys, copies, tree: 1.0 * copies)
+    random = np.random.default_rng(0)
+    inputs, copies = random.integers(300, size=900), random.integers(1, 5, size=900)
+    codes = np.array([inputs, (inputs // 17 + random.integers(6, size=900)) % 20])
+
+    def impurity(rows: np.ndarray) -> float:
+        return copies[rows].sum() - np.square(np.bincount(codes[1, rows], copies[rows])).sum() / copies[rows].sum()
+
+    forest, nodes = CategoryForest.seedlings(1, np.array([300, 20]), 1, 0), [np.ones(900, bool)]
+    for _ in range(3):
+        halves = (dict(forest.count(codes[:, half::2], copies[half::2]))[0] for half in (0, 1))
+        forest = forest.deepened({0: forest.decide(0, merge_cells(*halves), is_last=False)})
+        cuts = forest.cuts[0, len(nodes) :]
+        for rows, cut in zip(nodes, cuts):
+            tried = [cut, *np.unique(inputs[rows])[:-1]]
+            chosen, *others = (impurity(rows & (inputs <= c)) + impurity(rows & (inputs > c)) for c in tried)
+            assert chosen == pytest.approx(min(others))
+        nodes = [rows & ((inputs > cut) == side) for rows, cut in zip(nodes, cuts) for side in (0, 1)]
+
+
+def test_fills_depend_on_no_size_limit_and_survive_saving(spark, tiny_dir, tmp_path, request):
     cases, columns = read_cohorts(spark, tiny_dir), ["age", "sex", "occupation", "symptoms"]
-    in_tasks = impute_chained(cases, columns, max_rounds=2).toArrow()
+    filled = CategoryImputer.fit_transform(cases, columns, max_rounds=2)[1].toArrow()
     request.getfixturevalue("as_if_large")
-    assert_same_rows(impute_chained(cases.repartition(5), columns, max_rounds=2), in_tasks)
+    imputer, again = CategoryImputer.fit_transform(cases.repartition(5), columns, max_rounds=2)
+    assert_same_rows(again, filled)
+    loaded = CategoryImputer.load(Workspace.open(spark, tmp_path).stage("imputer", imputer.save))
+    assert_same_rows(loaded.transform(holdout_part(cases)), holdout_part(again))
+
+
+def fills(cases, where: str = "true") -> set:
+    marked = cases.withColumn("was_gap", cases.answer.isNull())
+    _, filled = CategoryImputer.fit_transform(marked, ["hint", "answer"])
+    return {row.answer for row in filled.where(f"was_gap AND {where}").collect()}
+
+
+@pytest.mark.parametrize("hints", [64, 500])
+def test_one_of_many_input_values_can_determine_a_fill(spark, hints):
+    cases = spark.range(20 * hints).selectExpr(
+        "id AS case_id",
+        f"format_string('%03d', id % {hints}) AS hint",
+        f"CASE WHEN id < {hints} THEN NULL WHEN hint = '037' THEN 'special' ELSE 'usual' END AS answer",
+    )
+    assert fills(cases, "hint = '037'") == {"special"} and fills(cases, "hint != '037'") == {"usual"}
+
+
+@pytest.mark.parametrize("values, copies", [(1_100, 8), (30_000, 1)])
+def test_a_rare_value_among_very_many_can_be_a_fill(spark, values, copies):
+    cases = spark.range(-9, values * copies).selectExpr(
+        "id AS case_id",
+        "IF(id < 0, 'odd', string(id % 3)) AS hint",
+        f"CASE WHEN id < -6 THEN NULL WHEN id < 0 THEN 'rare' ELSE string(id % {values}) END AS answer",
+    )
+    assert fills(cases) == {"rare"}
 
 
-def test_holdout_values_rare_values_and_empty_columns_never_become_fills(spark, monkeypatch):
-    monkeypatch.setattr(categorical_imputation, "MAX_CLASSES", 5)
+def test_holdout_values_and_empty_columns_never_become_fills(spark):
     cases = spark.range(900).selectExpr(
         "id AS case_id",
         "IF(id < 300, 'train', 'test') AS split",
@@ -117,5 +192,5 @@ def test_holdout_values_rare_values_and_empty_columns_never_become_fills(spark,
            ELSE string(id % 2) END AS answer""",
         "string(null) AS empty",
     )
-    filled = impute_chained(cases, ["hint", "answer", "empty"]).where("case_id % 7 = 0")
+    filled = CategoryImputer.fit_transform(cases, ["hint", "answer", "empty"])[1].where("case_id % 7 = 0")
     assert filled.selectExpr("bool_and(answer <=> hint)", "count(empty)").first() == (True, 0)

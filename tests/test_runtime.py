@@ -72,15 +72,14 @@ def test_every_lane_is_bounded_and_holds_all_residents_of_its_cell(spark, cell):
 
 
 @pytest.mark.usefixtures("either_size")
-@pytest.mark.parametrize("collect_cells", [blocks.COLLECT_CELLS, 10])
-def test_block_sums_count_every_row_once(skewed, monkeypatch, collect_cells):
-    monkeypatch.setattr(blocks, "FAN_IN", 3)
-    monkeypatch.setattr(blocks, "COLLECT_CELLS", collect_cells)
+@pytest.mark.parametrize("summed_cells", [blocks.SUMMED_CELLS, 10])
+def test_block_sums_count_every_row_once(skewed, monkeypatch, summed_cells):
+    monkeypatch.setattr(blocks, "SUMMED_CELLS", summed_cells)
 
-    def measure(block):
-        return np.bincount(block["amount"].to_numpy(), minlength=8).reshape(2, 4), np.zeros(3)
+    def measure(amounts):
+        return np.bincount(amounts, minlength=8).reshape(2, 4), np.zeros(3)
 
-    counts, zeros = blocks.Blocks.pack(skewed).sum(measure, [(2, 4), (3,)])
+    counts, zeros = blocks.sum_blocks(blocks.as_blocks(skewed, lambda block: block["amount"].to_numpy()), measure, 11)
     assert counts.ravel().tolist() == np.bincount(np.arange(8_000) % 7, minlength=8).tolist() and not zeros.any()
 
 
@@ -102,3 +101,13 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_the_command_line_runs_a_job(spark, tiny_dir, tmp_path, capsys, job, table):
     cli.main([job, "--data", tiny_dir, "--output", str(tmp_path), "--show", "40"])
     assert "case_id" in capsys.readouterr().out and spark.read.parquet(str(tmp_path / table)).count()
+
+
+def test_settings_are_options_of_the_command_line(spark, tiny_dir, tmp_path):
+    cli.main(["triage_bin_report", "--data", tiny_dir, "--output", str(tmp_path / "bins"), "--bins", "3"])
+    assert spark.read.parquet(str(tmp_path / "bins/bins")).agg(F.max("bin")).first()[0] == 2
+    grids = "--c 0.5 2 --neighbors 3 --trees 7 --max-depths 4 --no-bootstrap".split()
+    cli.main(["tune_and_score_models", "--data", tiny_dir, "--output", str(tmp_path / "tuned"), *grids])
+    tried = spark.read.parquet(f"{tmp_path}/tuned/*/candidates").selectExpr("setting", "validation_accuracy > 0")
+    forest = "ForestSettings(trees=7, bootstrap=False, min_samples_split=2, max_depth=4)"
+    assert dict(tried.collect()) == {"0.5": True, "2.0": True, "3": None, forest: None}

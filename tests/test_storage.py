@@ -1,13 +1,15 @@
 """Outputs and stored tables under stops and reruns."""
 
+import numpy as np
 import pytest
 
 from riskward.operators.cohort import clean_cohort
+from riskward.plans.cleaning import clean_case_cohort, derive_case_features
 from riskward.plans.revisions import merge_case_revisions, refresh_clean_cohort
 from riskward.runtime.small import local_table
 from riskward.sources.keyed_table import KeyedTable
 from riskward.sources.workspace import Workspace
-from tests.support import assert_same_rows, file_times, read_input, run_sql, stop_before, write_inputs
+from tests.support import assert_same_rows, file_times, read_input, run_sql, stop_after, stop_before, write_inputs
 
 
 def test_a_stage_appears_whole_or_not_at_all(spark, tmp_path):
@@ -57,9 +59,31 @@ def test_a_stopped_merge_leaves_the_old_table_and_a_rerun_completes_it(spark, ti
     assert_same_rows(merge_case_revisions(spark, tiny_dir, tmp_path), run_sql("merge_case_revisions", tiny_dir))
 
 
-def test_a_refreshed_cohort_equals_a_rebuilt_one(spark, sample_dir, tmp_path):
-    assert refresh_clean_cohort(spark, sample_dir, tmp_path).select("change").distinct().count() == 3
+def test_revisions_in_shuffled_batches_give_the_rebuilt_cohort(spark, sample_dir, tmp_path):
+    reports, revisions = read_input(sample_dir, "case_reports"), read_input(sample_dir, "case_revisions")
+    for number, batch in enumerate(np.array_split(np.random.default_rng(0).permutation(len(revisions)), 3)):
+        data_dir = write_inputs(tmp_path / str(number), case_reports=reports, case_revisions=revisions.take(batch))
+        assert refresh_clean_cohort(spark, data_dir, tmp_path / "out").select("change").distinct().count() == 3
     rebuilt = clean_cohort(merge_case_revisions(spark, sample_dir).drop("action", "revision_id"))
-    assert_same_rows(KeyedTable(Workspace.open(spark, tmp_path / "cohort"), ["case_id"]).read(), rebuilt)
+    assert_same_rows(KeyedTable(Workspace.open(spark, tmp_path / "out/cohort"), ["case_id"]).read(), rebuilt)
     before = file_times(tmp_path)
-    assert refresh_clean_cohort(spark, sample_dir, tmp_path).isEmpty() and file_times(tmp_path) == before
+    refresh_clean_cohort(spark, sample_dir, tmp_path / "out")
+    assert file_times(tmp_path) == before
+
+
+@pytest.mark.parametrize("entry", ["refreshes", "cohort/changes", "marks/changes"])
+def test_the_list_of_changes_survives_a_stop(spark, tiny_dir, tmp_path, entry):
+    with stop_after(entry):
+        refresh_clean_cohort(spark, tiny_dir, tmp_path)
+    assert_same_rows(refresh_clean_cohort(spark, tiny_dir, tmp_path), run_sql("refresh_clean_cohort", tiny_dir))
+    assert KeyedTable(Workspace.open(spark, tmp_path / "cohort"), ["case_id"]).version() == 1
+
+
+def test_an_output_folder_refuses_other_input_settings_and_jobs(spark, tiny_dir, sample_dir, tmp_path):
+    assert clean_case_cohort(spark, tiny_dir, tmp_path).count() == clean_case_cohort(spark, tiny_dir, tmp_path).count()
+    with pytest.raises(ValueError, match="other case_reports; name a new folder"):
+        clean_case_cohort(spark, sample_dir, tmp_path)
+    with pytest.raises(ValueError, match="other settings"):
+        clean_case_cohort(spark, tiny_dir, tmp_path, stray_outcomes=("died",))
+    with pytest.raises(ValueError, match="other job"):
+        derive_case_features(spark, tiny_dir, tmp_path)

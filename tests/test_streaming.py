@@ -1,7 +1,11 @@
 """Streams give the batch result for any order of arrival, any batches, and stops at the worst moment."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from riskward.catalog import jobs
 from riskward.models.formula import Formula
@@ -71,3 +75,25 @@ def test_a_model_is_published_only_when_the_line_list_changed(spark, tiny_dir, t
     assert terms.first().training_cases == cohort.count()
     model = RiskModel.load(published.child(published.entries()[-1]), "logistic")
     assert_same_rows(*(scorer.score(cohort).select("case_id", "prob") for scorer in (Formula.from_table(terms), model)))
+
+
+def test_all_published_forms_of_a_model_agree_on_gaps_and_unseen_values(spark, few_categories_dir, tmp_path):
+    formula = Formula.from_table(stream_model_refresh(spark, few_categories_dir, tmp_path))
+    model = RiskModel.load(Workspace.open(spark, tmp_path / "models/0000000001"), "logistic")
+    cohort = derive_features(clean_cohort(tables.read_table(spark, few_categories_dir, "case_reports")))
+    cohort = cohort.withColumn("care_setting", F.expr("IF(case_id % 9 = 0, 'unseen', care_setting)"))
+    assert "care_setting" in model.preparation.dictionary.columns and cohort.where("care_setting IS NULL").count() > 100
+    for scorer, cases in ((model, model.fill(cohort)), (replace(model, category_imputer=None), cohort)):
+        assert_same_rows(*(scores.select("case_id", "prob") for scores in (scorer.score(cohort), formula.score(cases))))
+
+
+def test_a_running_stream_keeps_its_settings_to_itself(spark, tiny_dir, tmp_path, monkeypatch):
+    widths, wait = [], StreamingQuery.awaitTermination
+
+    def note_and_wait(query):
+        widths.append(spark.conf.get("spark.sql.shuffle.partitions"))
+        wait(query)
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", note_and_wait)
+    jobs()["stream_daily_confusion"](spark, tiny_dir, tmp_path)
+    assert widths == ["8"] and len(list((tmp_path / "progress/state/0").glob("[0-9]*"))) == 4
