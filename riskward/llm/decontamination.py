@@ -92,7 +92,8 @@ def _with_matches(docs: DataFrame, text_col: str, parts: list[DataFrame], window
 
     def scan(part: DataFrame) -> DataFrame:
         matcher = docs.sparkSession.sparkContext.broadcast(ItemMatcher(part.toArrow(), window))
-        found = map_texts(keyed, text_col, lambda t: {name: matcher.value.matches(_normalised(t))}, f"{name} {_MATCHES}")
+        field = f"{name} {_MATCHES}"
+        found = map_texts(keyed, text_col, lambda texts: {name: matcher.value.matches(_normalised(texts))}, field)
         found = stored(found.select(digest, name).where(F.size(name) > 0).distinct())
         matcher.destroy()
         return found
@@ -110,7 +111,8 @@ class ItemMatcher:
         self.window, self.vocabulary, self.item_ids = window, words.vocabulary, items["item_id"].to_pylist()
         self.automaton = automaton = SuffixAutomaton.build(sequences)
         # The state of the last ``window`` words of a match, and the shortest window that begins with each word.
-        self.window_of = automaton.nearest((automaton.lengths >= window) & (automaton.lengths[automaton.links] < window))
+        is_long = automaton.lengths >= window
+        self.window_of = automaton.nearest(is_long & ~is_long[np.maximum(automaton.links, ROOT)])
         self.shortest = np.full(len(self.vocabulary), window)
         owners, is_short_item = set(), np.zeros(len(automaton.lengths), bool)
         for item, sequence in enumerate(sequences):

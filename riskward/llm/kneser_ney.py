@@ -66,7 +66,8 @@ class Level:
         keys = _gram_keys(grams["context"].to_numpy(), grams["key"].to_numpy())
         grams = grams.take(keys.argsort())
         counts, totals = _columns(grams, _COUNTS), _columns(contexts, _COUNTS)
-        context = contexts["context"].to_numpy().searchsorted(grams["context"].to_numpy())
+        known = contexts["context"].to_numpy()
+        context = known.searchsorted(grams["context"].to_numpy())
 
         def by_context(amounts: np.ndarray) -> np.ndarray:
             return np.bincount(context, amounts, len(totals))
@@ -79,7 +80,7 @@ class Level:
         pool = np.maximum(totals.sum(1) - by_context(marked * counts.sum(1)), 1)
         shared = pooled * (counts.sum(1) - smoothing.discount) / pool[context]
         direct, backoff = own + left[context] * shared[:, None], left * (1 - by_context(shared))[:, None]
-        return cls(np.sort(keys), np.vstack([direct, [0, 0]]), contexts["context"].to_numpy(), np.vstack([backoff, [1, 1]]))
+        return cls(np.sort(keys), np.vstack([direct, [0, 0]]), known, np.vstack([backoff, [1, 1]]))
 
     def probabilities(self, keys: np.ndarray, below: np.ndarray, contexts: np.ndarray | None = None) -> np.ndarray:
         contexts = np.zeros(1, np.int64) if contexts is None else contexts
@@ -103,8 +104,8 @@ class ModelPair:
         continuations = grams.where(F.col("level") < LEVELS - 1).selectExpr(
             "level + 1", "0", "nvl(parent, key)", *(f"least({name}, 1)" for name in _DOCS), "0", "0"
         )
-        lower = grams.where("level > 0").drop("parent").union(continuations).groupBy("level", "context", "key").agg(*sums)
-        table = grams.where("level = 0").drop("parent").union(stored(lower))
+        lower = grams.where("level > 0").drop("parent").union(continuations).groupBy("level", "context", "key")
+        table = grams.where("level = 0").drop("parent").union(stored(lower.agg(*sums)))
         is_common = F.col("docs_0") + F.col("docs_1") >= smoothing.min_docs
         contexts = table.groupBy("level", "context").agg(*sums, F.bool_or(is_common).alias("used")).where("used")
         common, contexts, sizes = in_parallel(

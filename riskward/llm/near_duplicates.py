@@ -74,8 +74,8 @@ def drop_near_duplicates(
     leaving, repeated = affected.select(id_col), affected.where("kept").select(id_col)
     staying = docs.join(_hinted(leaving), id_col, "left_anti")
     if not repeated.isEmpty():
-        rows = docs.join(repeated, id_col, "left_semi").select(id_col, text_col, F.struct("*")).toDF("id", "text", "row")
-        first = rows.groupBy("id").agg(F.min_by("row", F.struct("text")).alias("row"))
+        rows = docs.join(repeated, id_col, "left_semi").select(id_col, text_col, F.struct("*"))
+        first = rows.toDF("id", "text", "row").groupBy("id").agg(F.min_by("row", F.struct("text")).alias("row"))
         staying = staying.union(first.select("row.*"))
     return staying.select(*(docs[index] for index in range(len(docs.columns))))
 
@@ -124,7 +124,8 @@ def _links_to_hubs(entries: DataFrame, sets: DataFrame, percent: int) -> DataFra
     votes = entries.join(hubs, "bucket").where("id != hub.id").groupBy("id", "hub").count()
     pairs = votes.groupBy("id").agg(F.max(F.struct("count", "hub"))["hub"]["id"].alias("hub"))
     both = pairs.join(sets, "id").join(sets.toDF("hub", "hub_shingles"), "hub")
-    sizes = (F.size(s).cast("long") for s in (F.array_intersect("shingles", "hub_shingles"), "shingles", "hub_shingles"))
+    common = F.array_intersect("shingles", "hub_shingles")
+    sizes = (F.size(shingles).cast("long") for shingles in (common, "shingles", "hub_shingles"))
     return both.where(_is_similar(*sizes, percent)).select("id", "hub")
 
 
@@ -152,7 +153,8 @@ def _in_blocks(entries: DataFrame) -> DataFrame:
     )
     # The family's own group gets blocks of its own, as these need not meet each other.
     members = members.withColumn("family", F.xxhash64("family", F.col("label") == F.col("family")))
-    parts = members.groupBy("family").agg(F.ceil(F.sum(F.col("size") + DOCUMENT_WEIGHT) / BLOCK_SHINGLES).alias("parts"))
+    weight = F.sum(F.col("size") + DOCUMENT_WEIGHT)
+    parts = members.groupBy("family").agg(F.ceil(weight / BLOCK_SHINGLES).alias("parts"))
     block = F.xxhash64("family", F.pmod(F.xxhash64("id"), "parts")).alias("block")
     return members.join(parts, "family").select("id", "label", block, F.explode("buckets").alias("bucket"))
 
@@ -172,7 +174,8 @@ def _verify_tile(tile: pa.Table, percent: int) -> pa.Table:
     tile = tile.sort_by([("block", "ascending"), ("id", "ascending")])
     sets, buckets = tile["shingles"].combine_chunks(), tile["buckets"].to_pylist()
     labels, sizes = tile["label"].to_numpy().copy(), sets.value_lengths().to_numpy().astype(np.int64)
-    in_first, in_second = (tile["block"].to_numpy() == tile[side].to_numpy() for side in ("first_block", "second_block"))
+    blocks = tile["block"].to_numpy()
+    in_first, in_second = blocks == blocks[0], blocks == blocks[-1]
     codes, offsets = sets.flatten().dictionary_encode().indices.to_numpy(), offsets_of(sizes)
     holders = defaultdict(list)
     for member in np.flatnonzero(in_second).tolist():

@@ -37,15 +37,16 @@ _KINDS = {
 
 # What looks similar, or follows the same words, and is not personal.
 _DECOYS = [
-    *"#|##|###|####|#####|#########|################|#.#|#.#.#|###.###.#.##|##:##|$##.##|##%|####-####|(####)".split("|"),
+    *"#|##|###|####|#####|#########|################|#.#|#.#.#|###.###.#.##".split("|"),
+    *"##:##|$##.##|##%|####-####|(####)".split("|"),
     *"* *|* * *|the * *, Version #.#|^^ ^^-^^ #.#|^^^^^ ^^^ ^^^^|~@~|~.com|~ = ~|ISBN ###-#-##-######-#".split("|"),
     *"* * * * *|* * * * * * * *|* * * * * * * * * * * * * *|*. *. *. *|^. *|~. ^. *|~. ^ ~|*. ^. *|is. ^ ~".split("|"),
     *"on {month} ##, 20##|since 20##-##-##|##/##/20##|## {month}|page ## *|{street}|* {street}|{street}. *".split("|"),
     *"the name of|name is ~|born in *|call ~|contact ~|dear ~|account for|at ~|is *|## ~ st|no. ###|+##".split("|"),
 ]
 
-# The forms of the words around a value, and how often each is drawn.
-_FILLERS = {"~ ": 24, "~, ": 2, "~. * ": 3, "~. {link} ": 1, "* ": 1, "is ": 1, "on ": 1, "at. * ": 1, "^^^ ": 1, "| ": 1}
+# The forms of the words around a value, as often as they are to be drawn.
+_FILLERS = ["~ "] * 24 + ["~, "] * 2 + ["~. * "] * 3 + ["~. {link} ", "* ", "is ", "on ", "at. * ", "^^^ ", "| "]
 
 
 def seed_examples(spark: SparkSession, count: int = 2_400, seed: int = 0) -> DataFrame:
@@ -78,7 +79,7 @@ class _Draw(random.Random):
         return re.sub(r"[#^~*]|\{(\w+)\}", draw, form)
 
     def prose(self) -> str:
-        return self.fill("".join(self.choices(list(_FILLERS), list(_FILLERS.values()), k=self.randint(0, 5))))
+        return self.fill("".join(self.choices(_FILLERS, k=self.randint(0, 5))))
 
     def sequel(self) -> str:
         return self.choice([self.fill(form) + self.prose() for form in (" ~ ", " ~ ", ", ~ ", ". * ")] + ["", "."])

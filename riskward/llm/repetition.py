@@ -51,7 +51,8 @@ def judge_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules()
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_word_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
     within = (covered <= rules.max_covered_fraction) & (F.col("longest_repeat") <= rules.max_longest_repeat)
-    return measured.withColumns({"covered_fraction": covered, "base_failed": base_failed, "kept": ~base_failed & within})
+    kept = ~base_failed & within
+    return measured.withColumns({"covered_fraction": covered, "base_failed": base_failed, "kept": kept})
 
 
 def _measure(repeat_words: int, texts: pa.LargeBinaryArray) -> dict:

@@ -24,9 +24,10 @@ _NAME_PARTS = "get set user name file data config service request client default
 
 
 def seed_findings(spark: SparkSession, count: int = 1_600, seed: int = 0) -> DataFrame:
-    """``candidate``, the text ``before`` and ``after`` it, ``path`` and ``is_secret``, for half secrets and half not."""
+    """``candidate``, the text ``before`` and ``after`` it, ``path`` and ``is_secret``. Half are secrets."""
     draw = _Draw(seed)
-    rows = [(*(draw.secret() if row % 2 else draw.harmless()), draw.choice(_PATHS), row % 2 == 1) for row in range(count)]
+    labels = (row % 2 == 1 for row in range(count))
+    rows = [(*(draw.secret() if label else draw.harmless()), draw.choice(_PATHS), label) for label in labels]
     return literal_table(spark, rows, "candidate string, before string, after string, path string, is_secret boolean")
 
 
@@ -74,7 +75,8 @@ class _Draw(random.Random):
         return self.choice([prefixed, prefixed, "AKIA" + self.chars(string.ascii_uppercase + "234567", 16, 16)])
 
     def word(self, fewest: int, most: int) -> str:
-        return self.choice([str, str, str.capitalize, str.upper])(self.chars("aaeeeiioouttnnssrrhhldcmgb", fewest, most))
+        case = self.choice([str, str, str.capitalize, str.upper])
+        return case(self.chars("aaeeeiioouttnnssrrhhldcmgb", fewest, most))
 
     def identifier(self, fewest: int) -> str:
         parts = self.choices(_NAME_PARTS, k=self.randint(fewest, fewest + 2))

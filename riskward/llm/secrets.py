@@ -106,7 +106,7 @@ class SecretForest:
         candidate, before, after, path = (F.nvl(name, F.lit("")) for name in ("candidate", "before", "after", "path"))
         before, after = F.right(before, F.lit(CONTEXT_CHARS)), F.left(after, F.lit(CONTEXT_CHARS))
         features = array_to_vector(_feature_array(candidate, before, after, path, dictionary)).alias("features")
-        examples = findings.dropna(subset="is_secret").select(features, F.col("is_secret").cast("double").alias("label"))
+        examples = findings.select(features, F.col("is_secret").cast("double").alias("label")).dropna(subset="label")
         if examples.isEmpty():
             return cls((1.0,), tuple(dictionary))
         learner = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="0.5", seed=seed)

@@ -64,8 +64,8 @@ class ToxicityModel:
         probability ``score`` and ``predicted``, which is 1 from 0.5 on. A null or wordless text has a margin of zero.
         """
         pair, names = self.pair, ("ordinary_log_likelihood", "toxic_log_likelihood")
-        fields = ", ".join(f"{name} double" for name in names)
-        scored = map_texts(spread(docs), text_col, lambda texts: zip(names, pair.value.log_likelihoods(texts).T), fields)
+        docs, fields = spread(docs), ", ".join(f"{name} double" for name in names)
+        scored = map_texts(docs, text_col, lambda texts: zip(names, pair.value.log_likelihoods(texts).T), fields)
         margin = F.col(names[1]) - F.col(names[0])
         score = (1 + F.tanh((self.intercept + self.slope * _in_units(margin)) / 2)) / 2
         return scored.withColumns({"margin": margin, "score": score, "predicted": (score >= 0.5).cast("int")})

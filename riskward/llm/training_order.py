@@ -33,6 +33,7 @@ from riskward.runtime.parallel import cores
 from riskward.runtime.tasks import map_partitions
 from riskward.sources.workspace import Workspace
 
+_COUNTS = "split string, tokens long"
 _FRAGMENTS = "slot long, sequence_id long, offset long, doc_ids array<long>, ids binary"
 _INDEX = "slot long, sequence_id long, shard int, byte_offset long, n_tokens long, crc32 long, doc_ids array<long>"
 _ROWS_AT_ONCE = 256
@@ -95,7 +96,7 @@ def write_training_order(
     )
 
     def fill(folder: Workspace) -> None:
-        counts = map_partitions(texts, partial(_count_tokens, tokenization), "split string, tokens long", block_rows=None)
+        counts = map_partitions(texts, partial(_count_tokens, tokenization), _COUNTS, block_rows=None)
         sizes = dict(sorted(counts.groupBy("split").sum("tokens").collect()))
         starts = spark.sparkContext.broadcast(dict(zip(sizes, accumulate(sizes.values(), initial=0))))
         shape = sequence_length, shard_sequences, tokenization.dtype.str, tokenization.end_id
@@ -168,13 +169,14 @@ def _write_shards(layout: Layout, folder: str, batches: Iterator[pa.Table]) -> I
     for shard, rows in groupby(fragments, itemgetter("shard")):
         index = []
         with _shard_file(folder, shard) as stream:
-            for slot, parts in groupby(rows, itemgetter("slot")):
+            for _, parts in groupby(rows, itemgetter("slot")):
                 parts = list(parts)
                 ids = b"".join(part["ids"] for part in parts)
                 content = ids + padding[len(ids) :]
-                place = {"slot": slot, "sequence_id": parts[0]["sequence_id"], "shard": shard, "byte_offset": stream.tell()}
+                place = {name: parts[0][name] for name in ("slot", "sequence_id", "shard")}
                 tokens = {"n_tokens": len(ids) // np.dtype(layout.dtype).itemsize, "crc32": zlib.crc32(content)}
-                index.append(place | tokens | {"doc_ids": [doc for part in parts for doc in part["doc_ids"]]})
+                doc_ids = [doc for part in parts for doc in part["doc_ids"]]
+                index.append(place | tokens | {"byte_offset": stream.tell(), "doc_ids": doc_ids})
                 stream.write(content)
         yield pa.Table.from_pylist(index)
 

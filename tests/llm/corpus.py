@@ -1,6 +1,7 @@
 """Small corpora for the tests. All their text is made up."""
 
 import random
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 
@@ -46,7 +47,7 @@ ODD_TEXTS = [
 def documents(spark, texts, ids=None) -> DataFrame:
     """Texts as a table of several partitions, with nulls in the other columns."""
     ids = range(len(texts)) if ids is None else ids
-    rows = [(doc, text, None, None if n % 2 else "web", text and len(text) or None) for n, (doc, text) in enumerate(zip(ids, texts))]
+    rows = zip(ids, texts, cycle([None]), cycle(["web", None]), (len(text) if text else None for text in texts))
     return local_table(spark, rows, DOCUMENTS).repartition(3)
 
 

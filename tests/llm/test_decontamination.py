@@ -22,7 +22,8 @@ def benchmark(spark, items):
 @given(st.lists(SEQUENCES, max_size=5), SEQUENCES)
 def test_streaming_tracks_the_longest_match(items, text):
     def longest(end: int) -> int:
-        return max((n for n in range(end + 1) for item in items if bytes(text[end - n : end]) in bytes(item)), default=0)
+        found = (n for n in range(end + 1) for item in items if bytes(text[end - n : end]) in bytes(item))
+        return max(found, default=0)
 
     lengths = [length for _, length in SuffixAutomaton.build(items).stream(text)]
     assert lengths == [longest(end + 1) for end in range(len(text))]
@@ -51,7 +52,8 @@ def test_passages_are_cut_and_covered_documents_go(spark):
     texts = [f"{prose(1)} x: {item.capitalize()}! y {prose(2)}", f"x {item}", f"x {nine_words} y"]
     found = by_id(decontaminate(documents(spark, texts), benchmark(spark, [(7, item)])))
     assert found[0]["clean_text"] == f"{prose(1)} x: […]! y {prose(2)}"
-    assert [(found[doc]["longest_match"], found[doc]["kept"]) for doc in range(3)] == [(14, True), (14, False), (0, True)]
+    verdicts = [(found[doc]["longest_match"], found[doc]["kept"]) for doc in range(3)]
+    assert verdicts == [(14, True), (14, False), (0, True)]
 
 
 def test_an_empty_benchmark_changes_nothing(spark):

@@ -14,7 +14,7 @@ from riskward.llm.packing import AttentionCost, balance, pack_documents
 from riskward.llm.tokens import Tokenization
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sorted_rows
 
-FRAGMENTS = ["<|endoftext|>", "'s", "'", "a", "Z", "9", ".", ",", "!", " ", "\n", "\u0301", "\u0338", "Σ", "İ", "\u00a0"]
+FRAGMENTS = ["<|endoftext|>", "'s", *"'aZ9.,! \n\u0301\u0338ΣİÉß\u00a0"]
 
 
 @settings(deadline=None, max_examples=300)
@@ -65,7 +65,7 @@ def test_costs_are_more_even_than_those_of_cutting_a_stream():
     assert when_balanced < 0.1 * when_streamed
 
 
-def test_pieces_give_back_the_documents_and_fill_their_sequences(spark, tokenization, plain_ids, sample_texts, monkeypatch):
+def test_pieces_give_back_all_ids_and_fill_sequences(spark, tokenization, plain_ids, sample_texts, monkeypatch):
     monkeypatch.setattr(packing, "POOL_BYTES", 1 << 20)
     texts = [*ODD_TEXTS, *sample_texts.values()]
     pieces = sorted_rows(pack_documents(documents(spark, texts), tokenization))

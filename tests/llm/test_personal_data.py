@@ -62,7 +62,8 @@ def test_skipping_hopeless_stretches_changes_no_label(lead):
 
 
 def test_patterns_on_text_made_to_confuse_them(spark, tagger):
-    draw, parts = random.Random(0), [*"a@.+- é(😀1", "b.c", "@d.e", "25", "256", ".0", "1.2.", "4111 1111", "+44", "0000"]
+    draw = random.Random(0)
+    parts = [*"a@.+- é(😀1", "b.c", "@d.e", "25", "256", ".0", "1.2.", "4111 1111", "+44", "0000"]
     texts = ["".join(draw.choices(parts, k=60)) for _ in range(1_500)]
     found = by_id(find_personal_data(documents(spark, texts), tagger))
     assert {span["kind"] for row in found.values() for span in row["pattern_spans"]} == {"email", "ip", "card", "phone"}
@@ -73,8 +74,8 @@ def test_patterns_on_text_made_to_confuse_them(spark, tagger):
 
 def test_the_tagger_adds_what_patterns_cannot_see(spark, tagger):
     expected = {
-        "😀 We asked Dr. Émile Norvath, who lives at 48 Larkspur Road.": "😀 We asked Dr. [NAME], who lives at [ADDRESS].",
-        "She was born on March 3, 1971 and has SSN 000-12-3456.": "She was born on [BIRTH_DATE] and has SSN [ID_NUMBER].",
+        "😀 Ask Dr. Émile Norvath, who lives at 48 Larkspur Road.": "😀 Ask Dr. [NAME], who lives at [ADDRESS].",
+        "Was born on March 3, 1971 with SSN 000-12-3456.": "Was born on [BIRTH_DATE] with SSN [ID_NUMBER].",
         "Call (555) 010-9999 or mail jo [at] example [dot] com today": "Call [PHONE] or mail [EMAIL] today",
         "jo@example.com, 10.0.0.1, +1 (555) 010-9999": "[EMAIL], [IP], [PHONE]",
     }
@@ -90,7 +91,8 @@ def test_held_out_examples(spark, tagger):
 
 def test_a_tagger_learns_any_kind_and_nothing_from_nothing(spark):
     docs, schema = documents(spark, ["see ward Q-77 today"]), f"text string, spans {SPANS}"
-    rows = [("é bed B-12 is free", [("bed", 6, 10)]), ("ward A-01 now", [("bed", 5, 9)]), ("see to it", None), (None, [])]
+    rows = [("é bed B-12 is free", [("bed", 6, 10)]), ("ward A-01 now", [("bed", 5, 9)]), ("see to it", None)]
+    rows.append((None, []))
     for examples, redacted in ((rows * 2, "see ward [BED] today"), ([], "see ward Q-77 today")):
         own = ShapeTagger.fit(local_table(spark, examples, schema))
         assert find_personal_data(docs, own).first().redacted_text == redacted
@@ -101,5 +103,6 @@ def test_the_sample_corpus_has_its_pattern_spans_and_no_false_alarms(spark, samp
     for doc, text in sample_texts.items():
         spans = by_patterns(text)
         listing = ",".join(":".join(map(str, span)) for span in spans)
-        assert (found[doc]["spans"], found[doc]["base_sha256"]) == (listing, hashlib.sha256(listing.encode()).hexdigest())
+        assert found[doc]["spans"] == listing
+        assert found[doc]["base_sha256"] == hashlib.sha256(listing.encode()).hexdigest()
         assert all(found[doc][f"n_{kind}"] == listing.count(kind) for kind in ("email", "ip", "card", "phone"))

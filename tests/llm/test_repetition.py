@@ -43,5 +43,6 @@ def test_the_limits_on_the_longest_repeat_and_the_covered_characters(spark):
 
     texts = [framed(prose(0, 200), 4_000), framed(prose(0, 201), 4_000), framed(" ".join(c * 30 for c in "abcde"), 90)]
     found = by_id(judge_repetition(documents(spark, texts)))
-    assert [(found[doc]["base_failed"], found[doc]["kept"]) for doc in range(3)] == [(False, True), *[(False, False)] * 2]
+    assert not any(row["base_failed"] for row in found.values())
+    assert [found[doc]["kept"] for doc in range(3)] == [True, False, False]
     assert found[0]["repeat_spans"] == [{"start": 0, "end": 200}, {"start": 4_200, "end": 4_400}]

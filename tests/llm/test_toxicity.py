@@ -30,7 +30,8 @@ def test_held_out_documents_are_told_apart_and_their_labels_unused(spark, sample
     labels, found = read_input(sample_dir, "labels"), by_id(jobs.score_toxicity(spark, sample_dir))
     assert all(row["held_out"] == (zlib.crc32(str(doc).encode()) % 5 == 0) for doc, row in found.items())
     held = [found[doc]["held_out"] for doc in labels["doc_id"].to_pylist()]
-    assert np.mean([found[row["doc_id"]]["predicted"] == row["toxic"] for row in labels.filter(held).to_pylist()]) > 0.96
+    right = [found[row["doc_id"]]["predicted"] == row["toxic"] for row in labels.filter(held).to_pylist()]
+    assert np.mean(right) > 0.96
     flipped = changed(labels, toxic=lambda row, old: 1 - old if held[row] else old)
     masked = changed(read_input(sample_dir, "documents"), lang=None, source=None)
     again = by_id(jobs.score_toxicity(spark, write_inputs(tmp_path, documents=masked, labels=flipped)))
@@ -43,7 +44,8 @@ def test_unseen_forms_and_phrases_of_harmless_words_are_recognised(spark):
         return laced(doc, "big", "toad", "big", "toad", *(rude if doc % 4 == 0 else ()))
 
     docs = documents(spark, [*map(text, range(600)), *ODD_TEXTS])
-    labels = labels_of(spark, [*((doc, int(doc % 4 == 0)) for doc in [*range(400), 0, 1]), (None, 1), (600, 0), (601, None)])
+    known = [(doc, int(doc % 4 == 0)) for doc in [*range(400), 0, 1]]
+    labels = labels_of(spark, [*known, (None, 1), (600, 0), (601, None)])
     found = by_id(ToxicityModel.fit(docs, labels).score(docs))
     assert [doc for doc in sorted(found) if doc >= 400 and found[doc]["predicted"]] == list(range(400, 600, 4))
     assert found[600]["margin"] == found[601]["margin"] == 0 and all(0 <= row["score"] <= 1 for row in found.values())
@@ -70,4 +72,5 @@ def test_the_training_sample_keeps_its_bound_and_weighs_what_it_leaves_out(spark
 @pytest.mark.parametrize("labels, predicted", [([], 0), ([(0, 0), (11, 0)], 0), ([(n, 1) for n in range(7)], 1)])
 def test_absent_classes(spark, labels, predicted):
     docs = documents(spark, ODD_TEXTS)
-    assert {row.predicted for row in ToxicityModel.fit(docs, labels_of(spark, labels)).score(docs).collect()} == {predicted}
+    scored = ToxicityModel.fit(docs, labels_of(spark, labels)).score(docs)
+    assert {row.predicted for row in scored.collect()} == {predicted}

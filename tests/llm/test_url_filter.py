@@ -29,7 +29,8 @@ def by_rule(url: str | None) -> dict:
     host, path = found.groups() if (found := re.search("://([^/?#]*)([^?#]*)", url or "")) else ("", "")
     fitting = [r for r in jobs.URL_RULES if f".{lower(host)}".endswith(f".{r[1]}") and path.startswith(r[2])]
     best = max(fitting, key=lambda rule: len(rule[1] + rule[2]), default=None)
-    return {"host": lower(host), "path": path} | ({"rule": best[1] + best[2], "verdict": best[0]} if best else {"rule": None})
+    decision = {"rule": best[1] + best[2], "verdict": best[0]} if best else {"rule": None}
+    return {"host": lower(host), "path": path} | decision
 
 
 def test_the_sample_pages_follow_the_rules_and_need_no_python(spark, sample_dir):
@@ -40,7 +41,8 @@ def test_the_sample_pages_follow_the_rules_and_need_no_python(spark, sample_dir)
 
 
 def test_odd_repeated_and_widened_pages(spark):
-    odd = [None, "", "example.org/es/", "://", "x://ORG", "x://org/", "http://A.Example.ORG/en/12?x=/es/", "x://com#/de/"]
+    odd = [None, "", "example.org/es/", "://", "x://ORG", "x://org/", "x://com#/de/"]
+    odd += ["http://A.Example.ORG/en/12?x=/es/"]
     odd += ["http://notexample.org/es/", "http://a.com:80/de/", "http://É.com/DE/", "a?b=http://c.com/fr/", "x://./\n"]
     rows = [(page, url, [None, "", "<!--<link " * 100_000][page % 3]) for page, url in enumerate(odd)]
     pages = local_table(spark, [*rows, rows[5], (None, None, None)], PAGES)
@@ -68,7 +70,7 @@ def test_blocks_spread_to_aliases_but_never_over_an_allow(spark):
         ("http://short.test/1", None, "block"),
         ("http://loop.test/1", refresh("2"), "allow"),
         ("http://loop.test/2", refresh("1"), "allow"),
-        ("http://quiet.test/", f"<!-- {refresh('//bad.test/')} --><script>{canonical('//bad.test/')}</script>", "allow"),
+        ("http://quiet.test/", f"<!-- {refresh('//bad.test/')} --><script>{refresh('//bad.test')}</script>", "allow"),
         *((f"http://chain.test/{n}", refresh(f"/{n + 1}" if n < 20 else "//bad.test/far"), "block") for n in range(21)),
         *((f"http://fan.test/{n}", canonical("http://chain.test/0"), "block") for n in range(100)),
     ]
