@@ -11,7 +11,7 @@ from riskward.llm.pii import find_personal_data
 from riskward.llm.pii_examples import seed_examples
 from riskward.llm.repetition import judge_repetition
 from riskward.llm.secret_examples import seed_findings
-from riskward.llm.secrets import SecretForest, scan_secrets
+from riskward.llm.secret_scan import SecretForest, scan_secrets
 from riskward.llm.sharding import assign_shards
 from riskward.llm.tagger import ShapeTagger
 from riskward.llm.texts import as_bytes

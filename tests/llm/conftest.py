@@ -5,7 +5,7 @@ from tokenizers import Tokenizer
 
 from riskward.llm.pii_examples import seed_examples
 from riskward.llm.secret_examples import seed_findings
-from riskward.llm.secrets import SecretForest
+from riskward.llm.secret_scan import SecretForest
 from riskward.llm.tagger import ShapeTagger
 from riskward.llm.tokens import DEFAULT_TOKENIZER, Tokenization
 from tests.support import read_input

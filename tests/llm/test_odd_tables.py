@@ -11,7 +11,7 @@ from riskward.llm.near_duplicates import near_duplicate_groups
 from riskward.llm.packing import pack_documents
 from riskward.llm.pii import find_personal_data
 from riskward.llm.repetition import judge_repetition
-from riskward.llm.secrets import scan_secrets
+from riskward.llm.secret_scan import scan_secrets
 from riskward.llm.sharding import assign_shards
 from riskward.llm.toxicity import ToxicityModel
 from riskward.sources.tables import read_table
