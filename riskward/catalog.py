@@ -18,12 +18,17 @@ def _is_job(function: Callable, module: str) -> bool:
     return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
 
+def jobs_in(module: str) -> dict[str, Callable[..., DataFrame]]:
+    """A module's jobs by name: its public functions that make a DataFrame from ``spark`` and ``data_dir``."""
+    return {name: member for name, member in vars(import_module(module)).items() if _is_job(member, module)}
+
+
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name: the public functions that make a DataFrame from ``spark`` and ``data_dir``."""
+    """All jobs on case records, by name."""
     found = {}
     for package in map(import_module, JOB_PACKAGES):
         for _, module, _ in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            found |= {name: member for name, member in vars(import_module(module)).items() if _is_job(member, module)}
+            found |= jobs_in(module)
     return found
 
 

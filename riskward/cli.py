@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass, replace
 from inspect import Parameter, getdoc, signature
 from typing import get_args, get_origin, get_type_hints
@@ -42,10 +42,10 @@ def _chosen(options: argparse.Namespace, name: str, default):
     return tuple(getattr(options, name)) if isinstance(default, tuple) else getattr(options, name)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("riskward", description="Risk modelling and triage on tables of case records.")
+def _parser(catalog: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("riskward", description="Run one job on a folder of Parquet tables.")
     commands = parser.add_subparsers(title="jobs", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in catalog.items():
         summary, plain = getdoc(job).splitlines()[0], argparse.RawDescriptionHelpFormatter
         command = commands.add_parser(name, help=summary, description=getdoc(job), formatter_class=plain)
         command.add_argument("--data", required=True, help="the folder of input tables")
@@ -58,8 +58,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, catalog: Mapping[str, Callable] | None = None) -> None:
+    options = _parser(catalog or jobs()).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("riskward").setLevel(logging.INFO)
     job, spark = options.job, build_session(options.job.__name__, dict(options.conf))

@@ -49,9 +49,11 @@ def distinct_rows(vectors: DataFrame, fold: Column, seed: int, by: Sequence[str]
 def bin_bounds(vectors: DataFrame, max_bins: int = MAX_BINS, by: Sequence[str] = ()) -> DataFrame:
     """The neighbouring values, ``lower`` and ``upper``, between which each ``number`` may be split.
 
-    They are exact quantiles of all rows, so they depend on neither a sample nor the partitioning.
+    They are exact quantiles of all rows, so they depend on neither a sample nor the partitioning. Values that differ
+    only by rounding, as a mean of equal values may from them, count as one.
     """
-    values = vectors.select(*by, F.posexplode("numbers").alias("number", "value")).groupBy(*by, "number", "value")
+    values = vectors.select(*by, F.posexplode("numbers").alias("number", "value"))
+    values = values.groupBy(*by, "number", (F.rint(F.col("value") * 1e9) / 1e9).alias("value"))
     counts = checkpoint(values.agg(F.count("*").alias("rows"), F.lit(1).alias("step")))
     ranked = running_totals(counts, [*by, "number"], ["value"], ["rows", "step", "value"])
     ends_bin = f"rows_through * {max_bins} div rows_total > (rows_through - rows) * {max_bins} div rows_total"

@@ -139,14 +139,13 @@ class LogisticModel:
         if len(self.weights) <= INLINE_WEIGHTS:
             weight_of = partial(F.get, constant_array(self.weights, "double"))
             return with_scores(vectors, sigmoid(log_odds(weight_of, self.layout)))
-        table = checkpoint(self._table(vectors.sparkSession).toDF("_slot", "_weight"))
+        carried, table = vectors.drop(*VECTOR).columns, self._table(vectors.sparkSession).toDF("_slot", "_weight")
         products = (F.col("numbers")[place] * w for place, w in enumerate(self.weights[self.layout.indicators : -1]))
-        rows = vectors.withColumn("_sum", sum(products, F.lit(self.weights[-1])))
-        # A shuffled vector may have one slot more than there are columns.
-        for place in range(len(self.layout.category_sizes) + 1):
-            rows = lookup(rows.withColumn("_slot", F.get("slots", place)), table, ["_slot"], CASE_ID)
-            rows = rows.withColumn("_sum", F.expr("_sum + nvl(_weight, 0)")).drop("_slot", "_weight")
-        return with_scores(rows, sigmoid(F.col("_sum"))).drop("_sum")
+        base, slot = sum(products, F.lit(self.weights[-1])).alias("_base"), F.explode("slots").alias("_slot")
+        weighted = lookup(vectors.select(*carried, base, slot), checkpoint(table), ["_slot"], CASE_ID)
+        # Sorting keeps the order of the additions, and so the ties between equal vectors, the same.
+        total = F.expr("aggregate(sort_array(collect_list(_weight)), _base, (total, weight) -> total + weight) AS _sum")
+        return with_scores(weighted.groupBy(*carried, "_base").agg(total), sigmoid(F.col("_sum"))).drop("_base", "_sum")
 
     def _table(self, spark: SparkSession) -> DataFrame:
         slots = np.arange(self.layout.width, dtype=np.int32)
