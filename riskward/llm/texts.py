@@ -52,11 +52,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def text_blocks(texts: pa.Array | pa.ChunkedArray) -> Iterator[pa.LargeBinaryArray]:
-    texts = texts.cast(pa.large_binary())
-    texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
-    begins = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts)]
-    cuts = [*np.flatnonzero(np.diff(begins // BLOCK_BYTES, prepend=-1)), len(texts)]
-    return (texts[start:end] for start, end in zip(cuts, cuts[1:]))
+    """Slices of about ``BLOCK_BYTES``, without a copy of the texts."""
+    for chunk in texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]:
+        chunk = chunk.cast(pa.large_binary())
+        begins = np.frombuffer(chunk.buffers()[1], np.int64)[chunk.offset : chunk.offset + len(chunk)]
+        cuts = [*np.flatnonzero(np.diff(begins // BLOCK_BYTES, prepend=-1)), len(chunk)]
+        yield from (chunk[start:end] for start, end in zip(cuts, cuts[1:]))
 
 
 def map_texts(
