@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskward.runtime.parallel import shuffle_width
-from riskward.runtime.scratch import checkpoint
+from riskward.runtime.scratch import stored
 from riskward.runtime.small import fits_broadcast
 
 # A key with more rows than half an even partition, kept within these limits, is salted into parts of that size.
@@ -39,7 +39,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], identi
     """Shuffle both sides, with the rows of hot keys salted by their ``identity`` and the table's row for each salt."""
     half_partition = rows.count() // (2 * shuffle_width(rows.sparkSession))
     parts = F.ceil(F.count("*") / min(max(half_partition, HOT_KEY_ROWS[0]), HOT_KEY_ROWS[1])).alias("_parts")
-    hot = checkpoint(rows.groupBy(*keys).agg(parts).where("_parts > 1"))
+    hot = stored(rows.groupBy(*keys).agg(parts).where("_parts > 1"))
     hot = F.broadcast(hot) if fits_broadcast(hot) else hot
     salts = F.coalesce("_parts", F.lit(1))
     salted = join_on(rows, hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(identity), salts))
