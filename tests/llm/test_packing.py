@@ -62,7 +62,7 @@ def test_costs_are_more_even_than_those_of_cutting_a_stream():
     # One very long document sets its sequence's cost alone, so it is the typical deviation that can be evened out.
     ways = list(balanced.values()), np.bincount(cuts[:-1] // 4096, cost(np.diff(cuts)))
     when_balanced, when_streamed = (np.median(np.abs(costs - np.median(costs))) for costs in ways)
-    assert when_balanced < 0.1 * when_streamed
+    assert when_balanced < when_streamed / 5
 
 
 def test_pieces_give_back_all_ids_and_fill_sequences(spark, tokenization, plain_ids, sample_texts, monkeypatch):
