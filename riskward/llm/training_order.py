@@ -31,6 +31,7 @@ from riskward.llm.tokens import Tokenization
 from riskward.runtime import files
 from riskward.runtime.parallel import cores
 from riskward.runtime.tasks import map_partitions
+from riskward.sources.resuming import claim, fingerprint
 from riskward.sources.workspace import Workspace
 
 _COUNTS = "split string, tokens long"
@@ -82,7 +83,7 @@ def write_training_order(
 
     A null or empty text is just the end id, and a long one runs over many sequences. Repeated rows are each written,
     a null id is listed as null, and other columns are not read. An empty table gives no shards. The folder appears
-    whole or not at all.
+    whole or not at all, and a rerun with other documents or settings needs a new ``output_dir``.
     """
     # Both passes must see the same splits even if executors come and go, so a session of their own fixes the number.
     reader = spark.newSession()
@@ -109,7 +110,11 @@ def write_training_order(
         folder.write("index", map_partitions(ordered, write, _INDEX, block_rows=None))
         folder.write_json("layout", asdict(layout))
 
-    return Workspace.open(spark, output_dir).stage("shards", fill).read("index")
+    output = Workspace.open(spark, output_dir)
+    if output_dir:
+        settings = tokenization.digest, tokenization.end_id, key, sequence_length, shard_sequences, id_col, text_col
+        claim(output, {"documents": fingerprint(spark, table_path), "settings": repr(settings)})
+    return output.stage("shards", fill).read("index")
 
 
 def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:

@@ -66,8 +66,10 @@ def test_an_empty_table_gives_no_shards(spark, tokenization, tmp_path):
     assert not list(read_sequences(str(tmp_path / "shards")))
 
 
-def test_a_stopped_run_leaves_nothing_and_can_be_repeated(spark, tiny_dir, tmp_path):
+def test_a_stopped_run_leaves_nothing_and_can_be_repeated(spark, tiny_dir, sample_dir, tmp_path):
     with stop_before("shards"):
         jobs.write_token_shards(spark, tiny_dir, tmp_path)
     assert not (tmp_path / "shards").exists()
     assert jobs.write_token_shards(spark, tiny_dir, tmp_path).count() == len(list(read_sequences(f"{tmp_path}/shards")))
+    with pytest.raises(ValueError, match="other documents"):
+        jobs.write_token_shards(spark, sample_dir, tmp_path)
