@@ -21,6 +21,7 @@ from riskward.llm.secret_examples import seed_findings
 from riskward.llm.secret_scan import SecretForest, scan_secrets
 from riskward.llm.tokens import Tokenization
 from riskward.runtime.session import build_session
+from riskward.sources.resuming import resumable
 from riskward.sources.tables import read_table
 from riskward.sources.workspace import Workspace
 
@@ -61,6 +62,7 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
+@resumable("documents", "benchmark")
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each is stored as Parquet, and a rerun on ``output_dir`` resumes."""
     workspace, docs = Workspace.open(spark, output_dir), read_table(spark, sf_dir, "documents")
