@@ -136,14 +136,19 @@ def _in_mixed_buckets(entries: DataFrame) -> DataFrame:
 
 
 def _able_to_link(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The entries, with their ``size``, of documents that have enough shingles in common with other groups."""
+    """The entries, with their ``size``, of documents that have enough shingles in common with other groups.
+
+    At best a partner has all of those shingles, and is no larger than that or than the bucket's smallest set.
+    """
     members = entries.select("id", "label").distinct().join(sets, "id")
     shingles = members.selectExpr("id", "label", "bigint(size(shingles)) AS size", "shingles")
     shingles = shingles.select("id", "label", "size", F.explode("shingles").alias("shingle"))
     foreign = shingles.groupBy("shingle").agg(F.expr("min(label) < max(label) AS crosses")).where("crosses")
     overlaps = shingles.join(foreign, "shingle", "left_semi").groupBy("id", "size").count()
-    able = overlaps.where(100 * F.col("count") >= percent * F.col("size"))
-    return entries.join(able, "id").select("id", "label", "size", "bucket")
+    shared, size = F.col("count"), F.col("size")
+    able = stored(entries.join(overlaps.where(_is_similar(shared, size, shared, percent)), "id"))
+    able = able.join(able.groupBy("bucket").agg(F.min("size").alias("smallest")), "bucket")
+    return able.where(_is_similar(shared, size, F.col("smallest"), percent)).select("id", "label", "size", "bucket")
 
 
 def _in_blocks(entries: DataFrame) -> DataFrame:
