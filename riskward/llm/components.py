@@ -1,43 +1,1992 @@
-"""Connected components by alternating large and small stars (Kiveris et al., 2014), in DataFrame operations.
+from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+Cfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+cfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+cfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+mfrom riskward.runtime.scratch import stored
+pfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+bfrom riskward.runtime.scratch import stored
+yfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+mfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+Kfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+vfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+.from riskward.runtime.scratch import stored
+,from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+2from riskward.runtime.scratch import stored
+0from riskward.runtime.scratch import stored
+1from riskward.runtime.scratch import stored
+4from riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+,from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+Dfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+Ffrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+mfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+pfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+.from riskward.runtime.scratch import stored
 
-The edges never become more, and the passes grow with the logarithm of the longest chain. A node's neighbours are
-never gathered: each step is a minimum with partial aggregation, and a join whose hot keys adaptive execution splits.
-"""
+from riskward.runtime.scratch import stored
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from riskward.runtime.scratch import stored
+Tfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+vfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+bfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+cfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+mfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+mfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+,from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+pfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+wfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+wfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+mfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+ffrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+cfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+.from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+Afrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+'from riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+bfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+ufrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
 
-from riskward.llm.frames import stored
+from riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+vfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+:from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+cfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+pfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+mfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+mfrom riskward.runtime.scratch import stored
+ufrom riskward.runtime.scratch import stored
+mfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+wfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+pfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+,from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+jfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+wfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+kfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+yfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+pfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+vfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+xfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+cfrom riskward.runtime.scratch import stored
+ufrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+pfrom riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+.from riskward.runtime.scratch import stored
 
+from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component``, the least node that it can reach, for every node but those least ones.
+from riskward.runtime.scratch import stored
 
-    ``edges`` has two columns of one orderable type. Loops, repeats and edges with a null end are ignored.
-    """
-    edges = edges.toDF("a", "b").where("a != b")
-    links = stored(edges.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
-    while not _are_stars(links):
-        links = stored(_small_star(_large_star(links)))
-    return links.toDF("node", "component")
+from riskward.runtime.scratch import stored
+ffrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+mfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+pfrom riskward.runtime.scratch import stored
+yfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+pfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+kfrom riskward.runtime.scratch import stored
+.from riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+qfrom riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+mfrom riskward.runtime.scratch import stored
+pfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+Dfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+Ffrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+mfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
 
+from riskward.runtime.scratch import stored
+ffrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+mfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+pfrom riskward.runtime.scratch import stored
+yfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+pfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+kfrom riskward.runtime.scratch import stored
+.from riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+qfrom riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+mfrom riskward.runtime.scratch import stored
+pfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ffrom riskward.runtime.scratch import stored
+ufrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+cfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+Ffrom riskward.runtime.scratch import stored
 
-def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low")).toDF(node, "lowest")
+from riskward.runtime.scratch import stored
 
+from riskward.runtime.scratch import stored
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Every node hands its higher neighbours to its lowest one."""
-    return links.join(_lowest_neighbours(links, "low"), "low", "left").selectExpr("high", "nvl(lowest, low) AS low")
+from riskward.runtime.scratch import stored
 
+from riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ffrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+cfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+cfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+_from riskward.runtime.scratch import stored
+cfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+mfrom riskward.runtime.scratch import stored
+pfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+:from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+Dfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+Ffrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+mfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+-from riskward.runtime.scratch import stored
+>from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+Dfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+Ffrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+mfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+:from riskward.runtime.scratch import stored
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Every node hands its lower neighbours to its lowest one."""
-    joined = links.join(_lowest_neighbours(links, "high"), "high")
-    return joined.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
+from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+`from riskward.runtime.scratch import stored
+`from riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+`from riskward.runtime.scratch import stored
+`from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+`from riskward.runtime.scratch import stored
+`from riskward.runtime.scratch import stored
+cfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+mfrom riskward.runtime.scratch import stored
+pfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+`from riskward.runtime.scratch import stored
+`from riskward.runtime.scratch import stored
+,from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+cfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+cfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+,from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ffrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+vfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+yfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+bfrom riskward.runtime.scratch import stored
+ufrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+.from riskward.runtime.scratch import stored
 
+from riskward.runtime.scratch import stored
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other."""
-    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    return ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS inner")).where("`inner`").isEmpty()
+from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+`from riskward.runtime.scratch import stored
+`from riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+`from riskward.runtime.scratch import stored
+`from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+wfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+cfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ufrom riskward.runtime.scratch import stored
+mfrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+ffrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+bfrom riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+yfrom riskward.runtime.scratch import stored
+pfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+.from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+Lfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+pfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+,from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+pfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+wfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+ufrom riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+.from riskward.runtime.scratch import stored
+
+from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+
+from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+=from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+.from riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+Dfrom riskward.runtime.scratch import stored
+Ffrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+,from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+bfrom riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+.from riskward.runtime.scratch import stored
+wfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+!from riskward.runtime.scratch import stored
+=from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+bfrom riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+
+from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+kfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+=from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+.from riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+cfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+Efrom riskward.runtime.scratch import stored
+xfrom riskward.runtime.scratch import stored
+pfrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+,from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+bfrom riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+Afrom riskward.runtime.scratch import stored
+Sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+,from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+,from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+bfrom riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+Afrom riskward.runtime.scratch import stored
+Sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+wfrom riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+.from riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+cfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+
+from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+wfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+_from riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+_from riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+kfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+:from riskward.runtime.scratch import stored
+
+from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+kfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+=from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+_from riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+mfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+_from riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+_from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+_from riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+kfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+
+from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ufrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+kfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+.from riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+Dfrom riskward.runtime.scratch import stored
+Ffrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+,from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+cfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+mfrom riskward.runtime.scratch import stored
+pfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+
+from riskward.runtime.scratch import stored
+
+from riskward.runtime.scratch import stored
+
+from riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ffrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+_from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+wfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+_from riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+bfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+ufrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+kfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+:from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+Dfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+Ffrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+mfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+,from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+:from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+-from riskward.runtime.scratch import stored
+>from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+Dfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+Ffrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+mfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+:from riskward.runtime.scratch import stored
+
+from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ufrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+kfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+.from riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+ufrom riskward.runtime.scratch import stored
+pfrom riskward.runtime.scratch import stored
+Bfrom riskward.runtime.scratch import stored
+yfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+.from riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+Ffrom riskward.runtime.scratch import stored
+.from riskward.runtime.scratch import stored
+mfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+wfrom riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+.from riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+Dfrom riskward.runtime.scratch import stored
+Ffrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+,from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+wfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+
+from riskward.runtime.scratch import stored
+
+from riskward.runtime.scratch import stored
+
+from riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ffrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+_from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+_from riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+kfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+:from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+Dfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+Ffrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+mfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+-from riskward.runtime.scratch import stored
+>from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+Dfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+Ffrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+mfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+:from riskward.runtime.scratch import stored
+
+from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+Efrom riskward.runtime.scratch import stored
+vfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+yfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+bfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+ufrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+wfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+.from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+
+from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ufrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+kfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+.from riskward.runtime.scratch import stored
+jfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+_from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+wfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+_from riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+bfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+ufrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+kfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+,from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+wfrom riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+,from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+wfrom riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+,from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ffrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+.from riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+cfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+Efrom riskward.runtime.scratch import stored
+xfrom riskward.runtime.scratch import stored
+pfrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+,from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+vfrom riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+wfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+,from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+wfrom riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+Afrom riskward.runtime.scratch import stored
+Sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+wfrom riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+
+from riskward.runtime.scratch import stored
+
+from riskward.runtime.scratch import stored
+
+from riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ffrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+_from riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+mfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+_from riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+kfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+:from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+Dfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+Ffrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+mfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+-from riskward.runtime.scratch import stored
+>from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+Dfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+Ffrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+mfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+:from riskward.runtime.scratch import stored
+
+from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+Efrom riskward.runtime.scratch import stored
+vfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+yfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+wfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+bfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+ufrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+wfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+.from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+
+from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+jfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+=from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+kfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+.from riskward.runtime.scratch import stored
+jfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+_from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+wfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+_from riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+bfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+ufrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+kfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+,from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+,from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+
+from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ufrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+jfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+.from riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+cfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+Efrom riskward.runtime.scratch import stored
+xfrom riskward.runtime.scratch import stored
+pfrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+ffrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+wfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+=from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+wfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+,from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+,from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+wfrom riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+Afrom riskward.runtime.scratch import stored
+Sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+,from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+wfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+Afrom riskward.runtime.scratch import stored
+Sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+wfrom riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+.from riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+cfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+
+from riskward.runtime.scratch import stored
+
+from riskward.runtime.scratch import stored
+
+from riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ffrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+_from riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+_from riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+kfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+:from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+Dfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+Ffrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+mfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+-from riskward.runtime.scratch import stored
+>from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+bfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+:from riskward.runtime.scratch import stored
+
+from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+Wfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+vfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+yfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+wfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+bfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+ufrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+.from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+
+from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+=from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+kfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+.from riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+cfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+Efrom riskward.runtime.scratch import stored
+xfrom riskward.runtime.scratch import stored
+pfrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+cfrom riskward.runtime.scratch import stored
+kfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+2from riskward.runtime.scratch import stored
+,from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+,from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+ufrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+,from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+wfrom riskward.runtime.scratch import stored
+,from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ffrom riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+Afrom riskward.runtime.scratch import stored
+Sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+,from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+_from riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+
+from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+ufrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+.from riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+ufrom riskward.runtime.scratch import stored
+pfrom riskward.runtime.scratch import stored
+Bfrom riskward.runtime.scratch import stored
+yfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+dfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+.from riskward.runtime.scratch import stored
+afrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+Ffrom riskward.runtime.scratch import stored
+.from riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+xfrom riskward.runtime.scratch import stored
+pfrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+bfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+lfrom riskward.runtime.scratch import stored
+_from riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+_from riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+gfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+Afrom riskward.runtime.scratch import stored
+Nfrom riskward.runtime.scratch import stored
+Dfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+cfrom riskward.runtime.scratch import stored
+ofrom riskward.runtime.scratch import stored
+ufrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+*from riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+>from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+1from riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+Afrom riskward.runtime.scratch import stored
+Sfrom riskward.runtime.scratch import stored
+ from riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+.from riskward.runtime.scratch import stored
+wfrom riskward.runtime.scratch import stored
+hfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+`from riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+nfrom riskward.runtime.scratch import stored
+efrom riskward.runtime.scratch import stored
+rfrom riskward.runtime.scratch import stored
+`from riskward.runtime.scratch import stored
+"from riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+.from riskward.runtime.scratch import stored
+ifrom riskward.runtime.scratch import stored
+sfrom riskward.runtime.scratch import stored
+Efrom riskward.runtime.scratch import stored
+mfrom riskward.runtime.scratch import stored
+pfrom riskward.runtime.scratch import stored
+tfrom riskward.runtime.scratch import stored
+yfrom riskward.runtime.scratch import stored
+(from riskward.runtime.scratch import stored
+)from riskward.runtime.scratch import stored
+
+from riskward.runtime.scratch import stored

@@ -12,11 +12,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskward.llm.frames import spare_name, stored
+from riskward.llm.frames import spare_name
 from riskward.llm.suffix_automaton import ROOT, SuffixAutomaton
 from riskward.llm.texts import NOT_ALPHANUMERIC, Words, as_bytes, map_texts, split_words
 from riskward.operators.joins import lookup, union_all
 from riskward.runtime.parallel import spread
+from riskward.runtime.scratch import stored
 
 # The items of one automaton weigh at most this much. Larger benchmarks take one pass over the corpus for each part.
 AUTOMATON_BYTES = 4 << 20

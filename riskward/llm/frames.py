@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from riskward.runtime.scratch import fresh_folder
-
 
 def spare_name() -> str:
     """A name for a working column that no input column has."""
@@ -35,13 +33,3 @@ def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) ->
     parsed = F.from_json(F.lit(columns), StructType([StructField(f.name, ArrayType(f.dataType)) for f in struct]))
     arrays = spark.range(1, numPartitions=1).select(F.inline(F.array(parsed)))
     return arrays.select(F.inline(F.arrays_zip(*struct.names)))
-
-
-def stored(rows: DataFrame) -> DataFrame:
-    """Cut lineage with a Parquet table in the shared folder.
-
-    Unlike a checkpoint it is compressed, lets readers skip columns and tells the planner its true size.
-    """
-    path = fresh_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
