@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskward.llm.texts import as_bytes, ranges, text_blocks, unflatten
+from riskward.llm.texts import as_bytes, limit_batches, ranges, text_blocks, unflatten
 from riskward.llm.tokens import Tokenization
 from riskward.runtime.parallel import spread
 from riskward.runtime.tasks import map_groups, map_partitions
@@ -69,6 +69,7 @@ def pack_documents(
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), as_bytes(text_col).alias("text"))
     weight = texts.agg(F.sum(F.length("text") + DOCUMENT_BYTES)).first()[0] or 1
     pools = math.ceil(weight / POOL_BYTES)
+    limit_batches(docs.sparkSession)
     cut = partial(_cut_to_capacity, tokenization, capacity)
     pieces = map_partitions(spread(texts), cut, "doc_id long, start long, doc_tokens long, ids binary", block_rows=None)
     pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start"), F.lit(pools)))

@@ -7,7 +7,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,8 @@ from riskward.runtime.tasks import ship_package
 # A block holds about this much text. A longer text is never cut; it ends its block.
 BLOCK_BYTES = 1 << 21
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 _ALPHANUMERIC = bytes(code for code in range(128) if chr(code).isalnum())
@@ -60,6 +62,15 @@ def text_blocks(texts: pa.Array | pa.ChunkedArray) -> Iterator[pa.LargeBinaryArr
         yield from (chunk[start:end] for start, end in zip(cuts, cuts[1:]))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few blocks at a time, unless the session has chosen a size.
+
+    The default of 64 MB is held several times over by each task, all of it outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * BLOCK_BYTES)
+
+
 def map_texts(
     docs: DataFrame, text_col: str, work: Callable[..., Mapping[str, object]], fields: str, *more: Column
 ) -> DataFrame:
@@ -68,6 +79,7 @@ def map_texts(
     The block's values of any ``more`` columns are passed as further arguments.
     """
     ship_package(docs.sparkSession)
+    limit_batches(docs.sparkSession)
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskward.llm.kneser_ney import ModelPair, Smoothing
-from riskward.llm.texts import as_bytes, map_texts
+from riskward.llm.texts import as_bytes, limit_batches, map_texts
 from riskward.operators.ranking import running_totals
 from riskward.runtime.parallel import cores, spread
 from riskward.runtime.scratch import stored
@@ -51,6 +51,7 @@ class ToxicityModel:
         """
         texts = docs.select(F.col(id_col).alias("id"), as_bytes(text_col).alias("text"))
         labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+        limit_batches(docs.sparkSession)
         examples = _sample(texts, labels.where("label IN (0, 1)"), max_class_bytes)
         pair = docs.sparkSession.sparkContext.broadcast(ModelPair.fit(examples, smoothing))
         scored = cls(pair, 0.0, 0.0).score(examples)

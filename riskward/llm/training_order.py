@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskward.llm.feistel import FeistelPermutation
-from riskward.llm.texts import as_bytes, text_blocks, unflatten
+from riskward.llm.texts import as_bytes, limit_batches, text_blocks, unflatten
 from riskward.llm.tokens import Tokenization
 from riskward.runtime import files
 from riskward.runtime.parallel import cores
@@ -88,6 +88,7 @@ def write_training_order(
     # Both passes must see the same splits even if executors come and go, so a session of their own fixes the number.
     reader = spark.newSession()
     reader.conf.set("spark.sql.files.minPartitionNum", cores(spark))
+    limit_batches(reader)
     table = reader.read.parquet(table_path)
     file = table.metadataColumn("_metadata")
     texts = table.select(
