@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +19,9 @@ from riskward.runtime import files
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-# The most words whose ids a Python worker remembers, and the most bytes of such a word.
-REMEMBERED_WORDS = 650_000
-REMEMBERED_WORD_BYTES = 40
+# The most words whose ids a Python worker remembers, and the most bytes that they may have on average.
+REMEMBERED_WORDS = 800_000
+REMEMBERED_WORD_BYTES = 16
 
 # Split from the letter or digit before them, so that a word is remembered once, whatever follows it.
 _PUNCTUATION = b".,;:!?#*$%&)"
@@ -78,7 +77,8 @@ class _Encoder:
     def __init__(self, definition: bytes, dtype: np.dtype):
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer, self.dtype, self.known = self._parse(definition), dtype, {}
+        self.tokenizer, self.dtype = self._parse(definition), dtype
+        self.known = self.known_ids = pa.array([], pa.large_binary())
         self.encode = self._by_texts
         if not (suffix := getattr(self.tokenizer.model, "end_of_word_suffix", None)):
             return
@@ -109,19 +109,22 @@ class _Encoder:
 
     def _by_words(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts, detach=_PUNCTUATION)
-        spellings = words.vocabulary.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self.known.get, spellings.tolist()), object, len(spellings))
-        new = np.flatnonzero(np.equal(encoded, None))
+        places = pc.index_in(self.known, words.vocabulary).fill_null(-1).to_numpy()
+        rows, found = np.full(len(words.vocabulary), -1), np.flatnonzero(places >= 0)
+        rows[places[found]] = found
+        new, spellings, encoded = np.flatnonzero(rows < 0), [self.known], [self.known_ids]
         is_plain = pc.match_substring_regex(words.vocabulary.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
         for some, plain in ((new[is_plain], True), (new[~is_plain], False)):
             if len(some):
-                encoded[some] = self._encode_words(spellings[some].tolist(), plain)
-        new = new[pc.binary_length(words.vocabulary).to_numpy()[new] <= REMEMBERED_WORD_BYTES]
-        self._remember(spellings[new].tolist(), encoded[new].tolist())
-        offsets, content = flatten(pa.array(encoded, pa.large_binary()).take(words.codes))
+                rows[some] = sum(map(len, spellings)) + np.arange(len(some))
+                spellings.append(words.vocabulary.take(some))
+                encoded.append(self._encode_words(spellings[-1].to_numpy(zero_copy_only=False).tolist(), plain))
+        self.known, self.known_ids = pa.concat_arrays(spellings), pa.concat_arrays(encoded)
+        offsets, content = flatten(self.known_ids.take(rows).take(words.codes))
+        self._forget_excess()
         return np.frombuffer(content, self.dtype), offsets[words.bounds] // self.dtype.itemsize
 
-    def _encode_words(self, spellings: list[bytes], plain: bool) -> np.ndarray:
+    def _encode_words(self, spellings: list[bytes], plain: bool) -> pa.LargeBinaryArray:
         """The ids of each word, as bytes. Many words go into one call, each on a line of its own."""
         calls = (spellings[start : start + _WORDS_PER_CALL] for start in range(0, len(spellings), _WORDS_PER_CALL))
         texts = (b"\n".join([*call, b""]).decode(errors="replace") for call in calls)
@@ -134,12 +137,10 @@ class _Encoder:
             ids = np.concatenate([_ids(self.tokenizer, text) for text in texts])
             is_break = ids == self.tokenizer.token_to_id("\n")
             ids, ends = ids[~is_break], np.flatnonzero(is_break) - np.arange(len(spellings))
-        encoded = unflatten(np.append(0, ends) * self.dtype.itemsize, ids.astype(self.dtype))
-        return encoded.to_numpy(zero_copy_only=False)
-
-    def _remember(self, spellings: list[bytes], encoded: list[bytes]) -> None:
-        if len(self.known) + len(spellings) > REMEMBERED_WORDS:
-            # Common words are met early, so the latest ones make room.
-            for _ in range(len(self.known) // 8):
-                self.known.popitem()
-        self.known.update(islice(zip(spellings, encoded), REMEMBERED_WORDS - len(self.known)))
+        return unflatten(np.append(0, ends) * self.dtype.itemsize, ids.astype(self.dtype))
+
+    def _forget_excess(self) -> None:
+        """Common words are met early, so it is the latest ones that go."""
+        ends = np.frombuffer(self.known.buffers()[1], np.int64)[1 : len(self.known) + 1]
+        kept = ends[:REMEMBERED_WORDS].searchsorted(REMEMBERED_WORDS * REMEMBERED_WORD_BYTES)
+        self.known, self.known_ids = self.known[:kept], self.known_ids[:kept]
