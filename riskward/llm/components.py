@@ -7,6 +7,7 @@ never gathered: each step is a minimum with partial aggregation, and a join whos
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskward.llm.frames import summary_to_join
 from riskward.runtime.scratch import stored
 
 
@@ -23,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low")).toDF(node, "lowest")
+    return summary_to_join(links, "high", F.min("low")).toDF(node, "lowest")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

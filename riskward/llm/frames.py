@@ -33,3 +33,12 @@ def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) ->
     parsed = F.from_json(F.lit(columns), StructType([StructField(f.name, ArrayType(f.dataType)) for f in struct]))
     arrays = spark.range(1, numPartitions=1).select(F.inline(F.array(parsed)))
     return arrays.select(F.inline(F.arrays_zip(*struct.names)))
+
+
+def summary_to_join(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """``rows.groupBy(key).agg(...)``, for joining back to rows of which one key may have very many.
+
+    Adaptive execution splits a hot key only if both sides are shuffled for the join. The key is therefore given as
+    an aggregate of itself, which keeps the planner from reusing the partitions of the grouping.
+    """
+    return rows.groupBy(F.col(key).alias("_group")).agg(F.min(key).alias(key), *aggregates).drop("_group")

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskward.llm.components import connected_components
+from riskward.llm.frames import summary_to_join
 from riskward.llm.minhash import MinHash
 from riskward.llm.texts import map_texts, offsets_of, ranges
 from riskward.operators.joins import lookup
@@ -101,7 +102,7 @@ def _sketch(minhash: MinHash, texts: pa.LargeBinaryArray) -> dict:
 def _sharing_buckets(originals: DataFrame) -> DataFrame:
     """The documents that share ``buckets``, with those buckets and their summed sizes as ``pull``."""
     entries = originals.select("id", F.explode("buckets").alias("bucket"))
-    shared = entries.join(entries.groupBy("bucket").count().where("count > 1"), "bucket")
+    shared = entries.join(summary_to_join(entries, "bucket", F.count("*").alias("count")).where("count > 1"), "bucket")
     return shared.groupBy("id").agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("pull"))
 
 
@@ -120,7 +121,7 @@ def _link_candidates(candidates: DataFrame, sets: DataFrame, percent: int) -> Da
 
 
 def _links_to_hubs(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    hubs = entries.groupBy("bucket").agg(F.max(F.struct("pull", "id")).alias("hub"))
+    hubs = summary_to_join(entries, "bucket", F.max(F.struct("pull", "id")).alias("hub"))
     votes = entries.join(hubs, "bucket").where("id != hub.id").groupBy("id", "hub").count()
     pairs = votes.groupBy("id").agg(F.max(F.struct("count", "hub"))["hub"]["id"].alias("hub"))
     both = pairs.join(sets, "id").join(sets.toDF("hub", "hub_shingles"), "hub")
@@ -131,7 +132,7 @@ def _links_to_hubs(entries: DataFrame, sets: DataFrame, percent: int) -> DataFra
 
 def _in_mixed_buckets(entries: DataFrame) -> DataFrame:
     """The entries of buckets with more than one ``label``, with the bucket's ``lowest`` label."""
-    buckets = entries.groupBy("bucket").agg(F.min("label").alias("lowest"), F.max("label").alias("highest"))
+    buckets = summary_to_join(entries, "bucket", F.min("label").alias("lowest"), F.max("label").alias("highest"))
     return entries.join(buckets.where("lowest < highest").drop("highest"), "bucket")
 
 
@@ -143,11 +144,11 @@ def _able_to_link(entries: DataFrame, sets: DataFrame, percent: int) -> DataFram
     members = entries.select("id", "label").distinct().join(sets, "id")
     shingles = members.selectExpr("id", "label", "bigint(size(shingles)) AS size", "shingles")
     shingles = shingles.select("id", "label", "size", F.explode("shingles").alias("shingle"))
-    foreign = shingles.groupBy("shingle").agg(F.expr("min(label) < max(label) AS crosses")).where("crosses")
+    foreign = summary_to_join(shingles, "shingle", F.expr("min(label) < max(label) AS crosses")).where("crosses")
     overlaps = shingles.join(foreign, "shingle", "left_semi").groupBy("id", "size").count()
     shared, size = F.col("count"), F.col("size")
     able = stored(entries.join(overlaps.where(_is_similar(shared, size, shared, percent)), "id"))
-    able = able.join(able.groupBy("bucket").agg(F.min("size").alias("smallest")), "bucket")
+    able = able.join(summary_to_join(able, "bucket", F.min("size").alias("smallest")), "bucket")
     return able.where(_is_similar(shared, size, F.col("smallest"), percent)).select("id", "label", "size", "bucket")
 
 
@@ -159,7 +160,7 @@ def _in_blocks(entries: DataFrame) -> DataFrame:
     # The family's own group gets blocks of its own, as these need not meet each other.
     members = members.withColumn("family", F.xxhash64("family", F.col("label") == F.col("family")))
     weight = F.sum(F.col("size") + DOCUMENT_WEIGHT)
-    parts = members.groupBy("family").agg(F.ceil(weight / BLOCK_SHINGLES).alias("parts"))
+    parts = summary_to_join(members, "family", F.ceil(weight / BLOCK_SHINGLES).alias("parts"))
     block = F.xxhash64("family", F.pmod(F.xxhash64("id"), "parts")).alias("block")
     return members.join(parts, "family").select("id", "label", block, F.explode("buckets").alias("bucket"))
 

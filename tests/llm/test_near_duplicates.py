@@ -3,14 +3,16 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from riskward.llm import jobs, minhash, near_duplicates
 from riskward.llm.components import connected_components
+from riskward.llm.frames import summary_to_join
 from riskward.llm.minhash import MinHash
 from riskward.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from riskward.runtime.small import local_table
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, documents, mutated, prose
+from tests.llm.corpus import ODD_TEXTS, documents, mutated, plan_of, prose
 
 
 def results(groups) -> dict:
@@ -74,3 +76,13 @@ def test_components_of_long_chains_hubs_and_cycles(spark):
     table = local_table(spark, [*edges, *edges[:9], (None, 3), (None, None)], "a long, b long")
     expected = {node: first for node, first in brute_force.components(nodes, edges).items() if node != first}
     assert dict(connected_components(table).collect()) == expected
+
+
+def test_a_hot_key_is_split_when_its_summary_is_joined_back(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    for setting in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "4k")
+    rows = session.range(40_000, numPartitions=8).selectExpr("xxhash64(id) AS id", "if(id % 10 = 0, id, 0) AS bucket")
+    joined = rows.join(summary_to_join(rows, "bucket", F.count("*")), "bucket")
+    assert len(joined.collect()) == 40_000 and "skew=true" in plan_of(joined)
