@@ -16,7 +16,7 @@ from riskward.llm.frames import with_fields
 from riskward.runtime.tasks import ship_package
 
 # A block holds about this much text. A longer text is never cut; it ends its block.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -59,7 +59,10 @@ def text_blocks(texts: pa.Array | pa.ChunkedArray) -> Iterator[pa.LargeBinaryArr
         chunk = chunk.cast(pa.large_binary())
         begins = np.frombuffer(chunk.buffers()[1], np.int64)[chunk.offset : chunk.offset + len(chunk)]
         cuts = [*np.flatnonzero(np.diff(begins // BLOCK_BYTES, prepend=-1)), len(chunk)]
-        yield from (chunk[start:end] for start, end in zip(cuts, cuts[1:]))
+        for start, end in zip(cuts, cuts[1:]):
+            yield chunk[start:end]
+            # Workers outlive their tasks, and Arrow would keep what a block needed for all that time.
+            pa.default_memory_pool().release_unused()
 
 
 def limit_batches(spark: SparkSession) -> None:

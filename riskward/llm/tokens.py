@@ -20,7 +20,7 @@ from riskward.runtime import files
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 # The most words whose ids a Python worker remembers, and the most bytes that they may have on average.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 400_000
 REMEMBERED_WORD_BYTES = 16
 
 # Split from the letter or digit before them, so that a word is remembered once, whatever follows it.
