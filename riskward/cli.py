@@ -46,7 +46,7 @@ def _parser(catalog: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("riskward", description="Run one job on a folder of Parquet tables.")
     commands = parser.add_subparsers(title="jobs", required=True, metavar="JOB")
     for name, job in catalog.items():
-        summary, plain = getdoc(job).splitlines()[0], argparse.RawDescriptionHelpFormatter
+        summary, plain = getdoc(job).splitlines()[0].replace("%", "%%"), argparse.RawDescriptionHelpFormatter
         command = commands.add_parser(name, help=summary, description=getdoc(job), formatter_class=plain)
         command.add_argument("--data", required=True, help="the folder of input tables")
         command.add_argument("--output", help="the folder for what the job writes; name it again to resume")
