@@ -11,6 +11,8 @@ import io
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from riskward.kernels.points import to_lists, to_matrix, with_columns
 from riskward.operators.categories import CategoryDictionary
 from riskward.operators.joins import lookup
 from riskward.operators.preparation import holdout_part, training_part
-from riskward.runtime.blocks import as_blocks, decide_by_tree
+from riskward.runtime.blocks import as_blocks, decide_by_tree, map_each
 from riskward.runtime.scratch import checkpoint
 from riskward.runtime.tasks import map_blocks, map_partitions
 from riskward.schema import CASE_ID, SPLIT
@@ -118,27 +120,46 @@ def _with_codes(cases: DataFrame, dictionary: CategoryDictionary) -> DataFrame:
     return coded.select(*cases.columns, "codes")
 
 
+class _Block(NamedTuple):
+    """Some combinations, and the number of the latest visit that changed one of their fills."""
+
+    codes: np.ndarray
+    copies: np.ndarray
+    last_change: int = 0
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> _Block:
+        return cls(to_matrix(rows["codes"]).T.copy(), rows["copies"].to_numpy())
+
+
 def _run_rounds(
     distinct: DataFrame, count: int, seedlings: Sequence[CategoryForest], max_rounds: int
 ) -> tuple[list[CategoryForest], DataFrame]:
     """Each column's last forest, and the final ``codes`` of the combinations that have gaps."""
-    blocks = as_blocks(distinct, lambda b: (to_matrix(b["codes"]).T.copy(), b["copies"].to_numpy(), False), count)
-    forests, everything = {}, {seedling.target for seedling in seedlings}
-    outdated, visits = everything, 0
+    blocks = older = as_blocks(distinct, _Block.of, count)
+    forests, visited, visit, last_change = {}, {}, 0, 0
     for seedling in list(seedlings) * max_rounds:
-        # A forest follows from its inputs, so a column is due again only after another one has changed.
-        if seedling.target in outdated:
-            forests[seedling.target] = _grow(blocks, seedling)
-            visits += 1
-            blocks, changed = _refill(blocks, forests[seedling.target], visits % len(seedlings) == 0)
-            outdated = (everything if changed else outdated) - {seedling.target}
+        # A forest follows from its inputs, so all has settled if nothing changed since this column's last visit.
+        # The blocks are asked only if no such change is known yet.
+        since = visited.get(seedling.target, -1)
+        if last_change <= since and (last_change := map_each(blocks, attrgetter("last_change")).max()) <= since:
+            break
+        forest = forests[seedling.target] = _grow(blocks, seedling)
+        visit = visited[seedling.target] = visit + 1
+        if older is not blocks:
+            older.unpersist()
+        # The gaps are predicted by the next pass that reads the blocks.
+        older, blocks = blocks, blocks.map(partial(_refill, forest, visit)).persist(StorageLevel.MEMORY_AND_DISK)
+        if visit % len(seedlings) == 0:
+            blocks.checkpoint()
 
     def as_rows(packed: pa.Table) -> pa.Table:
         codes = np.frombuffer(b"".join(packed["codes"].to_pylist()), np.int32).reshape(-1, len(seedlings[0].sizes))
         return pa.table({"codes": to_lists(codes[(codes < 0).any(axis=1)])})
 
-    packed = distinct.sparkSession.createDataFrame(blocks.map(lambda block: (block[0].T.tobytes(),)), "codes binary")
+    packed = distinct.sparkSession.createDataFrame(blocks.map(lambda own: (own.codes.T.tobytes(),)), "codes binary")
     results = checkpoint(map_partitions(packed, partial(map, as_rows), "codes array<int>", block_rows=None))
+    older.unpersist()
     blocks.unpersist()
     return list(forests.values()), results
 
@@ -150,21 +171,10 @@ def _grow(blocks: RDD, forest: CategoryForest) -> CategoryForest:
     return forest
 
 
-def _count(forest: CategoryForest, block: tuple):
-    return forest.count(*block[:2])
-
+def _count(forest: CategoryForest, block: _Block):
+    return forest.count(block.codes, block.copies)
 
-def _refill(blocks: RDD, forest: CategoryForest, cut_lineage: bool) -> tuple[RDD, bool]:
-    """The blocks with the target's gaps predicted again, and whether any fill changed."""
 
-    def refill(block: tuple) -> tuple:
-        codes, copies, _ = block
-        refilled = forest.refill(codes)
-        return refilled, copies, not np.array_equal(refilled, codes)
-
-    refilled = blocks.map(refill).persist(StorageLevel.MEMORY_AND_DISK)
-    if cut_lineage:
-        refilled.checkpoint()
-    changed = any(refilled.map(lambda block: block[2]).collect())
-    blocks.unpersist()
-    return refilled, changed
+def _refill(forest: CategoryForest, visit: int, block: _Block) -> _Block:
+    codes = forest.refill(block.codes)
+    return block if np.array_equal(codes, block.codes) else _Block(codes, block.copies, visit)

@@ -7,6 +7,7 @@ partition is computed again.
 import math
 import pickle
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from typing import Any
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from riskward.runtime.parallel import balanced
-from riskward.runtime.tasks import map_blocks
+from riskward.runtime.tasks import map_blocks, settle_worker
 
 # The fewest and the most rows of a partition.
 PARTITION_ROWS = (2_000, 2_000_000)
@@ -32,16 +33,26 @@ def as_blocks(rows: DataFrame, convert: Callable[[pa.Table], Any], count: int |
     return converted.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def map_each(rows: RDD, work: Callable) -> RDD:
+    """``rows.map(work)`` for one of very many short passes."""
+    return rows.map(partial(_in_settled_worker, work))
+
+
+def _in_settled_worker(work: Callable, row: Any) -> Any:
+    settle_worker()
+    return work(row)
+
+
 def sum_blocks(blocks: RDD, measure: Callable[[Any], Sequence[np.ndarray]], cells: int) -> Sequence[np.ndarray]:
     """Add up the arrays, of about ``cells`` numbers in all, that ``measure`` gives for each block."""
     fan_in = min(max(SUMMED_CELLS // cells, 2), FAN_IN)
     depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), fan_in)))
-    return blocks.map(measure).treeReduce(lambda some, others: [a + b for a, b in zip(some, others)], depth)
+    return map_each(blocks, measure).treeReduce(lambda some, others: [a + b for a, b in zip(some, others)], depth)
 
 
 def decide_by_tree(
     blocks: RDD, trees: int, count: Callable[[Any], Iterable[tuple[int, Any]]], merge: Callable, decide: Callable
 ) -> dict[int, Any]:
     """One level of many trees. The rows stay in place, their counts meet by tree, and only the decisions return."""
-    merged = blocks.flatMap(count).reduceByKey(merge, min(trees, blocks.getNumPartitions()), int)
-    return merged.map(lambda entry: (entry[0], decide(*entry))).collectAsMap()
+    merged = map_each(blocks, count).flatMap(iter).reduceByKey(merge, min(trees, blocks.getNumPartitions()), int)
+    return map_each(merged, lambda entry: (entry[0], decide(*entry))).collectAsMap()

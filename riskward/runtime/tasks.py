@@ -1,9 +1,12 @@
 """Handing bounded blocks of rows to NumPy code in tasks, through Arrow."""
 
+import gc
 import io
+import sys
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
 from importlib import resources
 
 import pyarrow as pa
@@ -46,6 +49,19 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(application)
 
 
+def settle_worker() -> None:
+    """Keep the modules that a Python worker has loaded out of its garbage collections.
+
+    Spark collects after every task, and walking NumPy, pandas and PySpark each time takes longer than a short task.
+    """
+    _freeze_once(len(sys.modules))
+
+
+@cache
+def _freeze_once(modules: int) -> None:
+    gc.freeze()
+
+
 def extended(schema: StructType, fields: str) -> StructType:
     """A schema with more fields, given as DDL."""
     return StructType(schema.fields + StructType.fromDDL(fields).fields)
@@ -56,7 +72,12 @@ def _declare(spark: SparkSession, schema: StructType | str) -> tuple[StructType,
     ship_package(spark)
     struct = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
     arrow = to_arrow_schema(struct)
-    return struct, lambda table: table.select(arrow.names).cast(arrow)
+
+    def conform(table: pa.Table) -> pa.Table:
+        settle_worker()
+        return table.select(arrow.names).cast(arrow)
+
+    return struct, conform
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:
