@@ -55,7 +55,10 @@ class Chain:
             calm = np.flatnonzero(~stale)
             intruders, _ = nearest(points.take(askers[calm]), points.take(donors[moved[donors]]), 1, squared[calm, -1])
             stale[calm] = intruders[:, 0] >= 0
-            rows[stale], squared[stale] = nearest(points.take(askers[stale]), points.take(donors), self.k)
+            # The new neighbours are no farther than the old ones are now, which rules out most donors at once.
+            asking, giving = points.take(askers[stale]), points.take(donors)
+            radii = np.max([asking.squared_distances(giving.take(old)) for old in rows[stale].T], axis=0)
+            rows[stale], squared[stale] = nearest(asking, giving, self.k, radii)
         else:
             rows, squared = self._found[feature] = nearest(points.take(askers), points.take(donors), self.k)
 

@@ -38,7 +38,7 @@ def nearest(
         best.compare(np.arange(len(queries)), _Leaf(donors, np.arange(len(donors))))
     else:
         useful = _first_copies(donors, k)
-        tree, members = SplitTree.build(donors.take(useful), LEAF_ROWS)
+        tree, members = _split(donors.take(useful))
         leaves = {node: _Leaf(donors, useful[rows]) for node, rows in members.items()}
         home = tree.locate(queries)
         for node, leaf in leaves.items():
@@ -58,7 +58,7 @@ def reach_for(donors: Points, k: int, recall: float) -> float:
         return 1.0
     trials = donors.take(np.arange(0, len(donors), max(1, len(donors) // TRIAL_QUERIES)))
     (found, squared), needed = nearest(trials, donors, k + 1), []
-    for rows in SplitTree.build(donors, LEAF_ROWS)[1].values():
+    for rows in _split(donors)[1].values():
         some = trials.take(asking := np.nonzero(np.isin(found[:, 1:], rows))[0])
         box = Box.around(donors.take(rows))
         bounds = box.least_squared_distances(some.numbers.T, slot_buckets(some).T, some.active())
@@ -66,6 +66,11 @@ def reach_for(donors: Points, k: int, recall: float) -> float:
     return min(1.0, float(np.quantile(np.concatenate(needed), recall)))
 
 
+def _split(donors: Points) -> tuple[SplitTree, dict[int, np.ndarray]]:
+    """Without indicators, boxes are tight enough for smaller leaves to pay."""
+    return SplitTree.build(donors, LEAF_ROWS if donors.slots.shape[1] else LEAF_ROWS / 3)
+
+
 def _first_copies(donors: Points, k: int) -> np.ndarray:
     """The rows of all donors but the copies after the ``k``-th, which can never be among the nearest."""
     hashes = donors.fingerprints()

@@ -220,19 +220,20 @@ class _Rounds:
 
     def run(self, rule: StopRule) -> tuple[DataFrame, int]:
         """The final state and the number of rounds."""
-        state, history = self.start, []
+        state, history, probed = self.start, [], False
         while self.islands and self.islands.heaviest_load() <= ISLAND_LOAD:
             # The first round goes alone because it is the likeliest to merge islands.
-            ahead = rule.max_rounds - len(history) if history or self.replaying else 1
+            ahead = rule.max_rounds - len(history) if probed else 1
             if outcome := self._advance_islands(state, ahead, rule):
-                advanced, peaks = outcome
+                (advanced, peaks), probed = outcome, True
                 last = rule.last_round(history + peaks, self.largest_value)
                 if last == len(history) + len(peaks):
                     return advanced, last
-                if last is None:
-                    state, history = advanced, history + peaks
-                else:
+                if last is not None:
                     rule = replace(rule, max_rounds=last)
+                elif not self.replaying:
+                    # A replay leaves idle islands behind, so it must start over for as long as islands may merge.
+                    state, history = advanced, history + peaks
         joined = _JoinedRounds(state, self.order, self.training_rows, self.gaps)
         while (last := rule.last_round(history, self.largest_value)) is None:
             history.append(joined.run_round())
