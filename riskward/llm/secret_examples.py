@@ -20,10 +20,13 @@ _PLACEHOLDERS = [
     *"your_api_key_here YOUR-TOKEN-GOES-HERE changeme <insert_secret_here> ${API_TOKEN} {{password}}".split(),
     *"example_password os.environ.get( getPassword() settings.SECRET_KEY required undefined [SECRET]".split(),
 ]
+_PRIVATE_BLOCKS = ["PRIVATE KEY", "RSA PRIVATE KEY", "EC PRIVATE KEY", "OPENSSH PRIVATE KEY", "PGP PRIVATE KEY BLOCK"]
+_PUBLIC_BLOCKS = ["PUBLIC KEY", "RSA PUBLIC KEY", "CERTIFICATE", "PGP SIGNATURE"]
+_SCHEMES = ["https", "postgres", "mongodb", "redis", "amqp"]
 _NAME_PARTS = "get set user name file data config service request client default value manager handler test".split()
 
 
-def seed_findings(spark: SparkSession, count: int = 1_600, seed: int = 0) -> DataFrame:
+def seed_findings(spark: SparkSession, count: int = 2_400, seed: int = 0) -> DataFrame:
     """``candidate``, the text ``before`` and ``after`` it, ``path`` and ``is_secret``. Half are secrets."""
     draw = _Draw(seed)
     labels = (row % 2 == 1 for row in range(count))
@@ -41,6 +44,8 @@ class _Draw(random.Random):
                 self.assigned(self.issued_key(), _SECRET_NAMES + _NEUTRAL_NAMES),
                 self.in_prose(self.issued_key()),
                 self.in_prose(self.choice([self.key(), self.digest()]), ["Bearer ", "the token is ", "my API key "]),
+                self.armoured(_PRIVATE_BLOCKS),
+                self.in_url(f"{self.chars(_BASE62, 8, 20)}@{self.word(4, 9)}.example.test/{self.word(3, 8)}"),
             ]
         )
 
@@ -57,6 +62,8 @@ class _Draw(random.Random):
                 self.in_prose(self.choice([self.identifier(5), "-" * self.randint(20, 70)]), ["", "", "the key "]),
                 self.in_prose(self.word(20, 40), ["", "", "", "a secret "]),
                 self.in_prose(self.word(20, 26)),
+                self.armoured(_PUBLIC_BLOCKS),
+                self.in_url(self.choice([f"{self.randint(80, 9_999)}/{self.identifier(2)}", "password@localhost"])),
             ]
         )
 
@@ -72,7 +79,9 @@ class _Draw(random.Random):
     def issued_key(self) -> str:
         body = self.chars(_BASE62, 24, 48)
         prefixed = self.choice(["ghp_", "sk-", "sk_live_", "xoxb-", "AIza", "glpat-", "eyJ"]) + body
-        return self.choice([prefixed, prefixed, "AKIA" + self.chars(string.ascii_uppercase + "234567", 16, 16)])
+        access_key = "AKIA" + self.chars(string.ascii_uppercase + "234567", 16, 16)
+        web_token = f"eyJ{self.chars(_BASE62, 17, 40)}.eyJ{self.chars(_BASE62, 20, 120)}.{body}"
+        return self.choice([prefixed, prefixed, access_key, web_token])
 
     def word(self, fewest: int, most: int) -> str:
         case = self.choice([str, str, str.capitalize, str.upper])
@@ -92,3 +101,11 @@ class _Draw(random.Random):
 
     def in_prose(self, value: str, cues: list[str] = ("",)) -> tuple[str, str, str]:
         return value, self.prose() + self.choice(cues), f" {self.prose()}"
+
+    def in_url(self, value: str) -> tuple[str, str, str]:
+        return self.in_prose(value, [f"{scheme}://{self.word(3, 9)}:" for scheme in _SCHEMES])
+
+    def armoured(self, kinds: list[str]) -> tuple[str, str, str]:
+        kind, lines = self.choice(kinds), [self.chars(_BASE62 + "+/", 64, 64) for _ in range(self.randint(1, 6))]
+        block = "\n".join([f"-----BEGIN {kind}-----", *lines, f"-----END {kind}-----"])
+        return self.choice([self.in_prose(block), self.assigned(block, ["key", *_NEUTRAL_NAMES])])

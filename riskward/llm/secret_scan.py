@@ -20,9 +20,14 @@ from riskward.llm.frames import bind, with_fields
 
 REDACTION = "[SECRET]"
 
-# A candidate is a value of 8 characters or more after an assignment, or any run of 20 or more from the key alphabet.
+# A candidate is an armoured block or a web token as a whole, a value of 8 characters or more after an assignment, or
+# any run of 20 or more from the key alphabet.
 _LEAD = r"""[=:] ?["']?"""
-CANDIDATE = _LEAD + r"""[^\s"',;=:/][^\s"',;=]{7,}+(?:==?(?![\w"']))?|[\w+/-]{20,}+(?:==?(?![\w"']))?"""
+_PADDING = r"""(?:==?(?![\w"']))?"""
+_ARMOURED = r"-----BEGIN [A-Z ]++-----(?:[^-]++|-(?!-))*+-----END [A-Z ]++-----"
+_WEB_TOKEN = r"(?<![\w-])eyJ[\w-]++\.[\w-]++\.[\w-]++"
+_VALUE = r"""[^\s"',;=:/][^\s"',;=]{7,}+"""
+CANDIDATE = rf"{_LEAD}(?:{_ARMOURED}|{_VALUE}{_PADDING})|{_ARMOURED}|{_WEB_TOKEN}|[\w+/-]{{20,}}+{_PADDING}"
 
 # The characters on either side of a candidate in which its neighbouring words are looked for.
 CONTEXT_CHARS = 32
@@ -67,7 +72,9 @@ def finding_features(
         "digits": share("[0-9]"),
         "separators": share("[-_./]"),
         "dictionary_coverage": share(f"(?i){words}"),
-        "key_prefix": candidate.rlike(KEY_PREFIX),
+        "key_prefix": candidate.rlike(KEY_PREFIX) | candidate.rlike("^-----BEGIN [A-Z ]*PRIVATE KEY"),
+        "armoured": candidate.startswith("-----BEGIN "),
+        "url_password": before.rlike(r"://[^\s/@]*:$") & candidate.contains("@"),
         "settings_path": path.rlike(r"(?i)\.env|conf|credential|secret|\.(ya?ml|ini|properties)$"),
         "sample_path": path.rlike("(?i)test|example|sample|fixture|docs?/"),
         "secret_word_before": ends_with(SECRET_WORDS),
