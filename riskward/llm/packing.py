@@ -72,7 +72,7 @@ def pack_documents(
     limit_batches(docs.sparkSession)
     cut = partial(_cut_to_capacity, tokenization, capacity)
     pieces = map_partitions(spread(texts), cut, "doc_id long, start long, doc_tokens long, ids binary", block_rows=None)
-    pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start"), F.lit(pools)))
+    pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(pools)))
     return map_groups(pooled, ["pool"], pools, partial(_pack_pool, pools, capacity, cost, tokenization.dtype), _PIECES)
 
 

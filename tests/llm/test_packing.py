@@ -86,3 +86,12 @@ def test_pieces_give_back_all_ids_and_fill_sequences(spark, tokenization, plain_
 def test_repeated_rows_and_null_ids_are_each_packed(spark, tokenization):
     pieces = pack_documents(documents(spark, ["a b", "a b", None], [1, 1, None]), tokenization).orderBy("offset")
     assert pieces.select("doc_id", "length", "offset").collect() == [(1, 3, 0), (1, 3, 3), (None, 1, 6)]
+
+
+def test_texts_that_share_an_id_are_spread_over_the_pools(spark, tokenization, monkeypatch):
+    texts, pools = list(map(prose, range(200))), 5
+    weight = sum(len(text.encode()) + packing.DOCUMENT_BYTES for text in texts)
+    monkeypatch.setattr(packing, "POOL_BYTES", weight // pools + 1)
+    pieces = pack_documents(documents(spark, texts, [None] * len(texts)), tokenization).where("start = 0").collect()
+    sizes = np.bincount([piece.sequence_id % pools for piece in pieces])
+    assert sizes.sum() == len(texts) and sizes.max() < 2 * len(texts) / pools
