@@ -12,15 +12,19 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskward.llm.frames import literal_table
 from riskward.runtime.parallel import shuffle_width
+from riskward.runtime.scratch import stored
 
 # The ring is also cut into this many equal cells for each shuffle partition, so that every segment is a small one.
 CELLS_PER_PARTITION = 16
 
+# A segment with more rows than this, as one much repeated id makes, is ranked by many tasks instead of one.
+SEGMENT_ROWS = 1 << 20
+
 _LOWEST = -(1 << 63)
 
 
@@ -63,7 +67,8 @@ def assign_shards(docs: DataFrame, ring: Ring = Ring(), id_col: str = "doc_id",
     """Add each row's ``shard`` and its ``slot`` there, gapless from 0.
 
     Only the id is hashed, so texts of any kind, copies and large sources make no difference. Rows with equal ids,
-    null included, each take a slot, in the order of the columns ``ties``.
+    null included, each take a slot, in the order of the columns ``ties``; there may be any number of them. An empty
+    table gives an empty one, and input columns named ``shard`` or ``slot`` are replaced.
     """
     spark = docs.sparkSession
     shift = 64 - max(len(ring.nodes) // 8, CELLS_PER_PARTITION * shuffle_width(spark)).bit_length()
@@ -71,16 +76,37 @@ def assign_shards(docs: DataFrame, ring: Ring = Ring(), id_col: str = "doc_id",
     bounds = [(last >> shift, before + 1, last) for before, last in zip([_LOWEST - 1, *ends], ends)]
     segments = F.broadcast(literal_table(spark, bounds, "cell long, start long, segment long"))
 
-    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(id_col).alias("position"))
-    rows = rows.withColumn("cell", F.shiftright("position", shift)).join(segments, "cell")
-    rows = rows.where("position BETWEEN start AND segment")
-    pieces = list(ring.place(dict(rows.groupBy("segment").count().collect())))
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(id_col).alias("point"))
+    rows = rows.withColumn("cell", F.shiftright("point", shift)).join(segments, "cell")
+    rows = rows.where("point BETWEEN start AND segment")
+    counts = dict(rows.groupBy("segment").count().collect())
+    pieces = list(ring.place(counts))
     plan = literal_table(spark, pieces, "segment long, first_rank long, last_rank long, shard int, first_slot long")
 
-    clockwise = Window.partitionBy("segment").orderBy("position", *(F.col("row")[name] for name in (id_col, *ties)))
-    placed = rows.withColumn("rank", F.row_number().over(clockwise) - 1).join(F.broadcast(plan), "segment")
+    clockwise = [F.col("point"), *(F.col("row")[name] for name in (id_col, *ties))]
+    crowded = [segment for segment, count in counts.items() if count > SEGMENT_ROWS]
+    placed = _ranked(rows.select("row", "point", "segment"), clockwise, crowded).join(F.broadcast(plan), "segment")
     return placed.where("rank BETWEEN first_rank AND last_rank").select(
         *(F.col("row")[name].alias(name) for name in docs.drop("shard", "slot").columns),
         "shard",
         F.expr("first_slot + rank - first_rank AS slot"),
     )
+
+
+def _ranked(rows: DataFrame, order: Sequence[Column], crowded: Sequence[int]) -> DataFrame:
+    """Add each row's ``rank`` from 0 in its segment. The ``crowded`` segments are cut into ranges first."""
+
+    def rank_within(*keys: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
+
+    if not crowded:
+        return rows.withColumn("rank", rank_within("segment"))
+    is_crowded = F.col("segment").isin(crowded)
+    # Serial numbers let a range end among equal rows. Both are stored, so that a retried task finds them unchanged.
+    crowd = stored(rows.where(is_crowded).withColumn("serial", F.monotonically_increasing_id()))
+    crowd = stored(crowd.repartitionByRange("segment", *order, "serial").withColumn("piece", F.spark_partition_id()))
+    before = F.sum("count").over(Window.partitionBy("segment").orderBy("piece")) - F.col("count")
+    starts = crowd.groupBy("segment", "piece").count().withColumn("before", before)
+    rank = F.col("before") + rank_within("segment", "piece")
+    crowd = crowd.join(starts, ["segment", "piece"]).select(*rows.columns, rank.alias("rank"))
+    return rows.where(~is_crowded).withColumn("rank", rank_within("segment")).unionByName(crowd)

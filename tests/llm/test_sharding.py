@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from riskward.llm import jobs
+from riskward.llm import jobs, sharding
 from riskward.llm.sharding import Ring, assign_shards
 from tests.llm.corpus import assert_no_python, by_id, documents
 
@@ -45,3 +45,15 @@ def test_equal_and_null_ids_take_a_slot_each_in_the_order_of_ties(spark):
     rows = assign_shards(docs, Ring(1), ties=["text"]).orderBy("slot").collect()
     assert [row.slot for row in rows] == [0, 1, 2, 3, 4]
     assert [row.text for row in rows if row.doc_id] == [None, "a", "b"]
+
+
+def test_an_id_with_a_third_of_the_rows_is_ranked_by_many_tasks(spark, monkeypatch, request):
+    docs = spark.range(3_000).selectExpr("IF(id % 3 = 0, NULL, id) AS doc_id", "string(id % 2) AS text")
+    expected = Counter(assign_shards(docs, ties=["text"]).collect())
+    monkeypatch.setattr(sharding, "SEGMENT_ROWS", 100)
+    request.getfixturevalue("as_if_large")
+    placed = assign_shards(docs, ties=["text"])
+    assert_no_python(placed)
+    assert Counter(placed.collect()) == expected
+    tasks = Counter(row.task for row in placed.withColumn("task", F.spark_partition_id()).collect() if not row.doc_id)
+    assert max(tasks.values()) <= 500
