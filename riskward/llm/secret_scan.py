@@ -25,9 +25,12 @@ REDACTION = "[SECRET]"
 _LEAD = r"""[=:] ?["']?"""
 _PADDING = r"""(?:==?(?![\w"']))?"""
 _ARMOURED = r"-----BEGIN [A-Z ]++-----(?:[^-]++|-(?!-))*+-----END [A-Z ]++-----"
-_WEB_TOKEN = r"(?<![\w-])eyJ[\w-]++\.[\w-]++\.[\w-]++"
+_WEB_TOKEN = r"eyJ[\w-]++\.[\w-]++\.[\w-]++"
 _VALUE = r"""[^\s"',;=:/][^\s"',;=]{7,}+"""
-CANDIDATE = rf"{_LEAD}(?:{_ARMOURED}|{_VALUE}{_PADDING})|{_ARMOURED}|{_WEB_TOKEN}|[\w+/-]{{20,}}+{_PADDING}"
+_RUN = r"[\w+/-]{20,}+"
+# What stands alone begins with ten characters of this range. Testing that first spares ordinary words three attempts.
+_LONG_ENOUGH = "(?=[+-z]{10})"
+CANDIDATE = f"{_LEAD}(?:{_ARMOURED}|{_VALUE}{_PADDING})|{_LONG_ENOUGH}(?:{_ARMOURED}|{_WEB_TOKEN}|{_RUN}{_PADDING})"
 
 # The characters on either side of a candidate in which its neighbouring words are looked for.
 CONTEXT_CHARS = 32
