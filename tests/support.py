@@ -3,7 +3,8 @@
 import io
 import math
 import tarfile
-from contextlib import contextmanager
+import threading
+from contextlib import contextmanager, suppress
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
@@ -147,3 +148,28 @@ def logistic_weights(features: np.ndarray, labels, c: float = 4) -> np.ndarray:
 
 def logistic_probs(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return (1 + np.tanh((features @ weights[:-1] + weights[-1]) / 2)) / 2
+
+
+def shuffled_bytes(spark, action) -> int:
+    """The size of the shuffle files that appear in a local session's folders while ``action`` runs."""
+    folder, sizes, finished = Path(spark.conf.get("spark.local.dir")), {}, threading.Event()
+    earlier = set(folder.glob("blockmgr-*/*/shuffle_*.data"))
+
+    def look() -> None:
+        for path in set(folder.glob("blockmgr-*/*/shuffle_*.data")) - earlier - sizes.keys():
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+
+    def watch() -> None:
+        while not finished.wait(0.3):
+            look()
+
+    (watcher := threading.Thread(target=watch)).start()
+    try:
+        action()
+    finally:
+        finished.set()
+        watcher.join()
+    look()
+    assert sizes, "no shuffle files were found"
+    return sum(sizes.values())

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from riskward.kernels.bagging import bootstrap_weights
 from riskward.kernels.growth import Growth
-from riskward.kernels.points import mix
+from riskward.kernels.points import Layout, mix
 from riskward.kernels.trees import LEAF, Features
-from riskward.models import forest
+from riskward.models import forest, groves
 from riskward.models.forest import ForestModel
 from riskward.models.groves import ForestSettings
 from riskward.models.risk_model import PreparedCases, RiskModel
@@ -18,7 +18,7 @@ from riskward.operators.sampling import with_class_turns
 from riskward.plans import training
 from riskward.sources.tables import read_cohorts
 from riskward.sources.workspace import Workspace
-from tests.support import assert_same_rows, dense_matrix, frame, roc_area
+from tests.support import assert_same_rows, dense_matrix, frame, roc_area, shuffled_bytes
 
 
 def random_rows(bins: list[int], classes: int) -> tuple[Features, np.ndarray, np.ndarray]:
@@ -152,3 +152,25 @@ def test_importances_add_up_and_find_the_signal(spark, sample_dir):
     listed = frame(training.forest_importance(spark, sample_dir), "position")
     assert listed.slot.tolist() == shares.nlargest(40, "importance").slot.tolist()
     assert strongest in listed.slot[:15].values
+
+
+@pytest.fixture
+def bytes_per_case_and_tree(spark, monkeypatch):
+    """What each further tree adds to the shuffles of ``run(vectors, layout, trees)``, where all trees have crowns."""
+    monkeypatch.setattr(groves, "CELL_ROWS", 20_000)
+    numbers = "transform(sequence(1, 4), n -> double(pmod(xxhash64(id, n), 30))) AS numbers"
+    vectors = spark.range(30_000).selectExpr("id AS case_id", "id AS turn", "array(int(id % 5)) AS slots", numbers)
+    vectors = vectors.withColumn("label", F.expr("int(numbers[0] + numbers[1] + pmod(xxhash64(case_id), 5) > 35)"))
+
+    def measure(run) -> float:
+        few, more = (shuffled_bytes(spark, partial(run, vectors, Layout((5,), 4), trees)) for trees in (2, 6))
+        return (more - few) / (4 * 30_000)
+
+    return measure
+
+
+def test_a_search_shuffles_a_few_bytes_for_each_case_and_tree(bytes_per_case_and_tree):
+    def search(vectors, layout, trees):
+        forest.cross_validate(vectors, layout, [ForestSettings(trees, max_depth=depth) for depth in (40, 50)], folds=3)
+
+    assert bytes_per_case_and_tree(search) < 3 * 10
