@@ -9,7 +9,7 @@ from riskward.kernels.points import NO_SLOT, Points, to_lists
 from riskward.operators import neighbors
 from riskward.operators.neighbors import NeighborIndex
 from riskward.plans import training
-from tests.support import dense_matrix, frame
+from tests.support import dense_matrix, frame, shuffled_bytes
 
 
 def random_points(count: int, seed: int, extra_slot: bool = False) -> Points:
@@ -77,3 +77,15 @@ def test_approximate_search_finds_nearly_all(spark, sample_dir):
 
     votes = frame(training.approx_knn_predict(spark, sample_dir), "case_id").prob
     assert np.abs(votes - exact.groupby("case_id").neighbor_label.mean().to_numpy()).mean() < 0.05
+
+
+def test_queries_that_visit_many_cells_travel_compressed(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "CELL_ROWS", 100)
+
+    def vectors(count: int, seed: int):
+        numbers = f"transform(sequence(1, 24), n -> pmod(xxhash64(id, n, {seed}), 2) / 3) AS numbers"
+        return spark.range(count).selectExpr("id", "0 AS value", "array(0) AS slots", numbers)
+
+    index = NeighborIndex.build(vectors(2_400, 1))
+    moved = shuffled_bytes(spark, lambda: index.search(vectors(10_000, 2)).toArrow())
+    assert moved / (10_000 * index.atlas.value.cells.sum()) < 45
