@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskward import cli
 from riskward.operators.joins import lookup
 from riskward.operators.ranking import number_rows, running_totals, top_rows
-from riskward.runtime import blocks, cells, tasks
+from riskward.runtime import blocks, cells, small, tasks
 from riskward.runtime.scratch import shared_folder
 from tests.support import assert_same_rows
 
@@ -111,3 +111,16 @@ def test_settings_are_options_of_the_command_line(spark, tiny_dir, tmp_path):
     tried = spark.read.parquet(f"{tmp_path}/tuned/*/candidates").selectExpr("setting", "validation_accuracy > 0")
     forest = "ForestSettings(trees=7, bootstrap=False, min_samples_split=2, max_depth=4)"
     assert dict(tried.collect()) == {"0.5": True, "2.0": True, "3": None, forest: None}
+
+
+def broadcast_columns(rows, capsys) -> str:
+    """The columns of everything that a plan collects for a broadcast."""
+    rows.explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")[1:]
+    return " ".join(step for step in steps if ") BroadcastExchange" in step)
+
+
+def test_rows_of_very_many_groups_are_never_broadcast(skewed, monkeypatch, capsys):
+    monkeypatch.setattr(small, "COLLECT_ROWS", 3)
+    collected = broadcast_columns(running_totals(skewed, ["key"], ["id"], ["amount", "id"]), capsys)
+    assert "amount_total#" in collected and "_serial#" not in collected
