@@ -6,7 +6,7 @@ import pytest
 
 from riskward.kernels.category_forest import CategoryForest, merge_cells
 from riskward.kernels.chaining import Chain
-from riskward.operators import numeric_imputation
+from riskward.operators import categorical_imputation, numeric_imputation
 from riskward.operators.categorical_imputation import CategoryImputer
 from riskward.operators.numeric_imputation import ChainedImputer, StopRule
 from riskward.operators.preparation import feature_columns, holdout_part
@@ -194,3 +194,19 @@ def test_holdout_values_and_empty_columns_never_become_fills(spark):
     )
     filled = CategoryImputer.fit_transform(cases, ["hint", "answer", "empty"])[1].where("case_id % 7 = 0")
     assert filled.selectExpr("bool_and(answer <=> hint)", "count(empty)").first() == (True, 0)
+
+
+def test_blocks_of_categories_do_not_all_send_the_same_cells(spark, monkeypatch):
+    sent, grow = [], categorical_imputation._grow
+
+    def counting(own_blocks, forest):
+        counted = own_blocks.flatMap(lambda block: forest.count(block.codes, block.copies)).collect()
+        sent.append(np.concatenate([parts[0][0] for tree, parts in counted if tree == 0]))
+        return grow(own_blocks, forest)
+
+    monkeypatch.setattr(categorical_imputation, "_grow", counting)
+    monkeypatch.setattr("riskward.runtime.blocks.PARTITION_ROWS", (2_000, 2_000))
+    others = [f"string(pmod(xxhash64(id, {n}), 5)) AS {name}" for n, name in enumerate("abc")]
+    cases = spark.range(20_000).selectExpr("id AS case_id", "IF(id % 11 = 0, NULL, string(id % 200)) AS town", *others)
+    _, filled = CategoryImputer.fit_transform(cases, ["town", *"abc"], max_rounds=1)
+    assert filled.where("town IS NOT NULL").count() == 20_000 and len(sent[0]) < 1.2 * len(np.unique(sent[0]))
