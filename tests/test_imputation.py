@@ -210,3 +210,15 @@ def test_blocks_of_categories_do_not_all_send_the_same_cells(spark, monkeypatch)
     cases = spark.range(20_000).selectExpr("id AS case_id", "IF(id % 11 = 0, NULL, string(id % 200)) AS town", *others)
     _, filled = CategoryImputer.fit_transform(cases, ["town", *"abc"], max_rounds=1)
     assert filled.where("town IS NOT NULL").count() == 20_000 and len(sent[0]) < 1.2 * len(np.unique(sent[0]))
+
+
+def test_joined_rounds_stay_cheap_to_plan(spark, monkeypatch, capsys):
+    monkeypatch.setattr("riskward.operators.neighbors.CELL_ROWS", 100)
+    observed = "array(IF(id % 4 = 0, NULL, id % 17), IF(id % 4 = 1, NULL, id % 23), double(id)) AS observed"
+    state = spark.range(0, 480, 1, 2).selectExpr("id AS case_id", "1 AS copy", "true AS trains", observed)
+    state = state.selectExpr("*", "transform(observed, value -> nvl(value, 9D)) AS values")
+    rounds = numeric_imputation._JoinedRounds(state, [0, 1], 480, [120, 120, 0])
+    rounds.run_round()
+    rounds.state().explain("cost")
+    estimate = capsys.readouterr().out.split("sizeInBytes=")[1]
+    assert estimate.split()[1].startswith("KiB") and rounds.state().count() == 480
