@@ -1,5 +1,7 @@
 """The nearest-neighbour search against brute force."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -89,3 +91,24 @@ def test_queries_that_visit_many_cells_travel_compressed(spark, monkeypatch):
     index = NeighborIndex.build(vectors(2_400, 1))
     moved = shuffled_bytes(spark, lambda: index.search(vectors(10_000, 2)).toArrow())
     assert moved / (10_000 * index.atlas.value.cells.sum()) < 45
+
+
+def test_more_queries_take_little_more_memory_than_their_answers():
+    random = np.random.default_rng(0)
+
+    def points(count: int) -> Points:
+        return Points(random.integers(4, size=(count, 2), dtype=np.int32) + [0, 4], random.random((count, 10)))
+
+    def peak(queries: Points) -> int:
+        tracemalloc.start()
+        try:
+            rows, _ = kernel.nearest(queries, donors, 6)
+            most = tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+        some = np.arange(0, len(queries), 500)
+        assert (rows[some] == kernel.nearest(queries.take(some), donors, 6)[0]).all()
+        return most
+
+    donors = points(1_000)
+    assert (peak(points(120_000)) - peak(points(60_000))) / 60_000 < 300
