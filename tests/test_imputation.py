@@ -222,3 +222,14 @@ def test_joined_rounds_stay_cheap_to_plan(spark, monkeypatch, capsys):
     rounds.state().explain("cost")
     estimate = capsys.readouterr().out.split("sizeInBytes=")[1]
     assert estimate.split()[1].startswith("KiB") and rounds.state().count() == 480
+
+
+def test_joined_rounds_keep_moving_donors_on_the_cluster(spark, monkeypatch):
+    observed = "array(IF(id % 4 = 0, NULL, id % 17), IF(id % 4 = 1, NULL, id % 23), double(id)) AS observed"
+    state = spark.range(0, 120, 1, 2).selectExpr("id AS case_id", "1 AS copy", "true AS trains", observed)
+    state = state.selectExpr("*", "transform(observed, value -> nvl(value, 9D)) AS values")
+    start, rounds = frame(state, "case_id"), numeric_imputation._JoinedRounds(state, [0, 1], 120, [30, 30, 0])
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda donors: pytest.fail("donors were collected"))
+    chain = Chain(np.stack(start["values"]), np.isnan(np.stack(start.observed).astype(float)), np.ones(120, bool), 5)
+    assert [rounds.run_round(), rounds.run_round()] == pytest.approx(chain.run([0, 1], 2))
+    assert np.stack(frame(rounds.state(), "case_id")["values"]) == pytest.approx(chain.values)

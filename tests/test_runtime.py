@@ -124,3 +124,11 @@ def test_rows_of_very_many_groups_are_never_broadcast(skewed, monkeypatch, capsy
     monkeypatch.setattr(small, "COLLECT_ROWS", 3)
     collected = broadcast_columns(running_totals(skewed, ["key"], ["id"], ["amount", "id"]), capsys)
     assert "amount_total#" in collected and "_serial#" not in collected
+
+
+def test_the_residents_of_very_many_cells_are_never_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(small, "COLLECT_ROWS", 3)
+    probes = spark.range(8_000).selectExpr("id", "id % 40 AS cell")
+    residents = spark.range(40).selectExpr("id AS cell", "repeat(string(id), 1000) AS model")
+    met = cells.meet(probes, residents, lambda asking, held: asking, "id bigint")
+    assert "model#" not in broadcast_columns(met, capsys) and met.count() == 8_000
