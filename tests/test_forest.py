@@ -16,6 +16,7 @@ from riskward.models.groves import ForestSettings
 from riskward.models.risk_model import PreparedCases, RiskModel
 from riskward.operators.sampling import with_class_turns
 from riskward.plans import training
+from riskward.runtime import small
 from riskward.sources.tables import read_cohorts
 from riskward.sources.workspace import Workspace
 from tests.support import assert_same_rows, dense_matrix, frame, roc_area, shuffled_bytes
@@ -174,3 +175,11 @@ def test_a_search_shuffles_a_few_bytes_for_each_case_and_tree(bytes_per_case_and
         forest.cross_validate(vectors, layout, [ForestSettings(trees, max_depth=depth) for depth in (40, 50)], folds=3)
 
     assert bytes_per_case_and_tree(search) < 3 * 10
+
+
+def test_a_forest_too_large_to_broadcast_scores_with_a_few_bytes_a_case_and_tree(bytes_per_case_and_tree, monkeypatch):
+    def fit_and_score(vectors, layout, trees):
+        assert ForestModel.fit(vectors, layout, ForestSettings(trees)).score(vectors).toArrow().num_rows == 30_000
+
+    monkeypatch.setattr(small, "BROADCAST_BYTES", -1)
+    assert bytes_per_case_and_tree(fit_and_score) < 15
