@@ -183,3 +183,10 @@ def test_a_forest_too_large_to_broadcast_scores_with_a_few_bytes_a_case_and_tree
 
     monkeypatch.setattr(small, "BROADCAST_BYTES", -1)
     assert bytes_per_case_and_tree(fit_and_score) < 15
+
+
+def test_growing_shuffles_a_few_bytes_for_each_case_and_tree(bytes_per_case_and_tree):
+    def explain(vectors, layout, trees):
+        ForestModel.fit(vectors, layout, ForestSettings(trees)).importances().collect()
+
+    assert bytes_per_case_and_tree(explain) < 6
