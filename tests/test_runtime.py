@@ -1,5 +1,6 @@
 """The building blocks that keep work even and safe on a cluster."""
 
+import os
 from types import SimpleNamespace
 
 import numpy as np
@@ -132,3 +133,15 @@ def test_the_residents_of_very_many_cells_are_never_broadcast(spark, monkeypatch
     residents = spark.range(40).selectExpr("id AS cell", "repeat(string(id), 1000) AS model")
     met = cells.meet(probes, residents, lambda asking, held: asking, "id bigint")
     assert "model#" not in broadcast_columns(met, capsys) and met.count() == 8_000
+
+
+def test_large_partial_sums_are_added_up_before_they_reach_the_application(spark):
+    class Part(int):
+        def __add__(self, other):
+            assert os.getpid() != application
+            return Part(int(self) + int(other))
+
+    application = os.getpid()
+    tasks.ship_package(spark)
+    numbers = spark.sparkContext.parallelize(range(24), 12)
+    assert blocks.sum_blocks(numbers, lambda number: [Part(number)], 250_000) == [276]
