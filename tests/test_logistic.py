@@ -144,3 +144,28 @@ def test_wide_groups_get_the_same_models(spark, tiny_dir, monkeypatch):
     monkeypatch.setattr(grouped_logistic, "TASK_SLOTS", 0)
     monkeypatch.setattr(logistic, "CURVATURE_CELLS", 0)
     assert probs() == pytest.approx(in_tasks, abs=2e-3)
+
+
+@pytest.fixture
+def largest_block(spark, monkeypatch):
+    """The most cases that ``fit(vectors, layout)`` holds at once, with all of 40,000 cases in one partition."""
+    sizes, sum_blocks = [], logistic.sum_blocks
+
+    def watched(blocks, *others):
+        sizes.extend([] if sizes else blocks.map(lambda block: len(block[0])).collect())
+        return sum_blocks(blocks, *others)
+
+    def measure(fit, numbers: int) -> int:
+        drawn = f"transform(sequence(1, {numbers}), n -> pmod(xxhash64(id, n), 100) / 100) AS numbers"
+        vectors = spark.range(40_000).selectExpr("id AS turn", "int(id % 2) AS label", "array(0) AS slots", drawn)
+        fit(vectors, Layout((1,), numbers))
+        assert sum(sizes) == 40_000
+        return max(sizes)
+
+    monkeypatch.setattr(logistic, "sum_blocks", watched)
+    monkeypatch.setattr("riskward.runtime.blocks.PARTITION_ROWS", (40_000, 40_000))
+    return measure
+
+
+def test_wide_vectors_are_fitted_in_blocks_of_a_few_megabytes(largest_block):
+    assert largest_block(logistic.LogisticModel.fit, numbers=60) * 60 * 8 < 5e6
