@@ -169,3 +169,10 @@ def largest_block(spark, monkeypatch):
 
 def test_wide_vectors_are_fitted_in_blocks_of_a_few_megabytes(largest_block):
     assert largest_block(logistic.LogisticModel.fit, numbers=60) * 60 * 8 < 5e6
+
+
+def test_the_margins_of_a_whole_grid_take_a_few_megabytes_at_once(largest_block):
+    def search(vectors, layout):
+        logistic.cross_validate(vectors, layout, [2, 3, 4, 5, 6, 7], folds=7)
+
+    assert largest_block(search, numbers=2) * 42 * 8 < 5e6
