@@ -8,6 +8,7 @@ import pytest
 
 from riskward.kernels import nearest as kernel
 from riskward.kernels.points import NO_SLOT, Points, to_lists
+from riskward.models import knn
 from riskward.operators import neighbors
 from riskward.operators.neighbors import NeighborIndex
 from riskward.plans import training
@@ -112,3 +113,26 @@ def test_more_queries_take_little_more_memory_than_their_answers():
 
     donors = points(1_000)
     assert (peak(points(120_000)) - peak(points(60_000))) / 60_000 < 300
+
+
+@pytest.mark.parametrize("cell_rows", [neighbors.CELL_ROWS, 300])
+def test_validation_searches_most_cases_once_and_matches_brute_force(spark, monkeypatch, cell_rows):
+    searched, search = [], NeighborIndex.search
+
+    def counting(index, queries, rows):
+        searched.append(queries.count())
+        return search(index, queries, rows)
+
+    monkeypatch.setattr(NeighborIndex, "search", counting)
+    monkeypatch.setattr(neighbors, "CELL_ROWS", cell_rows)
+    points, drawn = random_points(900, 3), ("pmod(hash(id), 5) AS turn", "pmod(hash(id, 1), 2) AS label")
+    vectors = as_rows(spark, points).selectExpr("id AS case_id", *drawn, "slots", "numbers")
+    cases, expected = frame(vectors, "case_id"), np.zeros((3, 2))
+    for fold in range(5):
+        votes = (cases.turn != fold).to_numpy()
+        labels = cases.label.to_numpy()[votes][brute_force(points, points.take(np.flatnonzero(votes)), 6)]
+        for accuracies, k in zip(expected, (4, 5, 6)):
+            right = (2 * labels[:, :k].sum(axis=1) > k) == cases.label
+            accuracies += [right[~votes].mean() / 5, right[votes].mean() / 5]
+    assert knn.cross_validate(vectors, (4, 5, 6), 5) == pytest.approx(expected, abs=1e-12)
+    assert 900 < sum(searched) < 1.5 * 900
