@@ -136,3 +136,18 @@ def test_validation_searches_most_cases_once_and_matches_brute_force(spark, monk
             accuracies += [right[~votes].mean() / 5, right[votes].mean() / 5]
     assert knn.cross_validate(vectors, (4, 5, 6), 5) == pytest.approx(expected, abs=1e-12)
     assert 900 < sum(searched) < 1.5 * 900
+
+
+def test_more_neighbours_take_little_more_memory_than_their_answers():
+    random = np.random.default_rng(0)
+    queries, donors = (Points.numeric(random.random((count, 10))) for count in (30_000, 1_000))
+
+    def peak(k: int) -> int:
+        tracemalloc.start()
+        try:
+            kernel.nearest(queries, donors, k)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert (peak(15) - peak(5)) / (10 * 30_000) < 40
