@@ -1,5 +1,6 @@
 """Trees against exhaustive search, and forests by their accuracy on held-out cases."""
 
+import io
 from functools import partial
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from riskward.kernels.bagging import bootstrap_weights
 from riskward.kernels.growth import Growth
 from riskward.kernels.points import Layout, mix
-from riskward.kernels.trees import LEAF, Features
+from riskward.kernels.trees import LEAF, Features, Trees
 from riskward.models import forest, groves
 from riskward.models.forest import ForestModel
 from riskward.models.groves import ForestSettings
@@ -190,3 +191,22 @@ def test_growing_shuffles_a_few_bytes_for_each_case_and_tree(bytes_per_case_and_
         ForestModel.fit(vectors, layout, ForestSettings(trees)).importances().collect()
 
     assert bytes_per_case_and_tree(explain) < 6
+
+
+def assert_same_trees(found: Trees, expected: Trees) -> None:
+    for name in ("roots", "feature", "cut", "left", "counts"):
+        assert np.array_equal(getattr(found, name), getattr(expected, name))
+
+
+@pytest.mark.parametrize("max_depth", [0, 60])
+def test_stored_trees_take_a_few_bytes_a_node(max_depth):
+    trees = grow(*random_rows([12, 2, 3, 7, 5], 2), trees=50, max_depth=max_depth)
+    assert_same_trees(Trees.from_bytes(trees.to_bytes()), trees)
+    assert len(trees.to_bytes()) < 400 + 4 * len(trees.left)
+
+
+def test_trees_that_were_saved_unpacked_still_load():
+    trees, stream = grow(*random_rows([12, 2, 3, 7, 5], 2)), io.BytesIO()
+    for array in (trees.roots, np.array([trees.feature, trees.cut, trees.left], np.int32), trees.counts.astype("u2")):
+        np.save(stream, array)
+    assert_same_trees(Trees.from_bytes(stream.getvalue()), trees)
