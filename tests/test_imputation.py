@@ -6,7 +6,7 @@ import pytest
 
 from riskward.kernels.category_forest import CategoryForest, merge_cells
 from riskward.kernels.chaining import Chain
-from riskward.operators import categorical_imputation, numeric_imputation
+from riskward.operators import categorical_imputation, numeric_imputation, shared_rounds
 from riskward.operators.categorical_imputation import CategoryImputer
 from riskward.operators.numeric_imputation import ChainedImputer, StopRule
 from riskward.operators.preparation import feature_columns, holdout_part
@@ -233,3 +233,15 @@ def test_joined_rounds_keep_moving_donors_on_the_cluster(spark, monkeypatch):
     chain = Chain(np.stack(start["values"]), np.isnan(np.stack(start.observed).astype(float)), np.ones(120, bool), 5)
     assert [rounds.run_round(), rounds.run_round()] == pytest.approx(chain.run([0, 1], 2))
     assert np.stack(frame(rounds.state(), "case_id")["values"]) == pytest.approx(chain.values)
+
+
+@pytest.mark.parametrize("rule", [StopRule(5, 0.0), StopRule(5, 0.02)])
+def test_several_tasks_share_a_lone_island_and_match_brute_force(gappy_cases, monkeypatch, rule):
+    monkeypatch.setattr(numeric_imputation, "cores", lambda spark: 4)
+    monkeypatch.setattr(numeric_imputation, "LANE_GAPS", 5)
+    monkeypatch.setattr(shared_rounds, "UNSHARED_GAPS", 20)
+    monkeypatch.setattr(shared_rounds, "VISITS_PER_DEAL", 9)
+    monkeypatch.setattr(numeric_imputation._Rounds, "_advance_islands", lambda *_: pytest.fail("one task did it all"))
+    # With gaps in both coordinates, no feature keeps the regions apart.
+    cases = gappy_cases.selectExpr("* EXCEPT (longitude)", "IF(case_id % 25 = 1, NULL, longitude) AS longitude")
+    assert_matches_brute_force(cases, rule)
