@@ -245,3 +245,21 @@ def test_several_tasks_share_a_lone_island_and_match_brute_force(gappy_cases, mo
     # With gaps in both coordinates, no feature keeps the regions apart.
     cases = gappy_cases.selectExpr("* EXCEPT (longitude)", "IF(case_id % 25 = 1, NULL, longitude) AS longitude")
     assert_matches_brute_force(cases, rule)
+
+
+def test_values_that_cannot_win_are_not_counted_for_each_gap(monkeypatch):
+    random = np.random.default_rng(0)
+    hints = random.integers(12, size=6_000)
+    answers = np.where(random.random(6_000) < 0.4, 70 * hints, random.integers(900, size=6_000))
+    codes = np.array([hints, np.where(np.arange(6_000) < 500, ~1, answers)])
+    forest = CategoryForest.seedlings(1, np.array([12, 900]), 10, 0)
+    for level in range(5):
+        counted = forest.count(codes, np.ones(6_000, int))
+        forest = forest.deepened({tree: forest.decide(tree, cells, level == 4) for tree, cells in counted})
+    shares = np.zeros((forest.cuts.size, 900), np.float32)
+    shares[forest.votes["leaf"], forest.votes["code"]] = forest.votes["share"]
+    totals = sum(own[forest._descend(tree, codes[:, :500])] for tree, own in enumerate(np.split(shares, 10)))
+
+    tried, winners = [], CategoryForest._winners
+    monkeypatch.setattr(CategoryForest, "_winners", lambda *given: tried.extend(given[-1]) or winners(*given))
+    assert (~forest.refill(codes)[1, :500] == totals.argmax(axis=1)).all() and len(tried) < 50
