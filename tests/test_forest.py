@@ -210,3 +210,11 @@ def test_trees_that_were_saved_unpacked_still_load():
     for array in (trees.roots, np.array([trees.feature, trees.cut, trees.left], np.int32), trees.counts.astype("u2")):
         np.save(stream, array)
     assert_same_trees(Trees.from_bytes(stream.getvalue()), trees)
+
+
+def test_each_partition_of_training_rows_holds_one_range_of_codes(spark):
+    numbers = "transform(sequence(1, 4), n -> double(pmod(xxhash64(id, n), 30))) AS numbers"
+    vectors = spark.range(0, 4_000, 1, 4).selectExpr("array(int(id % 5)) AS slots", numbers)
+    binning = forest.Binning(Layout((5,), 4), [np.arange(29) + 0.5] * 4)
+    codes = frame(forest._coded(vectors, binning, 4_000), forest.SERIAL).codes.tolist()
+    assert len(codes) == 4_000 and codes == sorted(codes)
