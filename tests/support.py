@@ -4,6 +4,7 @@ import io
 import math
 import tarfile
 import threading
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager, suppress
 from datetime import datetime
 from pathlib import Path
@@ -173,3 +174,20 @@ def shuffled_bytes(spark, action) -> int:
     look()
     assert sizes, "no shuffle files were found"
     return sum(sizes.values())
+
+
+def peak_shuffle_bytes(spark, action) -> int:
+    """The most that the shuffle files of ``action`` take at one time in a local session's folders."""
+    folder, totals = Path(spark.conf.get("spark.local.dir")), []
+    earlier = set(folder.glob("blockmgr-*/*/shuffle_*.data"))
+    with ThreadPoolExecutor(1) as pool:
+        running, finished = pool.submit(action), False
+        while not finished:
+            finished = bool(wait([running], 0.1).done)
+            totals.append(0)
+            for path in set(folder.glob("blockmgr-*/*/shuffle_*.data")) - earlier:
+                with suppress(FileNotFoundError):
+                    totals[-1] += path.stat().st_size
+        running.result()
+    assert max(totals), "no shuffle files were found"
+    return max(totals)

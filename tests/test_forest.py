@@ -20,7 +20,7 @@ from riskward.plans import training
 from riskward.runtime import small
 from riskward.sources.tables import read_cohorts
 from riskward.sources.workspace import Workspace
-from tests.support import assert_same_rows, dense_matrix, frame, roc_area, shuffled_bytes
+from tests.support import assert_same_rows, dense_matrix, frame, peak_shuffle_bytes, roc_area, shuffled_bytes
 
 
 def random_rows(bins: list[int], classes: int) -> tuple[Features, np.ndarray, np.ndarray]:
@@ -193,6 +193,21 @@ def test_growing_shuffles_a_few_bytes_for_each_case_and_tree(bytes_per_case_and_
     assert bytes_per_case_and_tree(explain) < 6
 
 
+def test_a_search_holds_only_one_wave_of_trees_on_disk_and_scores_the_same(spark, monkeypatch):
+    numbers = "transform(sequence(1, 16), n -> double(pmod(xxhash64(id, n), 100))) AS numbers"
+    vectors = spark.range(3_000).selectExpr("id AS case_id", "id AS turn", "array(int(id % 5)) AS slots", numbers)
+    vectors = vectors.withColumn("label", F.expr("int(numbers[0] + numbers[1] > 100)"))
+    grid, accuracies = [ForestSettings(70, max_depth=2), ForestSettings(100, max_depth=3)], []
+
+    def search() -> None:
+        accuracies.append(forest.cross_validate(vectors, Layout((5,), 16), grid, folds=3))
+
+    search()
+    monkeypatch.setattr(groves, "CELL_ROWS", 2_500)
+    assert peak_shuffle_bytes(spark, search) < 8 * 3_000 * 300
+    assert np.array_equal(*accuracies)
+
+
 def assert_same_trees(found: Trees, expected: Trees) -> None:
     for name in ("roots", "feature", "cut", "left", "counts"):
         assert np.array_equal(getattr(found, name), getattr(expected, name))
