@@ -4,8 +4,8 @@ The documents' ids, in the order in which the table stores them, form one stream
 permutation gives each sequence its slot, and each shard holds one range of slots at a fixed stride. A trainer reads
 straight through, and resumes from any step with one seek.
 
-A first pass counts the tokens of each file split, which tells every task where its part of the stream begins. The
-texts are therefore never shuffled or copied, and the ids are shuffled once.
+Each text is read and tokenised once, and its ids wait, compressed, in the shared folder. The number of ids in each
+file split tells where its part of the stream begins. The texts are therefore never shuffled, and the ids only once.
 """
 
 import json
@@ -14,8 +14,8 @@ import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from functools import partial
-from itertools import accumulate, groupby
+from functools import partial, reduce
+from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -26,19 +26,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskward.llm.feistel import FeistelPermutation
-from riskward.llm.texts import as_bytes, limit_batches, text_blocks, unflatten
+from riskward.llm.texts import as_bytes, limit_batches, offsets_of, text_blocks, unflatten
 from riskward.llm.tokens import Tokenization
 from riskward.runtime import files
 from riskward.runtime.parallel import cores
+from riskward.runtime.scratch import checkpoint_and_release, shared_folder
 from riskward.runtime.tasks import map_partitions
 from riskward.sources.resuming import claim, fingerprint
 from riskward.sources.workspace import Workspace
 
-_COUNTS = "split string, tokens long"
+_ENCODED = "split string, start long, tokens long, doc_id long, ids binary"
 _FRAGMENTS = "slot long, sequence_id long, offset long, doc_ids array<long>, ids binary"
 _INDEX = "slot long, sequence_id long, shard int, byte_offset long, n_tokens long, crc32 long, doc_ids array<long>"
 _ROWS_AT_ONCE = 256
 
+# The shards are written in this many waves, so that only a part of the shuffle lies on disk beside the waiting ids.
+_WAVES = 2
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -85,7 +89,7 @@ def write_training_order(
     a null id is listed as null, and other columns are not read. An empty table gives no shards. The folder appears
     whole or not at all, and a rerun with other documents or settings needs a new ``output_dir``.
     """
-    # Both passes must see the same splits even if executors come and go, so a session of their own fixes the number.
+    # A session of its own gives every core a split and limits the batches, without changing the caller's settings.
     reader = spark.newSession()
     reader.conf.set("spark.sql.files.minPartitionNum", cores(spark))
     limit_batches(reader)
@@ -98,17 +102,15 @@ def write_training_order(
     )
 
     def fill(folder: Workspace) -> None:
-        counts = map_partitions(texts, partial(_count_tokens, tokenization), _COUNTS, block_rows=None)
-        sizes = dict(sorted(counts.groupBy("split").sum("tokens").collect()))
-        starts = spark.sparkContext.broadcast(dict(zip(sizes, accumulate(sizes.values(), initial=0))))
-        shape = sequence_length, shard_sequences, tokenization.dtype.str, tokenization.end_id
-        layout = Layout(sum(sizes.values()), *shape, key)
-
-        fragments = map_partitions(texts, partial(_cut, tokenization, layout, starts), _FRAGMENTS, block_rows=None)
-        fragments = fragments.withColumn("shard", F.expr(f"int(slot div {shard_sequences})"))
-        ordered = fragments.repartitionById(max(1, layout.shards), "shard").sortWithinPartitions("slot", "offset")
-        write = partial(_write_shards, layout, files.to_uri(spark, folder.root))
-        folder.write("index", map_partitions(ordered, write, _INDEX, block_rows=None))
+        with _set_aside(map_partitions(texts, partial(_encode, tokenization), _ENCODED, block_rows=None)) as encoded:
+            sizes = dict(sorted(encoded.groupBy("split").sum("tokens").collect()))
+            starts = spark.sparkContext.broadcast(dict(zip(sizes, accumulate(sizes.values(), initial=0))))
+            shape = sequence_length, shard_sequences, tokenization.dtype.str, tokenization.end_id
+            layout = Layout(sum(sizes.values()), *shape, key)
+
+            fragments = map_partitions(encoded, partial(_cut, layout, starts), _FRAGMENTS, block_rows=None)
+            indexes = _write_waves(fragments, layout, files.to_uri(spark, folder.root))
+        folder.write("index", reduce(DataFrame.union, indexes))
         folder.write_json("layout", asdict(layout))
 
     output = Workspace.open(spark, output_dir)
@@ -143,18 +145,44 @@ def _blocks_by_split(batches: Iterator[pa.Table]) -> Iterator[tuple[str, list, p
                 done += len(texts)
 
 
-def _count_tokens(tokenization: Tokenization, batches: Iterator[pa.Table]) -> Iterator[pa.Table]:
-    for split, _, texts in _blocks_by_split(batches):
-        yield pa.table({"split": [split], "tokens": [len(tokenization.encode(texts)[0])]})
-
-
-def _cut(tokenization: Tokenization, layout: Layout, starts: Broadcast, batches: Iterator) -> Iterator[pa.Table]:
-    """Cut each block's ids where sequences end. A sequence that spans blocks is put together by its shard's task."""
-    order, length, reached = FeistelPermutation(layout.sequences, layout.key), layout.sequence_length, {}
+def _encode(tokenization: Tokenization, batches: Iterator[pa.Table]) -> Iterator[pa.Table]:
+    """Each document's ids, and their ``start`` among those of its split."""
+    reached = {}
     for split, doc_ids, texts in _blocks_by_split(batches):
         ids, bounds = tokenization.encode(texts)
-        origin = reached.get(split, starts.value[split])
+        origin = reached.get(split, 0)
         reached[split] = origin + len(ids)
+        place = {"split": [split] * len(texts), "start": origin + bounds[:-1], "tokens": np.diff(bounds)}
+        yield pa.table(place | {"doc_id": doc_ids, "ids": unflatten(bounds * ids.itemsize, ids)})
+
+
+@contextmanager
+def _set_aside(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in the shared folder for the length of a block. Snappy, the default, hardly shrinks token ids."""
+    spark = rows.sparkSession
+    folder = files.OwnFolder(spark, shared_folder(spark))
+    try:
+        rows.write.parquet(path := f"{folder.path}/rows", compression="zstd")
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        folder.remove()
+
+
+def _stretches(starts: dict[str, int], batches: Iterator[pa.Table]) -> Iterator[tuple[int, pa.Table]]:
+    """Encoded documents that follow each other in the stream, with the place where the first begins."""
+    for batch in batches:
+        begins = np.array([starts[split] for split in batch["split"].to_pylist()]) + batch["start"].to_numpy()
+        ends = begins + batch["tokens"].to_numpy()
+        for first, last in pairwise([0, *np.flatnonzero(begins[1:] != ends[:-1]) + 1, len(begins)]):
+            yield begins[first], batch[first:last]
+
+
+def _cut(layout: Layout, starts: Broadcast, batches: Iterator[pa.Table]) -> Iterator[pa.Table]:
+    """Cut each stretch of ids where sequences end. A sequence that spans several is joined by its shard's task."""
+    order, length = FeistelPermutation(layout.sequences, layout.key), layout.sequence_length
+    for origin, documents in _stretches(starts.value, batches):
+        ids = np.frombuffer(b"".join(documents["ids"].to_pylist()), layout.dtype)
+        doc_ids, bounds = documents["doc_id"].to_pylist(), offsets_of(documents["tokens"].to_numpy())
         cuts = np.union1d([0, len(ids)], np.arange(-origin % length, len(ids), length))
         sequences, offsets = np.divmod(origin + cuts[:-1], length)
         spanned = zip(bounds.searchsorted(cuts[:-1], "right") - 1, bounds.searchsorted(cuts[1:]))
@@ -169,6 +197,18 @@ def _cut(tokenization: Tokenization, layout: Layout, starts: Broadcast, batches:
         )
 
 
+def _write_waves(fragments: DataFrame, layout: Layout, folder: str) -> list[DataFrame]:
+    """Write all shards, and return the index in one part for each wave."""
+    fragments = fragments.withColumn("shard", F.expr(f"int(slot div {layout.shard_sequences})"))
+    shards, write, indexes = max(1, layout.shards), partial(_write_shards, layout, folder), []
+    step = math.ceil(shards / _WAVES)
+    for first in range(0, shards, step):
+        wave = fragments.where(F.col("shard").between(first, first + step - 1))
+        ordered = wave.repartitionById(step, F.col("shard") - first).sortWithinPartitions("slot", "offset")
+        indexes.append(checkpoint_and_release(map_partitions(ordered, write, _INDEX, block_rows=None)))
+    return indexes
+
+
 def _write_shards(layout: Layout, folder: str, batches: Iterator[pa.Table]) -> Iterator[pa.Table]:
     fragments = (row for batch in batches for part in batch.to_batches(_ROWS_AT_ONCE) for row in part.to_pylist())
     padding = np.full(layout.sequence_length, layout.end_id, layout.dtype).tobytes()

@@ -8,6 +8,9 @@ import pytest
 from riskward.llm import jobs, training_order
 from riskward.llm.feistel import FeistelPermutation
 from riskward.llm.training_order import read_sequences, write_training_order
+from riskward.llm.tokens import Tokenization
+from riskward.runtime import files
+from riskward.runtime.scratch import shared_folder
 from tests.llm.corpus import CLASHING, ODD_TEXTS, prose, sorted_rows
 from tests.support import stop_before
 
@@ -61,6 +64,34 @@ def test_shards_give_back_the_corpus_and_resume_anywhere(spark, tokenization, pl
     assert sorted_rows(write_training_order(spark, table, tokenization, **shape)) == rows
 
 
+def test_each_text_is_tokenised_once_and_only_the_shards_keep_its_ids(spark, tokenization, plain_ids, tmp_path):
+    texts, tokenised = [*map(prose, range(30))], spark.sparkContext.accumulator(0)
+
+    class Counting(Tokenization):
+        def encode(self, block):
+            tokenised.add(len(block))
+            return super().encode(block)
+
+    def steps() -> list[str]:
+        return [name for name in files.list_names(spark, shared_folder(spark)) if name.startswith("step-")]
+
+    table, earlier = write_table(tmp_path / "docs", range(30), texts), steps()
+    index = write_training_order(spark, table, Counting(**vars(tokenization)), sequence_length=64, shard_sequences=9)
+    assert sum(row.n_tokens for row in index.collect()) == sum(len(plain_ids(text)) for text in texts)
+    assert tokenised.value == len(texts) and steps() == earlier
+
+
+def test_the_order_in_which_waiting_ids_are_read_changes_nothing(spark, tokenization, tmp_path, monkeypatch):
+    table, set_aside = write_table(tmp_path / "docs", range(30), [*map(prose, range(30))]), training_order._set_aside
+
+    def index() -> list:
+        return sorted_rows(write_training_order(spark, table, tokenization, sequence_length=64, shard_sequences=9))
+
+    usual = index()
+    monkeypatch.setattr(training_order, "_set_aside", lambda rows: set_aside(rows.repartition(2, "doc_id")))
+    assert index() == usual
+
+
 def test_an_empty_table_gives_no_shards(spark, tokenization, tmp_path):
     assert write_training_order(spark, write_table(tmp_path / "docs", [], []), tokenization, tmp_path).isEmpty()
     assert not list(read_sequences(str(tmp_path / "shards")))
