@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskward.kernels.bagging import bootstrap_weights
+from riskward.kernels.bitsets import PackedRows
 from riskward.kernels.growth import Growth
 from riskward.kernels.points import Layout, mix
 from riskward.kernels.trees import LEAF, Features, Trees
@@ -63,6 +64,44 @@ def test_a_tree_cut_off_equals_one_grown_under_those_limits(max_depth, min_rows)
     assert (cut_off == limited.shares()[limited.leaves(features, codes)]).all()
 
 
+def one_hot_rows(count: int) -> tuple[Features, np.ndarray, np.ndarray]:
+    random, binning = np.random.default_rng(0), forest.Binning(Layout((12, 20), 1), [np.arange(9) + 0.5])
+    codes = np.array([random.integers(*span, count) for span in ((0, 12), (12, 32), (0, 10))], np.uint8)
+    return binning.features, codes, (codes[0] % 3 + codes[2] + random.integers(4, size=count) > 8).astype(int)
+
+
+def test_growth_counts_many_rows_in_one_step(monkeypatch):
+    steps, count = [], Growth._count
+
+    def counting(growth, rows, sample):
+        steps.append(len(sample.labels))
+        return count(growth, rows, sample)
+
+    monkeypatch.setattr(Growth, "_count", counting)
+    trees = grow(*one_hot_rows(40_000))
+    assert sum(steps) < trees.sizes[trees.left != LEAF].sum() / 4
+
+
+@pytest.mark.parametrize("max_planes", [0, 7, 1_024])
+@pytest.mark.parametrize("count", [64, 1_001])
+def test_weighted_blocks_grow_the_tree_of_their_repeated_rows(max_planes, count, monkeypatch):
+    (features, codes, labels), weights = one_hot_rows(count), np.arange(count) ** 2 % 7
+    weights[5] = 3_000
+    expected = grow(features, codes.repeat(weights, axis=1), labels.repeat(weights), trees=1)
+    reached = np.zeros_like(expected.counts)
+    np.add.at(reached, (expected.leaves(features, codes)[0], labels), weights)
+    assert np.array_equal(reached, expected.counts * (expected.left == LEAF)[:, None])
+
+    monkeypatch.setattr("riskward.kernels.trees.MAX_PLANES", max_planes)
+    features, blocks = one_hot_rows(count)[0], [slice(1), slice(1, 40), slice(40, None)]
+    whole, in_blocks = (Growth(features, 2, [0], 60, 2) for _ in range(2))
+    parts = [(PackedRows.of(features, codes[:, own]), labels[own], weights[None, own]) for own in blocks]
+    while not in_blocks.is_finished:
+        in_blocks.split(sum(in_blocks.histogram(*part) for part in parts))
+    assert_same_trees(in_blocks.trees(), expected)
+    assert_same_trees(whole.finish(codes, labels, weights[None]), expected)
+
+
 @pytest.mark.parametrize("copies", [0, 1, 7, 10**6])
 def test_bootstrap_weights_are_poisson(copies):
     draw = partial(bootstrap_weights, mix(np.arange(50_000)), np.full(50_000, copies))
